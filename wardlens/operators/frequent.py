@@ -1,0 +1,41 @@
+"""Frequent items, found without shuffling a count for every item."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def frequent_items(rows: DataFrame, group: str, item: str, share: float, error: float) -> DataFrame:
+    """The items that make up at least ``share`` of their group's rows. Neither may be null.
+
+    Returns ``group``, ``item``, the group's exact ``total`` and the item's ``estimate``, which is
+    too low by at most ``error * total``. Items down to ``share - error`` may appear too.
+
+    Each task keeps a Misra-Gries summary of ``1 / error`` counters per group. Their errors add up
+    to no more than that share of all rows (Agarwal et al., "Mergeable Summaries", 2012).
+    """
+    capacity = math.ceil(1 / error)
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters: dict[object, pd.Series] = {}
+        for batch in batches:
+            for key, items in batch.groupby(group)[item]:
+                counts = items.value_counts()
+                if key in counters:
+                    counts = counts.add(counters[key], fill_value=0).astype("int64")
+                if len(counts) > capacity:
+                    counts = counts - counts.nlargest(capacity + 1).iloc[-1]
+                counters[key] = counts[counts > 0]
+        for key, counts in counters.items():
+            yield pd.DataFrame({group: key, item: counts.index, "estimate": counts.to_numpy()})
+
+    rows = rows.select(group, item)
+    summaries = rows.mapInPandas(summarize, rows.withColumn("estimate", F.lit(0).cast("long")).schema)
+    estimates = summaries.groupBy(group, item).agg(F.sum("estimate").alias("estimate"))
+    totals = rows.groupBy(group).agg(F.count("*").alias("total"))
+    return estimates.join(totals, group).where(F.col("estimate") >= (share - error) * F.col("total"))

@@ -1,0 +1,145 @@
+"""Graph algorithms as repeated joins. Nodes are ``bigint`` and an edge has the ends ``a``, ``b``.
+
+Every pass is written to the shared folder, so lineage stays short and a lost executor costs
+only its own tasks. A hub's edges are spread over tasks like any others, because nodes are only
+ever joined and aggregated, never gathered with their neighbours.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardlens.functions.records import each_of, record
+from wardlens.operators.graph_tasks import local_arrivals, local_leaders
+from wardlens.operators.joins import join_on, union_all, with_group_values
+from wardlens.sources.folders import materialize
+
+_NEVER = 2**63 - 1
+_STEPS_PER_PASS = 8
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that has an edge to another, with one node of its ``component`` as the label.
+
+    A pass draws a lot for every node, merges each node into the lowest lot that a task's edges
+    connect it with, and rewrites the edges. With random lots the graph shrinks by a constant
+    factor per pass, so even a long chain needs only a logarithmic number of passes.
+    """
+    merges = []
+    edges = materialize(edges.select("a", "b").where(F.col("a") != F.col("b")))
+    while not edges.isEmpty():
+        lots = {f"{end}_lot": F.xxhash64(F.lit(len(merges)), end) for end in "ab"}
+        offers = edges.withColumns(lots).mapInArrow(local_leaders, "node long, leader long, lot long")
+        best = F.min(F.struct("lot", "leader"))["leader"].alias("component")
+        merges.append(materialize(offers.groupBy("node").agg(best)))
+        ends = "a_component", "b_component"
+        edges = with_ends(edges, merges[-1], "component").select(
+            F.least(*ends).alias("a"), F.greatest(*ends).alias("b")
+        )
+        edges = materialize(edges.where(F.col("a") != F.col("b")).distinct())
+
+    labels = merges.pop() if merges else edges.toDF("node", "component")
+    for merge in reversed(merges):
+        labels = materialize(_relabel(merge, labels, "component"))
+    return labels
+
+
+def communities(edges: DataFrame, min_share: float = 0.1, levels: int = 3) -> DataFrame:
+    """Each ``node`` of an undirected graph with a ``weight``, and its ``community``.
+
+    This is affinity clustering (Bateni et al., 2017). At each of ``levels``, every group merges
+    with the one it is closest to; a node that is loosely tied to many groups thus joins one and
+    fuses none. A tie counts only if it is stronger than chance, so that it raises modularity, and
+    if it holds ``min_share`` of the lighter group's weight; single nodes are exempt from the latter.
+    """
+    ties = both_ways(edges)
+    members = ties.select(F.col("a").alias("node"), F.col("a").alias("community")).distinct()
+    (whole,) = ties.agg(F.sum("weight")).first()
+    weight, a_total, b_total = F.col("weight"), F.col("a_total"), F.col("b_total")
+    closest = F.max(F.struct(weight / F.sqrt(a_total * b_total), "b"))["b"].alias("b")
+    for level in range(levels):
+        totals = ties.groupBy(F.col("a").alias("node")).agg(F.sum(weight * 1.0).alias("total"))
+        strong = with_ends(ties.where(F.col("a") != F.col("b")), totals, "total").where(
+            (weight > a_total * b_total / F.lit(whole))
+            & (weight >= (min_share if level else 0) * F.least(a_total, b_total))
+        )
+        merges = connected_components(strong.groupBy("a").agg(closest))
+        members = _relabel(members, merges, "community")
+        if level + 1 < levels:
+            ties = _relabel(_relabel(ties, merges, "a"), merges, "b")
+            ties = materialize(ties.groupBy("a", "b").agg(F.sum(weight).alias("weight")))
+    return materialize(members)
+
+
+def earliest_arrivals(contacts: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The first time at which each ``node`` is ``reached`` from ``seeds``, never going backwards.
+
+    A contact lets either end reach the other from ``start`` up to ``end``, which is excluded.
+    Each task takes one stretch of time and follows all chains within it, so a pass advances by a
+    whole stretch instead of one hop. Contacts that can no longer matter are left out.
+    """
+    contacts = materialize(contacts.select("a", "b", "start", "end"))
+    reached = seeds.select("node", "reached")
+    while True:
+        known = with_ends(contacts, reached, "reached").fillna(_NEVER, ["a_reached", "b_reached"])
+        undecided = known.where(F.greatest("a_reached", "b_reached") > F.col("start"))
+        found = undecided.repartitionByRange("start", "a", "b").mapInArrow(
+            local_arrivals, "node long, reached long"
+        )
+        reached = materialize(
+            union_all([reached.select("node", "reached"), found.withColumn("improved", F.lit(True))])
+            .groupBy("node")
+            .agg(F.min("reached").alias("reached"), F.max("improved").alias("improved"))
+        )
+        if reached.where("improved").isEmpty():
+            return reached.drop("improved")
+
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
+    """Each ``node``'s ``score`` on edges from ``a`` to ``b`` with a ``weight``; they sum to 1.
+
+    It iterates ``x = 1 + damping * inflow(x)``. Scaling that fixed point to a sum of 1 also covers
+    the jumps from nodes without edges, so no step needs a global total. If a step moves no ``x``
+    by more than ``e``, every ``x`` is within the share ``e`` of its limit; that is the stopping
+    rule, which keeps every score within the share ``tolerance``.
+    """
+    shares = with_group_values(edges, ["a"], F.sum("weight").alias("total")).select(
+        "a", "b", (damping * F.col("weight") / F.col("total")).alias("share")
+    )
+    nodes = edges.select(F.explode(F.array("a", "b")).alias("a")).distinct()
+    # An edge without a share from each node to itself keeps nodes that nothing flows into.
+    links = materialize(union_all([shares, nodes.withColumn("b", F.col("a"))]))
+    is_own = F.isnull("share")
+    ranks = links.where(is_own).select("a", F.lit(1 / (1 - damping)).alias("x"))
+    step = [
+        (1 + F.sum(F.coalesce(F.col("share") * F.col("x"), F.lit(0.0)))).alias("x"),
+        F.max(F.when(is_own, F.col("x"))).alias("before"),
+    ]
+    while True:
+        for _ in range(_STEPS_PER_PASS):
+            ranks = links.join(ranks, "a").groupBy(F.col("b").alias("a")).agg(*step)
+        ranks = materialize(ranks)
+        moved, total = ranks.agg(F.max(F.abs(F.col("x") - F.col("before"))), F.sum("x")).first()
+        if moved is None or moved <= tolerance / (2 + tolerance):
+            return ranks.select(F.col("a").alias("node"), (F.col("x") / F.lit(total)).alias("score"))
+
+
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Each weighted edge in both directions."""
+    a, b = F.col("a"), F.col("b")
+    return edges.select(each_of(record(a=a, b=b), record(a=b, b=a)), "weight")
+
+
+def with_ends(edges: DataFrame, nodes: DataFrame, value: str) -> DataFrame:
+    """Add the ``value`` of both ends as ``a_<value>`` and ``b_<value>``; null where unknown."""
+    for end in "ab":
+        values = nodes.select(F.col("node").alias(end), F.col(value).alias(f"{end}_{value}"))
+        edges = join_on(edges, values, [end], "left")
+    return edges
+
+
+def _relabel(rows: DataFrame, merges: DataFrame, column: str) -> DataFrame:
+    """Replace the node in ``column`` by its component, where ``merges`` has one."""
+    joined = join_on(rows, merges.toDF(column, "_merged"), [column], "left")
+    return joined.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
