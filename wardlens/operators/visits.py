@@ -84,7 +84,9 @@ def order_stays(
     they were selected for. Stays without a time key are dropped.
     """
     timed = stays.where(filled("start_key")).withColumn("_elapsed", F.bitwise_not("start_key"))
-    return OrderedGroups.of(timed, [*VISIT_GROUP, *scope], ["_elapsed", FACT_KEY], hot).scan(
+    # Spark settles most comparisons of a sort on its first key alone, so the most varied leads.
+    keys = ["location_key", "staff_key", DATE_KEY, *scope]
+    return OrderedGroups.of(timed, keys, ["_elapsed", FACT_KEY], hot).scan(
         stay_row=RunningSum(F.lit(1)),
         previous_key=Previous(F.col(FACT_KEY)),
         previous_end_key=Previous(F.col("end_key")),

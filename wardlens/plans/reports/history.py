@@ -13,25 +13,40 @@ from pyspark.sql import functions as F
 from wardlens.operators.periods import join_as_of
 from wardlens.operators.visits import STANDARD_RULE, VisitRule, select_stays
 from wardlens.plans.backfill import DAYS_PER_STEP, DayRange, backfill
-from wardlens.plans.reports.layout import HOUR_OF_DAY, with_start_hour, with_visit_times
+from wardlens.plans.reports.layout import (
+    HOUR_OF_DAY,
+    distinct_starts,
+    with_start_hour,
+    with_visit_times,
+)
 from wardlens.plans.scope.beds import FACILITY_BED, UNIT_BED, bed_periods
 from wardlens.plans.scope.days import with_day_close
 from wardlens.plans.scope.matching import AllBeds
 from wardlens.plans.scope.roster import NURSING_LEVELS
+from wardlens.session import side_by_side
 from wardlens.sources.folders import output_folder
 from wardlens.sources.schemas import DATE_KEY
 from wardlens.sources.tables import BY_DAY, StoredTable
 from wardlens.sources.warehouse import Source, Warehouse
 
 
+def beds_and_units(
+    warehouse: Warehouse, levels: str | None, named: bool = False
+) -> tuple[AllBeds, DataFrame]:
+    """What stays are matched with, and the periods in which each bed belongs to each unit."""
+    return side_by_side(
+        warehouse.spark,
+        lambda: AllBeds.of(warehouse, levels, named),
+        lambda: bed_periods(warehouse, UNIT_BED),
+    )
+
+
 def bed_hours(visits: DataFrame, clock: DataFrame) -> DataFrame:
     """The distinct seconds in which a visit starts, per day, facility, bed and hour."""
     return (
         with_start_hour(visits, clock)
         .groupBy(DATE_KEY, *FACILITY_BED, HOUR_OF_DAY)
-        .agg(
-            F.max("room_bed").alias("room_bed"), F.count_distinct("start_key").alias("num_of_staff")
-        )
+        .agg(F.max("room_bed").alias("room_bed"), distinct_starts())
     )
 
 
@@ -63,7 +78,7 @@ def hourly_visits_history(
     stopped goes on with the days it had not finished. Returns the published rows of those days.
     """
     warehouse = Warehouse.of(spark, source)
-    beds, units = AllBeds.of(warehouse, levels), bed_periods(warehouse, UNIT_BED)
+    beds, units = beds_and_units(warehouse, levels)
 
     def report(events: DataFrame) -> DataFrame:
         visits = beds.visits(select_stays(events, rule), rule)
@@ -91,7 +106,7 @@ def visit_detail_history(
     :func:`hourly_visits_history`. Returns the exported rows as they read back.
     """
     warehouse = Warehouse.of(spark, source)
-    beds, units = AllBeds.of(warehouse, levels, named=True), bed_periods(warehouse, UNIT_BED)
+    beds, units = beds_and_units(warehouse, levels, named=True)
 
     def report(events: DataFrame) -> DataFrame:
         visits = beds.visits(select_stays(events, rule), rule)

@@ -48,6 +48,14 @@ def hour_axis(clock: DataFrame) -> DataFrame:
     )
 
 
+def distinct_starts() -> Column:
+    """The aggregate ``num_of_staff``: the seconds of one hour in which a visit starts.
+
+    An hour has at most 3600, so a set of them is safe and saves the shuffle of a distinct count.
+    """
+    return F.size(F.collect_set("start_key")).cast("bigint").alias("num_of_staff")
+
+
 def hourly_report(starts: DataFrame, axis: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Count distinct start seconds per bed and hour, and add the filler rows.
 
@@ -65,7 +73,7 @@ def hourly_report(starts: DataFrame, axis: DataFrame, scope: Sequence[str] = ())
         .groupBy(*scope, "location_key", HOUR_OF_DAY)
         .agg(
             F.max(F.when(at_bed, F.col("room_bed"))).alias("room_bed"),
-            F.count_distinct("start_key").alias("num_of_staff"),
+            distinct_starts(),
             hour_label().alias("hours"),
             F.max("seconds").alias("seconds"),
         )

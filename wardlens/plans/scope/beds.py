@@ -11,6 +11,7 @@ from wardlens.functions.predicates import filled, is_bed
 from wardlens.functions.text import match_form
 from wardlens.operators.periods import PERIOD, intersect_periods, merge_periods
 from wardlens.plans.scope.days import versions
+from wardlens.sources.folders import materialize
 from wardlens.sources.warehouse import Source, Warehouse
 
 UNIT = ["facility_key", "unit_name"]
@@ -43,8 +44,11 @@ def bed_versions(warehouse: Warehouse, at: Column | None = None, strict: bool =
 
 
 def bed_periods(warehouse: Warehouse, keys: list[str]) -> DataFrame:
-    """The maximal periods of each value of ``keys``, a subset of :func:`bed_versions`' columns."""
-    return merge_periods(bed_versions(warehouse), keys)
+    """The maximal periods of each value of ``keys``, a subset of :func:`bed_versions`' columns.
+
+    They are computed ahead, so that a join with the fact is planned on their true size.
+    """
+    return materialize(merge_periods(bed_versions(warehouse), keys))
 
 
 def unit_beds(
@@ -61,7 +65,7 @@ def unit_beds(
 
 def unit_bed_periods(spark: SparkSession, source: Source) -> DataFrame:
     """Each unbroken run of days on which a bed belonged to a unit, first and last day included."""
-    periods = bed_periods(Warehouse.of(spark, source), UNIT_BED)
+    periods = merge_periods(bed_versions(Warehouse.of(spark, source)), UNIT_BED)
     return periods.where(F.col("valid_from") < F.col("valid_to")).select(
         *UNIT_BED,
         F.col("valid_from").cast("date").alias("first_day"),

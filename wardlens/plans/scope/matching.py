@@ -27,6 +27,7 @@ from wardlens.plans.scope.roster import (
     roster_versions,
     selected_roles,
 )
+from wardlens.session import side_by_side
 from wardlens.sources.folders import materialize
 from wardlens.sources.schemas import DATE_KEY, FACT_KEY
 from wardlens.sources.warehouse import Source, Warehouse
@@ -52,6 +53,10 @@ class Roster:
         members = named_periods if named else roster_versions
         return cls(members(warehouse, roles, at), named)
 
+    def stored(self) -> Roster:
+        """The same, computed ahead so that the join with the stays is planned on its true size."""
+        return Roster(materialize(self.members), self.named)
+
     @property
     def labels(self) -> list[str]:
         """The text columns of matched stays."""
@@ -92,13 +97,12 @@ class AllBeds:
 
     @classmethod
     def of(cls, warehouse: Warehouse, levels: str | None, named: bool = False) -> AllBeds:
-        roster = Roster.of(warehouse, selected_roles(warehouse, levels), named=named)
-        return cls(bed_periods(warehouse, [*FACILITY_BED, "room_bed"]), roster)
-
-    def materialized(self) -> AllBeds:
-        """The same, computed once for repeated use."""
-        roster = Roster(materialize(self.roster.members), self.roster.named)
-        return AllBeds(materialize(self.beds), roster)
+        beds, roster = side_by_side(
+            warehouse.spark,
+            lambda: bed_periods(warehouse, [*FACILITY_BED, "room_bed"]),
+            lambda: Roster.of(warehouse, selected_roles(warehouse, levels), named=named).stored(),
+        )
+        return cls(beds, roster)
 
     def match(self, stays: DataFrame) -> DataFrame:
         return self.roster.match(join_as_of(with_day_close(stays), self.beds, ["location_key"]))

@@ -1,15 +1,23 @@
-"""Spark settings that suit these jobs. Results do not depend on any of them."""
+"""The Spark session: settings that suit these jobs, and submitting jobs side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python call site of every expression makes building a plan ten times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job generates more classes than the default cache holds, and many jobs share them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -41,3 +49,15 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> tuple[Any, ...]:
+    """Run independent steps at the same time, and return their results in order.
+
+    Small jobs each leave most of a cluster idle. The steps stay in the caller's job group.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
+        ]
+    return tuple(step.result() for step in running)

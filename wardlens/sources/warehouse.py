@@ -16,7 +16,8 @@ from wardlens.sources.tables import StoredTable
 class Warehouse:
     """Opens tables by name, on first use and with their declared schemas."""
 
-    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]) -> None:
+        self.spark = spark
         self._open = cache(open_table)
 
     @classmethod
@@ -34,19 +35,20 @@ class Warehouse:
                 return _conform(loaded.read(), name)
             return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
-        return cls(open_table)
+        return cls(spark, open_table)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Warehouse:
         """Tables or views of one catalog database."""
-        return cls(lambda name: _conform(spark.table(f"{database}.{name}"), name))
+        return cls(spark, lambda name: _conform(spark.table(f"{database}.{name}"), name))
 
     def with_tables(self, **tables: DataFrame) -> Warehouse:
         """This warehouse with some tables swapped for the given DataFrames."""
         if unknown := tables.keys() - SCHEMAS.keys():
             raise ValueError(f"no such tables: {', '.join(sorted(unknown))}")
         return Warehouse(
-            lambda name: _conform(tables[name], name) if name in tables else self.table(name)
+            self.spark,
+            lambda name: _conform(tables[name], name) if name in tables else self.table(name),
         )
 
     def table(self, name: str) -> DataFrame:

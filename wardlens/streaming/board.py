@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlens.functions.predicates import filled, is_attributed, is_stay
 from wardlens.session import STATE_ON_DISK, settings
-from wardlens.sources.folders import output_folder
+from wardlens.sources.folders import materialize, output_folder
 from wardlens.sources.schemas import FACT_KEY
 from wardlens.sources.tables import StoredTable
 from wardlens.sources.warehouse import Source
@@ -48,11 +48,8 @@ class LiveLocationBoard(LiveTable):
             return super().start(stream, every)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = batch.persist()
-        try:
-            self.table.revise(changed, changed)
-        finally:
-            changed.unpersist()
+        changed = materialize(batch)
+        self.table.revise(changed, changed)
 
     def read(self) -> DataFrame:
         return self.table.read()

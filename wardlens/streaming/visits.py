@@ -11,11 +11,9 @@ from wardlens.operators.visits import (
     merge_visits,
     select_stays,
 )
-from wardlens.plans.reports.history import unit_hours
-from wardlens.plans.scope.beds import UNIT_BED, bed_periods
-from wardlens.plans.scope.matching import AllBeds
+from wardlens.plans.reports.history import beds_and_units, unit_hours
 from wardlens.plans.scope.roster import NURSING_LEVELS
-from wardlens.sources.folders import materialize, output_folder
+from wardlens.sources.folders import output_folder
 from wardlens.sources.schemas import DATE_KEY
 from wardlens.sources.warehouse import Source
 from wardlens.streaming.files import REPLAY_BATCHES
@@ -58,8 +56,7 @@ class LiveHourlyVisits(RegroupedTable):
     ) -> None:
         super().__init__(spark, source, folder)
         self.rule = rule
-        self.beds = AllBeds.of(self.warehouse, levels).materialized()
-        self.units = materialize(bed_periods(self.warehouse, UNIT_BED))
+        self.beds, self.units = beds_and_units(self.warehouse, levels)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return self.beds.match(select_stays(stream, self.rule)).drop("as_of")
