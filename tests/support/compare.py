@@ -3,20 +3,34 @@
 from collections import Counter
 
 import duckdb
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wardlens.sources.schemas import SCHEMAS
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
-def rows(frame):
+def arrow_table(values, schema):
+    columns = [[row[index] for row in values] for index in range(len(schema))]
+    return pa.table(columns, schema=to_arrow_schema(schema))
+
+
+def frame(spark, values, schema):
+    """A DataFrame of tuples, built without starting Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(arrow_table(values, schema), schema)
+
+
+def rows(result):
     """The rows of a DataFrame as tuples, in the order in which they come."""
-    table = frame.toArrow()
+    table = result.toArrow()
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def bag(frame):
-    return Counter(rows(frame))
+def bag(result):
+    return Counter(rows(result))
 
 
 def _run(folder, statement):
@@ -31,15 +45,16 @@ def sql_rows(folder, statement):
     return _run(folder, statement)[1]
 
 
-def assert_matches_sql(frame, folder, statement):
+def assert_matches_sql(result, folder, statement):
     """Equal column names, types and rows. Returns the number of rows."""
     columns, expected = _run(folder, statement)
-    assert frame.dtypes == [(name, _SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in columns]
-    found, wanted = bag(frame), Counter(expected)
+    types = [(name, _SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in columns]
+    assert result.dtypes == types
+    found, wanted = bag(result), Counter(expected)
     extra, missing = list(found - wanted), list(wanted - found)
     assert not extra and not missing, f"extra: {extra[:3]}, missing: {missing[:3]}"
     return len(expected)
 
 
-def physical_plan(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
+def physical_plan(result):
+    return result._jdf.queryExecution().executedPlan().toString()

@@ -4,10 +4,9 @@ from datetime import datetime, timedelta
 from functools import cache
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
 
+from tests.support.compare import arrow_table
 from wardlens.sources.schemas import SCHEMAS
 
 ALWAYS = (datetime(2013, 1, 1), datetime(2099, 12, 31))
@@ -52,9 +51,7 @@ def clock_rows():
 
 
 def write_table(path, table, rows):
-    schema = to_arrow_schema(SCHEMAS[table])
-    columns = [[row[index] for row in rows] for index in range(len(schema))]
-    pq.write_table(pa.table(columns, schema=schema), path)
+    pq.write_table(arrow_table(rows, SCHEMAS[table]), path)
 
 
 def write_tables(folder, **tables):

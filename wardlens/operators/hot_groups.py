@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,3 +64,20 @@ class HotGroups:
             join_on(rows, listed, self.keys, "left_anti"),
             join_on(rows, listed, self.keys, "left_semi"),
         )
+
+
+NO_HOT_GROUPS = HotGroups((), None)
+
+
+def per_group(
+    rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, HotGroups | None], DataFrame]
+) -> DataFrame:
+    """Run ``work``, whose steps all group by ``keys`` or by more, with a single shuffle.
+
+    Ordinary groups are brought together once, and ``work`` is told that none of them is hot. Hot
+    groups are left spread out, so each step aggregates or slices them as it would on its own.
+    """
+    hot = HotGroups.find(rows, keys)
+    ordinary, heavy = hot.split(rows) if hot else (rows, None)
+    done = work(ordinary.repartition(*keys), NO_HOT_GROUPS)
+    return done if heavy is None else done.unionByName(work(heavy, None))

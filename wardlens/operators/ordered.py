@@ -19,11 +19,10 @@ from wardlens.operators.hot_groups import HotGroups, hot_group_rows
 from wardlens.operators.joins import join_on, union_all
 from wardlens.sources.folders import materialize
 
-# Bounds the cut points and the slice summaries, both of which every task receives.
+# Bounds the slice summaries, which are broadcast.
 MAX_SLICES = 50_000
 
-_SLICES_PER_HOT_LIMIT = 16
-_SAMPLED_PER_SLICE = 16
+_SLICES_PER_HOT_LIMIT = 8
 _SLICE, _TIE = "_slice", "_tie"
 
 
@@ -186,30 +185,16 @@ class OrderedGroups:
 def _cut_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame | None:
     """Number ``rows`` into slices of about equal size that follow each other in ``order``.
 
-    A random tie-breaker lets cuts fall even between exact copies. It is stored with the rows, so
-    a task that runs again puts every row in the same slice.
+    A random tie-breaker lets cuts fall even between exact copies. It is stored before the shuffle,
+    and the slice numbers after it, so a task that runs again sees the same slices.
     """
     rows = materialize(rows.withColumn(_TIE, F.rand()))
     total = rows.count()
     if total == 0:
         return None
     wanted = total * _SLICES_PER_HOT_LIMIT // hot_group_rows(rows.sparkSession)
-    slices = max(2, min(wanted, total // 2, MAX_SLICES))
-
-    position = F.struct(*order, _TIE)
-    stride = max(1, total // (slices * _SAMPLED_PER_SLICE))
-    sampled = rows.where(F.pmod(F.xxhash64(_TIE), F.lit(stride)) == 0)
-    ranked = F.sort_array(F.collect_list(position))
-    spacing = max(1, total // (stride * slices))
-    cuts = sampled.agg(F.slice(F.filter(ranked, lambda _, i: i % spacing == 0), 2, MAX_SLICES))
-
-    # Binary search for the number of cuts at or before each row.
-    rows = rows.withColumns({"_cuts": cuts.scalar(), "_position": position, _SLICE: F.lit(0)})
-    for bit in reversed(range(slices.bit_length() + 1)):
-        ahead = F.col(_SLICE) + 2**bit
-        passed = F.try_element_at("_cuts", ahead) <= F.col("_position")
-        rows = rows.withColumn(_SLICE, F.when(passed, ahead).otherwise(F.col(_SLICE)))
-    return rows.drop("_cuts", "_position")
+    ranges = rows.repartitionByRange(max(1, min(wanted, MAX_SLICES)), *order, _TIE)
+    return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
 
 
 def _through(window: WindowSpec, last: int) -> WindowSpec:

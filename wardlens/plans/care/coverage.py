@@ -6,51 +6,49 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.clock import HOUR, key_date
+from wardlens.functions.predicates import known
 from wardlens.functions.records import or_zero
-from wardlens.operators.hot_groups import HotGroups
+from wardlens.operators.hot_groups import HotGroups, per_group
 from wardlens.operators.spans import with_reach
-from wardlens.operators.visits import STANDARD_RULE, real_visits, select_stays
+from wardlens.operators.visits import STANDARD_RULE, merge_visits, real_visits, select_stays
 from wardlens.plans.reports.history import bed_hours
 from wardlens.plans.reports.layout import HOUR_OF_DAY
 from wardlens.plans.scope.beds import FACILITY_BED, UNIT, UNIT_BED, bed_periods
 from wardlens.plans.scope.days import on_each_day, report_days
 from wardlens.plans.scope.matching import AllBeds
 from wardlens.plans.scope.roster import NURSING_LEVELS
+from wardlens.session import side_by_side
 from wardlens.sources.schemas import DATE_KEY
 from wardlens.sources.warehouse import Source, Warehouse
 
 HOURS = [f"{hour:02d}" for hour in range(24)]
 
 _BED_DAY = [DATE_KEY, *FACILITY_BED]
-_LOCATION_DAY = [DATE_KEY, "location_key"]
+_LOCATION_DAY = ["location_key", DATE_KEY]
 
 
 def bed_hour_grid(
     spark: SparkSession, source: Source, *, levels: str | None = NURSING_LEVELS
 ) -> DataFrame:
     """The hourly report as a matrix of beds by 24 hours, with zeros, for every day and unit."""
-    warehouse = Warehouse.of(spark, source)
-    cells = {
-        f"h{hour}": F.sum(F.when(F.col(HOUR_OF_DAY) == hour, F.col("num_of_staff")))
-        for hour in HOURS
-    }
-    visited = _bed_hours(warehouse, levels).groupBy(*_BED_DAY)
-    visited = visited.agg(*(cell.alias(name) for name, cell in cells.items()))
-    beds = _active_beds(warehouse, [*UNIT_BED, "room_bed"])
+    beds, hours = _beds_and_hours(Warehouse.of(spark, source), [*UNIT_BED, "room_bed"], levels)
+    counts = F.map_from_entries(F.collect_list(F.struct(HOUR_OF_DAY, "num_of_staff")))
+    cells = (f"coalesce(counts['{hour}'], 0) AS h{hour}" for hour in HOURS)
     beds = beds.groupBy(DATE_KEY, *UNIT_BED).agg(F.max("room_bed").alias("room_bed"))
-    return beds.join(visited, _BED_DAY, "left").select(*beds.columns, *map(or_zero, cells))
+    visited = hours.groupBy(*_BED_DAY).agg(counts.alias("counts"))
+    return beds.join(visited, _BED_DAY, "left").selectExpr(*beds.columns, *cells)
 
 
 def rounding_coverage(
     spark: SparkSession, source: Source, *, levels: str | None = NURSING_LEVELS
 ) -> DataFrame:
     """Per unit and day, the share of bed-hours in which a nursing visit began."""
-    warehouse = Warehouse.of(spark, source)
-    visited = _bed_hours(warehouse, levels).groupBy(*_BED_DAY)
-    visited = visited.agg(F.count("*").alias("hours"), F.sum("num_of_staff").alias("starts"))
+    beds, hours = _beds_and_hours(Warehouse.of(spark, source), UNIT_BED, levels)
+    visited = hours.groupBy(*_BED_DAY).agg(
+        F.count("*").alias("hours"), F.sum("num_of_staff").alias("starts")
+    )
     return (
-        _active_beds(warehouse, UNIT_BED)
-        .join(visited, _BED_DAY, "left")
+        beds.join(visited, _BED_DAY, "left")
         .groupBy(DATE_KEY, *UNIT)
         .agg(
             F.count("*").alias("bed_count"),
@@ -104,18 +102,20 @@ def unvisited_beds(spark: SparkSession, source: Source) -> DataFrame:
 
 def rounding_gaps(spark: SparkSession, source: Source, *, longer_than: int = HOUR) -> DataFrame:
     """Stretches between a location's real visits of one day that exceed ``longer_than`` seconds."""
-    events = Warehouse.of(spark, source).events
-    visits = real_visits(events).where(F.col("start_key") > 0)
-    # Time keys count down; negated, they run forward like any span.
-    spans = visits.select(
-        *_LOCATION_DAY, (-F.col("start_key")).alias("start"), (-F.col("end_key")).alias("end")
-    )
-    hot = HotGroups.find(select_stays(events), _LOCATION_DAY)
+
+    def reaches(stays: DataFrame, hot: HotGroups | None) -> DataFrame:
+        visits = merge_visits(stays, hot=hot).where(STANDARD_RULE.qualifies() & known("start_key"))
+        # Time keys count down; negated, they run forward like any span.
+        spans = visits.select(
+            *_LOCATION_DAY, (-F.col("start_key")).alias("start"), (-F.col("end_key")).alias("end")
+        )
+        return with_reach(spans, _LOCATION_DAY, hot).rows()
+
     return (
-        with_reach(spans, _LOCATION_DAY, hot)
-        .rows()
+        per_group(select_stays(Warehouse.of(spark, source).events), _LOCATION_DAY, reaches)
         .select(
-            *_LOCATION_DAY,
+            DATE_KEY,
+            "location_key",
             (-F.col("reach")).alias("from_key"),
             (-F.col("start")).alias("to_key"),
             (F.col("start") - F.col("reach")).alias("gap_seconds"),
@@ -125,9 +125,19 @@ def rounding_gaps(spark: SparkSession, source: Source, *, longer_than: int = HOU
 
 
 def _active_beds(warehouse: Warehouse, keys: list[str]) -> DataFrame:
-    return on_each_day(bed_periods(warehouse, keys), report_days(warehouse.events))
+    periods, days = side_by_side(
+        warehouse.spark, lambda: bed_periods(warehouse, keys), lambda: report_days(warehouse.events)
+    )
+    return on_each_day(periods, days)
+
+
+def _beds_and_hours(
+    warehouse: Warehouse, keys: list[str], levels: str | None
+) -> tuple[DataFrame, DataFrame]:
+    """The active beds of each report day, and the hourly report of each facility's beds."""
 
+    def hours() -> DataFrame:
+        visits = AllBeds.of(warehouse, levels).visits(select_stays(warehouse.events), STANDARD_RULE)
+        return bed_hours(visits, warehouse.table("dim_time"))
 
-def _bed_hours(warehouse: Warehouse, levels: str | None) -> DataFrame:
-    visits = AllBeds.of(warehouse, levels).visits(select_stays(warehouse.events), STANDARD_RULE)
-    return bed_hours(visits, warehouse.table("dim_time"))
+    return side_by_side(warehouse.spark, lambda: _active_beds(warehouse, keys), hours)

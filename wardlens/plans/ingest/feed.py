@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampNTZType
 
-from wardlens.functions.text import parse_integer, parse_timestamp
+from wardlens.functions.text import parse_integer, parse_timestamp, split_list
 from wardlens.operators.joins import union_all
+from wardlens.session import side_by_side
 from wardlens.sources.folders import materialize, output_folder, short_lived_results
 from wardlens.sources.schemas import FACT, FACT_COLUMNS, FACT_KEY, SCHEMAS
 from wardlens.sources.tables import StoredTable
@@ -21,29 +22,25 @@ PRECEDENCE = ["received_at", "feed_id"]
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
-    """Each distinct delivery with its fact columns, or with the ``reason`` why it is refused.
+    """Each distinct delivery with its fact columns and, if it is refused, the ``reason``.
 
     The first reason that applies is given: ``field_count``, ``missing_key``, ``bad_number`` or
     ``bad_time``. No line, however broken, raises an error.
     """
-    raw = {
-        name: F.nullif(F.trim(F.get("fields", index)), F.lit(""))
-        for index, name in enumerate(FACT_COLUMNS)
-    }
-    unreadable = {name: raw[name].isNotNull() & F.isnull(name) for name in FACT_COLUMNS}
+    raw = {name: F.get("fields", index) for index, name in enumerate(FACT_COLUMNS)}
+    unreadable = {name: F.isnull(name) & (field != "") for name, field in raw.items()}
     bad_time = unreadable.pop("event_time")
     reason = (
         F.when(F.isnull("fields") | (F.size("fields") != len(FACT_COLUMNS)), "field_count")
-        .when(raw[FACT_KEY].isNull(), "missing_key")
+        .when(raw[FACT_KEY] == "", "missing_key")
         .when(reduce(or_, unreadable.values()), "bad_number")
         .when(bad_time, "bad_time")
     )
     return (
         feed.distinct()
-        .withColumn("fields", F.split("feed_line", ","))
+        .withColumn("fields", split_list(F.col("feed_line")))
         .withColumns({column.name: _parse(raw[column.name], column) for column in SCHEMAS[FACT]})
         .withColumn("reason", reason)
-        .withColumns({name: F.when(F.isnull("reason"), F.col(name)) for name in FACT_COLUMNS})
         .drop("fields")
     )
 
@@ -66,9 +63,16 @@ class FeedLedger:
         self.staging = StoredTable(spark, f"{folder}/staging")
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
 
-    def stage(self, parsed: DataFrame) -> None:
-        """Keep the accepted lines as typed rows."""
-        _append_unseen(self.staging, accepted_lines(parsed))
+    def load(self, feed: DataFrame) -> DataFrame:
+        """Stage the feed's good lines and quarantine its bad ones. Returns the good ones."""
+        parsed = materialize(parse_feed(feed))
+        accepted = accepted_lines(parsed)
+        side_by_side(
+            self.staging.spark,
+            lambda: _append_unseen(self.staging, accepted),
+            lambda: self.set_aside(parsed),
+        )
+        return accepted
 
     def set_aside(self, parsed: DataFrame) -> None:
         """Keep the refused lines as they came, with the reason."""
@@ -83,9 +87,7 @@ def load_event_feed(spark: SparkSession, source: Source, *, output: str | None =
     """
     ledger = FeedLedger(spark, output_folder(spark, output, "feed"))
     with short_lived_results():
-        parsed = materialize(parse_feed(Warehouse.of(spark, source).table("event_feed")))
-        ledger.stage(parsed)
-        ledger.set_aside(parsed)
+        ledger.load(Warehouse.of(spark, source).table("event_feed"))
     deliveries = union_all([ledger.staging.read(), ledger.quarantine.read()])
     return deliveries.select("feed_id", "reason", *FACT_COLUMNS)
 

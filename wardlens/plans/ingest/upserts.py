@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.operators.hot_groups import HotGroups
+from wardlens.operators.hot_groups import per_group
 from wardlens.operators.joins import join_on, union_all
 from wardlens.operators.visits import (
     STANDARD_RULE,
@@ -23,9 +25,10 @@ from wardlens.plans.ingest.feed import (
 )
 from wardlens.plans.scope.days import date_keys
 from wardlens.plans.visits.table import visit_rows
+from wardlens.session import side_by_side
 from wardlens.sources.folders import materialize, output_folder, short_lived_results
 from wardlens.sources.schemas import DATE_KEY, FACT, FACT_COLUMNS, FACT_KEY
-from wardlens.sources.tables import BY_DAY, StoredTable
+from wardlens.sources.tables import BY_DAY, Days, StoredTable
 from wardlens.sources.warehouse import Source, Warehouse
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
@@ -53,8 +56,11 @@ class StoredFact:
         """Quarantine the feed's bad lines and publish all its changes in one step."""
         with short_lived_results():
             parsed = materialize(parse_feed(feed))
-            self.ledger.set_aside(parsed)
-            changes = materialize(self._changes(accepted_lines(parsed)))
+            _, changes = side_by_side(
+                self.table.spark,
+                lambda: self.ledger.set_aside(parsed),
+                lambda: materialize(self._changes(accepted_lines(parsed))),
+            )
             # A row is withdrawn from the day it was stored under, which it may be leaving.
             replaced = changes.where(F.isnotnull("stored")).select("stored.*")
             self.table.revise(replaced, changes.select(*FACT_COLUMNS, *PRECEDENCE, "outcome"))
@@ -63,7 +69,7 @@ class StoredFact:
         stored = self.table.read().join(accepted.select(FACT_KEY), FACT_KEY, "left_semi")
         stored = stored.select(FACT_KEY, F.struct(*stored.columns).alias("stored"))
 
-        def as_stored(columns: list[str] | tuple[str, ...]):
+        def as_stored(columns: Sequence[str]) -> Column:
             return F.struct(*(F.col(f"stored.{name}") for name in columns))
 
         is_new = F.isnull("stored")
@@ -111,26 +117,36 @@ def refresh_visits(
     loaded = select_stays(warehouse.events, rule)
 
     def visits_of(stays: DataFrame) -> DataFrame:
-        hot = HotGroups.find(stays, VISIT_GROUP)
-        return visit_rows(merge_visits(stays.distinct(), rule, hot=hot), rule)
+        visits = per_group(
+            stays, VISIT_GROUP, lambda rows, hot: merge_visits(rows.distinct(), rule, hot=hot)
+        )
+        return visit_rows(visits, rule)
 
-    with short_lived_results():
+    def store_starting_table() -> None:
         if not table.exists():
             table.replace(visits_of(loaded).withColumn("is_changed", F.lit(False)))
-        parsed = materialize(parse_feed(warehouse.table("event_feed")))
-        ledger.stage(parsed)
-        ledger.set_aside(parsed)
-        lines = ledger.staging.read()
-
-        ever = union_all([loaded, select_stays(lines, rule)])
-        touched = ever.join(accepted_lines(parsed).select(FACT_KEY), FACT_KEY, "left_semi")
-        touched = materialize(touched.select(*VISIT_GROUP).distinct())
-        days = date_keys(touched)
-
-        standing = loaded.where(F.col(DATE_KEY).isin(days)).join(lines, FACT_KEY, "left_anti")
-        current = union_all([standing, select_stays(winning_lines(lines), rule)])
-        revised = visits_of(materialize(join_on(current, touched, VISIT_GROUP, "left_semi")))
 
+    with short_lived_results():
+        _, (touched, days, stays) = side_by_side(
+            spark,
+            store_starting_table,
+            lambda: _touched_stays(loaded, warehouse.table("event_feed"), ledger, rule),
+        )
+        revised = visits_of(stays)
         before = join_on(table.read(days), touched, VISIT_GROUP, "left_semi")
         flagged = join_on(revised, before, revised.columns, "left").fillna({"is_changed": True})
         return table.revise(touched, flagged).read()
+
+
+def _touched_stays(
+    loaded: DataFrame, feed: DataFrame, ledger: FeedLedger, rule: VisitRule
+) -> tuple[DataFrame, Days, DataFrame]:
+    """Stage ``feed``; return the groups it touches, their days, and their stays as they now are."""
+    fed_keys = ledger.load(feed).select(FACT_KEY)
+    lines = ledger.staging.read()
+    ever = union_all([loaded, select_stays(lines, rule)])
+    touched = materialize(ever.join(fed_keys, FACT_KEY, "left_semi").select(*VISIT_GROUP).distinct())
+    days = date_keys(touched)
+    standing = loaded.where(F.col(DATE_KEY).isin(days)).join(lines, FACT_KEY, "left_anti")
+    current = union_all([standing, select_stays(winning_lines(lines), rule)])
+    return touched, days, materialize(join_on(current, touched, VISIT_GROUP, "left_semi"))

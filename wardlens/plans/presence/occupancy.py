@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.clock import DAY, HOUR, from_second
 from wardlens.functions.records import each_of, record
+from wardlens.operators.hot_groups import HotGroups, per_group
+from wardlens.operators.ordered import OrderedGroups, RunningSum
 from wardlens.operators.spans import split_spans, staff_spans, trim_overlaps
 from wardlens.sources.warehouse import Source, Warehouse
 
@@ -26,48 +28,44 @@ def presence_by_hour(spark: SparkSession, source: Source) -> DataFrame:
 
     One person's overlapping stays count once, so nobody adds more than 3600 seconds to an hour.
     """
-    pieces = _pieces(spark, source, HOUR, "hour")
-    people = trim_overlaps(pieces, ["location_key", "hour", "staff_key"])
-    return (
-        people.aggregate([], _seconds().alias("seconds"))
-        .groupBy("location_key", "hour")
-        .agg(F.count("*").alias("staff_count"), F.sum("seconds").alias("staff_seconds"))
-        .withColumn("hour", from_second(F.col("hour")))
-        .withColumnRenamed("hour", "hour_start")
-    )
+    keys = ["location_key", "hour"]
+
+    def totals(pieces: DataFrame, hot: HotGroups | None) -> DataFrame:
+        people = trim_overlaps(pieces, [*keys, "staff_key"], hot)
+        return (
+            people.aggregate([], _seconds().alias("seconds"))
+            .groupBy(*keys)
+            .agg(F.count("*").alias("staff_count"), F.sum("seconds").alias("staff_seconds"))
+        )
+
+    hours = per_group(_pieces(spark, source, HOUR, "hour"), keys, totals)
+    return hours.withColumn("hour", from_second(F.col("hour"))).withColumnRenamed("hour", "hour_start")
 
 
 def peak_occupancy(spark: SparkSession, source: Source) -> DataFrame:
-    """Per location and day, the most people present at once, and the time with two or more.
+    """Per location and day, the most people present at once, and the time with two or more."""
+    peaks = per_group(_pieces(spark, source, DAY, "day"), _LOCATION_DAY, _peaks)
+    return peaks.select("location_key", _calendar_day(), "peak_staff", "peak_at", "shared_seconds")
 
-    Arrivals and departures are netted per second first, so the running head count of a location
-    and day never spans more than 86,401 rows.
-    """
-    present = trim_overlaps(_pieces(spark, source, DAY, "day"), [*_LOCATION_DAY, "staff_key"])
+
+def _peaks(pieces: DataFrame, hot: HotGroups | None) -> DataFrame:
+    """Follow the head count through arrivals and departures; within a second, people leave first."""
+    present = trim_overlaps(pieces, [*_LOCATION_DAY, "staff_key"], hot).rows()
     moves = each_of(record(second=F.col("start"), change=1), record(second=F.col("end"), change=-1))
-    in_time = Window.partitionBy(*_LOCATION_DAY).orderBy("second")
-    levels = (
-        present.rows()
-        .select(*_LOCATION_DAY, moves)
-        .groupBy(*_LOCATION_DAY, "second")
-        .agg(F.sum("change").alias("change"))
-        .select(
-            *_LOCATION_DAY,
-            "second",
-            F.sum("change").over(in_time).alias("heads"),
-            (F.lead("second").over(in_time) - F.col("second")).alias("lasts"),
-        )
-    )
-    first_peak = F.min_by("second", F.struct(-F.col("heads"), "second"))
-    shared = F.when(F.col("heads") >= 2, F.col("lasts")).otherwise(0)
+    second, change, heads = F.col("second"), F.col("change"), F.col("heads")
+    # Shared time begins when a second person comes, and ends when all but one have gone.
+    turns = ((change == 1) & (heads == 2)) | ((change == -1) & (heads == 1))
+    # One number that orders the moments of a day by most heads first, then by earliest.
+    peak = F.max(heads * DAY - (second - F.col("day")))
     return (
-        levels.groupBy(*_LOCATION_DAY)
-        .agg(
-            F.max("heads").alias("peak_staff"),
-            from_second(first_peak).alias("peak_at"),
-            F.sum(shared).alias("shared_seconds"),
+        OrderedGroups.of(present.select(*_LOCATION_DAY, moves), _LOCATION_DAY, ["second", "change"], hot)
+        .scan(heads=RunningSum(change))
+        .aggregate(
+            [],
+            F.max(heads).alias("peak_staff"),
+            from_second(F.col("day") + F.max(heads) * DAY - peak).alias("peak_at"),
+            F.sum(F.when(turns, -change * second).otherwise(0)).alias("shared_seconds"),
         )
-        .select("location_key", _calendar_day(), "peak_staff", "peak_at", "shared_seconds")
     )
 
 

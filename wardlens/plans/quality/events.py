@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.clock import DAY, HOUR, date_key, to_second
 from wardlens.functions.predicates import filled, is_complete, known
 from wardlens.functions.records import or_zero
+from wardlens.operators.hot_groups import HotGroups, per_group
 from wardlens.operators.joins import union_all
 from wardlens.operators.ordered import OrderedGroups, RunningMax
 from wardlens.sources.folders import output_folder
@@ -39,12 +40,15 @@ def duplicate_events(
     key, is written to ``<output>/fact_event_activity``; two extra columns there say how many rows
     and keys each reading had.
     """
-    readings = Warehouse.of(spark, source).events.groupBy(*READING)
-    readings = readings.agg(
-        F.min(FACT_KEY).alias(FACT_KEY),
-        F.count("*").alias("row_count"),
-        F.count_distinct(FACT_KEY).alias("key_count"),
-    )
+
+    def fold(events: DataFrame, _: HotGroups | None) -> DataFrame:
+        return events.groupBy(*READING).agg(
+            F.min(FACT_KEY).alias(FACT_KEY),
+            F.count("*").alias("row_count"),
+            F.count_distinct(FACT_KEY).alias("key_count"),
+        )
+
+    readings = per_group(Warehouse.of(spark, source).events, ["location_key", "event_time"], fold)
     clean = StoredTable(spark, f"{output_folder(spark, output, 'clean')}/{FACT}", BY_DAY)
     clean.replace(readings.select(*FACT_COLUMNS, "row_count", "key_count"))
     extra_seconds = (F.col("row_count") - 1) * F.greatest("in_room_duration", F.lit(0))

@@ -31,6 +31,7 @@ from wardlens.plans.reports.requests import DEFAULT_FACILITY, DEFAULT_WINDOW
 from wardlens.plans.scope.beds import bed_versions
 from wardlens.plans.scope.matching import Roster, hot_at_beds
 from wardlens.plans.scope.roster import selected_roles, staff_members
+from wardlens.session import side_by_side
 from wardlens.sources.folders import output_folder
 from wardlens.sources.schemas import DATE_KEY, FACT_KEY
 from wardlens.sources.tables import StoredTable
@@ -76,10 +77,13 @@ class _ReportDay:
     def visits(
         self, beds: DataFrame, roster: Roster, rule: VisitRule, single_match: bool = False
     ) -> DataFrame:
-        matched = self.matched(beds, roster, rule)
+        matched, hot = side_by_side(
+            self.warehouse.spark,
+            lambda: self.matched(beds, roster, rule),
+            lambda: hot_at_beds(self.stays(rule), beds),
+        )
         if single_match:
             matched = roster.single_copies(matched)
-        hot = hot_at_beds(self.stays(rule), beds)
         return merge_visits(matched, rule, labels=roster.labels, hot=hot).where(rule.qualifies())
 
     def hourly(self, visits: DataFrame) -> DataFrame:

@@ -127,10 +127,11 @@ class StoredTable:
         days: Days | None = None,
         notes: Notes | None = None,
         expected_rows: int | None = None,
+        rows_per_file: int | None = None,
     ) -> StoredTable:
         """Replace the whole table, or just ``days``. A listed day without rows becomes empty."""
         version = self._next(rows.schema, notes)
-        written = self._write(rows, version)
+        written = self._write(rows, version, rows_per_file)
         replaced = set(version.writes) if days is None else set(map(_day_folder, days))
         if days is not None and (stray := written.keys() - replaced):
             raise ValueError(f"rows outside the days to replace: {', '.join(sorted(stray))}")
@@ -188,13 +189,17 @@ class StoredTable:
             version.writes[day] = version.writes.get(day, []) + names
         return self._publish(version)
 
-    def _write(self, rows: DataFrame, version: _Version) -> dict[str, list[str]]:
+    def _write(
+        self, rows: DataFrame, version: _Version, rows_per_file: int | None = None
+    ) -> dict[str, list[str]]:
         name = f"{version.number:09d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.path}/data/{_WRITE}={name}"
         if self.partition_by:
             # Gives few files per day, and still splits a day that is too large for one task.
             rows = rows.hint("rebalance", *self.partition_by)
         writer = text_writer(rows) if self.as_text else rows.write.format("parquet")
+        if rows_per_file:
+            writer = writer.option("maxRecordsPerFile", rows_per_file)
         writer.partitionBy(*self.partition_by).save(path)
         days = Folder(self.spark, path).names() if self.partition_by else [_WHOLE_TABLE]
         return {day: [name] for day in days}

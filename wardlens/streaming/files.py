@@ -26,15 +26,14 @@ def follow_folder(
 
 
 def replay_table(warehouse: Warehouse, table: str, inbox: str, batches: int) -> DataFrame:
-    """A stored table as a stream of ``batches`` batches, each a few ranges of its load order.
+    """A stored table as a stream of about ``batches`` batches, in no particular order.
 
     The files are written to ``inbox`` once, so a replay that was stopped resumes on the same ones.
     """
-    rows = warehouse.table(table)
-    files = StoredTable(rows.sparkSession, inbox)
+    files = StoredTable(warehouse.spark, inbox)
     if not files.exists():
-        per_batch = max(_MIN_FILES_PER_BATCH, math.ceil(rows.rdd.getNumPartitions() / batches))
-        in_load_order = rows.repartitionByRange(batches * per_batch, rows.columns[0])
-        files.replace(in_load_order, notes={"files_per_batch": per_batch})
+        rows = warehouse.table(table)
+        files.replace(rows, rows_per_file=math.ceil(rows.count() / batches / _MIN_FILES_PER_BATCH))
     (folder,) = files.folders()
-    return follow_folder(rows.sparkSession, table, folder, files.notes()["files_per_batch"])
+    per_batch = math.ceil(len(files.read().inputFiles()) / batches)
+    return follow_folder(warehouse.spark, table, folder, per_batch)
