@@ -6,12 +6,9 @@ import numpy as np
 import pytest
 
 from tests.support.compare import frame, rows
-from wardlens.operators.graphs import (
-    communities,
-    connected_components,
-    earliest_arrivals,
-    page_rank,
-)
+from wardlens.operators.graphs.groups import communities, connected_components
+from wardlens.operators.graphs.ranking import page_rank
+from wardlens.operators.graphs.spread import earliest_arrivals
 
 WEIGHTED = "a long, b long, weight long"
 
@@ -42,16 +39,18 @@ def test_components_of_a_long_chain_a_star_and_a_pair(scattered):
 def test_arrivals_match_a_second_by_second_spread(scattered):
     chance = random.Random(11)
     starts = [chance.randrange(100) for _ in range(250)]
-    contacts = [(*chance.sample(range(120), 2), at, at + chance.choice([1, 2, 30])) for at in starts]
+    contacts = [
+        (*chance.sample(range(120), 2), at, at + chance.choice([1, 2, 30])) for at in starts
+    ]
     contacts += [(a, b, 60, 61) for a, b in pairwise([0, *range(200, 400)])]
     seeds = {0: 50, 1: 70, 999: 5}
 
     expected = {}
     for second in range(140):
-        expected |= {node: at for node, at in seeds.items() if at == second and node not in expected}
+        expected = {node: at for node, at in seeds.items() if at == second} | expected
         touching = [{a, b} for a, b, start, end in contacts if start <= second < end]
-        while new := {n for pair in touching if pair & expected.keys() for n in pair - expected.keys()}:
-            expected |= dict.fromkeys(new, second)
+        while mixed := [pair for pair in touching if len(pair & expected.keys()) == 1]:
+            expected = dict.fromkeys(set.union(*mixed), second) | expected
 
     found = earliest_arrivals(
         frame(scattered, contacts, "a long, b long, start long, end long"),
@@ -69,7 +68,8 @@ def test_page_rank_is_within_a_thousandth_of_the_solved_walk(spark):
     moves = np.array([[edges.get((a, b), 0) for b in nodes] for a in nodes], dtype=float)
     moves[moves.sum(axis=1) == 0] = 1
     moves /= moves.sum(axis=1, keepdims=True)
-    exact = np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves.T, np.full(len(nodes), 0.15 / len(nodes)))
+    jumps = np.full(len(nodes), 0.15 / len(nodes))
+    exact = np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves.T, jumps)
 
     scores = dict(rows(page_rank(frame(spark, [(*e, w) for e, w in edges.items()], WEIGHTED))))
     assert scores == pytest.approx(dict(zip(nodes, exact)), rel=0.001)

@@ -33,7 +33,8 @@ def test_only_a_counted_small_side_is_broadcast(spark):
     session = without_broadcasts(spark)
 
     def plan(size):
-        return physical_plan(session.range(99).join(broadcast_if_small(session.range(size), 5), "id"))
+        side = broadcast_if_small(session.range(size), max_rows=5)
+        return physical_plan(session.range(99).join(side, "id"))
 
     assert "BroadcastHashJoin" in plan(5)
     assert "Broadcast" not in plan(6)

@@ -1,6 +1,5 @@
 import random
 from collections import Counter
-from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,11 +21,12 @@ def sample_rows():
 
 
 def scanned_by_loop(values):
-    for _, group in groupby(sorted(values, key=lambda row: (str(row[0]), row[1])), lambda row: row[0]):
-        seen = []
-        for row in group:
+    for key in {row[0] for row in values}:
+        group = sorted((row for row in values if row[0] == key), key=lambda row: row[1])
+        seen = [None]
+        for number, row in enumerate(group, 1):
             before = max((value for value in seen if value is not None), default=None)
-            yield (*row, seen[-1] if seen else None, len(seen) + 1, before, sum(range(len(seen) + 2)))
+            yield (*row, seen[-1], number, before, sum(range(number + 1)))
             seen.append(row[2])
 
 
@@ -67,7 +67,8 @@ def test_a_pile_of_exact_copies_is_spread_evenly(spark):
 def test_hot_groups_may_be_given_on_part_of_the_keys_only(strained):
     values = frame(strained, sample_rows(), SCHEMA)
     hot = HotGroups.find(values, ["key"])
-    numbered = OrderedGroups.of(values, ["key", "value"], ["place"], hot).scan(n=RunningSum(F.lit(1)))
+    groups = OrderedGroups.of(values, ["key", "value"], ["place"], hot)
+    numbered = groups.scan(n=RunningSum(F.lit(1)))
     assert bag(numbered.aggregate([], F.max("n"))) == bag(values.groupBy("key", "value").count())
     with pytest.raises(ValueError, match="tear apart"):
         OrderedGroups.of(values, ["value"], ["place"], hot)

@@ -7,7 +7,7 @@ from tests.support.compare import frame, rows
 from wardlens.operators.periods import count_periods, merge_periods, prevailing_periods
 
 FIRST = datetime(2013, 10, 20)
-MOMENTS = [FIRST + timedelta(days=day, microseconds=tick) for day in range(40) for tick in (-1, 0, 1)]
+MOMENTS = [FIRST + timedelta(day, microseconds=tick) for day in range(40) for tick in (-1, 0, 1)]
 
 
 @pytest.fixture(scope="module")
@@ -15,8 +15,8 @@ def periods():
     chance = random.Random(5)
     starts = [FIRST + timedelta(days=chance.randrange(30)) for _ in range(40)]
     return [
-        (chance.randrange(3), start, start + timedelta(days=chance.randrange(5)), chance.randrange(9))
-        for start in starts
+        (chance.randrange(3), at, at + timedelta(days=chance.randrange(5)), chance.randrange(9))
+        for at in starts
     ]
 
 

@@ -28,7 +28,7 @@ def visits_by_loop(events, rule):
     for group, members in groups.items():
         visits, previous = [], None
         for start, _, duration, role in sorted(members, key=lambda stay: (-stay[0], stay[1])):
-            continues = previous is not None and group[2] is not None and previous[0] - start < rule.gap
+            continues = None not in (previous, group[2]) and previous[0] - start < rule.gap
             if rule.same_role:
                 continues = continues and role is not None and role == previous[1]
             if not continues:

@@ -28,7 +28,8 @@ def test_a_stopped_run_resumes_with_the_unfinished_days(spark, tmp_path):
         return events
 
     def run():
-        return backfill(table, events_of(spark, DAYS, "new"), compute, DayRange.of(), days_per_step=1)
+        events = events_of(spark, DAYS, "new")
+        return backfill(table, events, compute, DayRange.of(), days_per_step=1)
 
     with pytest.raises(InterruptedError):
         run()

@@ -24,7 +24,8 @@ def counts(report):
 def test_hourly_visits_come_in_order_after_a_filler_row_per_hour(spark, ward_data):
     report = jobs.hourly_visits(spark, ward_data, **CALL)
     found = rows(report)
-    assert [(bed, count, hour) for bed, count, _, hour in found[:24]] == [(None, 0, h) for h in HOURS]
+    fillers = [(bed, count, hour) for bed, count, _, hour in found[:24]]
+    assert fillers == [(None, 0, hour) for hour in HOURS]
     assert found[24:] == [
         ("101-1", 1, "7 AM", "07"),
         ("101-2", 1, "9 AM", "09"),
@@ -73,7 +74,8 @@ def test_an_hour_with_a_start_in_every_second_has_no_filler(spark, tmp_path):
     request = (1, seven, "hourly", 1, seven, "Test", "RN", None, None)
     changed = {"fact_event_activity": events, "report_requests": [request]}
     folder = write_tables(tmp_path, **ward.TABLES | changed)
-    for report in jobs.hourly_visits(spark, folder, **CALL), jobs.answer_hourly_requests(spark, folder):
+    reports = jobs.hourly_visits(spark, folder, **CALL), jobs.answer_hourly_requests(spark, folder)
+    for report in reports:
         fillers = rows(report.where("num_of_staff = 0").select("hour_of_day_military"))
         assert sorted(fillers) == [(hour,) for hour in HOURS if hour != "07"]
 
@@ -122,8 +124,8 @@ def test_the_preview_keeps_the_steps_of_its_latest_run(spark, ward_data, tmp_pat
     preview = jobs.hourly_visits_preview(spark, ward_data, **call)
     assert counts(preview) == {("101-1", 7): 1, ("101-1", 8): 1}
     jobs.hourly_visits_preview(spark, ward_data, **call, limit=2)
-    kept = [StoredTable(spark, tmp_path / name).read().count() for name in ("beds", "stays", "visits")]
-    assert kept == [3, 2, 1]
+    kept = [StoredTable(spark, tmp_path / name) for name in ("beds", "stays", "visits")]
+    assert [table.read().count() for table in kept] == [3, 2, 1]
 
 
 def test_the_timeline_repeats_a_summary_per_attributed_stay(spark, ward_data):

@@ -25,7 +25,8 @@ def test_distinct_staff_are_close_at_every_grain_and_from_stored_sketches(spark,
     exact = sql_rows(
         data,
         """SELECT location_key, group_date_key, list(DISTINCT staff_key) FROM fact_event_activity
-           WHERE in_room_duration > 0 AND staff_key > 0 AND location_key + group_date_key IS NOT NULL
+           WHERE in_room_duration > 0 AND staff_key > 0
+             AND location_key + group_date_key IS NOT NULL
            GROUP BY CUBE (1, 2)""",
     )
     people = {(location, day): set(staff) for location, day, staff in exact}

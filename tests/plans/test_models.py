@@ -26,7 +26,7 @@ STAYS = """SELECT location_key, event_time FROM (SELECT DISTINCT * FROM fact_eve
            WHERE in_room_duration > 0 AND location_key IS NOT NULL AND event_time IS NOT NULL"""
 
 
-def test_roles_beat_the_commonest_one_and_the_stored_model_scores_again(spark, medium_data, tmp_path):
+def test_roles_beat_the_commonest_one_and_the_model_scores_again(spark, medium_data, tmp_path):
     scored = rows(jobs.infer_stay_role(spark, medium_data, output=tmp_path))
     labelled = [(known, predicted) for _, known, predicted in scored if known is not None]
     commonest = Counter(known for known, _ in labelled).most_common(1)[0][1] / len(labelled)
@@ -38,25 +38,25 @@ def test_roles_beat_the_commonest_one_and_the_stored_model_scores_again(spark, m
 
 
 def test_waits_beat_the_median_and_unseen_calls_get_the_typical_one(spark, medium_data, tmp_path):
-    ((median,),) = sql_rows(
-        medium_data, f"SELECT median(wait_seconds) FROM ({CALL_RESPONSE}) WHERE called_at < '{CUTOFF}'"
-    )
+    statement = f"SELECT median(wait_seconds) FROM ({CALL_RESPONSE}) WHERE called_at < '{CUTOFF}'"
+    ((median,),) = sql_rows(medium_data, statement)
     scored = rows(jobs.predict_call_wait(spark, medium_data, output=tmp_path).dropna())
     error = fmean(abs(wait - predicted) for _, wait, predicted in scored)
     assert error < 0.75 * fmean(abs(wait - median) for _, wait, _ in scored)
 
     schema = "call_type string, location_key long, called_at timestamp_ntz"
-    unseen = WaitModel.load(spark, tmp_path).predict(frame(spark, [("new call", -9, CUTOFF)], schema))
+    call = frame(spark, [("new call", -9, CUTOFF)], schema)
+    unseen = WaitModel.load(spark, tmp_path).predict(call)
     assert median / 2 < unseen.first().predicted_seconds < median * 2
 
 
 def test_the_forecast_beats_a_flat_one(spark, medium_data):
     stays = sql_rows(medium_data, STAYS)
     past = Counter(location for location, time in stays if time < CUTOFF)
-    actual = Counter((location, time.strftime("%F %H")) for location, time in stays)
+    actual = Counter((location, f"{time:%F %H}") for location, time in stays)
     found = rows(jobs.forecast_hourly_stays(spark, medium_data))
     assert len(found) == 96 * len(past)
-    assert all(count == actual[location, hour.strftime("%F %H")] for location, hour, count, _ in found)
+    assert all(count == actual[location, f"{hour:%F %H}"] for location, hour, count, _ in found)
     flat = sum((count - past[location] / 240) ** 2 for location, _, count, _ in found)
     assert sum((count - forecast) ** 2 for *_, count, forecast in found) < 0.95 * flat
 
@@ -65,7 +65,8 @@ def test_the_forecast_does_not_look_past_the_cutoff(spark, messy_data):
     warehouse = Warehouse.of(spark, messy_data)
     past = warehouse.events.where(F.col("event_time") < str(CUTOFF))
     blind = jobs.forecast_hourly_stays(spark, warehouse.with_tables(fact_event_activity=past))
-    assert bag(blind.drop("actual")) == bag(jobs.forecast_hourly_stays(spark, warehouse).drop("actual"))
+    seeing = jobs.forecast_hourly_stays(spark, warehouse)
+    assert bag(blind.drop("actual")) == bag(seeing.drop("actual"))
 
 
 def test_clusters_explain_the_profiles_and_distances_are_to_plain_means(spark, medium_data):

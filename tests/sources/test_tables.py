@@ -72,7 +72,8 @@ def test_no_file_is_ever_removed(spark, table):
 
 
 def test_text_reads_back_exactly(spark, tmp_path):
-    texts = [None, "", " ", " a, b ", 'say "hi"', '""', "Šaša", "a\nb", "a\r\nb", "\\N", "\\", "#", "007"]
+    texts = [None, "", " ", " a, b ", 'say "hi"', '""', "Šaša"]
+    texts += ["a\nb", "a\r\nb", "\\N", "\\", "#", "007"]
     written = frame(spark, [(1, 2**62, text) for text in texts] + [(1, None, None)], SCHEMA)
     stored = StoredTable(spark, tmp_path / "text", BY_DAY, as_text=True).replace(written)
     assert bag(stored.read()) == bag(written)

@@ -22,6 +22,7 @@ ROLES = {1: ("RN", 1), 2: ("pct ", 1), 3: ("LPN", 1), 4: ("MD", 1), 5: ("RN", 5)
 UNITS = ["Med Surg", "MED SURG  ", " Med Surg", "Test", "Telemetry", "Pédiatrie", ""]
 NAMES = ["Ames", "ames ", "Šaša", "", 'O"Neil, Jr', "two\nlines", None]
 BED_NAMES = ["1", "2", "00", "0 ", " 0", "", " ", "-3", "+150", "199", "1.5", "9999999999", "4\n"]
+ODD_FIELDS = ["", " +7 ", "1.0", "٣", "7\n", "3000000000", ",", "2013-02-30 00:00:00", "2013-11-20"]
 ACTIVITIES = ["Staff Presence", "staff presence ", " BATH CALL ", "Patient Call", "Isolation Entry"]
 
 
@@ -50,7 +51,8 @@ def _with_copies(chance, rows):
 
 
 def _moment(chance):
-    second = chance.choice([0, 7_150, 25_100, 86_000]) + 5 * chance.randrange(60) * chance.randrange(2)
+    second = chance.choice([0, 7_150, 25_100, 86_000])
+    second += 5 * chance.randrange(60) * chance.randrange(2)
     return chance.choice(DAYS) + timedelta(seconds=second + chance.choice([0, 0, 0, 0.25, 1.75]))
 
 
@@ -151,9 +153,7 @@ def _delivery(chance, number, events):
     row = chance.choice([known, _event(chance, known[0]), _event(chance, chance.randrange(2, 40))])
     fields = feed_line(row).split(",")
     if chance.random() < 0.3:
-        fields[chance.choice([0, 0, 3, 6, 6, 7])] = chance.choice(
-            ["", " +7 ", "1.0", "٣", "7\n", "3000000000", "a,b", "2013-02-30 00:00:00", "2013-11-20"]
-        )
+        fields[chance.choice([0, 0, 3, 6, 6, 7])] = chance.choice(ODD_FIELDS)
     return _spoil(chance, (number, chance.choice(DAYS[:3]), ",".join(fields)))
 
 

@@ -17,9 +17,10 @@ from wardlens.plans.visits import sql as visits
 from wardlens.session import side_by_side
 from wardlens.streaming import sql as streaming
 
+MODULES = scope, visits, reports, care, events, presence, network, quality, ingest, streaming
 STATEMENTS = {
     name: getattr(module, name.upper())
-    for module in (scope, visits, reports, care, events, presence, network, quality, ingest, streaming)
+    for module in MODULES
     for name in jobs.__all__
     if hasattr(module, name.upper())
 }

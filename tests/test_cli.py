@@ -20,5 +20,6 @@ def test_options_and_the_visit_rule_reach_the_job(spark, ward_data, capsys):
 
 def test_a_result_can_be_saved_as_text(spark, ward_data, tmp_path):
     saved = tmp_path / "saved"
-    main(["repeat_locations", ward_data, "--more-than", "8", "--save", str(saved), "--format", "csv"])
+    as_text = ["--save", str(saved), "--format", "csv"]
+    main(["repeat_locations", ward_data, "--more-than", "8", *as_text])
     assert [part.read_text() for part in saved.glob("*.csv")] == ["location_key,stay_count\n1,9\n"]

@@ -22,10 +22,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and show its first rows or save all of them."""
     given = vars(_parser().parse_args(arguments))
     job = getattr(jobs, given["job"])
-    options = {
-        name: _rule_from(given) if isinstance(default, VisitRule) else given[name]
-        for name, default in _options(job).items()
-    }
+    options = {name: _rule_from(given) if name == "rule" else given[name] for name in _options(job)}
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     result = job(create_session(), given["folder"], **options)
@@ -48,10 +45,11 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=50, help="how many rows to print")
         command.add_argument("--save", help="a new folder to save the result in instead")
         command.add_argument("--format", choices=["parquet", "csv"], default="parquet")
-        for option, default in _options(job).items():
-            is_rule = isinstance(default, VisitRule)
-            for flag, value in (dataclasses.asdict(default) if is_rule else {option: default}).items():
-                _add_flag(command, flag, value)
+        flags = _options(job)
+        if "rule" in flags:
+            flags |= dataclasses.asdict(flags.pop("rule"))
+        for flag, default in flags.items():
+            _add_flag(command, flag, default)
     return parser
 
 

@@ -59,6 +59,11 @@ def floor_to(second: Column, width: int) -> Column:
     return second - F.pmod(second, F.lit(width))
 
 
+def hour_start(time: Column) -> Column:
+    """The beginning of the clock hour in which ``time`` falls."""
+    return from_second(floor_to(to_second(time), HOUR))
+
+
 def date_key(time: Column) -> Column:
     """The date of ``time`` as a yyyyMMdd integer."""
     day = time.cast("date")

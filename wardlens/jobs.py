@@ -52,6 +52,7 @@ from wardlens.plans.reports.requests import check_request_names, resolve_request
 from wardlens.plans.scope.beds import unit_bed_periods, unit_beds
 from wardlens.plans.scope.matching import matched_stays
 from wardlens.plans.scope.roster import named_roster, role_roster, staff_roster
+from wardlens.plans.visits.funnel import stay_funnel
 from wardlens.plans.visits.sensitivity import double_match_impact, threshold_sweep
 from wardlens.plans.visits.statistics import visit_audit_sample, visit_duration_stats
 from wardlens.plans.visits.table import merge_stays, visit_membership
@@ -117,6 +118,7 @@ __all__ = [
     "staff_roster",
     "staff_shifts",
     "staff_workload",
+    "stay_funnel",
     "stay_intervals",
     "stream_co_presence",
     "stream_event_upserts",

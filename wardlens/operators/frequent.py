@@ -35,7 +35,10 @@ def frequent_items(rows: DataFrame, group: str, item: str, share: float, error:
             yield pd.DataFrame({group: key, item: counts.index, "estimate": counts.to_numpy()})
 
     rows = rows.select(group, item)
-    summaries = rows.mapInPandas(summarize, rows.withColumn("estimate", F.lit(0).cast("long")).schema)
-    estimates = summaries.groupBy(group, item).agg(F.sum("estimate").alias("estimate"))
-    totals = rows.groupBy(group).agg(F.count("*").alias("total"))
-    return estimates.join(totals, group).where(F.col("estimate") >= (share - error) * F.col("total"))
+    counted = rows.withColumn("estimate", F.lit(0).cast("long")).schema
+    estimates = rows.mapInPandas(summarize, counted).groupBy(group, item)
+    return (
+        estimates.agg(F.sum("estimate").alias("estimate"))
+        .join(rows.groupBy(group).agg(F.count("*").alias("total")), group)
+        .where(F.col("estimate") >= (share - error) * F.col("total"))
+    )

@@ -34,7 +34,8 @@ ROUNDING_COVERAGE = f"""
 
 VISIT_TREND = f"""
     WITH days AS (
-        SELECT *, strptime(group_date_key::VARCHAR, '%Y%m%d')::DATE AS day FROM ({ROUNDING_COVERAGE})
+        SELECT *, strptime(group_date_key::VARCHAR, '%Y%m%d')::DATE AS day
+        FROM ({ROUNDING_COVERAGE})
     )
     SELECT a.group_date_key, facility_key, unit_name, a.visit_starts / a.bed_count AS per_bed,
            sum(b.visit_starts) FILTER (a.day - b.day < 7)
@@ -69,7 +70,12 @@ ROUNDING_GAPS = f"""
     )
     WHERE from_key - start_key > 3600"""
 
-_GRAINS = {"day": _UNIT_DAY, "unit": "facility_key, unit_name", "facility": "facility_key", "total": ""}
+_GRAINS = {
+    "day": _UNIT_DAY,
+    "unit": "facility_key, unit_name",
+    "facility": "facility_key",
+    "total": "",
+}
 
 _GRAIN_TOTALS = " UNION ALL BY NAME ".join(
     f"""
@@ -110,7 +116,8 @@ STAFF_WORKLOAD = f"""
            visit_count, location_count, total_seconds
     FROM (
         SELECT group_date_key, as_of, staff_key, count(*) AS visit_count,
-               count(DISTINCT location_key) AS location_count, sum(duration)::BIGINT AS total_seconds
+               count(DISTINCT location_key) AS location_count,
+               sum(duration)::BIGINT AS total_seconds
         FROM ({REAL_VISITS}) JOIN ({DAILY_CALLS}) ON call = group_date_key
         WHERE staff_key > 0
         GROUP BY ALL

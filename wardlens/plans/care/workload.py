@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.labels import person_label
@@ -12,7 +12,7 @@ from wardlens.functions.text import plain_form
 from wardlens.operators.joins import union_all
 from wardlens.operators.periods import PERIOD, intersect_periods, join_as_of, merge_periods
 from wardlens.operators.visits import VISIT_GROUP, real_visits
-from wardlens.plans.scope.beds import FACILITY_BED, UNIT, UNIT_BED, bed_periods, bed_versions
+from wardlens.plans.scope.beds import FACILITY_BED, UNIT, UNIT_BED, bed_versions
 from wardlens.plans.scope.days import versions, with_day_close
 from wardlens.sources.schemas import DATE_KEY
 from wardlens.sources.warehouse import Source, Warehouse
@@ -53,9 +53,9 @@ def busiest_beds(spark: SparkSession, source: Source, *, top: int = 10) -> DataF
     Each task passes on only its own best ``top`` beds, so a large facility is never sorted whole.
     """
     warehouse = Warehouse.of(spark, source)
-    totals = _visit_totals(warehouse.events).groupBy(DATE_KEY, "location_key")
-    totals = totals.agg(*(F.sum(name).alias(name) for name in _TOTALS))
-    beds = join_as_of(with_day_close(totals), bed_periods(warehouse, FACILITY_BED), ["location_key"])
+    totals = real_visits(warehouse.events).groupBy(DATE_KEY, "location_key").agg(*_totals())
+    periods = merge_periods(bed_versions(warehouse), FACILITY_BED)
+    beds = join_as_of(with_day_close(totals), periods, ["location_key"])
     busiest_first = Window.partitionBy(DATE_KEY, "facility_key").orderBy(
         F.desc("total_seconds"), "location_key"
     )
@@ -89,10 +89,13 @@ def staff_workload(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _totals() -> tuple[Column, Column]:
+    return F.count("*").alias("visit_count"), F.sum("duration").alias("total_seconds")
+
+
 def _visit_totals(events: DataFrame) -> DataFrame:
     """Real visits summed per day, location and person, which needs no further shuffle."""
-    totals = F.count("*").alias("visit_count"), F.sum("duration").alias("total_seconds")
-    return real_visits(events).groupBy(*VISIT_GROUP).agg(*totals)
+    return real_visits(events).groupBy(*VISIT_GROUP).agg(*_totals())
 
 
 def _names_and_roles(warehouse: Warehouse) -> DataFrame:

@@ -17,7 +17,7 @@ CALL_SUFFIX = " call"
 
 
 def call_events(events: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The events that are a call (with a ``call_type``), could answer one (``attends``), or both."""
+    """The events that are a call, with a ``call_type``, or could answer one: ``attends``."""
     kinds = activities(warehouse).where(F.col("activity").endswith(CALL_SUFFIX))
     return (
         events.where(filled("summary_id", "event_time"))

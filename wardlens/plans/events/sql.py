@@ -50,7 +50,8 @@ CALL_RESPONSE = f"""
             PARTITION BY summary_id ORDER BY at_second, fact_event_activity_key) = 1
     )
     SELECT c.summary_id, c.activity AS call_type, c.location_key, c.at_second AS called_at,
-           r.staff_key AS responder_key, date_diff('second', c.at_second, r.at_second) AS wait_seconds
+           r.staff_key AS responder_key,
+           date_diff('second', c.at_second, r.at_second) AS wait_seconds
     FROM first_calls c
     LEFT JOIN (FROM timed WHERE {ATTRIBUTED}) r
       ON r.summary_id = c.summary_id AND r.at_second >= c.at_second

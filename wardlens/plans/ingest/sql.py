@@ -34,7 +34,8 @@ _LINES = f"""
         FROM (
             SELECT *, {_PARSED}
             FROM (
-                SELECT DISTINCT *, [trim(field, ' ') FOR field IN string_split(feed_line, ',')] AS fields
+                SELECT DISTINCT *,
+                       [trim(field, ' ') FOR field IN string_split(feed_line, ',')] AS fields
                 FROM event_feed
             )
         )
@@ -49,13 +50,15 @@ FED_FACT = f"""
     )
     FROM winners
     UNION ALL
-    SELECT DISTINCT *, NULL FROM fact_event_activity ANTI JOIN winners USING (fact_event_activity_key)"""
+    SELECT DISTINCT *, NULL
+    FROM fact_event_activity ANTI JOIN winners USING (fact_event_activity_key)"""
 
 LOAD_EVENT_FEED = f"SELECT * EXCLUDE (received_at) FROM ({_LINES})"
 
 UPSERT_EVENTS = f"""
     SELECT fed.*, CASE WHEN given.fact_event_activity_key IS NULL THEN 'inserted'
-                       WHEN fed IS DISTINCT FROM given THEN 'updated' ELSE 'unchanged' END AS outcome
+                       WHEN fed IS DISTINCT FROM given THEN 'updated'
+                       ELSE 'unchanged' END AS outcome
     FROM (SELECT {COLUMNS} FROM ({FED_FACT})) fed
     LEFT JOIN (SELECT DISTINCT * FROM fact_event_activity) given
       ON given.fact_event_activity_key = fed.fact_event_activity_key"""
@@ -80,5 +83,6 @@ MERGE_STAFF_CHANGES = """
     WHERE (row_end_date > cut AND row_start_date >= cut) IS NOT TRUE
     UNION ALL
     SELECT staff_key, staff_last_name, staff_first_name, changed_at,
-           lead(changed_at, 1, TIMESTAMP '2099-12-31') OVER (PARTITION BY staff_key ORDER BY changed_at)
+           lead(changed_at, 1, TIMESTAMP '2099-12-31')
+               OVER (PARTITION BY staff_key ORDER BY changed_at)
     FROM winners QUALIFY has_left IS NOT TRUE"""

@@ -55,7 +55,7 @@ def apply_staff_changes(staff: DataFrame, changes: DataFrame) -> DataFrame:
 def merge_staff_changes(
     spark: SparkSession, source: Source, *, output: str | None = None
 ) -> DataFrame:
-    """Merge ``staff_changes`` into ``<output>/dim_staff``, which starts as the warehouse's table."""
+    """Merge ``staff_changes`` into ``<output>/dim_staff``, at first the warehouse's table."""
     warehouse = Warehouse.of(spark, source)
     table = StoredTable(spark, f"{output_folder(spark, output, 'staff')}/dim_staff")
     staff = table.read() if table.exists() else warehouse.table("dim_staff")

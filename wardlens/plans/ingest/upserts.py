@@ -144,8 +144,8 @@ def _touched_stays(
     """Stage ``feed``; return the groups it touches, their days, and their stays as they now are."""
     fed_keys = ledger.load(feed).select(FACT_KEY)
     lines = ledger.staging.read()
-    ever = union_all([loaded, select_stays(lines, rule)])
-    touched = materialize(ever.join(fed_keys, FACT_KEY, "left_semi").select(*VISIT_GROUP).distinct())
+    ever = union_all([loaded, select_stays(lines, rule)]).join(fed_keys, FACT_KEY, "left_semi")
+    touched = materialize(ever.select(*VISIT_GROUP).distinct())
     days = date_keys(touched)
     standing = loaded.where(F.col(DATE_KEY).isin(days)).join(lines, FACT_KEY, "left_anti")
     current = union_all([standing, select_stays(winning_lines(lines), rule)])

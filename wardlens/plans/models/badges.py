@@ -48,7 +48,9 @@ def badge_days(events: DataFrame) -> DataFrame:
     return days.where(key_date(F.col(DATE_KEY)).isNotNull())
 
 
-def detect_faulty_badges(spark: SparkSession, source: Source, *, threshold: float = 3.0) -> DataFrame:
+def detect_faulty_badges(
+    spark: SparkSession, source: Source, *, threshold: float = 3.0
+) -> DataFrame:
     """Score every person-day against what is normal for all badges, and flag the outliers.
 
     There are three faults: ``flickering`` (a very long chain of stays), ``stuck`` (a very long
@@ -61,22 +63,19 @@ def detect_faulty_badges(spark: SparkSession, source: Source, *, threshold: floa
         F.percentile_approx("longest_stay", [_TYPICAL, _HIGH]),
         (F.sum("doubled_stays") + 1) / (F.sum("stay_count") + 1),
     ).first()
+    usual_repeats = F.col("stay_count") * F.lit(repeat_rate)
     worst = F.greatest(
         record(score=_log_deviations(F.col("longest_chain"), chains), fault="flickering"),
         record(score=_log_deviations(F.col("longest_stay"), stays), fault="stuck"),
-        record(
-            score=_count_deviations(F.col("doubled_stays"), F.col("stay_count") * F.lit(repeat_rate)),
-            fault="doubled",
-        ),
+        record(score=_count_deviations(F.col("doubled_stays"), usual_repeats), fault="doubled"),
     )
     is_faulty = worst["score"] >= threshold
-    return days.withColumns(
-        {"score": worst["score"], "is_faulty": is_faulty, "fault": F.when(is_faulty, worst["fault"])}
-    )
+    fault = F.when(is_faulty, worst["fault"])
+    return days.withColumns({"score": worst["score"], "is_faulty": is_faulty, "fault": fault})
 
 
 def _log_deviations(value: Column, quantiles: list[int] | None) -> Column:
-    """The distance of ``value`` under a log-normal fit to two quantiles, which outliers cannot move."""
+    """The z-score of ``value`` under a log-normal fit to two quantiles, which resists outliers."""
     typical, high = quantiles or (1, 1)
     spread = math.log(high / typical) / NormalDist().inv_cdf(_HIGH)
     return F.log(value / typical) / max(spread, MIN_LOG_SPREAD)

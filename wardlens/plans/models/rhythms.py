@@ -2,27 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, time, timedelta
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.clock import (
-    HOUR,
-    Moment,
-    add_seconds,
-    floor_to,
-    from_second,
-    is_weekend,
-    moment,
-    to_second,
-)
+from wardlens.functions.clock import HOUR, Moment, add_seconds, hour_start, is_weekend, moment
 from wardlens.functions.predicates import filled
 from wardlens.functions.records import or_zero
-from wardlens.plans.models.training import DEFAULT_CUTOFF, distinct_stays
+from wardlens.operators.hot_groups import per_group
+from wardlens.plans.models.training import DEFAULT_CUTOFF, timed_stays
+from wardlens.session import side_by_side
 from wardlens.sources.folders import materialize
+from wardlens.sources.schemas import FACT_KEY
 from wardlens.sources.warehouse import Source, Warehouse
 
 HOURS = range(24)
@@ -33,6 +28,11 @@ PRIOR_STAYS = 24
 # The share of an hour's stays that is lent to each neighbouring hour, to even out bursts.
 SMOOTHING = 0.15
 
+# K-means can settle on a poor grouping, so the best of this many starts is kept.
+KMEANS_STARTS = 3
+
+_LOCATION_HOUR = ["location_key", "hour_start"]
+
 
 def forecast_hourly_stays(
     spark: SparkSession, source: Source, *, cutoff: Moment = DEFAULT_CUTOFF, hours: int = 96
@@ -43,31 +43,26 @@ def forecast_hourly_stays(
     factor for working days or weekends. All three come from before ``cutoff``, a midnight.
     """
     end = datetime.fromisoformat(str(cutoff))
-    if end.time() != datetime.min.time():
+    if end.time() != time.min:
         raise ValueError(f"cutoff must be a midnight, not {cutoff}")
-    hour_start = from_second(floor_to(to_second(F.col("event_time")), HOUR)).alias("hour_start")
-    hourly = materialize(_located_stays(spark, source).groupBy("location_key", hour_start).count())
-    past = hourly.where(F.col("hour_start") < moment(end))
-
-    per_hour = _per_hour(F.col("hour_start"), F.col("count"))
-    on_weekends = F.sum(F.when(is_weekend(F.col("hour_start")), F.col("count")).otherwise(0))
-    overall, weekend_stays, first = past.agg(per_hour, on_weekends, F.min("hour_start")).first()
-    weekday, weekend = _day_shares(first or end, end, sum(overall), weekend_stays)
-    usual = F.lit([stays / max(sum(overall), 1) for stays in overall])
-
-    hour = F.hour("hour_start")
-    before, during, after = (F.get("stays", F.pmod(hour + step, F.lit(24))) for step in (-1, 0, 1))
-    own = SMOOTHING * (before + after) + (1 - 2 * SMOOTHING) * during
-    hour_share = (own + PRIOR_STAYS * F.get(usual, hour)) / (F.col("total") + PRIOR_STAYS)
-    day_share = F.when(is_weekend(F.col("hour_start")), weekend).otherwise(weekday)
+    hourly = materialize(_hourly_stays(Warehouse.of(spark, source).events))
+    is_past, on_weekend = F.col("hour_start") < moment(end), is_weekend(F.col("hour_start"))
+    past = hourly.where(is_past)
+
+    overall, weekend_share, first_day = past.agg(
+        _rhythm(),
+        F.sum(F.when(on_weekend, F.col("stays")).otherwise(0)) / F.sum("stays"),
+        F.min("hour_start").cast("date"),
+    ).first()
+    workday, weekend_day = _day_shares(first_day or end.date(), end.date(), weekend_share)
+    day_share = F.when(on_weekend, weekend_day).otherwise(workday)
     return (
-        past.groupBy("location_key")
-        .agg(per_hour.alias("stays"), F.sum("count").alias("total"))
+        _rhythms(past)
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(hours - 1), F.lit(1))))
         .withColumn("hour_start", add_seconds(moment(end), F.col("ahead") * HOUR))
-        .withColumn("forecast", F.col("total") * day_share * hour_share)
-        .join(hourly.where(F.col("hour_start") >= moment(end)), ["location_key", "hour_start"], "left")
-        .select("location_key", "hour_start", or_zero("count").alias("actual"), "forecast")
+        .withColumn("forecast", F.col("stay_count") * day_share * _hour_share(overall))
+        .join(hourly.where(~is_past), _LOCATION_HOUR, "left")
+        .select(*_LOCATION_HOUR, or_zero("stays").alias("actual"), "forecast")
     )
 
 
@@ -79,43 +74,68 @@ def cluster_location_profiles(
     ``distance`` is how far a location's profile lies from the mean profile of its group.
     """
     profiles = materialize(
-        _located_stays(spark, source)
-        .groupBy("location_key")
-        .agg(F.count("*").alias("stay_count"), _per_hour(F.col("event_time"), F.lit(1)).alias("stays"))
+        _rhythms(_hourly_stays(Warehouse.of(spark, source).events))
         .where(F.col("stay_count") >= min_stays)
-        .withColumn("shares", F.transform("stays", lambda stays: stays / F.col("stay_count")))
+        .withColumn("shares", F.transform("rhythm", lambda stays: stays / F.col("stay_count")))
+        .drop("rhythm")
     )
-    if clusters == 1 or profiles.isEmpty():
-        grouped = profiles.withColumn("cluster_id", F.lit(0))
-    else:
-        vectors = profiles.withColumn("features", array_to_vector(F.col("shares")))
-        grouped = KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(vectors).transform(vectors)
-
-    mean = F.array(*(F.avg(F.get("shares", hour)) for hour in HOURS)).alias("mean")
-    squares = F.zip_with("shares", "mean", lambda share, usual: (share - usual) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    grouped = _with_clusters(profiles, clusters, seed)
+    mean = F.array(*(F.expr(f"avg(shares[{hour}])") for hour in HOURS)).alias("mean")
     # One row per cluster, whatever the number of locations.
     means = F.broadcast(grouped.groupBy("cluster_id").agg(mean))
+    squares = F.zip_with("shares", "mean", lambda share, usual: (share - usual) ** 2)
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     return grouped.join(means, "cluster_id").select(
         "location_key", "stay_count", "cluster_id", distance.alias("distance")
     )
 
 
-def _located_stays(spark: SparkSession, source: Source) -> DataFrame:
-    events = Warehouse.of(spark, source).events.where(filled("location_key"))
-    return distinct_stays(events, "location_key")
+def _hourly_stays(events: DataFrame) -> DataFrame:
+    """The number of distinct ``stays`` per location and clock hour."""
+    stays = timed_stays(events).where(filled("location_key"))
+    stays = stays.select("location_key", hour_start(F.col("event_time")), FACT_KEY)
 
+    def count(rows: DataFrame, _: object) -> DataFrame:
+        return rows.groupBy(*_LOCATION_HOUR).agg(F.count_distinct(FACT_KEY).alias("stays"))
 
-def _per_hour(time: Column, stays: Column) -> Column:
-    """An aggregate: the sums of ``stays`` for the 24 hours of the day."""
-    sums = (F.sum(F.when(F.hour(time) == hour, stays)) for hour in HOURS)
-    return F.array(*(F.coalesce(total, F.lit(0)) for total in sums))
+    return per_group(stays.toDF(*_LOCATION_HOUR, FACT_KEY), _LOCATION_HOUR, count)
 
 
-def _day_shares(first: datetime, end: datetime, stays: int, on_weekends: int) -> tuple[float, float]:
+def _rhythm() -> Column:
+    """An aggregate of :func:`_hourly_stays`: the stays in each of the 24 hours of the day."""
+    sums = (F.expr(f"coalesce(sum(stays) FILTER (WHERE hour(hour_start) = {h}), 0)") for h in HOURS)
+    return F.array(*sums).alias("rhythm")
+
+
+def _rhythms(hourly: DataFrame) -> DataFrame:
+    return hourly.groupBy("location_key").agg(F.sum("stays").alias("stay_count"), _rhythm())
+
+
+def _hour_share(overall: list[int]) -> Column:
+    """The share of a location's daily stays that is expected in the hour of ``hour_start``."""
+    hour = F.hour("hour_start")
+    before, during, after = (F.get("rhythm", (hour + step) % 24) for step in (23, 0, 1))
+    own = SMOOTHING * (before + after) + (1 - 2 * SMOOTHING) * during
+    usual = F.get(F.lit([stays / max(sum(overall), 1) for stays in overall]), hour)
+    return (own + PRIOR_STAYS * usual) / (F.col("stay_count") + PRIOR_STAYS)
+
+
+def _day_shares(first: date, end: date, weekend_share: float) -> tuple[float, float]:
     """The share of all past stays that one working day had, and that one weekend day had."""
-    days = [first.date() + timedelta(days=n) for n in range((end.date() - first.date()).days)]
-    weekend_days = sum(day.weekday() >= 5 for day in days)
-    if weekend_days in (0, len(days)):
-        return (1 / max(len(days), 1),) * 2
-    return (1 - on_weekends / stays) / (len(days) - weekend_days), on_weekends / stays / weekend_days
+    days = (end - first).days
+    weekend_days = sum((first + timedelta(days=n)).weekday() >= 5 for n in range(days))
+    if weekend_days in (0, days):
+        return 1 / max(days, 1), 1 / max(days, 1)
+    return (1 - weekend_share) / (days - weekend_days), weekend_share / weekend_days
+
+
+def _with_clusters(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
+    if clusters == 1 or profiles.isEmpty():
+        return profiles.withColumn("cluster_id", F.lit(0))
+    vectors = profiles.withColumn("features", array_to_vector(F.col("shares")))
+    starts = (
+        KMeans(k=clusters, seed=seed + start, predictionCol="cluster_id")
+        for start in range(KMEANS_STARTS)
+    )
+    models = side_by_side(profiles.sparkSession, *(partial(start.fit, vectors) for start in starts))
+    return min(models, key=lambda model: model.summary.trainingCost).transform(vectors)

@@ -13,7 +13,7 @@ from wardlens.functions.predicates import filled, known
 from wardlens.functions.records import each_of, record
 from wardlens.functions.text import plain_form
 from wardlens.operators.joins import join_on
-from wardlens.plans.models.training import DEFAULT_CUTOFF, distinct_stays
+from wardlens.plans.models.training import DEFAULT_CUTOFF, timed_stays
 from wardlens.sources.folders import output_folder
 from wardlens.sources.schemas import FACT_KEY
 from wardlens.sources.tables import StoredTable
@@ -58,8 +58,8 @@ class RoleModel:
             F.log((F.count_if(F.col("known_role") == role) / share + PRIOR_STAYS) / PRIOR_STAYS)
             for role, share in shares.items()
         )
-        values = each_of(*(record(feature=name, value=value) for name, value in _features().items()))
-        table = stays.select("known_role", values).groupBy("feature", "value")
+        values = (record(feature=name, value=value) for name, value in _features().items())
+        table = stays.select("known_role", each_of(*values)).groupBy("feature", "value")
         table = table.agg(F.array(*evidence).cast("array<double>").alias("evidence"))
         return cls(StoredTable(stays.sparkSession, path).replace(table, notes={"shares": shares}))
 
@@ -86,7 +86,11 @@ class RoleModel:
 
 
 def infer_stay_role(
-    spark: SparkSession, source: Source, *, cutoff: Moment = DEFAULT_CUTOFF, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    cutoff: Moment = DEFAULT_CUTOFF,
+    output: str | None = None,
 ) -> DataFrame:
     """Fit a :class:`RoleModel` on the stays before ``cutoff`` and label every stay from then on.
 
@@ -99,8 +103,9 @@ def infer_stay_role(
         .groupBy("service_level_key")
         .agg(F.max(plain_form(F.col("service_level_name"))).alias("known_role"))
     )
-    inputs = "in_room_duration", "detail_desc_key", "location_key", "service_level_key"
-    stays = distinct_stays(warehouse.events, *inputs).join(names, "service_level_key", "left")
+    inputs = "event_time", "in_room_duration", "detail_desc_key", "location_key"
+    stays = timed_stays(warehouse.events).join(names, "service_level_key", "left")
+    stays = stays.select(FACT_KEY, *inputs, "known_role").distinct()
     earlier = F.col("event_time") < moment(cutoff)
     model = RoleModel.fit(stays.where(earlier), output_folder(spark, output, "role_model"))
     return model.predict(stays.where(~earlier)).select(FACT_KEY, "known_role", "predicted_role")

@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wardlens.functions.predicates import filled, is_stay
-from wardlens.sources.schemas import FACT_KEY
 
 # Unless told otherwise, models learn from what happened before this and are scored on the rest.
 DEFAULT_CUTOFF = "2013-11-28 00:00:00"
 
 
-def distinct_stays(events: DataFrame, *columns: str) -> DataFrame:
-    """The timed stays with the given further columns; exact copies count once."""
-    stays = events.where(is_stay() & filled("event_time"))
-    return stays.select(FACT_KEY, "event_time", *columns).distinct()
+def timed_stays(events: DataFrame) -> DataFrame:
+    """The stays that can be placed before or after a cut-off."""
+    return events.where(is_stay() & filled("event_time"))

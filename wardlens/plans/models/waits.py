@@ -70,9 +70,13 @@ class WaitModel:
 
 
 def predict_call_wait(
-    spark: SparkSession, source: Source, *, cutoff: Moment = DEFAULT_CUTOFF, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    cutoff: Moment = DEFAULT_CUTOFF,
+    output: str | None = None,
 ) -> DataFrame:
-    """Fit a :class:`WaitModel` on the calls answered before ``cutoff`` and predict all later calls."""
+    """Fit a :class:`WaitModel` on the calls answered before ``cutoff``; predict later calls."""
     calls = materialize(call_response(spark, source))
     answered_at = add_seconds(F.col("called_at"), F.col("wait_seconds"))
     folder = output_folder(spark, output, "wait_model")

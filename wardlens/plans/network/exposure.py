@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.clock import from_second, to_second
 from wardlens.functions.predicates import filled, known
 from wardlens.functions.text import plain_form, text
-from wardlens.operators.graphs import earliest_arrivals
+from wardlens.operators.graphs.spread import earliest_arrivals
 from wardlens.plans.events.summaries import activities
 from wardlens.plans.network.contacts import encounters
 from wardlens.sources.folders import materialize

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.operators.graphs import page_rank
+from wardlens.operators.graphs.ranking import page_rank
 from wardlens.plans.presence.movement import staff_moves
 from wardlens.sources.folders import materialize
 from wardlens.sources.warehouse import Source
 
 
 def location_flow_rank(spark: SparkSession, source: Source, *, damping: float = 0.85) -> DataFrame:
-    """Each location's PageRank over the staff moves, as a guide to placing supplies and stations."""
+    """Each location's PageRank over the staff moves, a guide to placing supplies and stations."""
     moves = staff_moves(spark, source).select("from_location", "to_location", "move_count")
     ranks = page_rank(materialize(moves.toDF("a", "b", "weight")), damping)
     return ranks.withColumnRenamed("node", "location_key")

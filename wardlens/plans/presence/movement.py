@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.clock import HOUR, from_second
+from wardlens.functions.records import record
 from wardlens.operators.ordered import OrderedGroups, Previous, RunningMax
 from wardlens.operators.overlaps import once_per_pair, pair_overlaps
 from wardlens.operators.spans import staff_spans
@@ -31,7 +32,8 @@ def staff_shifts(spark: SparkSession, source: Source, *, rest: int = 6 * HOUR) -
             F.count_distinct("location_key").alias("location_count"),
         )
     )
-    return shifts.withColumns({end: from_second(F.col(end)) for end in ("shift_start", "shift_end")})
+    limits = "shift_start", "shift_end"
+    return shifts.withColumns({name: from_second(F.col(name)) for name in limits})
 
 
 def staff_moves(spark: SparkSession, source: Source, *, within: int = HOUR) -> DataFrame:
@@ -57,8 +59,7 @@ def badge_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     spans = _spans(Warehouse.of(spark, source).events).distinct()
     pairs = pair_overlaps(spans, spans, ["staff_key"], differing=["location_key"])
     a, b = (
-        F.struct(F.col(f"{side}_{FACT_KEY}").alias("key"), F.col(f"{side}_location_key").alias("at"))
-        for side in "ab"
+        record(key=F.col(f"{side}_{FACT_KEY}"), at=F.col(f"{side}_location_key")) for side in "ab"
     )
     first, second = F.least(a, b), F.greatest(a, b)
     return once_per_pair(pairs, FACT_KEY).select(

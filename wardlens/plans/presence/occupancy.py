@@ -39,7 +39,8 @@ def presence_by_hour(spark: SparkSession, source: Source) -> DataFrame:
         )
 
     hours = per_group(_pieces(spark, source, HOUR, "hour"), keys, totals)
-    return hours.withColumn("hour", from_second(F.col("hour"))).withColumnRenamed("hour", "hour_start")
+    hour_start = from_second(F.col("hour")).alias("hour_start")
+    return hours.select("location_key", hour_start, "staff_count", "staff_seconds")
 
 
 def peak_occupancy(spark: SparkSession, source: Source) -> DataFrame:
@@ -49,16 +50,17 @@ def peak_occupancy(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _peaks(pieces: DataFrame, hot: HotGroups | None) -> DataFrame:
-    """Follow the head count through arrivals and departures; within a second, people leave first."""
+    """Follow the head count as people come and go; within a second, leavers are first."""
     present = trim_overlaps(pieces, [*_LOCATION_DAY, "staff_key"], hot).rows()
-    moves = each_of(record(second=F.col("start"), change=1), record(second=F.col("end"), change=-1))
+    ends = each_of(record(second=F.col("start"), change=1), record(second=F.col("end"), change=-1))
+    moves = present.select(*_LOCATION_DAY, ends)
     second, change, heads = F.col("second"), F.col("change"), F.col("heads")
     # Shared time begins when a second person comes, and ends when all but one have gone.
     turns = ((change == 1) & (heads == 2)) | ((change == -1) & (heads == 1))
     # One number that orders the moments of a day by most heads first, then by earliest.
     peak = F.max(heads * DAY - (second - F.col("day")))
     return (
-        OrderedGroups.of(present.select(*_LOCATION_DAY, moves), _LOCATION_DAY, ["second", "change"], hot)
+        OrderedGroups.of(moves, _LOCATION_DAY, ["second", "change"], hot)
         .scan(heads=RunningSum(change))
         .aggregate(
             [],

@@ -72,12 +72,14 @@ def event_quality_by_day(spark: SparkSession, source: Source) -> DataFrame:
     warehouse = Warehouse.of(spark, source)
     events = warehouse.events
 
-    def keys(table: str, key: str, flag: str) -> DataFrame:
-        return warehouse.table(table).select(key, F.lit(True).alias(flag)).distinct()
+    def flag(rows: DataFrame, table: str, key: str, name: str) -> DataFrame:
+        """Add ``name``, which is null where ``table`` lacks the row's ``key``."""
+        present = warehouse.table(table).select(key, F.lit(True).alias(name)).distinct()
+        return rows.join(present, key, "left")
 
     def strangers(rows: DataFrame, table: str, key: str, count: str) -> DataFrame:
         per_key = rows.groupBy(DATE_KEY, key).agg(F.count("*").alias(count))
-        return per_key.join(keys(table, key, "found"), key, "left_anti")
+        return flag(per_key, table, key, "found").where(F.isnull("found"))
 
     clock = warehouse.table("dim_time").withColumnRenamed("time_key", "group_time_key")
     time, duration = F.col("event_time"), F.col("in_room_duration")
@@ -94,8 +96,8 @@ def event_quality_by_day(spark: SparkSession, source: Source) -> DataFrame:
     }
     row_faults = (
         events.join(clock, "group_time_key", "left")
-        .join(keys("dim_detail_desc", "detail_desc_key", "has_activity"), "detail_desc_key", "left")
-        .join(keys("dim_service_level", "service_level_key", "has_role"), "service_level_key", "left")
+        .transform(flag, "dim_detail_desc", "detail_desc_key", "has_activity")
+        .transform(flag, "dim_service_level", "service_level_key", "has_role")
         .groupBy(DATE_KEY)
         .agg(
             F.count("*").alias("row_count"),

@@ -58,7 +58,8 @@ LATE_EVENTS = """
 ROLE_MISMATCHES = f"""
     SELECT staff_key, service_level_key, count(*) AS stay_count,
            count(*) FILTER (uncovered) AS mismatch_count,
-           min(event_time) FILTER (uncovered) AS first_at, max(event_time) FILTER (uncovered) AS last_at
+           min(event_time) FILTER (uncovered) AS first_at,
+           max(event_time) FILTER (uncovered) AS last_at
     FROM (
         SELECT *, NOT EXISTS (
             FROM dim_staff_service_level h
@@ -75,13 +76,15 @@ VERSION_CONFLICTS = """
         SELECT 'dim_zone', zone_key, NULL::BIGINT, activate_date::DATE, inactivate_date::DATE
         FROM dim_zone
         UNION ALL
-        SELECT 'dim_zone_location', zone_key, location_key, activate_date::DATE, inactivate_date::DATE
+        SELECT 'dim_zone_location', zone_key, location_key,
+               activate_date::DATE, inactivate_date::DATE
         FROM dim_zone_location
         UNION ALL
         SELECT 'dim_location', location_key, NULL, activate_date::DATE, inactivate_date::DATE
         FROM dim_location
         UNION ALL
-        SELECT 'dim_service_level', service_level_key, NULL, row_start_date::DATE, row_end_date::DATE
+        SELECT 'dim_service_level', service_level_key, NULL,
+               row_start_date::DATE, row_end_date::DATE
         FROM dim_service_level
         UNION ALL
         SELECT 'dim_staff_service_level', staff_key, service_level_key,

@@ -187,10 +187,10 @@ def hourly_staff_visits(
         F.max("room_bed").alias("room_bed"),
         F.count("*").alias("num_of_staff"),
     )
-    hours = hour_axis(day.clock.where(F.col("hour_of_day_ampm").try_cast("int") > 0))
-    hours = hours.groupBy(HOUR_OF_DAY).agg(hour_label().alias("hours"))
+    hours = day.clock.where(F.col("hour_of_day_ampm").try_cast("int") > 0)
+    hours = hours.groupBy(HOUR_OF_DAY, "hour_of_day_ampm", "ampm").agg(hour_label().alias("hours"))
     return union_all([hours, counts]).select(
-        F.col(HOUR_OF_DAY).cast("int"), "hours", "room_bed", "num_of_staff"
+        F.col(HOUR_OF_DAY).try_cast("int"), "hours", "room_bed", "num_of_staff"
     )
 
 
@@ -218,9 +218,8 @@ def hourly_visits_preview(
         return StoredTable(spark, f"{folder}/{name}").replace(rows).read()
 
     beds = keep("beds", day.beds(name_set(text(units))))
-    matched = day.matched(beds, day.roster(levels), rule)
-    in_order = matched.orderBy("location_key", "staff_key", F.desc("start_key"), FACT_KEY, "room_bed")
-    stays = keep("stays", in_order.limit(limit))
+    order = "location_key", "staff_key", F.desc("start_key"), FACT_KEY, "room_bed"
+    stays = keep("stays", day.matched(beds, day.roster(levels), rule).orderBy(*order).limit(limit))
     visits = keep("visits", merge_visits(stays, rule, labels=["room_bed"]).where(rule.qualifies()))
     return day.hourly(_from_last_stay(visits))
 

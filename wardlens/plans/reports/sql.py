@@ -104,9 +104,8 @@ HOURLY_STAFF_VISITS = f"""
     WHERE {_KNOWN_HOUR}
     GROUP BY location_key, dim_time.hour_of_day_military
     UNION ALL
-    SELECT hour_of_day_military::INTEGER, {_HOURS}, NULL, NULL
-    FROM dim_time WHERE {_KNOWN_HOUR} AND try_cast(hour_of_day_ampm AS INTEGER) > 0
-    GROUP BY hour_of_day_military"""
+    SELECT DISTINCT hour_of_day_military::INTEGER, hour_of_day_ampm || ' ' || ampm, NULL, NULL
+    FROM dim_time WHERE try_cast(hour_of_day_ampm AS INTEGER) > 0"""
 
 HOURLY_VISITS_PREVIEW = f"""
     WITH calls AS ({_one_call("2013-11-20", 5, ["test"], False)}), stays AS (

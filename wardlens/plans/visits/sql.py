@@ -46,6 +46,8 @@ def visit_table(events: str = "fact_event_activity") -> str:
         FROM ({merged(complete_stays(events))})"""
 
 
+_MATCHED = copies(STAYS_AT_BEDS, ROSTER)
+
 MERGE_STAYS = visit_table()
 
 REAL_VISITS = f"SELECT * FROM ({MERGE_STAYS}) WHERE qualifies"
@@ -61,7 +63,7 @@ VISIT_MEMBERSHIP = f"""
 DOUBLE_MATCH_IMPACT = f"""
     WITH calls AS ({DAILY_CALLS}), matched AS (
         SELECT * EXCLUDE (room_bed, member_key, is_staff)
-        FROM ({copies(STAYS_AT_BEDS, ROSTER)}) WHERE group_complete_indr = 1
+        FROM ({_MATCHED}) WHERE group_complete_indr = 1
     ), both_ways AS (
         SELECT true AS reported, * FROM matched
         UNION ALL SELECT DISTINCT false, * FROM matched
@@ -77,7 +79,7 @@ DOUBLE_MATCH_IMPACT = f"""
 THRESHOLD_SWEEP = f"""
     WITH calls AS ({DAILY_CALLS}), settings AS (
         SELECT *, unnest([10, 20]) AS gap
-        FROM (SELECT *, unnest([true, false]) AS complete_only FROM ({copies(STAYS_AT_BEDS, ROSTER)}))
+        FROM (SELECT *, unnest([true, false]) AS complete_only FROM ({_MATCHED}))
         WHERE group_complete_indr = 1 OR NOT complete_only
     ), visits AS (
         SELECT facility_key, gap, complete_only, duration
@@ -98,3 +100,23 @@ VISIT_DURATION_STATS = f"""
            max(duration) AS max_seconds
     FROM ({MERGE_STAYS})
     GROUP BY location_key"""
+
+_FUNNEL = ", ".join(
+    f"""count(*) FILTER ({step}) AS {step}_stays,
+        sum(if({step}, in_room_duration, 0))::BIGINT AS {step}_seconds"""
+    for step in ("recorded", "complete", "timed", "at_bed", "on_roster")
+)
+
+STAY_FUNNEL = f"""
+    WITH calls AS ({DAILY_CALLS})
+    SELECT group_date_key, {_FUNNEL}
+    FROM (
+        SELECT *, true AS recorded, group_complete_indr = 1 AS complete,
+               complete AND group_time_key IS NOT NULL AS timed,
+               timed AND fact_event_activity_key IN (
+                   SELECT fact_event_activity_key FROM ({STAYS_AT_BEDS})) AS at_bed,
+               timed AND fact_event_activity_key IN (
+                   SELECT fact_event_activity_key FROM ({_MATCHED})) AS on_roster
+        FROM fact_event_activity WHERE in_room_duration > 0
+    )
+    GROUP BY group_date_key"""

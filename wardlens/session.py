@@ -56,8 +56,7 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> tuple[Any, .
 
     Small jobs each leave most of a cluster idle. The steps stay in the caller's job group.
     """
+    inheriting = (inheritable_thread_target(spark)(step) for step in steps)
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
-        ]
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
     return tuple(step.result() for step in running)

@@ -109,7 +109,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def short_lived_results() -> Iterator[None]:
-    """Discard what :func:`materialize` wrote inside the block, so that streams do not pile it up."""
+    """Discard what :func:`materialize` wrote inside the block, so streams do not pile it up."""
     made: list[_ScratchFolder] = []
     token = _short_lived.set(made)
     try:

@@ -110,17 +110,6 @@ class StoredTable:
                 rows = join_on(rows, withdrawals, version.keys, "left_anti", later)
         return rows.select(*columns)
 
-    def last_write(self) -> tuple[DataFrame, Days | None]:
-        """The rows that the latest :meth:`append` added, and the days that they fall on."""
-        version = self._current()
-        version.writes = {
-            day: names[-1:]
-            for day, names in version.writes.items()
-            if names[-1].startswith(f"{version.number:09d}-")
-        }
-        days = list(map(_folder_day, version.writes)) if self.partition_by else None
-        return self._load(version, self._folders(version, days)).drop(_WRITE), days
-
     def replace(
         self,
         rows: DataFrame,
@@ -135,8 +124,8 @@ class StoredTable:
         replaced = set(version.writes) if days is None else set(map(_day_folder, days))
         if days is not None and (stray := written.keys() - replaced):
             raise ValueError(f"rows outside the days to replace: {', '.join(sorted(stray))}")
-        version.writes = {day: names for day, names in version.writes.items() if day not in replaced}
-        version.writes.update(written)
+        kept = {day: names for day, names in version.writes.items() if day not in replaced}
+        version.writes = kept | written
         if expected_rows is not None:
             stored = self._load(version, self._folders(version, days)).count()
             if stored != expected_rows:

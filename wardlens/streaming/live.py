@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlens.operators.joins import join_on
+from wardlens.plans.scope.days import date_keys
+from wardlens.session import side_by_side
 from wardlens.sources.folders import short_lived_results
 from wardlens.sources.schemas import DATE_KEY, FACT
 from wardlens.sources.tables import BY_DAY, StoredTable
@@ -85,7 +87,7 @@ class RegroupedTable(LiveTable):
 
     @abstractmethod
     def compute(self, events: DataFrame, batch_id: int) -> DataFrame:
-        """The rows to publish, given all logged events of the touched groups."""
+        """The rows to publish, given all events so far of the touched groups."""
 
     def publish(self, groups: DataFrame, rows: DataFrame, batch_id: int) -> None:
         self.table.revise(groups, rows, notes={BATCH: batch_id})
@@ -95,19 +97,31 @@ class RegroupedTable(LiveTable):
         return logged
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if has_batch(self.table, batch_id):
-            return
-        if not has_batch(self.log, batch_id):
-            self.log.append(batch.withColumn(BATCH, F.lit(batch_id)), notes={BATCH: batch_id})
-        arrived, days = self.log.last_write()
-        groups = arrived.select(*self.group).distinct()
-        events = join_on(self.narrow(self.log.read(days), arrived), groups, self.group, "left_semi")
-        self.publish(groups, self.compute(events, batch_id), batch_id)
+        arrived = batch.withColumn(BATCH, F.lit(batch_id))
+
+        def log() -> None:
+            if not _has_batch(self.log, batch_id):
+                self.log.append(arrived, notes={BATCH: batch_id})
+
+        def publish() -> None:
+            if not _has_batch(self.table, batch_id):
+                groups = arrived.select(*self.group).distinct()
+                events = self._with_earlier(arrived, groups, batch_id)
+                self.publish(groups, self.compute(events, batch_id), batch_id)
+
+        side_by_side(self.spark, log, publish)
+
+    def _with_earlier(self, arrived: DataFrame, groups: DataFrame, batch_id: int) -> DataFrame:
+        if not self.log.exists():
+            return arrived
+        logged = self.log.read(date_keys(arrived) if self.log.partition_by else None)
+        logged = self.narrow(logged.where(F.col(BATCH) < batch_id), arrived)
+        return join_on(logged, groups, self.group, "left_semi").unionByName(arrived)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
 
-def has_batch(table: StoredTable, batch_id: int) -> bool:
+def _has_batch(table: StoredTable, batch_id: int) -> bool:
     """Whether ``table`` already holds the effect of that batch."""
     return table.notes().get(BATCH, -1) >= batch_id

@@ -52,9 +52,10 @@ class LiveCoPresence(RegroupedTable):
 
         person, role = (F.col(f"a_{name}") != F.col(f"b_{name}") for name in _WHO)
         overlap = F.least("a_leaves", "b_leaves") - F.col("b_start")
-        return pairs.where(
-            (person | role) & (F.col("a_event_time") <= F.col("b_event_time")) & (overlap > LONGER_THAN)
-        ).select(DATE_KEY, "a_key", "b_key", "location_key", overlap.alias("overlap_seconds"))
+        in_order = F.col("a_event_time") <= F.col("b_event_time")
+        return pairs.where((person | role) & in_order & (overlap > LONGER_THAN)).select(
+            DATE_KEY, "a_key", "b_key", "location_key", overlap.alias("overlap_seconds")
+        )
 
     def publish(self, groups: DataFrame, rows: DataFrame, batch_id: int) -> None:
         self.table.append(rows, notes={BATCH: batch_id})

@@ -59,12 +59,11 @@ class LiveHourlyVisits(RegroupedTable):
         self.beds, self.units = beds_and_units(self.warehouse, levels)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return self.beds.match(select_stays(stream, self.rule)).drop("as_of")
+        return select_stays(stream, self.rule)
 
     def compute(self, events: DataFrame, batch_id: int) -> DataFrame:
-        visits = merge_visits(events, self.rule, scope=["facility_key"], labels=["room_bed"])
-        clock = self.warehouse.table("dim_time")
-        return unit_hours(visits.where(self.rule.qualifies()), clock, self.units)
+        visits = self.beds.visits(events, self.rule)
+        return unit_hours(visits, self.warehouse.table("dim_time"), self.units)
 
 
 def stream_visits(
