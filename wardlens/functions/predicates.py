@@ -17,7 +17,7 @@ NO_BED_NUMBERS = (100, 199)
 
 def filled(*columns: str) -> Column:
     """None of ``columns`` is null."""
-    return reduce(and_, (F.col(name).isNotNull() for name in columns))
+    return reduce(and_, (F.isnotnull(name) for name in columns))
 
 
 def known(key: str) -> Column:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_ROWS = 100_000
 
 
 def join_on(
@@ -26,7 +26,7 @@ def join_on(
     Null-safe keys are hashed differently from plain ones, so this join always passes it.
     """
     renamed = {key: f"_right_{key}" for key in keys}
-    conditions = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    conditions = [F.equal_null(key, other) for key, other in renamed.items()]
     if where is not None:
         conditions.append(where)
     return left.join(right.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
@@ -38,11 +38,14 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count ``rows`` and mark them for broadcast if they are few; otherwise they are shuffled.
+    """Compute ``rows`` now and broadcast them if they are few; otherwise they will be shuffled.
 
     Adaptive execution makes the same choice, but only after the other side has been shuffled.
     """
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+    first = rows.limit(max_rows + 1).toArrow()
+    if len(first) > max_rows:
+        return rows
+    return F.broadcast(rows.sparkSession.createDataFrame(first, rows.schema))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -21,13 +21,14 @@ from wardlens.operators.joins import join_on
 
 PERIOD = ("valid_from", "valid_to")
 
+_NOT_EMPTY = "valid_from <= valid_to"
 _TICK = "INTERVAL '0.000001' SECOND"
 
 
 def with_period(versions: DataFrame, start: str, end: str) -> DataFrame:
     """Add the period. Versions that lack a date or end before they start are never valid."""
     periods = {"valid_from": midnight(F.col(start)), "valid_to": midnight(F.col(end))}
-    return versions.withColumns(periods).where(F.col("valid_from") <= F.col("valid_to"))
+    return versions.withColumns(periods).where(_NOT_EMPTY)
 
 
 def valid_at(time: Column) -> Column:
@@ -58,7 +59,7 @@ def intersect_periods(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         "valid_to": F.least("valid_to", "_to"),
     }
     joined = left.join(right, key).withColumns(shared).drop("_from", "_to")
-    return joined.where(F.col("valid_from") <= F.col("valid_to"))
+    return joined.where(_NOT_EMPTY)
 
 
 def merge_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:

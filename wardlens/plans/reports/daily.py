@@ -71,17 +71,18 @@ class _ReportDay:
         events = self.warehouse.events.where(F.col(DATE_KEY) == date_key(self.at))
         return select_stays(events, rule).withColumn("as_of", self.at)
 
-    def matched(self, beds: DataFrame, roster: Roster, rule: VisitRule) -> DataFrame:
-        return roster.match(self.stays(rule).join(broadcast_if_small(beds), "location_key"))
-
     def visits(
         self, beds: DataFrame, roster: Roster, rule: VisitRule, single_match: bool = False
     ) -> DataFrame:
-        matched, hot = side_by_side(
+        """The real visits. With few beds and people, only their own stays are ever shuffled."""
+        stays = self.stays(rule)
+        wanted, members, hot = side_by_side(
             self.warehouse.spark,
-            lambda: self.matched(beds, roster, rule),
-            lambda: hot_at_beds(self.stays(rule), beds),
+            lambda: broadcast_if_small(beds),
+            lambda: broadcast_if_small(roster.members),
+            lambda: hot_at_beds(stays, beds),
         )
+        matched = replace(roster, members=members).match(stays.join(wanted, "location_key"))
         if single_match:
             matched = roster.single_copies(matched)
         return merge_visits(matched, rule, labels=roster.labels, hot=hot).where(rule.qualifies())
@@ -219,7 +220,8 @@ def hourly_visits_preview(
 
     beds = keep("beds", day.beds(name_set(text(units))))
     order = "location_key", "staff_key", F.desc("start_key"), FACT_KEY, "room_bed"
-    stays = keep("stays", day.matched(beds, day.roster(levels), rule).orderBy(*order).limit(limit))
+    matched = day.roster(levels).match(day.stays(rule).join(beds, "location_key"))
+    stays = keep("stays", matched.orderBy(*order).limit(limit))
     visits = keep("visits", merge_visits(stays, rule, labels=["room_bed"]).where(rule.qualifies()))
     return day.hourly(_from_last_stay(visits))
 

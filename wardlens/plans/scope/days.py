@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection
 from datetime import date
 
@@ -45,8 +46,11 @@ def with_day_close(rows: DataFrame) -> DataFrame:
 
 def on_each_day(periods: DataFrame, days: Collection[date]) -> DataFrame:
     """Repeat each row, with a date key, for each of ``days`` at whose close it is valid."""
-    calendar = F.array(*map(F.lit, days)).cast("array<date>")
-    held = F.filter(calendar, lambda day: valid_at(day_close(day)))
+    calendar = F.from_json(F.lit(json.dumps([str(day) for day in days])), "array<date>")
+    held = F.filter(
+        calendar.cast("array<timestamp_ntz>"),
+        lambda day: (F.col("valid_from") <= day) & (day < F.col("valid_to")),
+    )
     return (
         periods.withColumn("_day", F.explode(held))
         .withColumn(DATE_KEY, date_key(F.col("_day")))

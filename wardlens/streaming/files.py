@@ -12,6 +12,8 @@ from wardlens.sources.warehouse import Warehouse
 
 REPLAY_BATCHES = 3
 
+# A batch gets one file per core, unless that would make the files smaller than this.
+_ROWS_PER_TASK = 75_000
 _MIN_FILES_PER_BATCH = 2
 
 
@@ -33,7 +35,9 @@ def replay_table(warehouse: Warehouse, table: str, inbox: str, batches: int) ->
     files = StoredTable(warehouse.spark, inbox)
     if not files.exists():
         rows = warehouse.table(table)
-        files.replace(rows, rows_per_file=math.ceil(rows.count() / batches / _MIN_FILES_PER_BATCH))
+        batch_rows = rows.count() / batches
+        tasks = min(warehouse.spark.sparkContext.defaultParallelism, batch_rows // _ROWS_PER_TASK)
+        files.replace(rows, rows_per_file=math.ceil(batch_rows / max(tasks, _MIN_FILES_PER_BATCH)))
     (folder,) = files.folders()
     per_batch = math.ceil(len(files.read().inputFiles()) / batches)
     return follow_folder(warehouse.spark, table, folder, per_batch)
