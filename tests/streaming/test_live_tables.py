@@ -41,18 +41,21 @@ def test_a_late_stay_joins_and_another_splits_a_visit(deliver):
     assert deliver(*table, event(4, "07:02:30", 5, role=2)) == [(130, 1), (180, 2)]
 
 
-@pytest.mark.parametrize("stop_after", ["append", "revise"])
-def test_a_batch_that_is_stopped_halfway_counts_once(deliver, monkeypatch, stop_after):
-    table, step = (LiveVisits, ["duration", "stay_count"]), getattr(StoredTable, stop_after)
-
-    def step_and_stop(*arguments, **options):
-        step(*arguments, **options)
+@pytest.mark.parametrize("written", [False, True], ids=["before", "after"])
+@pytest.mark.parametrize("write", ["append", "revise"], ids=["logging", "publishing"])
+def test_a_batch_that_is_stopped_halfway_counts_once(deliver, monkeypatch, write, written):
+    table, step = (LiveVisits, ["duration", "stay_count"]), getattr(StoredTable, write)
+
+    def stop(*arguments, **options):
+        if written:
+            step(*arguments, **options)
         raise InterruptedError
 
+    deliver(*table, event(1, "07:00:00", 120))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(StoredTable, stop_after, step_and_stop)
-        deliver(*table, event(1, "07:00:00", 120))
-    assert deliver(*table) == [(120, 1)]
+        patch.setattr(StoredTable, write, stop)
+        deliver(*table, event(2, "07:02:00"))
+    assert deliver(*table, event(3, "07:03:00")) == [(240, 3)]
 
 
 def test_an_hour_loses_its_row_when_the_visit_turns_out_to_start_earlier(deliver):

@@ -1,5 +1,7 @@
 """Every job with a fully determined result equals its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support.compare import assert_matches_sql, physical_plan
@@ -14,7 +16,6 @@ from wardlens.plans.quality import sql as quality
 from wardlens.plans.reports import sql as reports
 from wardlens.plans.scope import sql as scope
 from wardlens.plans.visits import sql as visits
-from wardlens.session import side_by_side
 from wardlens.streaming import sql as streaming
 
 MODULES = scope, visits, reports, care, events, presence, network, quality, ingest, streaming
@@ -43,20 +44,33 @@ def test_only_samples_estimates_models_and_text_loads_lack_a_statement():
     }
 
 
+def check(name, session, folder):
+    result = (getattr(examples, name, None) or getattr(jobs, name))(session, folder)
+    for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert step not in physical_plan(result)
+    return assert_matches_sql(result, folder, STATEMENTS[name])
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, strained, small_data, messy_data, empty_data):
+    """The selected comparisons, run a few at a time because each leaves most cores idle."""
+    inputs = {
+        "usual": (spark, small_data),
+        "messy": (strained, messy_data),
+        "empty": (spark, empty_data),
+    }
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if item.function is test_the_job_equals_its_statement
+    ]
+    pool = ThreadPoolExecutor(5)
+    yield {(name, tables): pool.submit(check, name, *inputs[tables]) for name, tables in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["usual", "messy", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_usual_messy_and_empty_tables(name, spark, strained, small_data, messy_data, empty_data):
-    job = getattr(examples, name, None) or getattr(jobs, name)
-
-    def check(session, folder):
-        result = job(session, folder)
-        for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-            assert step not in physical_plan(result)
-        return assert_matches_sql(result, folder, STATEMENTS[name])
-
-    usual, messy, _ = side_by_side(
-        spark,
-        lambda: check(spark, small_data),
-        lambda: check(strained, messy_data),
-        lambda: check(spark.newSession(), empty_data),
-    )
-    assert usual > 0 and messy > 0
+def test_the_job_equals_its_statement(comparisons, name, tables):
+    row_count = comparisons[name, tables].result()
+    assert row_count > 0 or tables == "empty"

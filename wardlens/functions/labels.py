@@ -26,9 +26,9 @@ def visitor_label() -> Column:
     return F.concat("staff_name", F.lit(" ("), "level_name", F.lit(")"))
 
 
-def hour_label() -> Column:
-    """``7 AM``, as an aggregate over ``dim_time`` rows of one hour."""
-    return F.concat(F.max("hour_of_day_ampm"), F.lit(" "), F.max("ampm"))
+def hour_label(hour: Column | str = "hour_of_day_ampm", half: Column | str = "ampm") -> Column:
+    """``7 AM``, from a row of ``dim_time``."""
+    return F.concat(hour, F.lit(" "), half)
 
 
 def duration_label() -> Column:

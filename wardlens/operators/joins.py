@@ -48,6 +48,15 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows.sparkSession.createDataFrame(first, rows.schema))
 
 
+def within_range_of(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose ``column`` lies between its least and greatest value in ``wanted``.
+
+    Put before a join on a key that rises with time, this lets the scan skip all older files.
+    """
+    least, greatest = wanted.agg(F.min(column), F.max(column)).first()
+    return rows.where(F.col(column).between(least, greatest))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``parts``, matched by column name. A column that a part lacks is null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

@@ -51,15 +51,16 @@ def join_as_of(
     return join_on(rows, periods, keys, how, condition).drop(*PERIOD)
 
 
+def clip_periods(periods: DataFrame, first: Column | str, last: Column | str) -> DataFrame:
+    """Keep of each period what lies from ``first`` through ``last``."""
+    clipped = {"valid_from": F.greatest("valid_from", first), "valid_to": F.least("valid_to", last)}
+    return periods.withColumns(clipped).where(_NOT_EMPTY)
+
+
 def intersect_periods(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Join two dated tables on ``key``; a result row is valid while both its sources are."""
     right = right.withColumnsRenamed({"valid_from": "_from", "valid_to": "_to"})
-    shared = {
-        "valid_from": F.greatest("valid_from", "_from"),
-        "valid_to": F.least("valid_to", "_to"),
-    }
-    joined = left.join(right, key).withColumns(shared).drop("_from", "_to")
-    return joined.where(_NOT_EMPTY)
+    return clip_periods(left.join(right, key), "_from", "_to").drop("_from", "_to")
 
 
 def merge_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:

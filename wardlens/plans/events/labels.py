@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.functions.clock import moment
 from wardlens.functions.labels import bed_label, person_label
 from wardlens.functions.records import record
-from wardlens.operators.periods import PERIOD, join_as_of, prevailing_periods
+from wardlens.operators.periods import PERIOD, clip_periods, join_as_of, prevailing_periods
 from wardlens.plans.scope.days import versions
+from wardlens.session import side_by_side
+from wardlens.sources.folders import materialize
 from wardlens.sources.schemas import FACT_KEY, VERSION_DATES
 from wardlens.sources.warehouse import Source, Warehouse
 
@@ -26,16 +31,17 @@ def label_events(spark: SparkSession, source: Source) -> DataFrame:
         "level_name": ("dim_service_level", "service_level_key", F.col("service_level_name")),
     }
     events = warehouse.events
-    for name, (table, key, label) in lookups.items():
-        labels = _label_periods(warehouse, table, key, label).withColumnRenamed("label", name)
-        events = join_as_of(events, labels, [key], "event_time", "left")
+    first, last = map(moment, events.agg(F.min("event_time"), F.max("event_time")).first())
+
+    def labels(name: str) -> DataFrame:
+        table, key, label = lookups[name]
+        started, _ = VERSION_DATES[table]
+        ranked = clip_periods(versions(warehouse, table), first, last)
+        ranked = ranked.withColumn("rank", record(started=F.col(started), **{name: label}))
+        prevailing = prevailing_periods(ranked, [key], "rank")
+        return materialize(prevailing.select(key, *PERIOD, f"rank.{name}"))
+
+    for periods in side_by_side(spark, *(partial(labels, name) for name in lookups)):
+        events = join_as_of(events, periods, periods.columns[:1], "event_time", "left")
     described = events.join(warehouse.table("dim_detail_desc"), "detail_desc_key", "left")
     return described.select(FACT_KEY, "event_time", *lookups, "activity_type_desc")
-
-
-def _label_periods(warehouse: Warehouse, table: str, key: str, label: Column) -> DataFrame:
-    started, _ = VERSION_DATES[table]
-    ranked = versions(warehouse, table).withColumn(
-        "rank", record(started=F.col(started), label=label)
-    )
-    return prevailing_periods(ranked, [key], "rank").select(key, *PERIOD, "rank.label")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.operators.hot_groups import per_group
-from wardlens.operators.joins import join_on, union_all
+from wardlens.operators.joins import join_on, union_all, within_range_of
 from wardlens.operators.visits import (
     STANDARD_RULE,
     VISIT_GROUP,
@@ -66,7 +66,8 @@ class StoredFact:
             self.table.revise(replaced, changes.select(*FACT_COLUMNS, *PRECEDENCE, "outcome"))
 
     def _changes(self, accepted: DataFrame) -> DataFrame:
-        stored = self.table.read().join(accepted.select(FACT_KEY), FACT_KEY, "left_semi")
+        stored = within_range_of(self.table.read(), accepted, FACT_KEY)
+        stored = stored.join(accepted.select(FACT_KEY), FACT_KEY, "left_semi")
         stored = stored.select(FACT_KEY, F.struct(*stored.columns).alias("stored"))
 
         def as_stored(columns: Sequence[str]) -> Column:
@@ -144,7 +145,8 @@ def _touched_stays(
     """Stage ``feed``; return the groups it touches, their days, and their stays as they now are."""
     fed_keys = ledger.load(feed).select(FACT_KEY)
     lines = ledger.staging.read()
-    ever = union_all([loaded, select_stays(lines, rule)]).join(fed_keys, FACT_KEY, "left_semi")
+    ever = within_range_of(union_all([loaded, select_stays(lines, rule)]), fed_keys, FACT_KEY)
+    ever = ever.join(fed_keys, FACT_KEY, "left_semi")
     touched = materialize(ever.select(*VISIT_GROUP).distinct())
     days = date_keys(touched)
     standing = loaded.where(F.col(DATE_KEY).isin(days)).join(lines, FACT_KEY, "left_anti")

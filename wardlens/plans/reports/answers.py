@@ -35,6 +35,7 @@ from wardlens.plans.reports.requests import WINDOW, with_defaults, with_first_re
 from wardlens.plans.scope.beds import UNIT, bed_versions
 from wardlens.plans.scope.matching import ANY_STAY, Roster, hot_at_beds
 from wardlens.plans.scope.roster import role_versions
+from wardlens.session import side_by_side
 from wardlens.sources.folders import materialize
 from wardlens.sources.schemas import DATE_KEY
 from wardlens.sources.warehouse import Source, Warehouse
@@ -88,8 +89,10 @@ class _RequestLog:
         placed = join_on(stays, watched, [DATE_KEY, "location_key"], where=counted)
 
         roster = Roster.of(self.warehouse, role_versions(self.warehouse), named=named)
+        roster, hot = side_by_side(
+            self.warehouse.spark, roster.stored, lambda: hot_at_beds(stays, self.beds)
+        )
         matched = roster.match(placed, where=F.array_contains("levels", F.col("level")))
-        hot = hot_at_beds(stays, self.beds)
         visits = merge_visits(matched, scope=["view"], labels=roster.labels, hot=hot)
         return visits.where(STANDARD_RULE.qualifies())
 

@@ -20,6 +20,7 @@ from wardlens.operators.joins import broadcast_if_small, union_all
 from wardlens.operators.visits import STANDARD_RULE, VisitRule, merge_visits, select_stays
 from wardlens.plans.reports.layout import (
     HOUR_OF_DAY,
+    group_hour,
     hour_axis,
     hourly_report,
     starts_between,
@@ -184,12 +185,10 @@ def hourly_staff_visits(
     visits = _from_last_stay(day.visits(day.beds(name_set(text(units))), people, rule))
     counts = with_start_hour(visits, day.clock).groupBy("location_key", HOUR_OF_DAY)
     counts = counts.agg(
-        hour_label().alias("hours"),
-        F.max("room_bed").alias("room_bed"),
-        F.count("*").alias("num_of_staff"),
+        group_hour(), F.max("room_bed").alias("room_bed"), F.count("*").alias("num_of_staff")
     )
     hours = day.clock.where(F.col("hour_of_day_ampm").try_cast("int") > 0)
-    hours = hours.groupBy(HOUR_OF_DAY, "hour_of_day_ampm", "ampm").agg(hour_label().alias("hours"))
+    hours = hours.select(HOUR_OF_DAY, hour_label().alias("hours")).distinct()
     return union_all([hours, counts]).select(
         F.col(HOUR_OF_DAY).try_cast("int"), "hours", "room_bed", "num_of_staff"
     )

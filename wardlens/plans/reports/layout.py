@@ -48,6 +48,11 @@ def hour_axis(clock: DataFrame) -> DataFrame:
     )
 
 
+def group_hour() -> Column:
+    """The aggregate ``hours``: the label of the hour that a group of rows shares."""
+    return hour_label(F.max("hour_of_day_ampm"), F.max("ampm")).alias("hours")
+
+
 def distinct_starts() -> Column:
     """The aggregate ``num_of_staff``: the seconds of one hour in which a visit starts.
 
@@ -74,7 +79,7 @@ def hourly_report(starts: DataFrame, axis: DataFrame, scope: Sequence[str] = ())
         .agg(
             F.max(F.when(at_bed, F.col("room_bed"))).alias("room_bed"),
             distinct_starts(),
-            hour_label().alias("hours"),
+            group_hour(),
             F.max("seconds").alias("seconds"),
         )
     )

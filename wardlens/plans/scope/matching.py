@@ -24,7 +24,7 @@ from wardlens.plans.scope.roster import (
     MEMBER,
     NURSING_LEVELS,
     named_periods,
-    roster_versions,
+    roster_periods,
     selected_roles,
 )
 from wardlens.session import side_by_side
@@ -50,7 +50,7 @@ class Roster:
     def of(
         cls, warehouse: Warehouse, roles: DataFrame, at: Column | None = None, named: bool = False
     ) -> Roster:
-        members = named_periods if named else roster_versions
+        members = named_periods if named else roster_periods
         return cls(members(warehouse, roles, at), named)
 
     def stored(self) -> Roster:

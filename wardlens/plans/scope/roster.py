@@ -52,10 +52,11 @@ def staff_members(warehouse: Warehouse, roles: DataFrame, at: Column | None = No
     return holders.withColumn("is_staff", F.lit(True)).drop("service_level_key")
 
 
-def roster_versions(warehouse: Warehouse, roles: DataFrame, at: Column | None = None) -> DataFrame:
-    """The known ``roles`` and their holders. A member's periods may overlap."""
+def roster_periods(warehouse: Warehouse, roles: DataFrame, at: Column | None = None) -> DataFrame:
+    """The known ``roles`` and their holders: at any moment a member has one row per level."""
     roles = roles.where(known("service_level_key"))
-    return _role_members(roles).unionByName(staff_members(warehouse, roles, at))
+    members = _role_members(roles).unionByName(staff_members(warehouse, roles, at))
+    return once_at_a_time(members, [*MEMBER, "level"], at)
 
 
 def named_periods(warehouse: Warehouse, roles: DataFrame, at: Column | None = None) -> DataFrame:
@@ -77,7 +78,7 @@ def role_roster(
 ) -> DataFrame:
     """Per facility, the selected roles and the people who held them at one moment."""
     warehouse, at = Warehouse.of(spark, source), moment(as_of)
-    roster = roster_versions(warehouse, selected_roles(warehouse, levels, at), at)
+    roster = roster_periods(warehouse, selected_roles(warehouse, levels, at), at)
     return roster.select(*MEMBER).distinct()
 
 

@@ -32,11 +32,6 @@ class LiveOverdueCalls(RegroupedTable):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return call_events(stream, self.warehouse)
 
-    def narrow(self, logged: DataFrame, arrived: DataFrame) -> DataFrame:
-        # Where summary ids rise with time, Parquet's statistics rule out all older files.
-        lowest, highest = arrived.agg(F.min("summary_id"), F.max("summary_id")).first()
-        return logged.where(F.col("summary_id").between(lowest, highest))
-
     def compute(self, events: DataFrame, batch_id: int) -> DataFrame:
         wait = F.col("wait_seconds")
         status = F.when(wait.isNull(), "unanswered").when(wait > self.limit, "late")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlens.operators.joins import join_on
+from wardlens.operators.joins import join_on, within_range_of
 from wardlens.plans.scope.days import date_keys
 from wardlens.session import side_by_side
 from wardlens.sources.folders import short_lived_results
@@ -79,23 +79,20 @@ class RegroupedTable(LiveTable):
 
     group: ClassVar[tuple[str, ...]]
 
+    # Whether a batch only adds rows. Otherwise its rows replace those of the groups it touches.
+    only_adds: ClassVar[bool] = False
+
     def __init__(self, spark: SparkSession, source: Source, folder: str) -> None:
         super().__init__(spark, source, folder)
         layout = BY_DAY if DATE_KEY in self.group else ()
+        keys = () if self.only_adds else self.group
         self.log = StoredTable(spark, f"{self.folder}/arrivals", layout)
-        self.table = StoredTable(spark, f"{self.folder}/table", layout, keys=self.group)
+        self.table = StoredTable(spark, f"{self.folder}/table", layout, keys)
 
     @abstractmethod
     def compute(self, events: DataFrame, batch_id: int) -> DataFrame:
         """The rows to publish, given all events so far of the touched groups."""
 
-    def publish(self, groups: DataFrame, rows: DataFrame, batch_id: int) -> None:
-        self.table.revise(groups, rows, notes={BATCH: batch_id})
-
-    def narrow(self, logged: DataFrame, arrived: DataFrame) -> DataFrame:
-        """A cheap filter that lets the scan skip logged events of untouched groups."""
-        return logged
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = batch.withColumn(BATCH, F.lit(batch_id))
 
@@ -103,24 +100,30 @@ class RegroupedTable(LiveTable):
             if not _has_batch(self.log, batch_id):
                 self.log.append(arrived, notes={BATCH: batch_id})
 
-        def publish() -> None:
-            if not _has_batch(self.table, batch_id):
-                groups = arrived.select(*self.group).distinct()
-                events = self._with_earlier(arrived, groups, batch_id)
-                self.publish(groups, self.compute(events, batch_id), batch_id)
-
-        side_by_side(self.spark, log, publish)
-
-    def _with_earlier(self, arrived: DataFrame, groups: DataFrame, batch_id: int) -> DataFrame:
-        if not self.log.exists():
-            return arrived
-        logged = self.log.read(date_keys(arrived) if self.log.partition_by else None)
-        logged = self.narrow(logged.where(F.col(BATCH) < batch_id), arrived)
-        return join_on(logged, groups, self.group, "left_semi").unionByName(arrived)
+        side_by_side(self.spark, log, lambda: self._publish(arrived, batch_id))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _publish(self, arrived: DataFrame, batch_id: int) -> None:
+        if _has_batch(self.table, batch_id):
+            return
+        groups, events = arrived.select(*self.group).distinct(), arrived
+        if self.log.exists():
+            earlier = self._logged_near(arrived).where(F.col(BATCH) < batch_id)
+            events = join_on(earlier, groups, self.group, "left_semi").unionByName(arrived)
+        rows, notes = self.compute(events, batch_id), {BATCH: batch_id}
+        if self.only_adds or not self.table.exists():
+            self.table.append(rows, notes)
+        else:
+            self.table.revise(groups, rows, notes)
+
+    def _logged_near(self, arrived: DataFrame) -> DataFrame:
+        """The part of the log that can hold events of the same groups."""
+        if self.log.partition_by:
+            return self.log.read(date_keys(arrived))
+        return within_range_of(self.log.read(), arrived, self.group[0])
+
 
 def _has_batch(table: StoredTable, batch_id: int) -> bool:
     """Whether ``table`` already holds the effect of that batch."""

@@ -26,7 +26,8 @@ class LiveCoPresence(RegroupedTable):
     day on which its second stay starts. So a batch needs only the days of its own stays.
     """
 
-    group = (DATE_KEY, "location_key")
+    group = ("location_key", DATE_KEY)
+    only_adds = True
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         stays = staff_spans(at_bedside(stream, self.warehouse), LONGER_THAN).select(
@@ -57,9 +58,6 @@ class LiveCoPresence(RegroupedTable):
             DATE_KEY, "a_key", "b_key", "location_key", overlap.alias("overlap_seconds")
         )
 
-    def publish(self, groups: DataFrame, rows: DataFrame, batch_id: int) -> None:
-        self.table.append(rows, notes={BATCH: batch_id})
-
     def read(self) -> DataFrame:
         return self.table.read().drop(DATE_KEY)
 
