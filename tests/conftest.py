@@ -28,7 +28,7 @@ def spark() -> SparkSession:
 def strained(spark: SparkSession) -> SparkSession:
     """A session in which small groups count as hot, in a time zone with daylight saving."""
     session = spark.newSession()
-    session.conf.set(HOT_GROUP_ROWS_SETTING, "40")
+    session.conf.set(HOT_GROUP_ROWS_SETTING, "80")
     session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     return session
 

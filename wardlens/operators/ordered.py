@@ -23,7 +23,7 @@ from wardlens.sources.folders import materialize
 MAX_SLICES = 50_000
 
 _SLICES_PER_HOT_LIMIT = 8
-_SLICE, _TIE = "_slice", "_tie"
+_SLICE, _POSITION = "_slice", "_position"
 
 
 class Scan(Protocol):
@@ -156,14 +156,15 @@ class OrderedGroups:
         return union_all(part.groupBy(*self.keys, *by).agg(*aggregates) for part in self._parts())
 
     def _parts(self) -> list[DataFrame]:
-        return [self.whole] if self.sliced is None else [self.whole, self.sliced.drop(_SLICE, _TIE)]
+        if self.sliced is None:
+            return [self.whole]
+        return [self.whole, self.sliced.drop(_SLICE, _POSITION)]
 
     def _scan_slices(self, scans: dict[str, Scan]) -> DataFrame:
         slice_keys = [*self.keys, _SLICE]
         carried = {name: f"_carried_{name}" for name in scans}
-        position = F.struct(*self.order, _TIE)
         summaries = self.sliced.groupBy(*slice_keys).agg(
-            *(scan.summary(position).alias(name) for name, scan in scans.items())
+            *(scan.summary(F.col(_POSITION)).alias(name) for name, scan in scans.items())
         )
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carries = summaries.select(
@@ -173,7 +174,7 @@ class OrderedGroups:
         )
         # A slice resumes a group only where a cut fell inside it: at most MAX_SLICES rows.
         carries = F.broadcast(carries.where("_resumes").drop("_resumes"))
-        window = Window.partitionBy(*slice_keys).orderBy(*self.order, _TIE)
+        window = Window.partitionBy(*slice_keys).orderBy(_POSITION)
         resumed = {name: scan.resume(F.col(carried[name]), window) for name, scan in scans.items()}
         return (
             join_on(self.sliced, carries, slice_keys, "left")
@@ -186,15 +187,16 @@ def _cut_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame | None:
     """Number ``rows`` into slices of about equal size that follow each other in ``order``.
 
     A random tie-breaker lets cuts fall even between exact copies. It is stored before the shuffle,
-    and the slice numbers after it, so a task that runs again sees the same slices.
+    and each row's slice and position after it, so a task that runs again sees the same order.
     """
-    rows = materialize(rows.withColumn(_TIE, F.rand()))
+    rows = materialize(rows.withColumn("_tie", F.rand()))
     total = rows.count()
     if total == 0:
         return None
     wanted = total * _SLICES_PER_HOT_LIMIT // hot_group_rows(rows.sparkSession)
-    ranges = rows.repartitionByRange(max(1, min(wanted, MAX_SLICES)), *order, _TIE)
-    return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+    ranges = rows.repartitionByRange(max(1, min(wanted, MAX_SLICES)), *order, "_tie")
+    places = {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
+    return materialize(ranges.sortWithinPartitions(*order).withColumns(places).drop("_tie"))
 
 
 def _through(window: WindowSpec, last: int) -> WindowSpec:

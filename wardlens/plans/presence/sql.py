@@ -44,8 +44,8 @@ PRESENT = f"""
     FROM (
         SELECT DISTINCT s.location_key, s.staff_key, unnest(range(a.piece, b.piece)) AS piece
         FROM spans s
-        JOIN pieces a ON a.location_key = s.location_key AND a.since = s.since
-        JOIN pieces b ON b.location_key = s.location_key AND b.since = s.until
+        LEFT JOIN pieces a ON a.location_key = s.location_key AND a.since = s.since
+        LEFT JOIN pieces b ON b.location_key = s.location_key AND b.since = s.until
     )
     JOIN pieces USING (location_key, piece)"""
 

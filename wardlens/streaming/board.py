@@ -23,12 +23,18 @@ class LiveLocationBoard(LiveTable):
 
     This needs only one small value per fact key and per location, so it lives in Spark's own
     state store. A busy location is summed within each task before its one state row is updated.
+
+    The state is divided into ``state_partitions``, by default one per core, when the board first
+    starts. Spark cannot change that number later.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, source: Source, folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, source: Source, folder: str, state_partitions: int | None = None
+    ) -> None:
         super().__init__(spark, source, folder)
+        self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
         self.table = StoredTable(spark, f"{self.folder}/table", keys=["location_key"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -44,7 +50,8 @@ class LiveLocationBoard(LiveTable):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         # The keys seen so far outgrow any heap. A query keeps the settings that it starts with.
-        with settings(stream.sparkSession, STATE_ON_DISK):
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
+        with settings(stream.sparkSession, STATE_ON_DISK | partitions):
             return super().start(stream, every)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
