@@ -1,4 +1,4 @@
-"""Models, judged on held-out days and on planted cases."""
+"""Models, scored on held-out days and on planted cases."""
 
 import random
 from collections import Counter

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampNTZType
 
 from wardlens.functions.text import parse_integer, parse_timestamp, split_list
-from wardlens.operators.joins import union_all
+from wardlens.operators.joins import union_all, within_range_of
 from wardlens.session import side_by_side
 from wardlens.sources.folders import materialize, output_folder, short_lived_results
 from wardlens.sources.schemas import FACT, FACT_COLUMNS, FACT_KEY, SCHEMAS
@@ -20,6 +20,8 @@ from wardlens.sources.warehouse import Source, Warehouse
 # Of two lines for one fact key, the greater in these columns wins; null is the least.
 PRECEDENCE = ["received_at", "feed_id"]
 
+LOAD = "load"
+
 
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Each distinct delivery with its fact columns and, if it is refused, the ``reason``.
@@ -63,21 +65,25 @@ class FeedLedger:
         self.staging = StoredTable(spark, f"{folder}/staging")
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
 
-    def load(self, feed: DataFrame) -> DataFrame:
-        """Stage the feed's good lines and quarantine its bad ones. Returns the good ones."""
+    def load(self, feed: DataFrame) -> int:
+        """Stage the feed's good lines and quarantine its bad ones.
+
+        Returns the number of this ``load``, which the newly staged lines carry.
+        """
         parsed = materialize(parse_feed(feed))
-        accepted = accepted_lines(parsed)
+        number = self.staging.notes().get(LOAD, 0) + 1
+        accepted = accepted_lines(parsed).withColumn(LOAD, F.lit(number))
         side_by_side(
             self.staging.spark,
-            lambda: _append_unseen(self.staging, accepted),
+            lambda: self.staging.append(_unseen(accepted, self.staging), notes={LOAD: number}),
             lambda: self.set_aside(parsed),
         )
-        return accepted
+        return number
 
     def set_aside(self, parsed: DataFrame) -> None:
         """Keep the refused lines as they came, with the reason."""
-        refused = parsed.where(F.isnotnull("reason"))
-        _append_unseen(self.quarantine, refused.select(*PRECEDENCE, "feed_line", "reason"))
+        refused = parsed.where(F.isnotnull("reason")).select(*PRECEDENCE, "feed_line", "reason")
+        self.quarantine.append(_unseen(refused, self.quarantine))
 
 
 def load_event_feed(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
@@ -98,7 +104,8 @@ def _parse(field: Column, column: StructField) -> Column:
     return parse_integer(field, column.dataType.simpleString())
 
 
-def _append_unseen(table: StoredTable, lines: DataFrame) -> None:
-    if table.exists():
-        lines = lines.join(table.read(), "feed_id", "left_anti").select(*lines.columns)
-    table.append(lines)
+def _unseen(lines: DataFrame, table: StoredTable) -> DataFrame:
+    if not table.exists():
+        return lines
+    seen = within_range_of(table.read(), lines, "feed_id")
+    return lines.join(seen, "feed_id", "left_anti").select(*lines.columns)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.operators.hot_groups import per_group
+from wardlens.operators.hot_groups import HotGroups, per_group
 from wardlens.operators.joins import join_on, union_all, within_range_of
 from wardlens.operators.visits import (
     STANDARD_RULE,
@@ -17,6 +18,7 @@ from wardlens.operators.visits import (
     select_stays,
 )
 from wardlens.plans.ingest.feed import (
+    LOAD,
     PRECEDENCE,
     FeedLedger,
     accepted_lines,
@@ -44,13 +46,14 @@ class StoredFact:
     def __init__(self, spark: SparkSession, folder: str, starting_rows: DataFrame) -> None:
         self.table = StoredTable(spark, f"{folder}/{FACT}", BY_DAY, keys=(DATE_KEY, FACT_KEY))
         self.ledger = FeedLedger(spark, folder)
-        if not self.table.exists():
+        stored = self.table.read() if self.table.exists() else starting_rows
+        if "outcome" not in stored.columns:
             origin = {
                 "received_at": F.lit(None).cast("timestamp_ntz"),
                 "feed_id": F.lit(None).cast("bigint"),
                 "outcome": F.lit(UNCHANGED),
             }
-            self.table.replace(starting_rows.distinct().withColumns(origin))
+            self.table.replace(stored.select(*FACT_COLUMNS).distinct().withColumns(origin))
 
     def merge(self, feed: DataFrame) -> None:
         """Quarantine the feed's bad lines and publish all its changes in one step."""
@@ -67,7 +70,7 @@ class StoredFact:
 
     def _changes(self, accepted: DataFrame) -> DataFrame:
         stored = within_range_of(self.table.read(), accepted, FACT_KEY)
-        stored = stored.join(accepted.select(FACT_KEY), FACT_KEY, "left_semi")
+        stored = stored.join(accepted.select(FACT_KEY).distinct(), FACT_KEY, "left_semi")
         stored = stored.select(FACT_KEY, F.struct(*stored.columns).alias("stored"))
 
         def as_stored(columns: Sequence[str]) -> Column:
@@ -90,7 +93,8 @@ class StoredFact:
 def upsert_events(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Merge late and corrected events into the stored fact under ``output``, and return it.
 
-    ``outcome`` says what the feed has done to each row since the fact was first stored.
+    ``output`` may be a loaded warehouse, which is then corrected in place. ``outcome`` says what
+    the feed has done to each row since the fact was first stored.
     """
     warehouse = Warehouse.of(spark, source)
     fact = StoredFact(spark, output_folder(spark, output, "fact"), warehouse.events)
@@ -108,7 +112,7 @@ def refresh_visits(
     """Bring the stored visits up to date with the feed, merging again only what it touches.
 
     The first run stores the visits of the fact. Every run stages the feed, and revises each group
-    of day, location and person that one of its fact keys is or ever was in. ``is_changed`` marks
+    of day, location and person that a newly staged fact key is or ever was in. ``is_changed`` marks
     the visits that the first table did not have.
     """
     warehouse = Warehouse.of(spark, source)
@@ -117,38 +121,46 @@ def refresh_visits(
     ledger = FeedLedger(spark, folder)
     loaded = select_stays(warehouse.events, rule)
 
-    def visits_of(stays: DataFrame) -> DataFrame:
-        visits = per_group(
-            stays, VISIT_GROUP, lambda rows, hot: merge_visits(rows.distinct(), rule, hot=hot)
-        )
-        return visit_rows(visits, rule)
-
     def store_starting_table() -> None:
         if not table.exists():
-            table.replace(visits_of(loaded).withColumn("is_changed", F.lit(False)))
+            table.replace(_visits_of(loaded, rule).withColumn("is_changed", F.lit(False)))
+
+    def stage_feed() -> tuple[int, _Touched]:
+        load = ledger.load(warehouse.table("event_feed"))
+        return load, _touched(loaded, ledger.staging.read(), table.notes().get(LOAD, 0), rule)
 
     with short_lived_results():
-        _, (touched, days, stays) = side_by_side(
-            spark,
-            store_starting_table,
-            lambda: _touched_stays(loaded, warehouse.table("event_feed"), ledger, rule),
-        )
-        revised = visits_of(stays)
-        before = join_on(table.read(days), touched, VISIT_GROUP, "left_semi")
+        _, (load, touched) = side_by_side(spark, store_starting_table, stage_feed)
+        revised = _visits_of(touched.stays, rule)
+        before = join_on(table.read(touched.days), touched.groups, VISIT_GROUP, "left_semi")
         flagged = join_on(revised, before, revised.columns, "left").fillna({"is_changed": True})
-        return table.revise(touched, flagged).read()
-
-
-def _touched_stays(
-    loaded: DataFrame, feed: DataFrame, ledger: FeedLedger, rule: VisitRule
-) -> tuple[DataFrame, Days, DataFrame]:
-    """Stage ``feed``; return the groups it touches, their days, and their stays as they now are."""
-    fed_keys = ledger.load(feed).select(FACT_KEY)
-    lines = ledger.staging.read()
-    ever = within_range_of(union_all([loaded, select_stays(lines, rule)]), fed_keys, FACT_KEY)
-    ever = ever.join(fed_keys, FACT_KEY, "left_semi")
-    touched = materialize(ever.select(*VISIT_GROUP).distinct())
-    days = date_keys(touched)
-    standing = loaded.where(F.col(DATE_KEY).isin(days)).join(lines, FACT_KEY, "left_anti")
-    current = union_all([standing, select_stays(winning_lines(lines), rule)])
-    return touched, days, materialize(join_on(current, touched, VISIT_GROUP, "left_semi"))
+        return table.revise(touched.groups, flagged, notes={LOAD: load}).read()
+
+
+class _Touched(NamedTuple):
+    """The visit groups that need merging again, their days, and their stays as they now are."""
+
+    groups: DataFrame
+    days: Days
+    stays: DataFrame
+
+
+def _touched(loaded: DataFrame, lines: DataFrame, applied_load: int, rule: VisitRule) -> _Touched:
+    new_keys = lines.where(F.col(LOAD) > applied_load).select(FACT_KEY).distinct()
+    ever = within_range_of(union_all([loaded, select_stays(lines, rule)]), new_keys, FACT_KEY)
+    groups = materialize(ever.join(new_keys, FACT_KEY, "left_semi").select(*VISIT_GROUP).distinct())
+    days = date_keys(groups)
+
+    winners = winning_lines(lines)
+    standing = loaded.where(F.col(DATE_KEY).isin(days)).join(winners, FACT_KEY, "left_anti")
+    current = union_all([standing, select_stays(winners, rule)])
+    return _Touched(groups, days, materialize(join_on(current, groups, VISIT_GROUP, "left_semi")))
+
+
+def _visits_of(stays: DataFrame, rule: VisitRule) -> DataFrame:
+    """The visit table of ``stays``, with exact copies counted once."""
+
+    def merge(rows: DataFrame, hot: HotGroups | None) -> DataFrame:
+        return merge_visits(rows.distinct(), rule, hot=hot)
+
+    return visit_rows(per_group(stays, VISIT_GROUP, merge), rule)

@@ -94,7 +94,7 @@ def infer_stay_role(
 ) -> DataFrame:
     """Fit a :class:`RoleModel` on the stays before ``cutoff`` and label every stay from then on.
 
-    ``known_role`` is the role on record, if any, to judge the predictions by.
+    ``known_role`` is the role on record, if any, to compare the predictions with.
     """
     warehouse = Warehouse.of(spark, source)
     names = (

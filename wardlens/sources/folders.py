@@ -19,12 +19,13 @@ class Folder:
     """The few file operations that jobs need beside Spark's readers and writers."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark._jvm
-        self._root = self._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._root = self._path(str(path))
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def exists(self) -> bool:
-        return self._files.exists(self._root)
+    def exists(self, name: str | None = None) -> bool:
+        """Whether the folder exists, or its entry ``name``."""
+        return self._files.exists(self._root if name is None else self._path(self._root, name))
 
     def names(self) -> list[str]:
         """The visible entries in sorted order; none if the folder is missing."""
@@ -34,7 +35,7 @@ class Folder:
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def read_text(self, name: str) -> str:
-        stream = self._files.open(self._child(name))
+        stream = self._files.open(self._path(self._root, name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -42,7 +43,7 @@ class Folder:
 
     def create_text(self, name: str, content: str) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
-        draft, target = self._child(f".{uuid.uuid4().hex}"), self._child(name)
+        draft, target = self._path(self._root, f".{uuid.uuid4().hex}"), self._path(self._root, name)
         stream = self._files.create(draft, False)
         try:
             stream.write(content.encode())
@@ -51,9 +52,6 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was created by another writer")
 
-    def _child(self, name: str):
-        return self._jvm.org.apache.hadoop.fs.Path(self._root, name)
-
 
 class _ScratchFolder(Folder):
     """A folder under a new name, which goes away with the application that made it."""

@@ -79,6 +79,7 @@ class StoredTable:
         self.spark, self.path = spark, str(path)
         self.partition_by, self.keys, self.as_text = tuple(partition_by), tuple(keys), as_text
         self._versions = Folder(spark, f"{self.path}/versions")
+        self._last_seen = 0
 
     def exists(self) -> bool:
         return self._current().number > 0
@@ -154,8 +155,16 @@ class StoredTable:
         return self.replace(self.read(days), days)
 
     def _current(self) -> _Version:
-        names = self._versions.names()
-        return _Version(**json.loads(self._versions.read_text(names[-1]))) if names else _Version()
+        # A stream publishes many versions, so the folder is listed only the first time.
+        number = self._last_seen or max(
+            (int(name.removesuffix(".json")) for name in self._versions.names()), default=0
+        )
+        while self._versions.exists(_version_file(number + 1)):
+            number += 1
+        self._last_seen = number
+        if not number:
+            return _Version()
+        return _Version(**json.loads(self._versions.read_text(_version_file(number))))
 
     def _next(self, schema: StructType, notes: Notes | None) -> _Version:
         current = self._current()
@@ -169,11 +178,14 @@ class StoredTable:
         )
 
     def _publish(self, version: _Version) -> StoredTable:
-        self._versions.create_text(f"{version.number:09d}.json", json.dumps(asdict(version)))
+        self._versions.create_text(_version_file(version.number), json.dumps(asdict(version)))
         return self
 
     def _add(self, rows: DataFrame, schema: StructType, notes: Notes | None) -> StoredTable:
-        version = self.compact(MAX_WRITES_PER_DAY)._next(schema, notes)
+        # An undivided log is left alone, since compacting it would rewrite all of history.
+        if self.partition_by or self.keys:
+            self.compact(MAX_WRITES_PER_DAY)
+        version = self._next(schema, notes)
         for day, names in self._write(rows, version).items():
             version.writes[day] = version.writes.get(day, []) + names
         return self._publish(version)
@@ -215,6 +227,10 @@ class StoredTable:
         return reader.option("basePath", f"{self.path}/data").load(folders)
 
 
+def _version_file(number: int) -> str:
+    return f"{number:09d}.json"
+
+
 def _day_folder(day: int | None) -> str:
     return f"{DATE_KEY}={_NULL_FOLDER if day is None else day}"
 
