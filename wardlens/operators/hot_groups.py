@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.operators.joins import join_on
+from wardlens.sources.folders import materialize
 
 HOT_GROUP_ROWS_SETTING = "spark.wardlens.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 500_000
@@ -75,9 +76,9 @@ def per_group(
     """Run ``work``, whose steps all group by ``keys`` or by more, with a single shuffle.
 
     Ordinary groups are brought together once, and ``work`` is told that none of them is hot. Hot
-    groups are left spread out, so each step aggregates or slices them as it would on its own.
+    groups are set aside unshuffled, and each step aggregates or slices them as it would alone.
     """
     hot = HotGroups.find(rows, keys)
     ordinary, heavy = hot.split(rows) if hot else (rows, None)
     done = work(ordinary.repartition(*keys), NO_HOT_GROUPS)
-    return done if heavy is None else done.unionByName(work(heavy, None))
+    return done if heavy is None else done.unionByName(work(materialize(heavy), None))

@@ -155,6 +155,20 @@ class OrderedGroups:
         """One row per group and value of ``by``, reusing the shuffle that the scans made."""
         return union_all(part.groupBy(*self.keys, *by).agg(*aggregates) for part in self._parts())
 
+    def reduce(
+        self, aggregates: Sequence[Column], combine: Callable[[Column], Sequence[Column]]
+    ) -> DataFrame:
+        """One row per group, for ``aggregates`` that need their rows in order or in memory.
+
+        A hot group is reduced slice by slice. ``combine`` is given the slice number, and returns
+        the aggregates that put those results together.
+        """
+        reduced = self.whole.groupBy(*self.keys).agg(*aggregates)
+        if self.sliced is None:
+            return reduced
+        slices = self.sliced.groupBy(*self.keys, _SLICE).agg(*aggregates)
+        return reduced.unionByName(slices.groupBy(*self.keys).agg(*combine(F.col(_SLICE))))
+
     def _parts(self) -> list[DataFrame]:
         if self.sliced is None:
             return [self.whole]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.clock import to_second
@@ -65,8 +65,8 @@ def repeat_locations(spark: SparkSession, source: Source, *, more_than: int = 1)
 def summary_paths(spark: SparkSession, source: Source) -> DataFrame:
     """How often each sequence of activities occurs, and how long those summaries took in all.
 
-    Equal neighbouring activities are one step. Repeats are dropped before a summary's steps are
-    gathered, so what one task holds of a summary is no longer than its path.
+    Equal neighbouring activities are one step. A very large summary is put together from the paths
+    of its slices, so what one task holds of it is no more than its row of the result.
     """
     warehouse = Warehouse.of(spark, source)
     events = warehouse.events.where(filled("summary_id", "event_time"))
@@ -76,17 +76,27 @@ def summary_paths(spark: SparkSession, source: Source) -> DataFrame:
         FACT_KEY,
         F.coalesce("activity", F.lit(UNKNOWN_ACTIVITY)).alias("step"),
     )
-    changes = ~F.col("step").eqNullSafe(F.col("previous_step"))
-    path = F.sort_array(F.collect_list(F.when(changes, F.struct("event_time", FACT_KEY, "step"))))
+    new_step = F.nullif("step", "previous_step")
+
+    def course(order: list[Column | str], step: Column, first: str, last: str) -> list[Column]:
+        path = _join_in_order(order, step).alias("path")
+        return [path, F.min(first).alias("first"), F.max(last).alias("last")]
+
     summaries = (
         OrderedGroups.of(steps, ["summary_id"], ["event_time", FACT_KEY])
         .scan(previous_step=Previous(F.col("step")))
-        .aggregate(
-            [],
-            F.array_join(path["step"], PATH_SEPARATOR).alias("path"),
-            (to_second(F.max("event_time")) - to_second(F.min("event_time"))).alias("seconds"),
+        .reduce(
+            course(["event_time", FACT_KEY], new_step, "event_time", "event_time"),
+            lambda part: course([part], F.col("path"), "first", "last"),
         )
     )
+    seconds = to_second(F.col("last")) - to_second(F.col("first"))
     return summaries.groupBy("path").agg(
-        F.count("*").alias("summary_count"), F.sum("seconds").alias("total_seconds")
+        F.count("*").alias("summary_count"), F.sum(seconds).alias("total_seconds")
     )
+
+
+def _join_in_order(order: list[Column | str], step: Column) -> Column:
+    """An aggregate: the non-null steps as one path, or null if there are none."""
+    steps = F.collect_list(F.when(step.isNotNull(), F.struct(*order, step.alias("step"))))
+    return F.when(F.size(steps) > 0, F.array_join(F.sort_array(steps)["step"], PATH_SEPARATOR))
