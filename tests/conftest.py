@@ -14,7 +14,8 @@ from wardlens.session import create_session
 def spark() -> SparkSession:
     session = create_session(
         {
-            "spark.master": "local[*]",
+            # Allows a second attempt of a failed task, as a cluster would.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support.compare import bag, frame, physical_plan, rows
@@ -30,9 +31,9 @@ def scanned_by_loop(values):
             seen.append(row[2])
 
 
-def scanned(session, values):
+def scanned(values):
     return (
-        OrderedGroups.of(frame(session, values, SCHEMA), ["key"], ["place"])
+        OrderedGroups.of(values, ["key"], ["place"])
         .scan(
             previous=Previous(F.col("value")),
             number=RunningSum(F.lit(1)),
@@ -43,18 +44,29 @@ def scanned(session, values):
 
 
 def test_whole_groups_match_a_loop_with_one_shuffle_and_one_sort(spark):
-    groups = scanned(spark, sample_rows())
+    groups = scanned(frame(spark, sample_rows(), SCHEMA))
     plan = physical_plan(groups.aggregate(["before"], F.sum("numbers")))
     assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
     assert bag(groups.rows()) == Counter(scanned_by_loop(sample_rows()))
 
 
 def test_sliced_groups_match_a_loop(strained):
-    groups = scanned(strained, sample_rows())
+    groups = scanned(frame(strained, sample_rows(), SCHEMA))
     assert groups.sliced.count() == 300
     assert bag(groups.rows()) == Counter(scanned_by_loop(sample_rows()))
 
 
+def test_tasks_that_fail_and_return_their_rows_in_another_order_change_nothing(strained):
+    def unreliable(batches):
+        for batch in batches:
+            yield batch.take(random.sample(range(len(batch)), len(batch)))
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("a failure made up for the test")
+
+    values = frame(strained, sample_rows(), SCHEMA).coalesce(2).mapInArrow(unreliable, SCHEMA)
+    assert bag(scanned(values).rows()) == Counter(scanned_by_loop(sample_rows()))
+
+
 def test_a_pile_of_exact_copies_is_spread_evenly(spark):
     session = spark.newSession()
     session.conf.set(HOT_GROUP_ROWS_SETTING, "20000")

@@ -96,3 +96,14 @@ def test_a_replay_takes_several_batches_and_a_second_one_adds_none(spark, ward_d
     first = sorted(rows(stream_visits(spark, ward_data, output=tmp_path)))
     assert sorted(rows(stream_visits(spark, ward_data, output=tmp_path))) == first
     assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) == 3
+
+
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
+    parts = tmp_path / "warehouse" / "fact_event_activity.parquet"
+    parts.mkdir(parents=True)
+    for key in range(4):
+        write_table(parts / f"{key}.parquet", "fact_event_activity", [event(key, f"07:0{key}:00")])
+    visits = stream_visits(spark, parts.parent, output=tmp_path)
+    assert rows(visits.select("duration", "stay_count")) == [(240, 4)]
+    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) >= 3
+    assert not (tmp_path / "inbox").exists()

@@ -148,11 +148,12 @@ class _Touched(NamedTuple):
 def _touched(loaded: DataFrame, lines: DataFrame, applied_load: int, rule: VisitRule) -> _Touched:
     new_keys = lines.where(F.col(LOAD) > applied_load).select(FACT_KEY).distinct()
     ever = within_range_of(union_all([loaded, select_stays(lines, rule)]), new_keys, FACT_KEY)
-    groups = materialize(ever.join(new_keys, FACT_KEY, "left_semi").select(*VISIT_GROUP).distinct())
+    ever = join_on(ever, new_keys, [FACT_KEY], "left_semi")
+    groups = materialize(ever.select(*VISIT_GROUP).distinct())
     days = date_keys(groups)
 
     winners = winning_lines(lines)
-    standing = loaded.where(F.col(DATE_KEY).isin(days)).join(winners, FACT_KEY, "left_anti")
+    standing = join_on(loaded.where(F.col(DATE_KEY).isin(days)), winners, [FACT_KEY], "left_anti")
     current = union_all([standing, select_stays(winners, rule)])
     return _Touched(groups, days, materialize(join_on(current, groups, VISIT_GROUP, "left_semi")))
 

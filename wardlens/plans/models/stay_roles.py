@@ -51,16 +51,19 @@ class RoleModel:
     @classmethod
     def fit(cls, stays: DataFrame, path: str) -> RoleModel:
         """Learn from the stays that have a ``known_role``, and store the model at ``path``."""
-        stays = stays.where(filled("known_role"))
-        counts = dict(sorted(stays.groupBy("known_role").count().collect()))
-        shares = {role: count / sum(counts.values()) for role, count in counts.items()}
-        evidence = (
-            F.log((F.count_if(F.col("known_role") == role) / share + PRIOR_STAYS) / PRIOR_STAYS)
-            for role, share in shares.items()
+        values = each_of(*(record(feature=name, value=of) for name, of in _features().items()))
+        labelled = stays.where(filled("known_role")).select("known_role", values)
+        counts = materialize(labelled.groupBy("feature", "value", "known_role").count())
+        totals = dict(sorted(counts.groupBy("known_role").sum("count").collect()))
+        shares = {role: total / sum(totals.values()) for role, total in totals.items()}
+
+        def evidence(role: str) -> Column:
+            seen = F.sum(F.when(F.col("known_role") == role, F.col("count")).otherwise(0))
+            return F.log1p(seen / (shares[role] * PRIOR_STAYS))
+
+        table = counts.groupBy("feature", "value").agg(
+            F.array(*map(evidence, shares)).cast("array<double>").alias("evidence")
         )
-        values = (record(feature=name, value=value) for name, value in _features().items())
-        table = stays.select("known_role", each_of(*values)).groupBy("feature", "value")
-        table = table.agg(F.array(*evidence).cast("array<double>").alias("evidence"))
         return cls(StoredTable(stays.sparkSession, path).replace(table, notes={"shares": shares}))
 
     def predict(self, stays: DataFrame) -> DataFrame:

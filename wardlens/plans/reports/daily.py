@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.clock import HOUR, Moment, date_key, moment
 from wardlens.functions.labels import hour_label
 from wardlens.functions.text import name_set, plain_form, text
-from wardlens.operators.joins import broadcast_if_small, union_all
+from wardlens.operators.joins import broadcast_if_small, join_on, union_all
 from wardlens.operators.visits import STANDARD_RULE, VisitRule, merge_visits, select_stays
 from wardlens.plans.reports.layout import (
     HOUR_OF_DAY,
@@ -83,7 +83,7 @@ class _ReportDay:
             lambda: broadcast_if_small(roster.members),
             lambda: hot_at_beds(stays, beds),
         )
-        matched = replace(roster, members=members).match(stays.join(wanted, "location_key"))
+        matched = replace(roster, members=members).match(join_on(stays, wanted, ["location_key"]))
         if single_match:
             matched = roster.single_copies(matched)
         return merge_visits(matched, rule, labels=roster.labels, hot=hot).where(rule.qualifies())

@@ -68,7 +68,9 @@ def named_periods(warehouse: Warehouse, roles: DataFrame, at: Column | None = No
     people = versions(warehouse, "dim_staff", at).select(
         F.col("staff_key").alias("member_key"), person_label().alias("staff_name"), *PERIOD
     )
-    named = intersect_periods(staff_members(warehouse, roles, at), people.distinct(), "member_key")
+    # Assignments are merged first, or a person's many versions of each would multiply.
+    held = once_at_a_time(staff_members(warehouse, roles, at), [*MEMBER, "level_name", "level"], at)
+    named = intersect_periods(held, people.distinct(), "member_key")
     anonymous = _role_members(roles).withColumn("staff_name", F.lit(UNKNOWN_PERSON))
     return once_at_a_time(anonymous.unionByName(named), [*NAMED_MEMBER, "level"], at)
 

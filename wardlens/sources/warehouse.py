@@ -16,8 +16,11 @@ from wardlens.sources.tables import StoredTable
 class Warehouse:
     """Opens tables by name, on first use and with their declared schemas."""
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]) -> None:
+    def __init__(
+        self, spark: SparkSession, open_table: Callable[[str], DataFrame], folder: str | None = None
+    ) -> None:
         self.spark = spark
+        self._folder = folder
         self._open = cache(open_table)
 
     @classmethod
@@ -35,7 +38,7 @@ class Warehouse:
                 return _conform(loaded.read(), name)
             return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
-        return cls(spark, open_table)
+        return cls(spark, open_table, str(folder))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Warehouse:
@@ -54,6 +57,12 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return self._open(name)
 
+    def parquet_path(self, name: str) -> str | None:
+        """Where a table lies, if it is kept as plain Parquet."""
+        if self._folder is None or StoredTable(self.spark, f"{self._folder}/{name}").exists():
+            return None
+        return f"{self._folder}/{name}.parquet"
+
     @property
     def events(self) -> DataFrame:
         """The fact: one row per event at a location."""

@@ -28,16 +28,25 @@ def follow_folder(
 
 
 def replay_table(warehouse: Warehouse, table: str, inbox: str, batches: int) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, in no particular order.
+    """A stored table as a stream of ``batches`` batches or a few more, in no particular order.
 
-    The files are written to ``inbox`` once, so a replay that was stopped resumes on the same ones.
+    Plain Parquet with enough files is streamed where it lies. Any other table is cut into files in
+    ``inbox``, once, so that a replay that was stopped resumes on the same ones.
     """
-    files = StoredTable(warehouse.spark, inbox)
-    if not files.exists():
-        rows = warehouse.table(table)
-        batch_rows = rows.count() / batches
-        tasks = min(warehouse.spark.sparkContext.defaultParallelism, batch_rows // _ROWS_PER_TASK)
-        files.replace(rows, rows_per_file=math.ceil(batch_rows / max(tasks, _MIN_FILES_PER_BATCH)))
-    (folder,) = files.folders()
-    per_batch = math.ceil(len(files.read().inputFiles()) / batches)
+    rows, folder = warehouse.table(table), warehouse.parquet_path(table)
+    copy = StoredTable(warehouse.spark, inbox)
+    if not copy.exists() and (folder is None or len(rows.inputFiles()) < batches):
+        copy.replace(rows, rows_per_file=_rows_per_file(rows, batches))
+    if copy.exists():
+        rows, (folder,) = copy.read(), copy.folders()
+    files = len(rows.inputFiles())
+    per_batch = math.ceil(files / batches)
+    if per_batch * (batches - 1) >= files:
+        per_batch = max(1, files // batches)
     return follow_folder(warehouse.spark, table, folder, per_batch)
+
+
+def _rows_per_file(rows: DataFrame, batches: int) -> int:
+    batch_rows = rows.count() / batches
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, batch_rows // _ROWS_PER_TASK)
+    return math.ceil(batch_rows / max(tasks, _MIN_FILES_PER_BATCH))
