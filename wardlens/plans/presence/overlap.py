@@ -54,23 +54,25 @@ def co_presence(
     # Every stay is long enough by itself, so the overlap only limits how late the second starts.
     too_late = from_second(floor_to(to_second(F.col("end_time")), width) - longer_than * width)
     person, role = F.col("staff_key"), F.col("service_level_key")
+    # Each stay is counted with everyone, with its person, and with its person and role. In the
+    # last circle only stays with a role count, so it does not matter where the others are put.
     circles = each_of(
-        record(circle=0, person=None, role=None),
-        record(circle=1, person=person, role=None),
-        record(circle=2, person=person, role=role),
+        record(person=None, role=None),
+        record(person=person, role=None),
+        record(person=person, role=F.coalesce(role, F.lit(0))),
     )
     spans = stays.where(filled("location_key", "event_time")).select(
         "location_key", person, role, F.col("event_time").alias("start"), too_late.alias("end")
     )
     counts = count_overlaps(
         spans.select("*", circles),
-        ["location_key", "circle", "person", "role"],
-        {"pairs": F.lit(True), "role_pairs": role.isNotNull()},
+        ["location_key", "person", "role"],
+        {"pairs": F.lit(True), "pairs_with_roles": role.isNotNull()},
     )
     term = (
-        F.when(F.col("circle") == 0, F.col("pairs"))
-        .when(F.col("circle") == 1, F.col("role_pairs") - F.col("pairs"))
-        .otherwise(-F.col("role_pairs"))
+        F.when(F.isnull("person"), F.col("pairs"))
+        .when(F.isnull("role"), F.col("pairs_with_roles") - F.col("pairs"))
+        .otherwise(-F.col("pairs_with_roles"))
     )
     totals = counts.groupBy("location_key").agg(F.sum(term).alias("overlap_count"))
     return totals.where(F.col("overlap_count") > 0).select("overlap_count", "location_key")
