@@ -34,8 +34,8 @@ def overlapping_stays(events: str, unit: str) -> str:
 PRESENT = f"""
     WITH spans AS ({SPANS}), cuts AS (
         SELECT DISTINCT location_key,
-               unnest([since, until] || range(since - since % 3600 + 3600, until, 3600)) AS since
-        FROM spans
+               unnest([since, until] || range(next_hour, until, 3600)) AS since
+        FROM (SELECT *, ceil(since / 3600)::BIGINT * 3600 AS next_hour FROM spans)
     ), pieces AS (
         SELECT *, lead(since) OVER w AS until, row_number() OVER w AS piece
         FROM cuts WINDOW w AS (PARTITION BY location_key ORDER BY since)
