@@ -1,14 +1,17 @@
 """The reports on the small ward, against results worked out by hand."""
 
+import re
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.support import ward
 from tests.support.compare import physical_plan, rows
-from tests.support.tables import event, write_tables
+from tests.support.tables import ALWAYS, event, write_tables
 from wardlens import jobs
-from wardlens.sources.tables import StoredTable
+from wardlens.sources.tables import BY_DAY, StoredTable
+from wardlens.sources.warehouse import Warehouse
 
 CALL = {**ward.CALL, "unit": " tEST "}
 HOURS = [f"{hour:02d}" for hour in range(24)]
@@ -43,6 +46,14 @@ def test_the_day_and_only_the_needed_columns_reach_the_scan(spark, ward_data):
     assert "event_time" not in scan and "summary_id" not in scan
 
 
+def test_of_a_fact_divided_by_day_only_that_day_is_read(spark, ward_data, tmp_path):
+    warehouse = Warehouse.of(spark, ward_data)
+    by_day = StoredTable(spark, tmp_path, BY_DAY).replace(warehouse.events).read()
+    report = jobs.hourly_visits(spark, warehouse.with_tables(fact_event_activity=by_day), **CALL)
+    assert re.search(r"PartitionFilters: \[[^]]*= 20131120", physical_plan(report))
+    assert counts(report) == STANDARD
+
+
 @pytest.mark.parametrize(
     "change, expected",
     [
@@ -104,6 +115,20 @@ def test_visit_detail(spark, ward_data):
     ]
 
 
+def test_a_single_match_removes_the_visits_that_only_doubling_made(spark, ward_data):
+    visits = rows(jobs.visit_detail(spark, ward_data, **CALL, single_match=True))
+    starts = [start[:5] for _, start, _, _ in visits]
+    assert starts == ["07:00", "07:00", "10:00", "10:05", "13:59"]
+
+
+def test_a_bed_name_that_is_no_number_is_skipped_unless_strict(spark, tmp_path):
+    places = [(1, "101", "1", 1, *ALWAYS), (2, "101", "2B", 2, *ALWAYS)]
+    folder = write_tables(tmp_path, **ward.TABLES | {"dim_location": places})
+    assert rows(jobs.unit_beds(spark, folder, as_of="2013-11-20")) == [(1, "test", 1, "101-1")]
+    with pytest.raises(PySparkException, match="not a number: 2B"):
+        jobs.unit_beds(spark, folder, as_of="2013-11-20", strict=True).collect()
+
+
 def test_staff_visits_ignore_roles_and_fall_in_the_hour_of_their_last_stay(spark, ward_data):
     assert counts(jobs.hourly_staff_visits(spark, ward_data, **ward.CALL, units="Test,East")) == {
         ("101-1", 7): 2,

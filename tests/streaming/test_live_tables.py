@@ -92,6 +92,21 @@ def test_a_losing_line_that_comes_later_does_not_overwrite_the_winner(deliver):
     assert deliver(*table, (7, None, feed_line(event(1, "07:00:00", 77))))[0] == (1, 88, 8)
 
 
+def test_a_running_query_picks_up_new_files(spark, ward_data, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    visits = LiveVisits(spark, ward_data, tmp_path / "live")
+    query = visits.start(follow_folder(spark, visits.follows, inbox), every="1 second")
+    try:
+        for key in (1, 2):
+            write_table(tmp_path / "draft", visits.follows, [event(key, f"0{key}:00:00", 120)])
+            (tmp_path / "draft").rename(inbox / f"{key}.parquet")
+            query.processAllAvailable()
+            assert visits.read().count() == key
+    finally:
+        query.stop()
+
+
 def test_a_replay_takes_several_batches_and_a_second_one_adds_none(spark, ward_data, tmp_path):
     first = sorted(rows(stream_visits(spark, ward_data, output=tmp_path)))
     assert sorted(rows(stream_visits(spark, ward_data, output=tmp_path))) == first
