@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.graphs.edges import both_ways, with_ends, without_loops
-from wardlens.operators.graphs.tasks import LEADERS, local_leaders
+from wardlens.operators.graphs.tasks import EDGES_PER_CHUNK, LEADERS, local_leaders
 from wardlens.operators.joins import join_on
-from wardlens.sources.folders import materialize
+from wardlens.sources.folders import Latest, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,19 +23,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     lowest = F.min(F.struct("lot", "leader"))["leader"].alias("component")
     ends = "a_component", "b_component"
-    merges = []
-    edges = materialize(without_loops(edges.select("a", "b")))
-    while not edges.isEmpty():
-        lots = {f"{end}_lot": F.xxhash64(F.lit(len(merges)), end) for end in "ab"}
-        offers = edges.withColumns(lots).mapInArrow(local_leaders, LEADERS)
-        merges.append(materialize(offers.groupBy("node").agg(lowest)))
-        edges = with_ends(edges, merges[-1], "component")
+    remaining, labelled, passes = Latest(), Latest(), []
+    edges = remaining.store(without_loops(edges.select("a", "b")))
+    while size := edges.count():
+        lots = {f"{end}_lot": F.xxhash64(F.lit(len(passes)), end) for end in "ab"}
+        # The fuller a task's share of the edges, the more it merges in one pass.
+        shares = edges.coalesce(math.ceil(size / EDGES_PER_CHUNK))
+        offers = shares.withColumns(lots).mapInArrow(local_leaders, LEADERS)
+        labelled = Latest()
+        merges = labelled.store(offers.groupBy("node").agg(lowest))
+        passes.append((labelled, merges))
+        if size <= EDGES_PER_CHUNK:
+            break
+        edges = with_ends(edges, merges, "component")
         edges = edges.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-        edges = materialize(without_loops(edges).distinct())
+        edges = remaining.store(without_loops(edges).distinct())
+    remaining.discard()
 
-    labels = merges.pop() if merges else edges.toDF("node", "component")
-    for merge in reversed(merges):
-        labels = materialize(_relabel(merge, labels, "component"))
+    if not passes:
+        return edges.sparkSession.createDataFrame([], "node long, component long")
+    _, labels = passes.pop()
+    for stored, merges in reversed(passes):
+        labels = labelled.store(_relabel(merges, labels, "component"))
+        stored.discard()
     return labels
 
 

@@ -13,7 +13,7 @@ LEADERS = "node long, leader long, lot long"
 ARRIVALS = "node long, reached long"
 
 # Bounds a task's memory. Any subset of the edges gives valid results, and later passes join them.
-_EDGES_PER_CHUNK = 2_000_000
+EDGES_PER_CHUNK = 1_000_000
 
 _Columns = dict[str, np.ndarray]
 
@@ -60,7 +60,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Columns]:
     for batch in batches:
         held.append(batch)
         size += batch.num_rows
-        if size >= _EDGES_PER_CHUNK:
+        if size >= EDGES_PER_CHUNK:
             yield _columns(held)
             held, size = [], 0
     if size:

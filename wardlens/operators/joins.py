@@ -38,14 +38,11 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute ``rows`` now and broadcast them if they are few; otherwise they will be shuffled.
+    """Count ``rows`` and broadcast them if they are few; otherwise they will be shuffled.
 
     Adaptive execution makes the same choice, but only after the other side has been shuffled.
     """
-    first = rows.limit(max_rows + 1).toArrow()
-    if len(first) > max_rows:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(first, rows.schema))
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
 def within_range_of(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:

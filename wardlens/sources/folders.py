@@ -12,7 +12,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 _log = logging.getLogger(__name__)
-_short_lived: ContextVar[list[_ScratchFolder] | None] = ContextVar("short_lived", default=None)
+_short_lived: ContextVar[list[ScratchFolder] | None] = ContextVar("short_lived", default=None)
 
 
 class Folder:
@@ -42,18 +42,21 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, content: str) -> None:
+        self.create(name, content.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
         draft, target = self._path(self._root, f".{uuid.uuid4().hex}"), self._path(self._root, name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was created by another writer")
 
 
-class _ScratchFolder(Folder):
+class ScratchFolder(Folder):
     """A folder under a new name, which goes away with the application that made it."""
 
     def __init__(self, spark: SparkSession) -> None:
@@ -61,6 +64,12 @@ class _ScratchFolder(Folder):
         super().__init__(spark, self.path)
         self._files.mkdirs(self._root)
         self._files.deleteOnExit(self._root)
+        if (made := _short_lived.get()) is not None:
+            made.append(self)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        rows.write.mode("append").parquet(self.path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(self.path)
 
     def discard(self) -> None:
         self._files.delete(self._root, True)
@@ -97,18 +106,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage in a way that survives the loss of executors, and it tells the optimizer
     the true size of the result, so a small one is broadcast and a large one is not.
     """
-    spark = rows.sparkSession
-    folder = _ScratchFolder(spark)
-    if (made := _short_lived.get()) is not None:
-        made.append(folder)
-    rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return ScratchFolder(rows.sparkSession).store(rows)
+
+
+class Latest:
+    """The newest result of a loop. Storing the next one discards the one before it."""
+
+    def __init__(self) -> None:
+        self._folder: ScratchFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`; ``rows`` may read the result that they replace."""
+        folder = ScratchFolder(rows.sparkSession)
+        stored = folder.store(rows)
+        self.discard()
+        self._folder = folder
+        return stored
+
+    def discard(self) -> None:
+        if self._folder is not None:
+            self._folder.discard()
+            self._folder = None
 
 
 @contextmanager
 def short_lived_results() -> Iterator[None]:
     """Discard what :func:`materialize` wrote inside the block, so streams do not pile it up."""
-    made: list[_ScratchFolder] = []
+    made: list[ScratchFolder] = []
     token = _short_lived.set(made)
     try:
         yield
