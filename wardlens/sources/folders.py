@@ -23,6 +23,10 @@ class Folder:
         self._root = self._path(str(path))
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """The folder's full address, for code that does not know the default file system."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
     def exists(self, name: str | None = None) -> bool:
         """Whether the folder exists, or its entry ``name``."""
         return self._files.exists(self._root if name is None else self._path(self._root, name))
