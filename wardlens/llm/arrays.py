@@ -10,11 +10,21 @@ import xxhash
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the string or binary ``values`` in a row, and the bounds of each value."""
     values = values.cast(pa.large_binary())
+    if isinstance(values, pa.ChunkedArray):
+        values = values.combine_chunks()
+    if len(values) == 0:
+        return np.empty(0, np.uint8), np.zeros(1, np.int64)
     _, offsets, data = values.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def numbers_of(values: pa.Array, dtype: np.dtype | type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers packed in the binary ``values``, and the bounds of each value among them."""
+    data, bounds = bytes_of(values)
+    return data.view(dtype), bounds // np.dtype(dtype).itemsize
+
+
 def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The stretches of ``data`` between consecutive ``bounds``, as binary values."""
     offsets = pa.array(np.asarray(bounds, np.int64) * data.itemsize).cast(pa.int32())
@@ -30,6 +40,17 @@ def cut(data: np.ndarray, bounds: np.ndarray, begins: np.ndarray) -> tuple[pa.Ar
     return binary_array(data, starts), np.searchsorted(starts, bounds)
 
 
+def cut_words(texts: pa.Array, kinds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Like :func:`cut`, into runs of bytes of one kind. ``kinds`` is 0 for the bytes to skip."""
+    data, bounds = bytes_of(texts)
+    kind = np.frombuffer(data.tobytes().translate(kinds.astype(np.uint8).tobytes()), np.uint8)
+    begins = np.ones(len(kind), bool)
+    begins[1:] = kind[1:] != kind[:-1]
+    parts, part_bounds = cut(data, bounds, begins)
+    is_word = kind[bytes_of(parts)[1][:-1]] > 0
+    return parts.filter(is_word), bounds_of(is_word)[part_bounds]
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """The bounds of consecutive stretches with these ``sizes``."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.operators.joins import broadcast_if_small
+from wardlens.sources.folders import materialize
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,14 +29,21 @@ def text_hash(text: Column | str = "text") -> Column:
     return F.xxhash64(or_empty(text))
 
 
-def without(docs: DataFrame, listed: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` and ``text_hash`` are not ``listed``."""
-    return _by_list(docs, listed, "left_anti")
-
-
-def only(docs: DataFrame, listed: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` and ``text_hash`` are ``listed``."""
-    return _by_list(docs, listed, "left_semi")
+def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that their ``verdicts`` (``doc_id``, ``text_hash``, ``kept``) keep.
+
+    If rows that are equal in id and text got both verdicts, one of them stays.
+    """
+    fates = verdicts.groupBy("doc_id", "text_hash").agg(
+        F.every("kept").alias("all_kept"), F.some("kept").alias("one_kept")
+    )
+    losing = materialize(fates.where(~F.col("all_kept")))
+    untouched = _by_list(docs, losing, "left_anti")
+    if losing.where("one_kept").isEmpty():
+        return untouched
+    content = unused_name(docs, "content")
+    copies = _by_list(docs, losing.where("one_kept"), "left_semi").withColumn(content, text_hash())
+    return untouched.union(copies.dropDuplicates(["doc_id", content]).drop(content))
 
 
 def unused_name(rows: DataFrame, wanted: str) -> str:

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from wardlens.llm.documents import or_empty, unused_name
 
 _WORD = r"[^\x20\x09-\x0D]+"
-_SYMBOLS = "#*$%&|<>"
+_SYMBOL = "[#*$%&|<>]"
+_WINDOW = "first", "second", "third"
 _MARK = r"[#*$%&|<>!?=~^_{}\\]"
-_MENU_SEPARATOR = r"[|»›·•]| [>/] "
+_MENU_SEPARATOR = "[|>·•]"
 _LAST_SENTENCE_END = r"""(?s)^.*(?:[.!?…]["'”’»)\]]*(?:\s|$)|[。！？।؟])"""
 
 # Lines that consist of one of these are links of a site's menu.
@@ -95,7 +96,7 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     measures = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": sum(_occurrences(text, symbol) for symbol in _SYMBOLS),
+        "n_symbols": _occurrences(text, _SYMBOL),
         "n_dup_lines": _repeated_lines(F.col(lines)),
         "n_repeat_words": _repeated_words(F.col(windows)),
         "n_navigation_lines": _count(F.col(faults), "navigation"),
@@ -159,22 +160,23 @@ def _is_boilerplate(line: Column, rules: LineRules) -> Column:
 def _is_badly_punctuated(line: Column, rules: LineRules) -> Column:
     length = F.length(F.rtrim(line))
     finished = F.length(F.regexp_extract(line, _LAST_SENTENCE_END, 0))
-    is_unfinished = length - finished > rules.max_unfinished_share * length
-    return is_unfinished | (F.regexp_count(line, F.lit(_MARK)) > rules.max_mark_share * length)
+    is_unfinished = ~line.endswith(".") & (length - finished > rules.max_unfinished_share * length)
+    return is_unfinished | (_occurrences(line, _MARK) > rules.max_mark_share * length)
 
 
 def _sorted_windows(words: Column) -> Column:
-    """Every three-word ``window`` with its ``place``, sorted so that equal ones are neighbours."""
+    """Every three-word window with its ``place``, sorted so that equal ones are neighbours."""
     count = F.greatest(F.size(words) - 2, F.lit(0))
-    windows = F.arrays_zip(*(F.slice(words, first, count) for first in (1, 2, 3)))
+    parts = [F.slice(words, first, count).alias(name) for first, name in enumerate(_WINDOW, 1)]
     places = F.slice(F.sequence(F.lit(0), count), 1, count)
-    return F.sort_array(F.arrays_zip(windows.alias("window"), places.alias("place")))
+    return F.sort_array(F.arrays_zip(*parts, places.alias("place")))
 
 
 def _repeated_words(windows: Column) -> Column:
     def covered(one: Column, following: Column) -> Column:
         places = [window["place"] + step for window in (one, following) for step in range(3)]
-        return F.when(one["window"] == following["window"], F.array(*places))
+        first, second, third = (one[word] == following[word] for word in _WINDOW)
+        return F.when(third & second & first, F.array(*places))
 
     neighbours = F.zip_with(windows, F.slice(windows, 2, F.size(windows)), covered)
     return F.size(F.array_distinct(F.flatten(F.array_compact(neighbours))))
@@ -185,8 +187,9 @@ def _repeated_lines(lines: Column) -> Column:
     return F.size(worded) - F.size(F.array_distinct(worded))
 
 
-def _occurrences(text: Column, character: str) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+def _occurrences(text: Column, characters: str) -> Column:
+    """How many characters of ``text`` are in the class ``characters``."""
+    return F.length(F.array_join(F.regexp_extract_all(text, F.lit(f"{characters}+"), 0), ""))
 
 
 def _count(values: Column, wanted: str) -> Column:

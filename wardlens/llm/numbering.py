@@ -29,10 +29,15 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Nu
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = materialize(ranged.withColumn(name, F.monotonically_increasing_id()))
     part = F.shiftright(name, _POSITION_BITS).cast("int")
-    sizes = dict(placed.groupBy(part).count().collect())
-    firsts = [0, *accumulate(sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))]
+    starts = part_starts(placed, part, F.count("*"))
     position = F.col(name).bitwiseAND(2**_POSITION_BITS - 1)
-    return Numbered(placed.withColumn(name, long_array(firsts)[part] + position), firsts[-1])
+    return Numbered(placed.withColumn(name, long_array(starts)[part] + position), starts[-1])
+
+
+def part_starts(rows: DataFrame, part: Column, size: Column) -> list[int]:
+    """The total ``size`` of the parts before each numbered ``part``, and lastly of all parts."""
+    sizes = dict(rows.groupBy(part).agg(size).collect())
+    return [0, *accumulate(sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))]
 
 
 def long_array(values: Sequence[int]) -> Column:

@@ -6,6 +6,7 @@ and concatenates without touching each id. ``numpy.frombuffer(ids, TOKEN_ID)`` r
 
 from __future__ import annotations
 
+import json
 import os
 from functools import lru_cache
 from itertools import chain
@@ -22,14 +23,26 @@ from wardlens.sources.folders import Folder
 
 TOKEN_ID = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED = 48
 _WORDS_PER_CALL = 4096
 
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+
 # The first bytes of the white-space characters outside ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
-_PROBE = " It's  two\twords,\n\nor 3 456.\r\n End:\n\n\n  «é» 字 of the ́x ! 'll "
+# Tokenizer steps that treat a word alike wherever it stands.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLITTERS = (
+    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+)
+_WORD_NORMALIZERS = (
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -59,8 +72,8 @@ def encoder_for(definition: str) -> WordEncoder:
 class WordEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated.
 
-    Most tokenizers split at white space before they merge, so a text's ids are those of its words,
-    each with the one space before it. A tokenizer that fails a probe of this gets whole texts.
+    A tokenizer that splits words and punctuation apart before it merges gives a text the ids of
+    its words, so those are remembered. Any other tokenizer is handed whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -74,19 +87,27 @@ class WordEncoder:
         added = self.tokenizer.get_added_tokens_decoder().values()
         self._opens_word = np.arange(256) > ord(" ")
         self._opens_word[_WIDE_SPACE_LEADS + [t.content.encode()[0] for t in added]] = False
-        spans_space = any(t.lstrip or t.rstrip or t.content.split() != [t.content] for t in added)
-        probe = pa.array([_PROBE])
-        self._by_word = not spans_space and self._encode_words(probe) == self._encode_whole(probe)
+        self._by_word = _splits_words(self.tokenizer) and not any(
+            t.lstrip or t.rstrip or t.single_word or set(t.content) & set(" \n,.") for t in added
+        )
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each of ``texts``, none of which may be null."""
-        return self._encode_words(texts) if self._by_word else self._encode_whole(texts)
+    def encode(self, texts: pa.Array, end_id: int | None = None) -> pa.Array:
+        """The ids of each of ``texts``, none of which may be null, followed by any ``end_id``."""
+        ids = self._encode_words(texts) if self._by_word else self._encode_whole(texts)
+        if end_id is None:
+            return ids
+        return pc.binary_join_element_wise(ids, np.array(end_id, TOKEN_ID).tobytes(), b"")
 
     def _encode_words(self, texts: pa.Array) -> pa.Array:
+        """Cut before the last space or line end of a run, and between a letter and a stop."""
         data, bounds = bytes_of(texts)
         begins = (data == ord(" ")) | (data == ord("\n"))
-        begins[:-1] &= self._opens_word[data[1:]]
         begins[bounds[bounds > 0] - 1] = False
+        spaces = np.flatnonzero(begins)
+        begins[spaces] = self._opens_word[data[spaces + 1]]
+        stops = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+        begins[stops] = _IS_ASCII_LETTER[data[stops - 1]]
+
         words, word_bounds = cut(data, bounds, begins)
         distinct = words.dictionary_encode()
         ids, id_bounds = bytes_of(self._recall(distinct.dictionary).take(distinct.indices))
@@ -118,3 +139,20 @@ class WordEncoder:
             flat = np.fromiter(chain.from_iterable(ids), TOKEN_ID)
             parts.append(binary_array(flat, bounds_of(list(map(len, ids)))))
         return pa.concat_arrays(parts)
+
+
+def _splits_words(tokenizer: Tokenizer) -> bool:
+    splitters = _steps(tokenizer.pre_tokenizer, "pretokenizers")
+    return (
+        all(step in _WORD_NORMALIZERS for step in _steps(tokenizer.normalizer, "normalizers"))
+        and any(first | known == first for first in splitters[:1] for known in _WORD_SPLITTERS)
+        and all(step["type"] == "ByteLevel" for step in splitters[1:])
+    )
+
+
+def _steps(stage: object, members: str) -> list[dict]:
+    """The settings of each step of a tokenizer's stage, which may be absent or a sequence."""
+    if stage is None:
+        return []
+    settings = json.loads(stage.__getstate__())
+    return settings.get(members, [settings])
