@@ -8,9 +8,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.llm import token_files, warc
 from wardlens.llm.documents import read_table, texts_of
+from wardlens.llm.exact_dedup import find_repeats
+from wardlens.llm.importance import select_by_quality
 from wardlens.llm.line_rules import clean_lines
 from wardlens.llm.sharding import assign_shards
+from wardlens.llm.site_templates import extract_text
+from wardlens.llm.tokens import TOKEN_ID, tokenizer_file
+from wardlens.llm.tree_encoding import encode_documents
+from wardlens.sources.folders import output_folder
+
+WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's importance against the well-labelled ones, and whether the sample has it."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    return select_by_quality(docs, labels).drop("text_hash")
+
+
+def orc_token_files(
+    spark: SparkSession, folder: str, output: str | None = None, tokenizers: str | None = None
+) -> DataFrame:
+    """Write all token ids to ``output``, and report each document as it is read back."""
+    path = output_folder(spark, output, "token-files")
+    tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizers)
+    token_files.write_token_files(read_table(spark, folder, "documents"), path, tokenizer, end_id=1)
+    return token_files.checksums(token_files.read_token_files(spark, path))
+
+
+def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """The number and digest of each document's ids, and the digest of the text they decode to."""
+    docs = read_table(spark, folder, "documents")
+    tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizers)
+    return encode_documents(docs, tokenizer, with_decoded=True).select(
+        "doc_id",
+        (F.length("ids") / TOKEN_ID.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,6 +70,24 @@ def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the one with the same text that stays."""
+    return find_repeats(read_table(spark, folder, "documents")).drop("in_history", "text_hash")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_text(read_table(spark, folder, "pages"))
+
+
+def warc_round_trip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Archive all pages under ``output``, make the archives seekable, and report what they hold."""
+    path = output_folder(spark, output, "warc")
+    archives = warc.write_archives(read_table(spark, folder, "pages"), f"{path}/whole")
+    warc.normalise_archives(archives, f"{path}/seekable")
+    return warc.describe_pages(warc.read_records(warc.read_index(spark, f"{path}/seekable")))
+
+
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in 16 shuffled shards with equal numbers of rows."""
     sized = texts_of(read_table(spark, folder, "documents")).select(
