@@ -46,11 +46,13 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
-def text_batches(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
-    """The same rows in batches with a bounded amount of text. A row is never divided."""
+def text_batches(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = TEXT_BYTES_PER_BATCH
+) -> Batches:
+    """The same rows in batches with about ``size`` bytes in ``column``. No row is divided."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
-        firsts = np.unique(ends // TEXT_BYTES_PER_BATCH, return_index=True)[1].tolist()
+        firsts = np.unique(ends // size, return_index=True)[1].tolist()
         for first, end in zip(firsts, [*firsts[1:], batch.num_rows]):
             yield batch.slice(first, end - first)
 
