@@ -12,7 +12,9 @@ from wardlens.llm import token_files, warc
 from wardlens.llm.documents import read_table, texts_of
 from wardlens.llm.exact_dedup import find_repeats
 from wardlens.llm.importance import select_by_quality
+from wardlens.llm.jaccard.join import near_duplicate_groups
 from wardlens.llm.line_rules import clean_lines
+from wardlens.llm.packing import cut_pieces, pack
 from wardlens.llm.sharding import assign_shards
 from wardlens.llm.site_templates import extract_text
 from wardlens.llm.tokens import TOKEN_ID, tokenizer_file
@@ -70,11 +72,27 @@ def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, where links are five-word shingle sets that are 75% alike."""
+    return near_duplicate_groups(read_table(spark, folder, "documents")).drop("text_hash")
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the one with the same text that stays."""
     return find_repeats(read_table(spark, folder, "documents")).drop("in_history", "text_hash")
 
 
+def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of at most 2048 tokens."""
+    return sequence_layout(read_table(spark, folder, "documents"), tokenizers)
+
+
+def sequence_layout(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """:func:`packed_sequences` for any ``docs``; a checksum stands for each piece's ids."""
+    pieces = cut_pieces(docs, tokenizer_file(WORD_TOKENIZER, tokenizers), end_id=0)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     return extract_text(read_table(spark, folder, "pages"))
