@@ -1,13 +1,15 @@
-from pathlib import Path
+import csv
+from collections import Counter
 
 import pytest
 
 from tests.support import ward
 from tests.support.compare import frame, rows
 from tests.support.tables import event, write_tables
-from wardlens import jobs
+from wardlens import jobs, session
 from wardlens.plans.backfill import DayRange, backfill
 from wardlens.plans.scope.days import date_keys
+from wardlens.plans.scope.matching import AllBeds
 from wardlens.sources.tables import BY_DAY, StoredTable
 
 DAYS = [20131129, 20131130, 20131201]
@@ -17,7 +19,8 @@ def events_of(spark, days, value):
     return frame(spark, [(day, value) for day in days], "group_date_key int, value string")
 
 
-def test_a_stopped_run_resumes_with_the_unfinished_days(spark, tmp_path):
+def test_a_stopped_run_resumes_with_the_unfinished_days(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "MAX_STEPS_AT_ONCE", 1)
     table = StoredTable(spark, tmp_path, BY_DAY).replace(events_of(spark, DAYS, "old"))
     computed = []
 
@@ -38,6 +41,29 @@ def test_a_stopped_run_resumes_with_the_unfinished_days(spark, tmp_path):
     assert computed == [DAYS[0], DAYS[1], DAYS[1], DAYS[2]]
 
 
+def test_the_history_resumes_by_default_and_no_day_scans_the_fact(spark, tmp_path, monkeypatch):
+    days = set(range(20131101, 20131115))
+    events = [event(day, f"2013-11-{day % 100:02d} 10:00:00", 200) for day in days]
+    source = write_tables(tmp_path / "source", **ward.TABLES | {"fact_event_activity": events})
+    output, computed, failing, visits = tmp_path / "output", [], {20131108}, AllBeds.visits
+
+    def watched(beds, stays, rule):
+        assert not any(source in file for file in stays.inputFiles())
+        (day,) = date_keys(stays)
+        if day in failing:
+            raise InterruptedError
+        computed.append(day)
+        return visits(beds, stays, rule)
+
+    monkeypatch.setattr(AllBeds, "visits", watched)
+    with pytest.raises(InterruptedError):
+        jobs.hourly_visits_history(spark, source, output=output)
+    assert sorted(StoredTable(spark, output).days()) == sorted(computed) and len(computed) >= 7
+    failing.clear()
+    assert set(date_keys(jobs.hourly_visits_history(spark, source, output=output))) == days
+    assert sorted(computed) == sorted(days)
+
+
 def test_a_day_whose_events_are_gone_is_emptied_only_within_the_range(spark, tmp_path):
     table = StoredTable(spark, tmp_path, BY_DAY).replace(events_of(spark, DAYS, "old"))
     backfill(table, events_of(spark, DAYS[2:], "new"), lambda same: same, DayRange.of("2013-11-30"))
@@ -61,8 +87,29 @@ def test_rerunning_a_day_replaces_only_that_day(spark, tmp_path, job):
 
 def test_the_visit_list_is_exported_with_headers_per_day_and_facility(spark, ward_data, tmp_path):
     jobs.visit_detail_history(spark, ward_data, output=tmp_path)
-    (day,) = map(Path, StoredTable(spark, tmp_path).folders([20131120]))
-    (export,) = day.glob("facility_key=1/*.csv")
+    (export,) = tmp_path.glob("group_date_key=20131120/facility_key=1/*.csv")
     header, *lines = export.read_text().splitlines()
     assert header == "unit_name,location_key,room_bed,start_time,name,time_in_room"
     assert len(lines) == 7 and 'test,1,101-1,07:00:00,"Adams, Kim (RN)",02:00' in lines
+
+
+def test_a_plain_reader_finds_no_stale_row_after_a_day_is_exported_again(spark, tmp_path):
+    def export(name, *events, **days):
+        source = write_tables(tmp_path / name, **ward.TABLES | {"fact_event_activity": events})
+        return jobs.visit_detail_history(spark, source, output=tmp_path / "export", **days).count()
+
+    def lines_by_folder():
+        found = Counter()
+        for file in tmp_path.glob("export/**/*.csv"):
+            folder = str(file.parent.relative_to(tmp_path / "export"))
+            found[folder] += len(list(csv.DictReader(file.read_text().splitlines())))
+        return dict(found)
+
+    visits = [event(day, f"2013-11-{day} 10:00:00", 200) for day in (20, 21, 22)]
+    assert export("first", *visits) == 3
+    assert export("second", visits[1], first_day="2013-11-21") == 1
+    assert lines_by_folder() == {
+        "group_date_key=20131120/facility_key=1": 1,
+        "group_date_key=20131121/facility_key=1": 1,
+        "group_date_key=20131122/facility_key=1": 0,
+    }

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import bag, frame, physical_plan, rows
 from wardlens.sources import tables
 from wardlens.sources.tables import BY_DAY, RowCountError, StoredTable
+from wardlens.sources.text_export import TextExport
 
 SCHEMA = "group_date_key int, key long, value string"
 START = [(1, 1, "a"), (1, None, "b"), (2, 1, "c"), (None, 1, "d")]
@@ -65,18 +66,36 @@ def test_a_filter_on_the_day_prunes_folders(table):
     assert "PartitionFilters: [isnotnull(group_date_key" in plan
 
 
-def test_no_file_is_ever_removed(spark, table):
+def test_replacing_removes_no_file(spark, table):
     before = set(Path(table.path).rglob("*"))
     assert table.replace(frame(spark, [], SCHEMA)).read().isEmpty()
     assert before <= set(Path(table.path).rglob("*"))
 
 
+def test_a_run_frees_its_own_superseded_folders_and_only_lists_those_of_others(spark, table):
+    (first,), later_run = table.folders([2]), StoredTable(spark, table.path, BY_DAY)
+    (second,) = later_run.replace(frame(spark, [(2, 1, "e")], SCHEMA), [2]).folders([2])
+    later_run.replace(frame(spark, [(2, 1, "f")], SCHEMA), [2])
+    assert later_run.free(versions_kept=2).unused_folders() == [first, second]
+    assert later_run.free().unused_folders() == [first]
+    assert values(later_run.read()) == "abdf" and not Path(second).exists()
+
+
+def test_a_long_running_writer_frees_what_it_compacted(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_WRITES_PER_DAY", 1)
+    monkeypatch.setattr(tables, "VERSIONS_KEPT", 1)
+    for value in "efg":
+        table.append(frame(spark, [(2, 7, value)], SCHEMA))
+    assert (values(table.read()), table.unused_folders()) == ("abcdefg", [])
+
+
 def test_text_reads_back_exactly(spark, tmp_path):
     texts = [None, "", " ", " a, b ", 'say "hi"', '""', "Šaša"]
     texts += ["a\nb", "a\r\nb", "\\N", "\\", "#", "007"]
     written = frame(spark, [(1, 2**62, text) for text in texts] + [(1, None, None)], SCHEMA)
-    stored = StoredTable(spark, tmp_path / "text", BY_DAY, as_text=True).replace(written)
-    assert bag(stored.read()) == bag(written)
+    written = written.withColumn("reader", F.lit(7))
+    exported = TextExport(spark, tmp_path / "text", "reader").replace(written, [1])
+    assert bag(exported.read([1])) == bag(written)
 
 
 def test_reading_a_missing_table_says_so(spark, tmp_path):

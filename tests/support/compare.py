@@ -58,3 +58,18 @@ def assert_matches_sql(result, folder, statement):
 
 def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def files_scanned(result):
+    """How many files each scan opened, once ``result`` has been collected."""
+    waiting, counts = [result._jdf.queryExecution().executedPlan()], []
+    while waiting:
+        step = waiting.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            waiting.append(step.plan())
+        elif step.metrics().contains("numFiles"):
+            counts.append(step.metrics().apply("numFiles").value())
+        waiting += [step.children().apply(index) for index in range(step.children().size())]
+    return counts

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +46,19 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
+def fetch_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """``rows`` computed now and ready to broadcast, or ``None`` if there are too many.
+
+    For a side that is costly to compute: one job counts it, and hands it over only if it is small.
+    """
+    counted = rows.limit(max_rows + 1).agg(F.collect_list(F.struct("*")).alias("rows"))
+    found = counted.where(F.size("rows") <= max_rows).toArrow()["rows"]
+    if not len(found):
+        return None
+    table = pa.Table.from_struct_array(found[0].values)
+    return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
+
+
 def within_range_of(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """The ``rows`` whose ``column`` lies between its least and greatest value in ``wanted``.
 

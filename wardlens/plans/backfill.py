@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.plans.scope.days import date_keys
+from wardlens.session import side_by_side
+from wardlens.sources.folders import ScratchFolder, short_lived_results
 from wardlens.sources.schemas import DATE_KEY
 from wardlens.sources.tables import StoredTable
-
-DAYS_PER_STEP = 31
+from wardlens.sources.text_export import TextExport
 
 _UNFINISHED = "unfinished_backfill"
 
@@ -31,34 +34,51 @@ class DayRange(NamedTuple):
 
 
 def backfill(
-    table: StoredTable,
+    table: StoredTable | TextExport,
     events: DataFrame,
     compute: Callable[[DataFrame], DataFrame],
     days: DayRange,
     settings: object = None,
-    days_per_step: int = DAYS_PER_STEP,
+    days_per_step: int = 31,
 ) -> DataFrame:
     """Replace ``days`` of ``table`` with ``compute`` of their events, and return those days.
 
-    Each step publishes its days together with a note of the progress. A run with the same days
-    and ``settings`` as one that was stopped skips what that one finished; any other run starts
-    afresh. A stored day whose events are gone is emptied.
+    Steps run side by side, and each publishes its days together with a note that they are done. A
+    run with the same days and ``settings`` as one that was stopped skips what that one finished;
+    any other run starts afresh. A stored day whose events are gone is emptied.
     """
     events = events.where(F.col(DATE_KEY).between(*days))
     stored = (day for day in table.days() if days.first <= day <= days.last)
     wanted = sorted({*date_keys(events), *stored})
 
-    run = repr((days, settings))
-    stopped = table.notes().get(_UNFINISHED)
-    done = set(stopped["done"]) if stopped and stopped["run"] == run else set()
-    while True:
-        step = [day for day in wanted if day not in done][:days_per_step]
-        done.update(step)
-        progress = None if done.issuperset(wanted) else {"run": run, "done": sorted(done)}
-        rows = compute(events.where(F.col(DATE_KEY).isin(step)))
-        table.replace(rows, step, notes={_UNFINISHED: progress})
-        if progress is None:
-            return table.read(wanted)
+    notes, arguments = table.notes(), repr((days, settings))
+    run = notes.get(_UNFINISHED, {})
+    if run.get("arguments") != arguments:
+        run = {"arguments": arguments, "id": uuid.uuid4().hex}
+    left = [day for day in wanted if notes.get(_done_note(day)) != run["id"]]
+    steps = [left[first : first + days_per_step] for first in range(0, len(left), days_per_step)]
+
+    def publish(source: DataFrame, step: list[int]) -> None:
+        progress = {_UNFINISHED: run} | dict.fromkeys(map(_done_note, step), run["id"])
+        table.replace(compute(source.where(F.col(DATE_KEY).isin(step))), step, progress)
+
+    with short_lived_results():
+        if len(steps) > 1:
+            events = _divided_by_day(events.where(F.col(DATE_KEY).isin(left)))
+        side_by_side(table.spark, *(partial(publish, events, step) for step in steps or [[]]))
+    return table.note(dict.fromkeys([_UNFINISHED, *map(_done_note, wanted)])).read(wanted)
+
+
+def _done_note(day: int) -> str:
+    return f"backfilled_{day}"
+
+
+def _divided_by_day(events: DataFrame) -> DataFrame:
+    """``events`` in one folder per day, so that no step has to scan the days of the others."""
+    files = events.inputFiles()
+    if files and all(f"/{DATE_KEY}=" in file for file in files):
+        return events
+    return ScratchFolder(events.sparkSession).store(events, [DATE_KEY]).select(*events.columns)
 
 
 def _key_of(day: date | str | None, default: int) -> int:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.periods import join_as_of
 from wardlens.operators.visits import STANDARD_RULE, VisitRule, select_stays
-from wardlens.plans.backfill import DAYS_PER_STEP, DayRange, backfill
+from wardlens.plans.backfill import DayRange, backfill
 from wardlens.plans.reports.layout import (
     HOUR_OF_DAY,
     distinct_starts,
@@ -27,6 +27,7 @@ from wardlens.session import side_by_side
 from wardlens.sources.folders import output_folder
 from wardlens.sources.schemas import DATE_KEY
 from wardlens.sources.tables import BY_DAY, StoredTable
+from wardlens.sources.text_export import TextExport
 from wardlens.sources.warehouse import Source, Warehouse
 
 
@@ -69,7 +70,7 @@ def hourly_visits_history(
     last_day: date | str | None = None,
     levels: str | None = NURSING_LEVELS,
     rule: VisitRule = STANDARD_RULE,
-    days_per_step: int = DAYS_PER_STEP,
+    days_per_step: int = 1,
     output: str | None = None,
 ) -> DataFrame:
     """Publish the hourly report of every unit for one day, a range of days or all days.
@@ -80,13 +81,13 @@ def hourly_visits_history(
     warehouse = Warehouse.of(spark, source)
     beds, units = beds_and_units(warehouse, levels)
 
-    def report(events: DataFrame) -> DataFrame:
-        visits = beds.visits(select_stays(events, rule), rule)
+    def report(stays: DataFrame) -> DataFrame:
+        visits = beds.visits(stays, rule)
         return unit_hours(visits, warehouse.table("dim_time"), units)
 
     table = StoredTable(spark, output_folder(spark, output, "hourly_visits"), BY_DAY)
-    days = DayRange.of(first_day, last_day)
-    return backfill(table, warehouse.events, report, days, (levels, rule), days_per_step)
+    stays, days = select_stays(warehouse.events, rule), DayRange.of(first_day, last_day)
+    return backfill(table, stays, report, days, (levels, rule), days_per_step)
 
 
 def visit_detail_history(
@@ -97,23 +98,23 @@ def visit_detail_history(
     last_day: date | str | None = None,
     levels: str | None = NURSING_LEVELS,
     rule: VisitRule = STANDARD_RULE,
-    days_per_step: int = DAYS_PER_STEP,
+    days_per_step: int = 1,
     output: str | None = None,
 ) -> DataFrame:
     """Export the visit list of every unit as text, in one folder per day and facility.
 
     Names and labels are those of each day. Days are replaced and resumed as in
-    :func:`hourly_visits_history`. Returns the exported rows as they read back.
+    :func:`hourly_visits_history`, and any CSV reader sees only current rows: a facility whose visits
+    have gone is left with a header. Returns the exported rows as they read back.
     """
     warehouse = Warehouse.of(spark, source)
     beds, units = beds_and_units(warehouse, levels, named=True)
 
-    def report(events: DataFrame) -> DataFrame:
-        visits = beds.visits(select_stays(events, rule), rule)
+    def report(stays: DataFrame) -> DataFrame:
+        visits = beds.visits(stays, rule)
         visits = with_visit_times(visits, warehouse.table("dim_time"))
         return under_each_unit(visits, units, "room_bed", "start_time", "name", "time_in_room")
 
-    folder = output_folder(spark, output, "visit_detail")
-    table = StoredTable(spark, folder, (DATE_KEY, "facility_key"), as_text=True)
-    days = DayRange.of(first_day, last_day)
-    return backfill(table, warehouse.events, report, days, (levels, rule), days_per_step)
+    table = TextExport(spark, output_folder(spark, output, "visit_detail"), "facility_key")
+    stays, days = select_stays(warehouse.events, rule), DayRange.of(first_day, last_day)
+    return backfill(table, stays, report, days, (levels, rule), days_per_step)

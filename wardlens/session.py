@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -28,6 +29,8 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+MAX_STEPS_AT_ONCE = 7
+
 
 def create_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; the master comes from ``spark-submit``."""
@@ -52,11 +55,26 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> tuple[Any, ...]:
-    """Run independent steps at the same time, and return their results in order.
+    """Run independent steps, several at a time, and return their results in order.
 
-    Small jobs each leave most of a cluster idle. The steps stay in the caller's job group.
+    Small jobs each leave most of a cluster idle. The steps stay in the caller's job group. Once a
+    step fails, those that have not begun are dropped.
     """
-    inheriting = (inheritable_thread_target(spark)(step) for step in steps)
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(copy_context().run, step) for step in inheriting]
-    return tuple(step.result() for step in running)
+    stopped = threading.Event()
+
+    def attempt(step: Callable[[], Any]) -> Any:
+        try:
+            return None if stopped.is_set() else step()
+        except BaseException:
+            stopped.set()
+            raise
+
+    with ThreadPoolExecutor(MAX_STEPS_AT_ONCE) as pool:
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(attempt), step)
+            for step in steps
+        ]
+        try:
+            return tuple(step.result() for step in running)
+        finally:
+            stopped.set()

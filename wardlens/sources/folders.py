@@ -5,10 +5,11 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _log = logging.getLogger(__name__)
@@ -19,6 +20,7 @@ class Folder:
     """The few file operations that jobs need beside Spark's readers and writers."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._context = spark.sparkContext
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._path(str(path))
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -50,34 +52,63 @@ class Folder:
 
     def create(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
-        draft, target = self._path(self._root, f".{uuid.uuid4().hex}"), self._path(self._root, name)
+        draft, target = self._draft(content), self._path(self._root, name)
+        if self._files.exists(target) or not self._files.rename(draft, target):
+            raise FileExistsError(f"{target.toString()} was created by another writer")
+
+    def update_text(self, name: str, content: str) -> None:
+        """Give the file ``name`` new content in one step, whether or not it had any."""
+        self.update_from(name, self._draft(content.encode()).toString())
+
+    def update_from(self, name: str, draft: str) -> None:
+        """Like :meth:`update_text`, with the content of a ``draft`` on the same file system."""
+        hadoop = self._context._jvm.org.apache.hadoop.fs
+        in_place = self._context._gateway.new_array(hadoop.Options.Rename, 1)
+        in_place[0] = hadoop.Options.Rename.OVERWRITE
+        self._files.mkdirs(self._root)
+        files = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        files.rename(self._path(draft), self._path(self._root, name), in_place)
+
+    def _draft(self, content: bytes) -> JavaObject:
+        draft = self._path(self._root, f".{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{target.toString()} was created by another writer")
+        return draft
 
 
-class ScratchFolder(Folder):
-    """A folder under a new name, which goes away with the application that made it."""
+class NewFolder(Folder):
+    """A folder under a name that this run made up. Nothing else is ever removed."""
 
-    def __init__(self, spark: SparkSession) -> None:
-        self.path = _new_path(spark, "scratch")
+    def __init__(self, spark: SparkSession, prefix: str) -> None:
+        self.path = prefix + uuid.uuid4().hex[:16]
         super().__init__(spark, self.path)
+
+    def discard(self, name: str | None = None) -> None:
+        """Remove the folder, or just the entry ``name`` that this run wrote into it."""
+        self._files.delete(self._path(self._root, name) if name else self._root, True)
+
+
+class ScratchFolder(NewFolder):
+    """Working space in the shared folder, which goes away with the application that made it."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(spark, _prefix(spark, "scratch"))
         self._files.mkdirs(self._root)
         self._files.deleteOnExit(self._root)
         if (made := _short_lived.get()) is not None:
             made.append(self)
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        rows.write.mode("append").parquet(self.path)
+    def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        rows.write.mode("append").partitionBy(*partition_by).parquet(self.path)
         return rows.sparkSession.read.schema(rows.schema).parquet(self.path)
 
-    def discard(self) -> None:
-        self._files.delete(self._root, True)
-        self._files.cancelDeleteOnExit(self._root)
+    def discard(self, name: str | None = None) -> None:
+        super().discard(name)
+        if not name:
+            self._files.cancelDeleteOnExit(self._root)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -99,7 +130,7 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     """Where a job keeps what it writes: ``output``, or else a new place in the shared folder."""
     if output is not None:
         return str(output).rstrip("/")
-    folder = _new_path(spark, job)
+    folder = NewFolder(spark, _prefix(spark, job)).path
     _log.info("%s writes to %s", job, folder)
     return folder
 
@@ -146,5 +177,5 @@ def short_lived_results() -> Iterator[None]:
             folder.discard()
 
 
-def _new_path(spark: SparkSession, purpose: str) -> str:
-    return f"{shared_folder(spark)}/wardlens/{purpose}-{uuid.uuid4().hex}"
+def _prefix(spark: SparkSession, purpose: str) -> str:
+    return f"{shared_folder(spark)}/wardlens/{purpose}-"

@@ -7,25 +7,24 @@ written last says which folders make up each day::
     <table>/data/write=000000002-1f0c9a2e/group_date_key=20131120/part-*.parquet
     <table>/versions/000000002.json
 
-Nothing is ever deleted; :meth:`StoredTable.folders` tells a retention job what to keep. A table
-has one writer at a time.
+A run frees only the folders that it wrote itself; :meth:`StoredTable.unused_folders` lists those
+that earlier runs left. One process writes a table at a time.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
+import threading
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlens.operators.joins import join_on, union_all
-from wardlens.sources.delimited import text_reader, text_writer
-from wardlens.sources.folders import Folder
+from wardlens.sources.folders import Folder, NewFolder
 from wardlens.sources.schemas import DATE_KEY
 
 Days = Collection[int | None]
@@ -36,6 +35,9 @@ BY_DAY = (DATE_KEY,)
 # A day that is spread over more writes than this is rewritten as one.
 MAX_WRITES_PER_DAY = 32
 
+# A long-running writer frees its superseded folders once readers have had this many versions' time.
+VERSIONS_KEPT = 64
+
 _WRITE, _WITHDRAWN = "write", "withdrawn"
 _WHOLE_TABLE = ""
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -50,7 +52,7 @@ class _Version:
     number: int = 0
     schema: dict[str, Any] = field(default_factory=dict)
     keys: Sequence[str] = ()
-    as_text: bool = False
+    divided_by: str = DATE_KEY
     writes: dict[str, list[str]] = field(default_factory=dict)
     notes: Notes = field(default_factory=dict)
 
@@ -59,13 +61,14 @@ class StoredTable:
     """A table in a folder. Readers need only its path.
 
     Args:
-        partition_by: Nothing, or the date key followed by any further folder levels.
-        keys: The columns that identify a group of rows for :meth:`revise`. In a table divided
-            by day they include the date key.
-        as_text: Write comma-separated text instead of Parquet.
+        partition_by: The folder levels, if any. The first is the unit that is replaced and
+            compacted. It is called a day here, but may be any whole number, such as a bucket.
+        keys: The columns that identify a group of rows for :meth:`revise`. They include
+            all of ``partition_by``.
+        sort_by: The order of rows within each file, which lets a filter skip row groups.
 
     Every change takes ``notes``, small values such as a batch number that are published in the
-    same step as the rows.
+    same step as the rows. A note of ``None`` is dropped.
     """
 
     def __init__(
@@ -74,12 +77,15 @@ class StoredTable:
         path: str,
         partition_by: Sequence[str] = (),
         keys: Sequence[str] = (),
-        as_text: bool = False,
+        sort_by: Sequence[str] = (),
     ) -> None:
         self.spark, self.path = spark, str(path)
-        self.partition_by, self.keys, self.as_text = tuple(partition_by), tuple(keys), as_text
+        self.partition_by, self.keys, self.sort_by = map(tuple, (partition_by, keys, sort_by))
         self._versions = Folder(spark, f"{self.path}/versions")
         self._last_seen = 0
+        self._publishing = threading.Lock()
+        # The day folders written through this object, and the last version that used each.
+        self._own: dict[tuple[NewFolder, str], int] = {}
 
     def exists(self) -> bool:
         return self._current().number > 0
@@ -95,17 +101,30 @@ class StoredTable:
         """The folders that hold the table, or the given days of it."""
         return self._folders(self._current(), days)
 
-    def read(self, days: Days | None = None) -> DataFrame:
-        """The table, or the given days of it, as it is now. Later writes do not change it."""
+    def unused_folders(self) -> list[str]:
+        """The folders that the table no longer needs, for an outside retention tool to remove."""
+        version, found = self._current(), set()
+        for write in Folder(self.spark, f"{self.path}/data").names():
+            path = f"{self.path}/data/{write}"
+            entries = Folder(self.spark, path).names()
+            found |= {f"{path}/{entry}" if "=" in entry else path for entry in entries}
+        return sorted(found - set(self._folders(version, None)))
+
+    def read(self, days: Days | None = None, where: Column | None = None) -> DataFrame:
+        """The table, or the given days of it, as it is now. Later writes do not change it.
+
+        ``where`` is a test on the ``keys`` alone, which then also narrows the scan of withdrawals.
+        """
         version = self._current()
         if not version.number:
             raise FileNotFoundError(f"no table has been published at {self.path}")
         columns = StructType.fromJson(version.schema).names
-        rows = self._load(version, self._folders(version, days))
+        wanted = F.lit(True) if where is None else where
+        rows = self._load(version, self._folders(version, days)).where(wanted)
         if version.keys:
             rows = rows.where(F.col(_WITHDRAWN).isNull())
             if revisions := self._folders(version, days, skip=1):
-                withdrawals = self._load(version, revisions).where(_WITHDRAWN)
+                withdrawals = self._load(version, revisions).where(wanted & F.col(_WITHDRAWN))
                 withdrawals = withdrawals.select(*version.keys, F.col(_WRITE).alias("_by"))
                 later = F.col("_by") > F.col(_WRITE)
                 rows = join_on(rows, withdrawals, version.keys, "left_anti", later)
@@ -119,19 +138,27 @@ class StoredTable:
         expected_rows: int | None = None,
         rows_per_file: int | None = None,
     ) -> StoredTable:
-        """Replace the whole table, or just ``days``. A listed day without rows becomes empty."""
-        version = self._next(rows.schema, notes)
-        written = self._write(rows, version, rows_per_file)
-        replaced = set(version.writes) if days is None else set(map(_day_folder, days))
-        if days is not None and (stray := written.keys() - replaced):
-            raise ValueError(f"rows outside the days to replace: {', '.join(sorted(stray))}")
-        kept = {day: names for day, names in version.writes.items() if day not in replaced}
-        version.writes = kept | written
-        if expected_rows is not None:
-            stored = self._load(version, self._folders(version, days)).count()
-            if stored != expected_rows:
-                raise RowCountError(f"{self.path}: expected {expected_rows} rows, wrote {stored}")
-        return self._publish(version)
+        """Replace the whole table, or just ``days``. A listed day without rows becomes empty.
+
+        Several threads may replace different days at once.
+        """
+        written = self._write(rows, rows_per_file)
+        with self._publishing:
+            version = self._next(rows.schema, notes)
+            replaced = set(version.writes) if days is None else _day_folders(version, days)
+            if days is not None and (stray := written.keys() - replaced):
+                raise ValueError(f"rows outside the days to replace: {', '.join(sorted(stray))}")
+            kept = {day: names for day, names in version.writes.items() if day not in replaced}
+            version.writes = kept | written
+            if expected_rows is not None:
+                found = self._load(version, self._folders(version, days)).count()
+                if found != expected_rows:
+                    raise RowCountError(f"{self.path}: wrote {found} rows, not {expected_rows}")
+            return self._publish(version)
+
+    def note(self, notes: Notes) -> StoredTable:
+        """Publish ``notes`` without changing a row."""
+        return self._publish(self._next(StructType.fromJson(self._current().schema), notes))
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> StoredTable:
         """Add ``rows``."""
@@ -154,6 +181,19 @@ class StoredTable:
         days = list(map(_folder_day, spread)) if self.partition_by else None
         return self.replace(self.read(days), days)
 
+    def free(self, versions_kept: int = 1) -> StoredTable:
+        """Remove what was written through this object and is in none of the last ``versions_kept``.
+
+        A DataFrame that was read from an older version stops working.
+        """
+        current = self._current()
+        self._mark_used(current)
+        for (write, day), last_used in list(self._own.items()):
+            if last_used <= current.number - versions_kept:
+                write.discard(day)
+                del self._own[write, day]
+        return self
+
     def _current(self) -> _Version:
         # A stream publishes many versions, so the folder is listed only the first time.
         number = self._last_seen or max(
@@ -172,41 +212,46 @@ class StoredTable:
             number=current.number + 1,
             schema=schema.toNullable().jsonValue(),
             keys=self.keys,
-            as_text=self.as_text,
+            divided_by=(self.partition_by or BY_DAY)[0],
             writes=current.writes,
-            notes=current.notes | (notes or {}),
+            notes={k: v for k, v in (current.notes | (notes or {})).items() if v is not None},
         )
 
     def _publish(self, version: _Version) -> StoredTable:
         self._versions.create_text(_version_file(version.number), json.dumps(asdict(version)))
+        self._mark_used(version)
         return self
 
+    def _mark_used(self, version: _Version) -> None:
+        for write, day in list(self._own):
+            if _write_name(write) in version.writes.get(day, ()):
+                self._own[write, day] = version.number
+
     def _add(self, rows: DataFrame, schema: StructType, notes: Notes | None) -> StoredTable:
         # An undivided log is left alone, since compacting it would rewrite all of history.
         if self.partition_by or self.keys:
-            self.compact(MAX_WRITES_PER_DAY)
+            self.compact(MAX_WRITES_PER_DAY).free(VERSIONS_KEPT)
         version = self._next(schema, notes)
-        for day, names in self._write(rows, version).items():
+        for day, names in self._write(rows).items():
             version.writes[day] = version.writes.get(day, []) + names
         return self._publish(version)
 
-    def _write(
-        self, rows: DataFrame, version: _Version, rows_per_file: int | None = None
-    ) -> dict[str, list[str]]:
-        name = f"{version.number:09d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.path}/data/{_WRITE}={name}"
+    def _write(self, rows: DataFrame, rows_per_file: int | None = None) -> dict[str, list[str]]:
+        number = self._current().number + 1
+        write = NewFolder(self.spark, f"{self.path}/data/{_WRITE}={number:09d}-")
         if self.partition_by:
             # Gives few files per day, and still splits a day that is too large for one task.
             rows = rows.hint("rebalance", *self.partition_by)
-        writer = text_writer(rows) if self.as_text else rows.write.format("parquet")
-        if rows_per_file:
-            writer = writer.option("maxRecordsPerFile", rows_per_file)
-        writer.partitionBy(*self.partition_by).save(path)
-        days = Folder(self.spark, path).names() if self.partition_by else [_WHOLE_TABLE]
-        return {day: [name] for day in days}
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        writer = rows.write.option("maxRecordsPerFile", rows_per_file or 0)
+        writer.partitionBy(*self.partition_by).parquet(write.path)
+        days = write.names() if self.partition_by else [_WHOLE_TABLE]
+        self._own.update({(write, day): number for day in days})
+        return {day: [_write_name(write)] for day in days}
 
     def _folders(self, version: _Version, days: Days | None, skip: int = 0) -> list[str]:
-        wanted = version.writes.keys() if days is None else set(map(_day_folder, days))
+        wanted = version.writes.keys() if days is None else _day_folders(version, days)
         return [
             f"{self.path}/data/{_WRITE}={name}/{day}".rstrip("/")
             for day in sorted(wanted)
@@ -220,21 +265,22 @@ class StoredTable:
         if not folders:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
             return self.spark.range(0).select(*nulls).limit(0)
-        if version.as_text:
-            reader = text_reader(self.spark, schema)
-        else:
-            reader = self.spark.read.format("parquet").schema(schema)
-        return reader.option("basePath", f"{self.path}/data").load(folders)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        return reader.parquet(*folders)
+
+
+def _write_name(write: NewFolder) -> str:
+    return write.path.rpartition("=")[2]
 
 
 def _version_file(number: int) -> str:
     return f"{number:09d}.json"
 
 
-def _day_folder(day: int | None) -> str:
-    return f"{DATE_KEY}={_NULL_FOLDER if day is None else day}"
+def _day_folders(version: _Version, days: Days) -> set[str]:
+    return {f"{version.divided_by}={_NULL_FOLDER if day is None else day}" for day in days}
 
 
 def _folder_day(folder: str) -> int | None:
-    value = folder.removeprefix(f"{DATE_KEY}=")
+    value = folder.partition("=")[2]
     return None if value == _NULL_FOLDER else int(value)
