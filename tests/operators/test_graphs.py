@@ -6,9 +6,12 @@ import numpy as np
 import pytest
 
 from tests.support.compare import frame, rows
+from wardlens.operators.graphs import groups as grouping
+from wardlens.operators.graphs import spread
 from wardlens.operators.graphs.groups import communities, connected_components
 from wardlens.operators.graphs.ranking import page_rank
 from wardlens.operators.graphs.spread import earliest_arrivals
+from wardlens.sources.folders import Folder, shared_folder
 
 WEIGHTED = "a long, b long, weight long"
 
@@ -29,11 +32,19 @@ def groups(labelled):
     return sorted(members.values(), key=min)
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(scattered):
+def working_folders(spark):
+    return set(Folder(spark, f"{shared_folder(spark)}/wardlens").names())
+
+
+@pytest.mark.parametrize("edges_per_task", [100, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_pair(scattered, monkeypatch, edges_per_task):
+    monkeypatch.setattr(grouping, "EDGES_PER_CHUNK", edges_per_task)
+    before = working_folders(scattered)
     edges = [*pairwise(range(600)), *((1000, leaf) for leaf in range(1001, 1300)), (-5, 2**40)]
     table = frame(scattered, edges + edges[:9] + [(7, 7)], "a long, b long").repartition(4)
     expected = [{-5, 2**40}, set(range(600)), set(range(1000, 1300))]
     assert groups(connected_components(table)) == expected
+    assert len(working_folders(scattered) - before) == 1
 
 
 def test_arrivals_match_a_second_by_second_spread(scattered):
@@ -59,6 +70,23 @@ def test_arrivals_match_a_second_by_second_spread(scattered):
     assert dict(rows(found)) == expected
 
 
+def test_a_pass_follows_only_the_contacts_of_newly_reached_nodes(spark, monkeypatch):
+    offers, handled, before = spread._offers, [], working_folders(spark)
+
+    def watched(contacts, frontier):
+        handled.append(sorted(rows(offers(contacts, frontier))))
+        return offers(contacts, frontier)
+
+    monkeypatch.setattr(spread, "_offers", watched)
+    contacts = [(1, 2, 10, 11), (2, 3, 20, 21), (3, 4, 5, 6), (8, 9, 0, 99)]
+    earliest_arrivals(
+        frame(spark, contacts, "a long, b long, start long, end long"),
+        frame(spark, [(1, 0)], "node long, reached long"),
+    )
+    assert handled == [[(2, 10)], [(1, 10), (3, 20)], [(2, 20)]]
+    assert len(working_folders(spark) - before) == 1
+
+
 def test_page_rank_is_within_a_thousandth_of_the_solved_walk(spark):
     chance = random.Random(13)
     edges = {tuple(chance.sample(range(20), 2)): chance.randint(1, 50) for _ in range(50)}
@@ -83,3 +111,12 @@ def test_floating_nodes_do_not_fuse_communities(spark):
     edges += [(node, floater, 30) for team in teams for node in team for floater in (100, 101)]
     found = groups(communities(frame(spark, edges, WEIGHTED)))
     assert [members - {100, 101} for members in found] == teams
+
+
+def test_communities_merge_for_as_many_levels_as_it_takes(spark):
+    # Each level can only pair neighbouring blocks of the chain, so 64 nodes need six levels.
+    chain = [(node - 1, node, 100 - (node & -node).bit_length()) for node in range(1, 64)]
+    before = working_folders(spark)
+    found = communities(frame(spark, [*chain, (100, 101, 10**9)], WEIGHTED), min_share=0.01)
+    assert groups(found) == [set(range(64)), {100, 101}]
+    assert len(working_folders(spark) - before) == 1

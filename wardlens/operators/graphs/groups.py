@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,29 +11,30 @@ from pyspark.sql import functions as F
 from wardlens.operators.graphs.edges import both_ways, with_ends, without_loops
 from wardlens.operators.graphs.tasks import EDGES_PER_CHUNK, LEADERS, local_leaders
 from wardlens.operators.joins import join_on
-from wardlens.sources.folders import Latest, materialize
+from wardlens.sources.folders import Latest
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, into: Latest | None = None) -> DataFrame:
     """Each ``node`` that has an edge to another, with one node of its ``component`` as the label.
 
     A pass draws a lot for every node, merges each node into the lowest lot that a task's edges
     connect it with, and rewrites the edges. With random lots the graph shrinks by a constant
     factor per pass, so even a long chain needs only a logarithmic number of passes
-    (Bögeholz et al., "In-database Connected Component Analysis", 2020).
+    (Bögeholz et al., "In-database Connected Component Analysis", 2020). Only the result
+    stays on disk; a caller that is itself a loop passes the place ``into`` which it goes.
     """
     lowest = F.min(F.struct("lot", "leader"))["leader"].alias("component")
     ends = "a_component", "b_component"
-    remaining, labelled, passes = Latest(), Latest(), []
+    remaining, passes = Latest(), []
     edges = remaining.store(without_loops(edges.select("a", "b")))
     while size := edges.count():
         lots = {f"{end}_lot": F.xxhash64(F.lit(len(passes)), end) for end in "ab"}
         # The fuller a task's share of the edges, the more it merges in one pass.
         shares = edges.coalesce(math.ceil(size / EDGES_PER_CHUNK))
         offers = shares.withColumns(lots).mapInArrow(local_leaders, LEADERS)
-        labelled = Latest()
-        merges = labelled.store(offers.groupBy("node").agg(lowest))
-        passes.append((labelled, merges))
+        place = into if into and not passes else Latest()
+        merges = place.store(offers.groupBy("node").agg(lowest))
+        passes.append((place, merges))
         if size <= EDGES_PER_CHUNK:
             break
         edges = with_ends(edges, merges, "component")
@@ -42,20 +44,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     if not passes:
         return edges.sparkSession.createDataFrame([], "node long, component long")
-    _, labels = passes.pop()
-    for stored, merges in reversed(passes):
-        labels = labelled.store(_relabel(merges, labels, "component"))
-        stored.discard()
+    later, labels = passes.pop()
+    for place, merges in reversed(passes):
+        labels = place.store(_relabel(merges, labels, "component"))
+        later.discard()
+        later = place
     return labels
 
 
-def communities(edges: DataFrame, min_share: float = 0.1, levels: int = 3) -> DataFrame:
+def communities(edges: DataFrame, min_share: float = 0.1) -> DataFrame:
     """Each ``node`` of an undirected graph with a ``weight``, and its ``community``.
 
-    This is affinity clustering (Bateni et al., 2017). At each of ``levels``, every group merges
-    with the one it is closest to; a node that is loosely tied to many groups thus joins one and
-    fuses none. A tie counts only if it is stronger than chance, so that it raises modularity.
-    Above the level of single nodes it must also hold ``min_share`` of the lighter group's weight.
+    This is affinity clustering (Bateni et al., 2017). Level by level, every group merges with the
+    one it is closest to; a node that is loosely tied to many groups thus joins one and fuses none.
+    A tie counts only if it is stronger than chance, so that it raises modularity. Above the level
+    of single nodes it must also hold ``min_share`` of the lighter group's weight. Merging ends
+    when no tie counts any more.
     """
     weight, a_total, b_total = F.col("weight"), F.col("a_total"), F.col("b_total")
     closest = F.max(F.struct(weight / F.sqrt(a_total * b_total), "b"))["b"].alias("b")
@@ -63,18 +67,23 @@ def communities(edges: DataFrame, min_share: float = 0.1, levels: int = 3) -> Da
     ties = both_ways(edges.withColumn("weight", weight.cast("double")))
     members = ties.select("a", "a").toDF("node", "community").distinct()
     (whole,) = ties.agg(F.sum(weight)).first()
-    for level in range(levels):
+    grouped, contracted = Latest(), Latest()
+    members = grouped.store(members)
+    for level in count():
         totals = ties.groupBy("a").agg(F.sum(weight)).toDF("node", "total")
         strong = with_ends(without_loops(ties), totals, "total").where(
             (weight > a_total * b_total / F.lit(whole))
             & (weight >= (min_share if level else 0) * F.least(a_total, b_total))
         )
-        merges = connected_components(strong.groupBy("a").agg(closest))
-        members = _relabel(members, merges, "community")
-        if level + 1 < levels:
-            ties = _relabel(_relabel(ties, merges, "a"), merges, "b")
-            ties = materialize(ties.groupBy("a", "b").agg(F.sum(weight).alias("weight")))
-    return materialize(members)
+        merged = Latest()
+        merges = connected_components(strong.groupBy("a").agg(closest), into=merged)
+        if merges.isEmpty():
+            contracted.discard()
+            return members
+        members = grouped.store(_relabel(members, merges, "community"))
+        ties = _relabel(_relabel(ties, merges, "a"), merges, "b")
+        ties = contracted.store(ties.groupBy("a", "b").agg(F.sum(weight).alias("weight")))
+        merged.discard()
 
 
 def _relabel(rows: DataFrame, merges: DataFrame, column: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.joins import join_on, union_all, with_group_values
-from wardlens.sources.folders import materialize
+from wardlens.sources.folders import Latest
 
 _STEPS_PER_PASS = 7
 
@@ -21,7 +21,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    links = materialize(_links(edges, damping))
+    linked, ranked = Latest(), Latest()
+    links = linked.store(_links(edges, damping))
     x, is_own = F.col("x"), F.isnull("share")
     inflow = F.sum(F.when(is_own, 0.0).otherwise(F.col("share") * x))
     step = (1 + inflow).alias("x"), (1 + inflow - F.max(F.when(is_own, x))).alias("change")
@@ -31,9 +32,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     while True:
         for _ in range(_STEPS_PER_PASS):
             ranks = join_on(links, ranks, ["a"]).groupBy("b").agg(*step).withColumnRenamed("b", "a")
-        ranks = materialize(ranks)
+        ranks = ranked.store(ranks)
         spread, drift, total = ranks.agg(*progress).first()
         if spread is None or spread <= tolerance * (1 - abs(drift) - spread):
+            linked.discard()
             return ranks.select("a", x / F.lit(total)).toDF("node", "score")
         # The total settles more slowly than anything else, so jump to the scale at which it holds.
         ranks = ranks.withColumn("x", x / (1 - drift))

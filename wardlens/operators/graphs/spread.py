@@ -5,37 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.operators.graphs.edges import with_ends
-from wardlens.operators.graphs.tasks import ARRIVALS, local_arrivals
-from wardlens.operators.joins import union_all
-from wardlens.sources.folders import materialize
-
-_NEVER = 2**63 - 1
+from wardlens.functions.records import each_of, record
+from wardlens.operators.joins import MAX_BROADCAST_ROWS, join_on, union_all
+from wardlens.sources.folders import Latest
 
 
 def earliest_arrivals(contacts: DataFrame, seeds: DataFrame) -> DataFrame:
     """The first time at which each ``node`` is ``reached`` from ``seeds``, never going backwards.
 
-    A contact lets either end reach the other from ``start`` up to ``end``, which is excluded.
-    Each task takes one stretch of time and follows all chains within it, so a pass advances by a
-    whole stretch instead of one hop. Contacts that can no longer matter are left out.
+    A contact lets either end reach the other from ``start`` up to ``end``, which is excluded. A
+    pass follows only the contacts of the nodes whose time the last pass improved, and passes go on
+    until there are none.
     """
-    contacts = materialize(contacts.select("a", "b", "start", "end"))
-    ends = ["a_reached", "b_reached"]
-    reached = seeds.select("node", "reached")
-    while True:
-        found = (
-            with_ends(contacts, reached, "reached")
-            .fillna(_NEVER, ends)
-            .where(F.greatest(*ends) > F.col("start"))
-            .repartitionByRange("start", "a", "b")
-            .mapInArrow(local_arrivals, ARRIVALS)
-        )
-        best = materialize(
-            union_all([reached, found.withColumn("improved", F.lit(True))])
-            .groupBy("node")
-            .agg(F.min("reached").alias("reached"), F.max("improved").alias("improved"))
-        )
-        reached = best.drop("improved")
-        if best.where("improved").isEmpty():
-            return reached
+    a, b = F.col("a"), F.col("b")
+    listed, latest = Latest(), Latest()
+    directions = each_of(record(node=a, other=b), record(node=b, other=a))
+    contacts = listed.store(contacts.select(directions, "start", "end"))
+    is_better = ~F.equal_null(F.min("known"), F.min("reached"))
+    best = F.min("reached").alias("reached"), is_better.alias("improved")
+
+    nodes = seeds.select("node", "reached", F.lit(True).alias("improved"))
+    while size := (frontier := nodes.where("improved")).count():
+        if size <= MAX_BROADCAST_ROWS:
+            frontier = F.broadcast(frontier)
+        offers = _offers(contacts, frontier)
+        known = nodes.withColumn("known", F.col("reached"))
+        nodes = latest.store(union_all([known, offers]).groupBy("node").agg(*best))
+    listed.discard()
+    return nodes.drop("improved")
+
+
+def _offers(contacts: DataFrame, frontier: DataFrame) -> DataFrame:
+    """When the nodes of ``frontier`` can pass it on, and to whom."""
+    usable = join_on(contacts, frontier, ["node"], where=F.col("reached") < F.col("end"))
+    return usable.select("other", F.greatest("reached", "start")).toDF("node", "reached")

@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark import cloudpickle
 
 LEADERS = "node long, leader long, lot long"
-ARRIVALS = "node long, reached long"
 
 # Bounds a task's memory. Any subset of the edges gives valid results, and later passes join them.
 EDGES_PER_CHUNK = 1_000_000
@@ -38,23 +37,6 @@ def local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"node": nodes, "leader": nodes[chosen], "lot": lots[chosen]})
 
 
-def local_arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The nodes that chains of this task's contacts reach earlier than was known, and when."""
-    for contacts in _chunks(batches):
-        nodes, source, target = _both_ways(contacts)
-        start, end = np.tile(contacts["start"], 2), np.tile(contacts["end"], 2)
-        known = _per_node(contacts, "reached", source, len(nodes))
-        reached = known.copy()
-        while True:
-            arrival = np.maximum(reached[source], start)
-            earlier = (arrival < end) & (arrival < reached[target])
-            if not earlier.any():
-                break
-            np.minimum.at(reached, target[earlier], arrival[earlier])
-        improved = reached < known
-        yield pa.record_batch({"node": nodes[improved], "reached": reached[improved]})
-
-
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Columns]:
     held, size = [], 0
     for batch in batches:
