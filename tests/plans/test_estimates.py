@@ -1,15 +1,15 @@
 """Estimates and samples, held against the exact figures."""
 
 import math
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import bag, rows, sql_rows
+from tests.support.compare import bag, physical_plan, rows, sql_rows
 from wardlens import jobs
-from wardlens.operators.frequent import frequent_items
 from wardlens.plans.estimates.sketches import estimate_staff
 from wardlens.plans.visits.sql import REAL_VISITS
 from wardlens.sources.tables import StoredTable
@@ -64,12 +64,14 @@ def test_all_busy_locations_and_no_quiet_ones_are_found(spark, data):
         assert 0 <= events[key] - estimate <= 0.001 * total
 
 
-def test_frequent_items_stand_out_among_far_more_items_than_counters(spark):
-    item = F.when(F.col("id") % 100 < 3, F.col("id") % 2).otherwise(F.col("id"))
-    events = spark.range(300_000).select(F.lit(1).alias("day"), item.alias("item"))
-    found = frequent_items(events, "day", "item", share=0.01, error=0.002)
-    estimates = dict(rows(found.select("item", "estimate")))
-    assert estimates == pytest.approx({0: 6_000, 1: 3_000}, abs=600)
+def test_busy_locations_stand_out_among_many_quiet_ones_without_python(spark, ward_data):
+    warehouse = Warehouse.of(spark, ward_data)
+    location = F.when(F.col("id") % 100 < 3, F.col("id") % 2).otherwise(F.col("id"))
+    events = spark.range(300_000).withColumns(dict.fromkeys(warehouse.events.columns, F.lit(1)))
+    crowded = warehouse.with_tables(fact_event_activity=events.withColumn("location_key", location))
+    found = jobs.approx_busy_locations(spark, crowded)
+    assert dict(rows(found.select("location_key", "event_estimate"))) == {0: 6_000, 1: 3_000}
+    assert not re.search("Python|Pandas|Arrow", physical_plan(found))
 
 
 def test_the_audit_sample_is_fair_and_of_the_right_size(spark, data):

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.predicates import filled, is_stay, known
-from wardlens.operators.frequent import frequent_items
-from wardlens.operators.joins import union_all
+from wardlens.operators.joins import union_all, with_group_values
 from wardlens.plans.backfill import DayRange, backfill
 from wardlens.sources.folders import output_folder
 from wardlens.sources.schemas import DATE_KEY
@@ -73,17 +72,13 @@ def approx_stay_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def approx_busy_locations(
-    spark: SparkSession, source: Source, *, share: float = 0.01, error: float = 0.001
-) -> DataFrame:
+def approx_busy_locations(spark: SparkSession, source: Source, *, share: float = 0.01) -> DataFrame:
     """The locations that produce at least ``share`` of a day's events, such as a noisy station.
 
-    An estimate is too low by at most the share ``error`` of that day's events.
+    Counting within each task leaves one row per day and location, so the estimate can be exact.
     """
     events = Warehouse.of(spark, source).events.where(filled(DATE_KEY, "location_key"))
-    return frequent_items(events, DATE_KEY, "location_key", share, error).select(
-        DATE_KEY,
-        "location_key",
-        F.col("total").alias("day_rows"),
-        F.col("estimate").alias("event_estimate"),
-    )
+    counts = events.groupBy(DATE_KEY, "location_key").agg(F.count("*").alias("event_estimate"))
+    counts = with_group_values(counts, [DATE_KEY], F.sum("event_estimate").alias("day_rows"))
+    busy = counts.where(F.col("event_estimate") / F.col("day_rows") >= share)
+    return busy.select(DATE_KEY, "location_key", "day_rows", "event_estimate")
