@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import ward
-from tests.support.compare import physical_plan, rows
-from tests.support.tables import ALWAYS, event, write_tables
+from tests.support.compare import bag, physical_plan, rows
+from tests.support.tables import ALWAYS, clock_rows, event, write_tables
 from wardlens import jobs
+from wardlens.sources.folders import Folder, shared_folder
 from wardlens.sources.tables import BY_DAY, StoredTable
 from wardlens.sources.warehouse import Warehouse
 
@@ -167,3 +168,34 @@ def test_repeat_locations_and_overlaps(spark, ward_data):
     assert sorted(rows(jobs.co_presence(spark, ward_data))) == [(3, 2), (4, 5), (22, 1)]
     with pytest.raises(ValueError, match="unit must be"):
         jobs.stay_intervals(spark, ward_data, unit="week")
+
+
+@pytest.mark.parametrize(
+    "job, arguments",
+    [
+        (jobs.hourly_visits, CALL),
+        (jobs.hourly_visits_all, CALL),
+        (jobs.visit_detail, CALL),
+        (jobs.hourly_staff_visits, {**ward.CALL, "units": "Test"}),
+        (jobs.co_presence_seconds, {}),
+    ],
+)
+def test_a_hot_group_gives_the_same_rows_and_leaves_no_files(
+    spark, strained, tmp_path, job, arguments
+):
+    start = datetime(2013, 11, 20, 6)
+    busy = [event(100 + n, start + timedelta(seconds=50 * n), 30 + n % 40) for n in range(150)]
+    events = [*ward.EVENTS, *busy, *busy[70:71] * 50]
+    source = write_tables(tmp_path, **ward.TABLES | {"fact_event_activity": events})
+    working = Folder(spark, f"{shared_folder(spark)}/wardlens")
+    before, sliced = working.names(), job(strained, source, **arguments)
+    assert "_slice" in physical_plan(sliced)
+    assert bag(sliced) == bag(job(spark, source, **arguments))
+    assert working.names() == before
+
+
+def test_a_filler_row_is_labelled_by_the_seconds_in_which_no_visit_starts(spark, tmp_path):
+    clock = [(*row[:5], "PM", *row[6:]) if row[2] == "07:00:00" else row for row in clock_rows()]
+    report = jobs.hourly_visits(spark, write_tables(tmp_path, **ward.TABLES, dim_time=clock), **CALL)
+    at_seven = report.where("hour_of_day_military = '07'").select("room_bed", "hours")
+    assert rows(at_seven) == [(None, "7 AM"), ("101-1", "7 PM")]

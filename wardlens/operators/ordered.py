@@ -3,7 +3,8 @@
 ``Window.partitionBy(keys)`` sorts each group in one task, which fails when a single location or
 badge holds a third of the data. :class:`OrderedGroups` uses that plain window for ordinary
 groups. Hot groups are cut into consecutive slices that are scanned in parallel, and each slice
-resumes from a one-row summary of the slices before it. Both ways give the same rows.
+resumes from a one-row summary of the slices before it. Both ways give the same rows, and neither
+writes a file.
 """
 
 from __future__ import annotations
@@ -14,15 +15,17 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from wardlens.operators.hot_groups import HotGroups, hot_group_rows
 from wardlens.operators.joins import join_on, union_all
-from wardlens.sources.folders import materialize
 
-# Bounds the slice summaries, which are broadcast.
-MAX_SLICES = 50_000
+# Bounds the cut points, which are part of the plan, and the slice summaries, which are broadcast.
+MAX_SLICES = 10_000
 
 _SLICES_PER_HOT_LIMIT = 8
+_SAMPLED_PER_SLICE = 32
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 _SLICE, _POSITION = "_slice", "_position"
 
 
@@ -133,7 +136,7 @@ class OrderedGroups:
         if not hot:
             return cls(tuple(keys), tuple(order), rows, None)
         whole, heavy = hot.split(rows)
-        return cls(tuple(keys), tuple(order), whole, _cut_into_slices(heavy, [*keys, *order]))
+        return cls(tuple(keys), tuple(order), whole, _cut_into_slices(heavy, keys, order))
 
     def scan(self, **scans: Scan) -> OrderedGroups:
         """Add one column per scan."""
@@ -186,7 +189,7 @@ class OrderedGroups:
             (F.row_number().over(slices) > 1).alias("_resumes"),
             *(scan.carry(F.col(name), slices).alias(carried[name]) for name, scan in scans.items()),
         )
-        # A slice resumes a group only where a cut fell inside it: at most MAX_SLICES rows.
+        # A slice resumes a group only where a cut fell inside it: a few rows per cut.
         carries = F.broadcast(carries.where("_resumes").drop("_resumes"))
         window = Window.partitionBy(*slice_keys).orderBy(_POSITION)
         resumed = {name: scan.resume(F.col(carried[name]), window) for name, scan in scans.items()}
@@ -197,20 +200,55 @@ class OrderedGroups:
         )
 
 
-def _cut_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame | None:
-    """Number ``rows`` into slices of about equal size that follow each other in ``order``.
+def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Put ``rows`` into slices of about equal size that follow each other in ``order``.
 
-    A random tie-breaker lets cuts fall even between exact copies. It is stored before the shuffle,
-    and each row's slice and position after it, so a task that runs again sees the same order.
+    Cut points are fixed once, so a row's slice and position depend on its values alone and a task
+    that runs again sees the same. Exact copies cross the shuffle as one row with a count. A pile of
+    them that holds a cut point is dealt out to several slices, and only unfolded there.
     """
-    rows = materialize(rows.withColumn("_tie", F.rand()))
-    total = rows.count()
-    if total == 0:
-        return None
-    wanted = total * _SLICES_PER_HOT_LIMIT // hot_group_rows(rows.sparkSession)
-    ranges = rows.repartitionByRange(max(1, min(wanted, MAX_SLICES)), *order, "_tie")
-    places = {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
-    return materialize(ranges.sortWithinPartitions(*order).withColumns(places).drop("_tie"))
+    content = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).alias("_content")
+    mark = F.struct(*keys, *order, content)
+    cuts, slices, size = _cut_points(rows.select(mark.alias("_mark")))
+
+    copies, first, step = F.col("_copies"), F.col("_first"), F.col("_step")
+    is_cut = F.equal_null(F.get(cuts, "_below"), "_mark")
+    piles = (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_mark", mark)
+        .withColumn("_below", _count_below(F.col("_mark"), cuts, slices))
+        .withColumn("_step", F.when(is_cut, size).otherwise(copies))
+        .withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, step)))
+        .withColumn(_SLICE, F.struct("_below", is_cut, first))
+    )
+    return (
+        piles.repartition(slices, *keys, _SLICE)
+        .withColumn("_copy", F.explode(F.sequence(first, F.least(first + step, copies) - 1)))
+        .select(*rows.columns, _SLICE, F.struct("_mark", "_copy").alias(_POSITION))
+    )
+
+
+def _cut_points(marks: DataFrame) -> tuple[Column, int, int]:
+    """A constant array of evenly spaced marks, the number of slices, and the rows in each."""
+    total = marks.count()
+    size = max(hot_group_rows(marks.sparkSession) // _SLICES_PER_HOT_LIMIT, total // MAX_SLICES + 1)
+    spacing = min(size, _SAMPLED_PER_SLICE)
+    sampled = F.sort_array(F.collect_list("_mark"))
+    chosen = F.filter(sampled, lambda _, index: index % spacing == spacing - 1)
+    (text,) = marks.sample(spacing / size, seed=0).agg(F.to_json(chosen, _EXACT_TIMES)).first()
+    cuts = F.from_json(F.lit(text), ArrayType(marks.schema["_mark"].dataType), _EXACT_TIMES)
+    return F.sort_array(cuts), total // size + 1, size
+
+
+def _count_below(value: Column, ascending: Column, expected: int) -> Column:
+    """By bisection, how many of the about ``expected`` elements lie below ``value``."""
+    strides = [2**power for power in range(expected.bit_length(), -1, -1)]
+
+    def advance(found: Column, stride: Column) -> Column:
+        return F.when(F.get(ascending, found + stride - 1) < value, found + stride).otherwise(found)
+
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
 
 
 def _through(window: WindowSpec, last: int) -> WindowSpec:

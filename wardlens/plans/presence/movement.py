@@ -10,6 +10,7 @@ from wardlens.functions.records import record
 from wardlens.operators.ordered import OrderedGroups, Previous, RunningMax
 from wardlens.operators.overlaps import once_per_pair, pair_overlaps
 from wardlens.operators.spans import staff_spans
+from wardlens.sources.folders import materialize
 from wardlens.sources.schemas import FACT_KEY
 from wardlens.sources.warehouse import Source, Warehouse
 
@@ -56,7 +57,7 @@ def staff_moves(spark: SparkSession, source: Source, *, within: int = HOUR) -> D
 
 def badge_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Pairs of stays that put one person in two places at once: signal bleed or a shared badge."""
-    spans = _spans(Warehouse.of(spark, source).events).distinct()
+    spans = materialize(_spans(Warehouse.of(spark, source).events).distinct())
     pairs = pair_overlaps(spans, spans, ["staff_key"], differing=["location_key"])
     a, b = (
         record(key=F.col(f"{side}_{FACT_KEY}"), at=F.col(f"{side}_location_key")) for side in "ab"

@@ -33,6 +33,7 @@ from wardlens.plans.reports.layout import (
 )
 from wardlens.plans.reports.requests import WINDOW, with_defaults, with_first_request
 from wardlens.plans.scope.beds import UNIT, bed_versions
+from wardlens.plans.scope.days import date_keys
 from wardlens.plans.scope.matching import ANY_STAY, Roster, hot_at_beds
 from wardlens.plans.scope.roster import role_versions
 from wardlens.session import side_by_side
@@ -84,7 +85,8 @@ class _RequestLog:
         """The real visits of each view to the beds that its questions ask about."""
         watched = self.beds.select(*_VIEWED_BED, *_VIEW, "room_bed").distinct()
         watched = watched.withColumn(DATE_KEY, date_key(F.col("as_of")))
-        stays = select_stays(self.warehouse.events, ANY_STAY)
+        events = self.warehouse.events.where(F.col(DATE_KEY).isin(date_keys(watched)))
+        stays = select_stays(events, ANY_STAY)
         counted = is_complete() | ~F.col("complete_only")
         placed = join_on(stays, watched, [DATE_KEY, "location_key"], where=counted)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.clock import HOUR, Moment, date_key, moment
 from wardlens.functions.labels import hour_label
 from wardlens.functions.text import name_set, plain_form, text
-from wardlens.operators.joins import broadcast_if_small, join_on, union_all
+from wardlens.operators.joins import fetch_if_small, join_on, union_all
 from wardlens.operators.visits import STANDARD_RULE, VisitRule, merge_visits, select_stays
 from wardlens.plans.reports.layout import (
     HOUR_OF_DAY,
@@ -77,13 +77,13 @@ class _ReportDay:
     ) -> DataFrame:
         """The real visits. With few beds and people, only their own stays are ever shuffled."""
         stays = self.stays(rule)
-        wanted, members, hot = side_by_side(
+        few_beds, roster, hot = side_by_side(
             self.warehouse.spark,
-            lambda: broadcast_if_small(beds),
-            lambda: broadcast_if_small(roster.members),
+            lambda: fetch_if_small(beds),
+            roster.fetched,
             lambda: hot_at_beds(stays, beds),
         )
-        matched = replace(roster, members=members).match(join_on(stays, wanted, ["location_key"]))
+        matched = roster.match(join_on(stays, few_beds or beds, ["location_key"]))
         if single_match:
             matched = roster.single_copies(matched)
         return merge_visits(matched, rule, labels=roster.labels, hot=hot).where(rule.qualifies())
@@ -183,15 +183,14 @@ def hourly_staff_visits(
     day = _ReportDay(Warehouse.of(spark, source), moment(as_of), facility)
     people = Roster(staff_members(day.warehouse, day.roles(levels), day.at))
     visits = _from_last_stay(day.visits(day.beds(name_set(text(units))), people, rule))
-    counts = with_start_hour(visits, day.clock).groupBy("location_key", HOUR_OF_DAY)
+    clock = day.clock.withColumn(HOUR_OF_DAY, F.col(HOUR_OF_DAY).try_cast("int"))
+    counts = with_start_hour(visits, clock).groupBy("location_key", HOUR_OF_DAY)
     counts = counts.agg(
         group_hour(), F.max("room_bed").alias("room_bed"), F.count("*").alias("num_of_staff")
     )
-    hours = day.clock.where(F.col("hour_of_day_ampm").try_cast("int") > 0)
+    hours = clock.where(F.col("hour_of_day_ampm").try_cast("int") > 0)
     hours = hours.select(HOUR_OF_DAY, hour_label().alias("hours")).distinct()
-    return union_all([hours, counts]).select(
-        F.col(HOUR_OF_DAY).try_cast("int"), "hours", "room_bed", "num_of_staff"
-    )
+    return union_all([hours, counts]).select(HOUR_OF_DAY, "hours", "room_bed", "num_of_staff")
 
 
 def hourly_visits_preview(

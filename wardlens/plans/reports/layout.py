@@ -13,12 +13,12 @@ from wardlens.operators.joins import union_all
 
 HOUR_OF_DAY = "hour_of_day_military"
 
+_LABELLED_HOUR = HOUR_OF_DAY, "hour_of_day_ampm", "ampm"
+
 
 def with_start_hour(visits: DataFrame, clock: DataFrame) -> DataFrame:
     """Add the hour in which each visit starts. Visits at an unknown time are dropped."""
-    hours = _known_hours(clock).select(
-        F.col("time_key").alias("start_key"), HOUR_OF_DAY, "hour_of_day_ampm", "ampm"
-    )
+    hours = _known_hours(clock).select(F.col("time_key").alias("start_key"), *_LABELLED_HOUR)
     return visits.join(hours, "start_key")
 
 
@@ -36,16 +36,8 @@ def starts_between(first: Column | int, end: Column | int) -> Column:
 
 
 def hour_axis(clock: DataFrame) -> DataFrame:
-    """One row per hour of the day, with its number of ``seconds``."""
-    return (
-        _known_hours(clock)
-        .groupBy(HOUR_OF_DAY)
-        .agg(
-            F.max("hour_of_day_ampm").alias("hour_of_day_ampm"),
-            F.max("ampm").alias("ampm"),
-            F.count("*").alias("seconds"),
-        )
-    )
+    """One row per hour of the day and way of labelling it, with its number of ``seconds``."""
+    return _known_hours(clock).groupBy(*_LABELLED_HOUR).agg(F.count("*").alias("seconds"))
 
 
 def group_hour() -> Column:
@@ -67,26 +59,26 @@ def hourly_report(starts: DataFrame, axis: DataFrame, scope: Sequence[str] = ())
     ``starts`` comes from :func:`with_start_hour`; ``axis`` is :func:`hour_axis`, repeated for
     each value of ``scope``. Two people who enter in the same second count once.
 
-    A filler row has no bed and a count of 0. It keeps an hour on the chart, and exists unless a
-    visit starts in every second of that hour. To know that without a second pass over the visits,
-    each start is also counted under the filler's null location.
+    A filler row has no bed and a count of 0. It keeps an hour on the chart, stands for the seconds
+    in which no visit starts, and takes its label from those. To know them without a second pass
+    over the visits, each start is also counted under the filler's null location.
     """
     at_bed = filled("location_key")
     both = starts.withColumn("location_key", F.explode(F.array("location_key", F.lit(None))))
     counted = (
         union_all([both, axis])
-        .groupBy(*scope, "location_key", HOUR_OF_DAY)
+        .groupBy(*scope, "location_key", *_LABELLED_HOUR)
         .agg(
             F.max(F.when(at_bed, F.col("room_bed"))).alias("room_bed"),
             distinct_starts(),
-            group_hour(),
             F.max("seconds").alias("seconds"),
         )
     )
+    starts_at_bed = F.sum(F.when(at_bed, F.col("num_of_staff")).otherwise(0))
     return (
         counted.where(at_bed | (F.col("num_of_staff") < F.col("seconds")))
-        .withColumn("num_of_staff", F.when(at_bed, F.col("num_of_staff")).otherwise(0))
-        .drop("seconds")
+        .groupBy(*scope, "location_key", HOUR_OF_DAY)
+        .agg(F.max("room_bed").alias("room_bed"), starts_at_bed.alias("num_of_staff"), group_hour())
     )
 
 

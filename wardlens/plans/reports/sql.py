@@ -50,18 +50,21 @@ def _hourly(visits: str, start: str = "start_key") -> str:
         WITH starts AS (
             SELECT * FROM ({visits}) JOIN dim_time ON time_key = {start} WHERE {_KNOWN_HOUR}
         ), axis AS (
-            SELECT hour_of_day_military, {_HOURS}, count(*) AS seconds
+            SELECT hour_of_day_military, hour_of_day_ampm, ampm, count(*) AS seconds
             FROM dim_time WHERE {_KNOWN_HOUR} GROUP BY ALL
         )
         SELECT call, location_key, hour_of_day_military, max(room_bed) AS room_bed,
                count(DISTINCT time_key) AS num_of_staff, {_HOURS}
         FROM starts GROUP BY ALL
         UNION ALL
-        SELECT call, NULL, hour_of_day_military, NULL, 0, hours
+        SELECT call, NULL, hour_of_day_military, NULL, 0, {_HOURS}
         FROM (SELECT call, unnest((SELECT list(axis) FROM axis), recursive := true) FROM calls) a
         WHERE seconds > (
             SELECT count(DISTINCT time_key) FROM starts s
-            WHERE s.call = a.call AND s.hour_of_day_military = a.hour_of_day_military)"""
+            WHERE s.call = a.call AND s.hour_of_day_military = a.hour_of_day_military
+              AND s.hour_of_day_ampm IS NOT DISTINCT FROM a.hour_of_day_ampm
+              AND s.ampm IS NOT DISTINCT FROM a.ampm)
+        GROUP BY call, hour_of_day_military"""
 
 
 def _detail(visits: str, columns: str = "") -> str:

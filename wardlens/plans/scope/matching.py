@@ -16,6 +16,7 @@ from wardlens.functions.labels import visitor_label
 from wardlens.functions.predicates import filled, known
 from wardlens.functions.records import each_of, record
 from wardlens.operators.hot_groups import HotGroups
+from wardlens.operators.joins import fetch_if_small
 from wardlens.operators.periods import PERIOD, join_as_of
 from wardlens.operators.visits import VISIT_GROUP, VisitRule, merge_visits, select_stays
 from wardlens.plans.scope.beds import FACILITY_BED, bed_periods
@@ -45,6 +46,7 @@ class Roster:
 
     members: DataFrame
     named: bool = False
+    is_small: bool = False
 
     @classmethod
     def of(
@@ -54,8 +56,14 @@ class Roster:
         return cls(members(warehouse, roles, at), named)
 
     def stored(self) -> Roster:
-        """The same, computed ahead so that the join with the stays is planned on its true size."""
-        return Roster(materialize(self.members), self.named)
+        """The same, computed ahead: ready to broadcast if it is small, and otherwise on disk."""
+        roster = self.fetched()
+        return roster if roster.is_small else Roster(materialize(self.members), self.named)
+
+    def fetched(self) -> Roster:
+        """The same, ready to broadcast if it turns out to be small. Nothing is written."""
+        members = fetch_if_small(self.members)
+        return self if members is None else Roster(members, self.named, is_small=True)
 
     @property
     def labels(self) -> list[str]:
@@ -66,18 +74,26 @@ class Roster:
         """One copy per match of each stay, which must have a ``facility_key`` and an ``as_of``.
 
         "By person or by role" would plan as a nested loop, so each stay offers its two keys as
-        two rows to a single equi-join. The very common unknown keys never reach that join.
+        two rows to an equi-join. The very common unknown keys never reach that join. Roles are a
+        fixed table and always broadcast, so at most the offers of a person are shuffled.
         """
-        offers = each_of(
-            record(member_key=F.col("staff_key"), is_staff=True),
-            record(member_key=F.col("service_level_key"), is_staff=False),
-        )
-        offered = stays.select("*", offers).where(known("member_key"))
+        by_person = record(member_key=F.col("staff_key"), is_staff=True)
+        by_role = record(member_key=F.col("service_level_key"), is_staff=False)
+        if self.is_small:
+            return self._join(stays.select("*", each_of(by_person, by_role)), self.members, where)
+        people, roles = self.members.where("is_staff"), self.members.where("NOT is_staff")
+        with_person = stays.where(known("staff_key")).select("*", each_of(by_person))
+        with_role = stays.where(known("service_level_key")).select("*", each_of(by_role))
+        matched = self._join(with_person, people, where)
+        return matched.unionByName(self._join(with_role, F.broadcast(roles), where))
+
+    def _join(self, offered: DataFrame, members: DataFrame, where: Column | None) -> DataFrame:
+        offered = offered.where(known("member_key"))
         if self.named:
-            members = self.members.select(*MEMBER, *PERIOD, "level", visitor_label().alias("name"))
+            members = members.select(*MEMBER, *PERIOD, "level", visitor_label().alias("name"))
             matched = join_as_of(offered, members, MEMBER, where=where)
         else:
-            matched = join_as_of(offered, self.members, MEMBER, how="left_semi", where=where)
+            matched = join_as_of(offered, members, MEMBER, how="left_semi", where=where)
         return matched.withColumnRenamed("is_staff", "by_staff").drop("member_key", "level")
 
     def single_copies(self, matched: DataFrame) -> DataFrame:
