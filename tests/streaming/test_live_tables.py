@@ -4,9 +4,11 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tests.support.compare import rows
+from tests.support.compare import files_scanned, rows
 from tests.support.tables import event, feed_line, write_table
+from wardlens.sources.buckets import KeyBuckets
 from wardlens.sources.tables import StoredTable
 from wardlens.streaming.alerts import LiveOverdueCalls
 from wardlens.streaming.board import LiveLocationBoard
@@ -58,6 +60,70 @@ def test_a_batch_that_is_stopped_halfway_counts_once(deliver, monkeypatch, write
     assert deliver(*table, event(3, "07:03:00")) == [(240, 3)]
 
 
+STAYS = [event(1, "07:00:00", 50), event(2, "07:00:40", 50), event(3, "09:00:00", 120)]
+LINES = [(key, None, feed_line(event(100 + key, "07:00:00"))) for key in range(3)]
+
+# Per table: the columns to read, three deliveries, and what they give if each counts once.
+THREE_BATCHES = {
+    LiveHourlyVisits: (["hour_of_day_military"], STAYS, [("09",)]),
+    LiveLocationBoard: (["in_room_duration", "stay_count"], STAYS, [(120, 3)]),
+    LiveFact: ([F.count("*"), F.count("feed_id")], LINES, [(28, 3)]),
+    LiveCoPresence: (
+        ["a_key", "b_key"],
+        [event(key, f"07:00:0{key}", staff=key) for key in (1, 2, 3)],
+        [(1, 2), (1, 3), (2, 3)],
+    ),
+    LiveOverdueCalls: (
+        ["summary_id", "wait_seconds"],
+        [event(1, "07:00:00", **CALL), event(2, "07:06:00", summary=1), STAYS[2]],
+        [(1, 360)],
+    ),
+}
+
+
+@pytest.mark.parametrize("kind", THREE_BATCHES)
+def test_every_table_survives_stops_before_and_after_publishing(deliver, monkeypatch, kind):
+    columns, (first, second, third), expected = THREE_BATCHES[kind]
+    publish, published = StoredTable._publish, []
+
+    def stop(table, version):
+        if table.path.endswith(("arrivals", "quarantine")):
+            return publish(table, version)
+        if published:
+            publish(table, version)
+        published.append(version)
+        raise InterruptedError
+
+    deliver(kind, columns, first)
+    for delivery in ([second], []):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(StoredTable, "_publish", stop)
+            deliver(kind, columns, *delivery)
+    assert deliver(kind, columns, third) == expected
+
+
+@pytest.mark.parametrize(
+    "kind, row",
+    [
+        (LiveVisits, lambda n: event(n, "07:00:00", location=n << 10)),
+        (LiveOverdueCalls, lambda n: event(n, "07:00:00", summary=n << 16)),
+        (LiveFact, lambda n: (n, None, feed_line(event(n << 18, "07:00:00")))),
+    ],
+)
+def test_a_batch_scans_only_the_buckets_of_its_keys(deliver, monkeypatch, kind, row):
+    read_near, scanned = KeyBuckets.read_near, []
+
+    def watched(buckets, table, wanted):
+        near = read_near(buckets, table, wanted)
+        scanned.append((len(near.collect()), max(files_scanned(near))))
+        return near
+
+    deliver(kind, [F.count("*")], *map(row, range(1, 9)))
+    monkeypatch.setattr(KeyBuckets, "read_near", watched)
+    deliver(kind, [F.count("*")], row(1), row(9))
+    assert scanned == [(1, 1)]
+
+
 def test_an_hour_loses_its_row_when_the_visit_turns_out_to_start_earlier(deliver):
     table = LiveHourlyVisits, ["hour_of_day_military", "num_of_staff"]
     assert deliver(*table, event(1, "08:00:00", 120)) == [("08", 1)]

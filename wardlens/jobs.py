@@ -18,6 +18,7 @@ from wardlens.plans.events.labels import label_events
 from wardlens.plans.events.summaries import event_timeline, repeat_locations, summary_paths
 from wardlens.plans.ingest.exports import load_exports
 from wardlens.plans.ingest.feed import load_event_feed
+from wardlens.plans.ingest.retention import archive_old_days
 from wardlens.plans.ingest.staff import merge_staff_changes
 from wardlens.plans.ingest.upserts import refresh_visits, upsert_events
 from wardlens.plans.models.badges import detect_faulty_badges
@@ -33,6 +34,7 @@ from wardlens.plans.presence.occupancy import attended_time, peak_occupancy, pre
 from wardlens.plans.presence.overlap import co_presence, co_presence_seconds, stay_intervals
 from wardlens.plans.quality.events import duplicate_events, event_quality_by_day, late_events
 from wardlens.plans.quality.profile import column_profile
+from wardlens.plans.quality.repair import repair_versions
 from wardlens.plans.quality.roles import role_mismatches
 from wardlens.plans.quality.versions import version_conflicts
 from wardlens.plans.reports.answers import (
@@ -68,6 +70,7 @@ __all__ = [
     "approx_busy_locations",
     "approx_distinct_staff",
     "approx_stay_quantiles",
+    "archive_old_days",
     "attended_time",
     "badge_conflicts",
     "bed_hour_grid",
@@ -106,6 +109,7 @@ __all__ = [
     "predict_call_wait",
     "presence_by_hour",
     "refresh_visits",
+    "repair_versions",
     "repeat_locations",
     "resolve_requests",
     "role_mismatches",

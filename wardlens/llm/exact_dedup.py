@@ -65,14 +65,16 @@ def find_repeats(docs: DataFrame, history: History | None = None) -> DataFrame:
     groups = join_on(groups, _refuted(docs, groups, history.docs), _TEXT, "left")
 
     is_known = F.col("in_history") & F.isnull("refuted")
-    keep_id = F.when(is_known, F.col("winner")).otherwise(F.col("last_id"))
-    return join_on(rows, groups, _TEXT).select(
+    keep_id = F.when(is_known, F.col("winner")).otherwise(F.col("last_id")).alias("keep_id")
+    decided = groups.select(*_TEXT, keep_id, "group_size", "last_row", is_known.alias("in_history"))
+    # Once stored, both sides are shuffled for this join alone, so a hot text can be split.
+    return join_on(rows, materialize(decided), _TEXT).select(
         "doc_id",
-        keep_id.alias("keep_id"),
+        "keep_id",
         "group_size",
-        ((F.col("row") == F.col("last_row")) & F.equal_null("doc_id", keep_id)).alias("kept"),
+        ((F.col("row") == F.col("last_row")) & F.equal_null("doc_id", "keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
-        is_known.alias("in_history"),
+        "in_history",
         "text_hash",
     )
 

@@ -25,8 +25,12 @@ from wardlens.sources.folders import materialize
 # Weights are scaled to passages of this many n-grams, so that length alone ranks no document.
 _PASSAGE_NGRAMS = 256
 
-# The target model starts from the raw model, with the force of this many n-grams per bucket.
-_PRIOR_PER_BUCKET = 2.0
+# A bucket's probability in the target model stays near that in the raw model until the target text
+# has, or should have had, about this many of its n-grams.
+_PRIOR_COUNT = 5.0
+
+# One in this many good documents stays out of the target, to show how unseen good text fares.
+_HELD_OUT_ONE_IN = 4
 
 # The labelled documents of each class that may lie on the wrong side without moving the cut.
 _LABEL_NOISE = 0.05
@@ -49,19 +53,22 @@ def select_by_quality(
 
     The target model is fitted to a seeded sample of at most ``max_target_docs`` of the ids whose
     ``quality`` in ``labels`` is 1; the raw model is fitted to all of ``docs``. ``k`` rows are kept,
-    by default as many as have a weight on the good side of the gap between the two label classes.
-    If either class has no document, nothing can be learnt and that default keeps every row.
+    by default as many as lie on the good side of the gap between the two classes of the labelled
+    documents outside that sample. If either class has none, that default keeps every row.
 
     A null or blank text has the log weight 0; long texts are read whole. Labels that are null or
     match no document are ignored. Ties are ranked by ``doc_id``, nulls first, and each copy of a
     repeated row has a rank of its own. Other columns are ignored, and no rows give no rows.
     """
     labels = labels.select("doc_id", "quality").dropna().distinct()
-    good = labels.where(F.col("quality") == 1).select("doc_id")
-    sample = good.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_target_docs)
-    target = texts_of(docs).join(broadcast_if_small(materialize(sample)), "doc_id", "left_semi")
+    lot = F.xxhash64(F.lit(seed), "doc_id")
+    good = labels.where((F.col("quality") == 1) & (lot % _HELD_OUT_ONE_IN != 0)).select("doc_id")
+    sample = broadcast_if_small(materialize(good.orderBy(lot, "doc_id").limit(max_target_docs)))
+    target = texts_of(docs).join(sample, "doc_id", "left_semi")
     weights = materialize(weigh(docs, fit_log_ratios(target, docs, buckets)))
-    return gumbel_top_k(weights, _count_good(weights, labels) if k is None else k, seed)
+    if k is None:
+        k = _count_good(weights, labels.join(sample, "doc_id", "left_anti"))
+    return gumbel_top_k(weights, k, seed)
 
 
 def fit_log_ratios(target: DataFrame, raw: DataFrame, buckets: int = 10_000) -> np.ndarray:
@@ -75,8 +82,8 @@ def fit_log_ratios(target: DataFrame, raw: DataFrame, buckets: int = 10_000) ->
     counts[totals["cell"].to_numpy()] = totals["n"].to_numpy()
     in_raw, in_target = counts.reshape(2, buckets)
     raw_model = (in_raw + 1) / (in_raw + 1).sum()
-    smoothed = in_target + _PRIOR_PER_BUCKET * buckets * raw_model
-    return np.log(smoothed / smoothed.sum() / raw_model)
+    ratios = (in_target + _PRIOR_COUNT) / (in_target.sum() * raw_model + _PRIOR_COUNT)
+    return np.log(ratios / (ratios @ raw_model))
 
 
 def weigh(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:

@@ -20,9 +20,9 @@ from wardlens.functions.records import each_of, record
 from wardlens.operators.joins import join_on
 
 PERIOD = ("valid_from", "valid_to")
+TICK = "INTERVAL '0.000001' SECOND"
 
 _NOT_EMPTY = "valid_from <= valid_to"
-_TICK = "INTERVAL '0.000001' SECOND"
 
 
 def with_period(versions: DataFrame, start: str, end: str) -> DataFrame:
@@ -85,7 +85,7 @@ def count_periods(periods: DataFrame, keys: Sequence[str], name: str) -> DataFra
     """
     changes = each_of(
         record(valid_from=F.col("valid_from"), _change=1),
-        record(valid_from=F.col("valid_to") + F.expr(_TICK), _change=-1),
+        record(valid_from=F.col("valid_to") + F.expr(TICK), _change=-1),
     )
     window = Window.partitionBy(*keys).orderBy("valid_from")
     return (
@@ -95,7 +95,7 @@ def count_periods(periods: DataFrame, keys: Sequence[str], name: str) -> DataFra
         .select(
             *keys,
             "valid_from",
-            (F.lead("valid_from").over(window) - F.expr(_TICK)).alias("valid_to"),
+            (F.lead("valid_from").over(window) - F.expr(TICK)).alias("valid_to"),
             F.sum("_change").over(window).alias(name),
         )
         .where(F.col(name) > 0)

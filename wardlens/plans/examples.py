@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlens.plans.ingest import retention
 from wardlens.plans.reports import daily
 from wardlens.plans.scope import beds, roster
 from wardlens.plans.scope.roster import NURSING_LEVELS
@@ -62,3 +63,8 @@ def named_roster(spark: SparkSession, source: Source) -> DataFrame:
 def staff_roster(spark: SparkSession, source: Source) -> DataFrame:
     """The people whom the staff report counts, at all facilities."""
     return roster.staff_roster(spark, source, as_of=SAMPLE_DAY)
+
+
+def archive_old_days(spark: SparkSession, source: Source) -> DataFrame:
+    """Retention of one week, at the close of the last day with events."""
+    return retention.archive_old_days(spark, source, as_of="2013-12-01 23:59:01", keep_days=7)

@@ -86,3 +86,12 @@ MERGE_STAFF_CHANGES = """
            lead(changed_at, 1, TIMESTAMP '2099-12-31')
                OVER (PARTITION BY staff_key ORDER BY changed_at)
     FROM winners QUALIFY has_left IS NOT TRUE"""
+
+ARCHIVE_OLD_DAYS = f"""
+    SELECT if(try_strptime(printf('%08d', group_date_key), '%Y%m%d')
+                  BETWEEN '0001-01-01' AND '2013-11-24', 'archive', 'live') AS tier,
+           group_date_key, count(*) AS row_count,
+           min(fact_event_activity_key) AS first_key, max(fact_event_activity_key) AS last_key,
+           sum(if(in_room_duration > 0, in_room_duration, 0))::BIGINT AS stay_seconds
+    FROM ({FED_FACT})
+    GROUP BY group_date_key"""

@@ -28,32 +28,41 @@ from wardlens.plans.ingest.feed import (
 from wardlens.plans.scope.days import date_keys
 from wardlens.plans.visits.table import visit_rows
 from wardlens.session import side_by_side
+from wardlens.sources.buckets import BUCKET, BY_FACT_KEY
 from wardlens.sources.folders import materialize, output_folder, short_lived_results
-from wardlens.sources.schemas import DATE_KEY, FACT, FACT_COLUMNS, FACT_KEY
-from wardlens.sources.tables import BY_DAY, Days, StoredTable
+from wardlens.sources.schemas import DATE_KEY, FACT, FACT_COLUMNS, FACT_KEY, SCHEMAS
+from wardlens.sources.tables import BY_DAY, StoredTable
 from wardlens.sources.warehouse import Source, Warehouse
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
 
 class StoredFact:
-    """A copy of the fact, divided by day, with one row per key, that feed lines are merged into.
+    """A copy of the fact with one row per key, by day and key bucket, to merge feed lines into.
 
     Each row remembers the precedence of the line it came from. An older or repeated line therefore
-    changes nothing, in whatever order and however often the feed is applied.
+    changes nothing, in whatever order and however often the feed is applied. A row that a line has
+    replaced also keeps its ``original`` values, so a correction that is taken back leaves no mark.
+    Lines are weighed against the ``archive`` of old days too, but change only the live ``table``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, starting_rows: DataFrame) -> None:
-        self.table = StoredTable(spark, f"{folder}/{FACT}", BY_DAY, keys=(DATE_KEY, FACT_KEY))
+        layout = DATE_KEY, BUCKET
+        self.table, self.archive = (
+            StoredTable(spark, f"{folder}/{name}", layout, (*layout, FACT_KEY), sort_by=[FACT_KEY])
+            for name in (FACT, "archive")
+        )
         self.ledger = FeedLedger(spark, folder)
         stored = self.table.read() if self.table.exists() else starting_rows
         if "outcome" not in stored.columns:
             origin = {
                 "received_at": F.lit(None).cast("timestamp_ntz"),
                 "feed_id": F.lit(None).cast("bigint"),
+                "original": F.lit(None).cast(SCHEMAS[FACT]),
                 "outcome": F.lit(UNCHANGED),
             }
-            self.table.replace(stored.select(*FACT_COLUMNS).distinct().withColumns(origin))
+            rows = stored.select(*FACT_COLUMNS).distinct().withColumns(origin)
+            self.table.replace(BY_FACT_KEY.tag(rows))
 
     def merge(self, feed: DataFrame) -> None:
         """Quarantine the feed's bad lines and publish all its changes in one step."""
@@ -66,27 +75,34 @@ class StoredFact:
             )
             # A row is withdrawn from the day it was stored under, which it may be leaving.
             replaced = changes.where(F.isnotnull("stored")).select("stored.*")
-            self.table.revise(replaced, changes.select(*FACT_COLUMNS, *PRECEDENCE, "outcome"))
+            rows = changes.select(*FACT_COLUMNS, *PRECEDENCE, "original", "outcome")
+            self.table.revise(replaced, BY_FACT_KEY.tag(rows))
 
-    def _changes(self, accepted: DataFrame) -> DataFrame:
-        stored = within_range_of(self.table.read(), accepted, FACT_KEY)
-        stored = stored.join(accepted.select(FACT_KEY).distinct(), FACT_KEY, "left_semi")
-        stored = stored.select(FACT_KEY, F.struct(*stored.columns).alias("stored"))
+    def _stored(self, keys: DataFrame) -> DataFrame:
+        """The current row of each of ``keys`` that has one, as the struct ``stored``."""
+        tiers = [table for table in (self.table, self.archive) if table.exists()]
+        near = union_all(BY_FACT_KEY.read_near(table, keys) for table in tiers)
+        found = near.join(keys.distinct(), FACT_KEY, "left_semi")
+        latest = F.max_by(F.struct(*found.columns), F.struct(*PRECEDENCE))
+        return found.groupBy(FACT_KEY).agg(latest.alias("stored"))
 
+    def _changes(self, accepted: DataFrame) -> DataFrame:
         def as_stored(columns: Sequence[str]) -> Column:
             return F.struct(*(F.col(f"stored.{name}") for name in columns))
 
         is_new = F.isnull("stored")
+        is_inserted = is_new | (F.col("stored.outcome") == INSERTED)
+        original = F.when(~is_inserted, F.coalesce("stored.original", as_stored(FACT_COLUMNS)))
         outcome = (
-            F.when(is_new | (F.col("stored.outcome") == INSERTED), INSERTED)
-            .when(F.struct(*FACT_COLUMNS) != as_stored(FACT_COLUMNS), UPDATED)
-            .otherwise(F.col("stored.outcome"))
+            F.when(is_inserted, INSERTED)
+            .when(F.struct(*FACT_COLUMNS) != original, UPDATED)
+            .otherwise(UNCHANGED)
         )
         return (
             winning_lines(accepted)
-            .join(stored, FACT_KEY, "left")
+            .join(self._stored(accepted.select(FACT_KEY)), FACT_KEY, "left")
             .where(is_new | (F.struct(*PRECEDENCE) > as_stored(PRECEDENCE)))
-            .withColumn("outcome", outcome)
+            .withColumns({"original": original, "outcome": outcome})
         )
 
 
@@ -131,17 +147,19 @@ def refresh_visits(
 
     with short_lived_results():
         _, (load, touched) = side_by_side(spark, store_starting_table, stage_feed)
-        revised = _visits_of(touched.stays, rule)
-        before = join_on(table.read(touched.days), touched.groups, VISIT_GROUP, "left_semi")
-        flagged = join_on(revised, before, revised.columns, "left").fillna({"is_changed": True})
+        revised, starting = side_by_side(
+            spark, lambda: _visits_of(touched.stays, rule), lambda: _visits_of(touched.loaded, rule)
+        )
+        starting = starting.withColumn("is_changed", F.lit(False))
+        flagged = join_on(revised, starting, revised.columns, "left").fillna({"is_changed": True})
         return table.revise(touched.groups, flagged, notes={LOAD: load}).read()
 
 
 class _Touched(NamedTuple):
-    """The visit groups that need merging again, their days, and their stays as they now are."""
+    """The visit groups that need merging again, and their stays as first ``loaded`` and now."""
 
     groups: DataFrame
-    days: Days
+    loaded: DataFrame
     stays: DataFrame
 
 
@@ -150,12 +168,13 @@ def _touched(loaded: DataFrame, lines: DataFrame, applied_load: int, rule: Visit
     ever = within_range_of(union_all([loaded, select_stays(lines, rule)]), new_keys, FACT_KEY)
     ever = join_on(ever, new_keys, [FACT_KEY], "left_semi")
     groups = materialize(ever.select(*VISIT_GROUP).distinct())
-    days = date_keys(groups)
+    loaded = loaded.where(F.col(DATE_KEY).isin(date_keys(groups)))
+    loaded = materialize(join_on(loaded, groups, VISIT_GROUP, "left_semi"))
 
     winners = winning_lines(lines)
-    standing = join_on(loaded.where(F.col(DATE_KEY).isin(days)), winners, [FACT_KEY], "left_anti")
-    current = union_all([standing, select_stays(winners, rule)])
-    return _Touched(groups, days, materialize(join_on(current, groups, VISIT_GROUP, "left_semi")))
+    standing = join_on(loaded, winners, [FACT_KEY], "left_anti")
+    arrived = join_on(select_stays(winners, rule), groups, VISIT_GROUP, "left_semi")
+    return _Touched(groups, loaded, materialize(union_all([standing, arrived])))
 
 
 def _visits_of(stays: DataFrame, rule: VisitRule) -> DataFrame:

@@ -112,3 +112,49 @@ VERSION_CONFLICTS = """
       ON s.table_name = m.table_name AND s.member_key = m.member_key
      AND s.other_key IS NOT DISTINCT FROM m.other_key
     GROUP BY ALL HAVING undated + reversed + overlap_pairs + gap_days > 0"""
+
+REPAIR_VERSIONS = """
+    WITH versions(table_name, member_key, other_key, name, second_name, facility_key, bed_id,
+                  since, until) AS (
+        SELECT 'dim_zone', zone_key, NULL::BIGINT, zone_name, NULL::VARCHAR, facility_key,
+               NULL::BIGINT, activate_date, inactivate_date FROM dim_zone
+        UNION ALL
+        SELECT 'dim_zone_location', zone_key, location_key, NULL, NULL, NULL, NULL,
+               activate_date, inactivate_date FROM dim_zone_location
+        UNION ALL
+        SELECT 'dim_location', location_key, NULL, room_name, bed_name, NULL, bed_id,
+               activate_date, inactivate_date FROM dim_location
+        UNION ALL
+        SELECT 'dim_service_level', service_level_key, NULL, service_level_name, NULL, facility_key,
+               NULL, row_start_date, row_end_date FROM dim_service_level
+        UNION ALL
+        SELECT 'dim_staff_service_level', staff_key, service_level_key, NULL, NULL, NULL, NULL,
+               activate_date, inactivate_date FROM dim_staff_service_level
+        UNION ALL
+        SELECT 'dim_staff', staff_key, NULL, staff_last_name, staff_first_name, NULL, NULL,
+               row_start_date, row_end_date FROM dim_staff
+    ), covering AS (
+        SELECT {table_name: table_name, member_key: member_key, other_key: other_key} AS member,
+               * EXCLUDE (table_name, member_key, other_key)
+        FROM versions WHERE since::DATE < until::DATE
+    ), pieces AS (
+        SELECT member, day, lead(day) OVER (PARTITION BY member ORDER BY day) AS next_day
+        FROM (SELECT DISTINCT member, unnest([since::DATE, until::DATE]) AS day FROM covering)
+    ), winners AS (
+        SELECT member, day, next_day, name, second_name, facility_key, bed_id
+        FROM pieces JOIN covering USING (member)
+        WHERE since::DATE <= day AND day < until::DATE
+        QUALIFY row_number() OVER (
+            PARTITION BY member, day
+            ORDER BY since DESC, name DESC, second_name DESC, facility_key DESC, bed_id DESC
+        ) = 1
+    ), runs AS (
+        SELECT *, next_day - sum(next_day - day) OVER (
+                   PARTITION BY member, name, second_name, facility_key, bed_id ORDER BY day
+               )::INTEGER AS run
+        FROM winners
+    )
+    SELECT member.table_name, member.member_key, member.other_key, min(day) AS start_day,
+           max(next_day) AS end_day, name, second_name, facility_key, bed_id
+    FROM runs
+    GROUP BY member, name, second_name, facility_key, bed_id, run"""

@@ -10,10 +10,19 @@ from wardlens.operators.joins import union_all
 from wardlens.sources.schemas import VERSION_DATES
 from wardlens.sources.warehouse import Source, Warehouse
 
-# In these tables a member is a pair of keys; elsewhere it is the first column alone.
-BRIDGES = ("dim_zone_location", "dim_staff_service_level")
+MEMBER = ["table_name", "member_key", "other_key"]
+VALUES = {"name": "string", "second_name": "string", "facility_key": "bigint", "bed_id": "bigint"}
+
+# What each table's columns, in their order, are called in the form that all six share.
+COMMON_NAMES = {
+    "dim_zone": ["member_key", "name", "facility_key", "start", "end"],
+    "dim_zone_location": ["member_key", "other_key", "start", "end"],
+    "dim_location": ["member_key", "name", "second_name", "bed_id", "start", "end"],
+    "dim_service_level": ["member_key", "name", "facility_key", "start", "end"],
+    "dim_staff_service_level": ["member_key", "other_key", "start", "end"],
+    "dim_staff": ["member_key", "name", "second_name", "start", "end"],
+}
 
-_MEMBER = ["table_name", "member_key", "other_key"]
 _FAULTS = ["undated", "reversed", "overlap_pairs", "gap_days"]
 
 
@@ -24,7 +33,8 @@ def version_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     sweep over the days on which a member's versions start or end, without forming any pair.
     """
     warehouse = Warehouse.of(spark, source)
-    versions = union_all(_version_days(warehouse, table) for table in VERSION_DATES)
+    versions = union_all(in_common_form(warehouse.table(name), name) for name in VERSION_DATES)
+    versions = versions.select(*MEMBER, F.col("start").cast("date"), F.col("end").cast("date"))
     start, end = F.col("start"), F.col("end")
     covers = F.coalesce(start < end, F.lit(False))
     own_row = record(day=start, is_row=True)
@@ -34,7 +44,7 @@ def version_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     is_row = F.col("is_row")
     days = (
         versions.select("*", F.inline(marks))
-        .groupBy(*_MEMBER, "day")
+        .groupBy(*MEMBER, "day")
         .agg(
             F.count_if(is_row).alias("version_count"),
             F.count_if(start.isNull() | end.isNull()).alias("undated"),
@@ -44,7 +54,7 @@ def version_conflicts(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
 
-    in_time = Window.partitionBy(*_MEMBER).orderBy("day")
+    in_time = Window.partitionBy(*MEMBER).orderBy("day")
     opened = F.col("opened")
     days = days.withColumns(
         {
@@ -60,20 +70,15 @@ def version_conflicts(spark: SparkSession, source: Source) -> DataFrame:
         }
     )
     return (
-        days.groupBy(*_MEMBER)
+        days.groupBy(*MEMBER)
         .agg(*(F.sum(name).alias(name) for name in ["version_count", *_FAULTS]))
         .where(F.greatest(*_FAULTS) > 0)
     )
 
 
-def _version_days(warehouse: Warehouse, table: str) -> DataFrame:
-    rows = warehouse.table(table)
-    start, end = VERSION_DATES[table]
-    other = F.col(rows.columns[1]) if table in BRIDGES else F.lit(None).cast("bigint")
-    return rows.select(
-        F.lit(table).alias("table_name"),
-        F.col(rows.columns[0]).alias("member_key"),
-        other.alias("other_key"),
-        F.col(start).cast("date").alias("start"),
-        F.col(end).cast("date").alias("end"),
-    )
+def in_common_form(versions: DataFrame, table: str) -> DataFrame:
+    """A dated table as its member, values, ``start`` and ``end``; null for those it lacks."""
+    named = versions.toDF(*COMMON_NAMES[table]).withColumn("table_name", F.lit(table))
+    optional = {"other_key": "bigint", **VALUES}.items()
+    absent = {name: F.lit(None).cast(kind) for name, kind in optional if name not in named.columns}
+    return named.withColumns(absent).select(*MEMBER, *VALUES, "start", "end")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.plans.events.calls import call_events, match_responses
+from wardlens.sources.buckets import BY_SUMMARY
 from wardlens.sources.folders import output_folder
 from wardlens.sources.warehouse import Source
 from wardlens.streaming.files import REPLAY_BATCHES
@@ -22,6 +23,7 @@ class LiveOverdueCalls(RegroupedTable):
     """
 
     group = ("summary_id",)
+    buckets = BY_SUMMARY
 
     def __init__(
         self, spark: SparkSession, source: Source, folder: str, limit: int = WAIT_LIMIT

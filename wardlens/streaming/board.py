@@ -24,8 +24,8 @@ class LiveLocationBoard(LiveTable):
     This needs only one small value per fact key and per location, so it lives in Spark's own
     state store. A busy location is summed within each task before its one state row is updated.
 
-    The state is divided into ``state_partitions``, by default one per core, when the board first
-    starts. Spark cannot change that number later.
+    The state is divided into ``state_partitions``, by default the session's number of shuffle
+    partitions, when the board first starts. Spark cannot change that number later.
     """
 
     output_mode = "update"
@@ -34,7 +34,7 @@ class LiveLocationBoard(LiveTable):
         self, spark: SparkSession, source: Source, folder: str, state_partitions: int | None = None
     ) -> None:
         super().__init__(spark, source, folder)
-        self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
+        self.state_partitions = state_partitions or spark.conf.get("spark.sql.shuffle.partitions")
         self.table = StoredTable(spark, f"{self.folder}/table", keys=["location_key"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlens.operators.joins import join_on, within_range_of
-from wardlens.plans.scope.days import date_keys
+from wardlens.operators.joins import join_on
 from wardlens.session import side_by_side
-from wardlens.sources.folders import short_lived_results
+from wardlens.sources.buckets import BUCKET, BY_LOCATION, KeyBuckets
+from wardlens.sources.folders import materialize, short_lived_results
 from wardlens.sources.schemas import DATE_KEY, FACT
 from wardlens.sources.tables import BY_DAY, StoredTable
 from wardlens.sources.warehouse import Source, Warehouse
@@ -73,20 +73,22 @@ class RegroupedTable(LiveTable):
     """A live table whose rows for one group depend only on that group's events.
 
     Arrivals are logged to a table instead of to per-key state, where one task would have to hold
-    a whole group. Each batch reads back the groups that it touches, from the days that it touches,
-    and hands them to the same operators as the batch jobs use.
+    a whole group. Each batch reads back the groups that it touches, from just their days and
+    ``buckets``, and hands them to the same operators as the batch jobs use.
     """
 
     group: ClassVar[tuple[str, ...]]
+    buckets: ClassVar[KeyBuckets] = BY_LOCATION
 
     # Whether a batch only adds rows. Otherwise its rows replace those of the groups it touches.
     only_adds: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, source: Source, folder: str) -> None:
         super().__init__(spark, source, folder)
-        layout = BY_DAY if DATE_KEY in self.group else ()
-        keys = () if self.only_adds else self.group
-        self.log = StoredTable(spark, f"{self.folder}/arrivals", layout)
+        layout = (*BY_DAY, BUCKET) if DATE_KEY in self.group else (BUCKET,)
+        keys = () if self.only_adds else (*self.group, BUCKET)
+        order = [name for name in self.group if name != DATE_KEY]
+        self.log = StoredTable(spark, f"{self.folder}/arrivals", layout, sort_by=order)
         self.table = StoredTable(spark, f"{self.folder}/table", layout, keys)
 
     @abstractmethod
@@ -94,7 +96,7 @@ class RegroupedTable(LiveTable):
         """The rows to publish, given all events so far of the touched groups."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.withColumn(BATCH, F.lit(batch_id))
+        arrived = materialize(self.buckets.tag(batch.withColumn(BATCH, F.lit(batch_id))))
 
         def log() -> None:
             if not _has_batch(self.log, batch_id):
@@ -103,26 +105,20 @@ class RegroupedTable(LiveTable):
         side_by_side(self.spark, log, lambda: self._publish(arrived, batch_id))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop(BUCKET)
 
     def _publish(self, arrived: DataFrame, batch_id: int) -> None:
         if _has_batch(self.table, batch_id):
             return
-        groups, events = arrived.select(*self.group).distinct(), arrived
+        groups, events = arrived.select(*self.group, BUCKET).distinct(), arrived
         if self.log.exists():
-            earlier = self._logged_near(arrived).where(F.col(BATCH) < batch_id)
+            earlier = self.buckets.read_near(self.log, arrived).where(F.col(BATCH) < batch_id)
             events = join_on(earlier, groups, self.group, "left_semi").unionByName(arrived)
-        rows, notes = self.compute(events, batch_id), {BATCH: batch_id}
+        rows, notes = self.compute(events.drop(BUCKET), batch_id), {BATCH: batch_id}
         if self.only_adds or not self.table.exists():
-            self.table.append(rows, notes)
+            self.table.append(self.buckets.tag(rows), notes)
         else:
-            self.table.revise(groups, rows, notes)
-
-    def _logged_near(self, arrived: DataFrame) -> DataFrame:
-        """The part of the log that can hold events of the same groups."""
-        if self.log.partition_by:
-            return self.log.read(date_keys(arrived))
-        return within_range_of(self.log.read(), arrived, self.group[0])
+            self.table.revise(groups, self.buckets.tag(rows), notes)
 
 
 def _has_batch(table: StoredTable, batch_id: int) -> bool:

@@ -59,7 +59,7 @@ class LiveCoPresence(RegroupedTable):
         )
 
     def read(self) -> DataFrame:
-        return self.table.read().drop(DATE_KEY)
+        return super().read().drop(DATE_KEY)
 
 
 def stream_co_presence(
