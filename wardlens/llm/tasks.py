@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.sources.folders import Folder, output_folder
@@ -21,7 +20,10 @@ Batches = Iterator[pa.RecordBatch]
 # Array code needs a few tens of bytes per byte of text, so this bounds a worker's memory.
 TEXT_BYTES_PER_BATCH = 4 * 2**20
 
-_supplied: WeakSet[SparkContext] = WeakSet()
+_ARCHIVE = "wardlens-tasks.zip"
+
+# A second file of the same name would fail every later task of the application.
+_shipping = threading.Lock()
 
 
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
@@ -32,18 +34,20 @@ def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str
 
 def ship_library(spark: SparkSession) -> None:
     """Send the library to the executors, once per application, so they need not install it."""
-    if spark.sparkContext in _supplied:
-        return
-    package = Path(__file__).parents[1]
-    if package.is_dir():
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for source in sorted(package.rglob("*.py")):
-                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        folder, name = output_folder(spark, None, "code"), "wardlens-tasks.zip"
-        Folder(spark, folder).create(name, content.getvalue())
-        spark.sparkContext.addPyFile(f"{folder}/{name}")
-    _supplied.add(spark.sparkContext)
+    package, context = Path(__file__).parents[1], spark.sparkContext
+    with _shipping:
+        if package.is_dir() and not any(file.endswith(_ARCHIVE) for file in context.listFiles):
+            folder = output_folder(spark, None, "code")
+            Folder(spark, folder).create(_ARCHIVE, _zipped(package))
+            context.addPyFile(f"{folder}/{_ARCHIVE}")
+
+
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    return content.getvalue()
 
 
 def text_batches(
