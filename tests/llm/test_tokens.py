@@ -12,6 +12,7 @@ from tests.llm.corpus import prose, tokenizer_path
 from wardlens.llm import tokens
 from wardlens.llm.byte_bpe import ByteCodec
 from wardlens.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
+from wardlens.llm.tokenizer_steps import PlainWords
 from wardlens.llm.tokens import TOKEN_ID, WordEncoder
 
 FRAGMENTS = [*"  \n\n\t\r,.'sa1!<", "'ll", "aaaaaaa", "the", "É", "́", " ", " ", "\x85"]
@@ -50,6 +51,17 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name, texts):
     assert by_word(encoder(name), texts) == [whole(encoder(name), text) for text in texts]
 
 
+@pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
+def test_each_latin_character_is_encoded_alike_in_every_place_of_a_word(name):
+    texts = [f"{c} a{c} {c}a, A{c}{c}.\n{c}, {c}" for c in map(chr, range(0x250))]
+    assert by_word(encoder(name), texts) == [whole(encoder(name), text) for text in texts]
+
+
+def test_only_a_tokenizer_that_marks_word_ends_takes_the_short_cut():
+    assert PlainWords.suit(encoder(WORD_TOKENIZER).tokenizer)
+    assert not PlainWords.suit(encoder(BYTE_TOKENIZER).tokenizer)
+
+
 def test_forgetting_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 120)
     forgetful = WordEncoder(definition(WORD_TOKENIZER))

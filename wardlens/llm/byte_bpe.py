@@ -9,14 +9,9 @@ import numpy as np
 import pyarrow as pa
 
 from wardlens.llm.arrays import binary_array, bytes_of, numbers_of
+from wardlens.llm.tokenizer_steps import BYTE_OF
 from wardlens.llm.tokens import TOKEN_ID, encoder_for
 
-# Byte-level vocabularies spell these bytes as themselves, and the others as U+0100 and onwards.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
-    chr(0x100 + index): byte for index, byte in enumerate(sorted({*range(256)} - {*_PRINTABLE}))
-}
-
 _LEAST_MARGIN = 8
 
 
@@ -93,6 +88,6 @@ class ByteCodec:
 
 
 def _spelling(token: str) -> bytes:
-    if all(character in _BYTE_OF for character in token):
-        return bytes(_BYTE_OF[character] for character in token)
+    if all(character in BYTE_OF for character in token):
+        return bytes(BYTE_OF[character] for character in token)
     return token.encode()

@@ -6,7 +6,6 @@ and concatenates without touching each id. ``numpy.frombuffer(ids, TOKEN_ID)`` r
 
 from __future__ import annotations
 
-import json
 import os
 from functools import lru_cache
 from itertools import chain
@@ -19,6 +18,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from wardlens.llm.arrays import binary_array, bounds_of, bytes_of, cut
+from wardlens.llm.tokenizer_steps import PlainWords, splits_words
 from wardlens.sources.folders import Folder
 
 TOKEN_ID = np.dtype("<u4")
@@ -29,21 +29,13 @@ _WORDS_PER_CALL = 4096
 
 _IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
+# In UTF-8, the letters from À to ÿ are this byte and one more.
+_LATIN_LEAD = 0xC3
+_ENDS_LATIN_LETTER = np.array([b >> 6 == 2 and chr(b + 0x40).isalpha() for b in range(256)])
+
 # The first bytes of the white-space characters outside ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
-# Tokenizer steps that treat a word alike wherever it stands.
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WORD_SPLITTERS = (
-    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
-    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
-)
-_WORD_NORMALIZERS = (
-    {"type": "NFC"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
-
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -87,9 +79,8 @@ class WordEncoder:
         added = self.tokenizer.get_added_tokens_decoder().values()
         self._opens_word = np.arange(256) > ord(" ")
         self._opens_word[_WIDE_SPACE_LEADS + [t.content.encode()[0] for t in added]] = False
-        self._by_word = _splits_words(self.tokenizer) and not any(
-            t.lstrip or t.rstrip or t.single_word or set(t.content) & set(" \n,.") for t in added
-        )
+        self._by_word = splits_words(self.tokenizer)
+        self._plain = PlainWords(self.tokenizer) if PlainWords.suit(self.tokenizer) else None
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> pa.Array:
         """The ids of each of ``texts``, none of which may be null, followed by any ``end_id``."""
@@ -106,7 +97,8 @@ class WordEncoder:
         spaces = np.flatnonzero(begins)
         begins[spaces] = self._opens_word[data[spaces + 1]]
         stops = np.flatnonzero((data == ord(",")) | (data == ord(".")))
-        begins[stops] = _IS_ASCII_LETTER[data[stops - 1]]
+        lead, last = (data.take(stops - back, mode="clip") for back in (2, 1))
+        begins[stops] = _IS_ASCII_LETTER[last] | ((lead == _LATIN_LEAD) & _ENDS_LATIN_LETTER[last])
 
         words, word_bounds = cut(data, bounds, begins)
         distinct = words.dictionary_encode()
@@ -121,7 +113,7 @@ class WordEncoder:
         source[position[is_used]] = np.flatnonzero(is_used)
         is_new = source < 0
         source[is_new] = len(self._words) + np.arange(is_new.sum())
-        ids = pa.concat_arrays([self._ids, self._encode_whole(words.filter(is_new))]).take(source)
+        ids = pa.concat_arrays([self._ids, self._encode_new(words.filter(is_new))]).take(source)
 
         is_short = pc.less_equal(pc.binary_length(words), _LONGEST_REMEMBERED)
         older = np.flatnonzero(~is_used)[: max(0, _REMEMBERED_WORDS - len(words))]
@@ -129,6 +121,15 @@ class WordEncoder:
         self._ids = pa.concat_arrays([ids.filter(is_short), self._ids.take(older)])
         return ids
 
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        if self._plain is None:
+            return self._encode_whole(words)
+        is_plain = self._plain.among(words)
+        ids, bounds = self._plain.encode(words.filter(is_plain))
+        others = self._encode_whole(words.filter(~is_plain))
+        source = np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([binary_array(ids.astype(TOKEN_ID), bounds), others]).take(source)
+
     def _encode_whole(self, texts: pa.Array) -> pa.Array:
         parts = [pa.array([], pa.binary())]
         for first in range(0, len(texts), _WORDS_PER_CALL):
@@ -139,20 +140,3 @@ class WordEncoder:
             flat = np.fromiter(chain.from_iterable(ids), TOKEN_ID)
             parts.append(binary_array(flat, bounds_of(list(map(len, ids)))))
         return pa.concat_arrays(parts)
-
-
-def _splits_words(tokenizer: Tokenizer) -> bool:
-    splitters = _steps(tokenizer.pre_tokenizer, "pretokenizers")
-    return (
-        all(step in _WORD_NORMALIZERS for step in _steps(tokenizer.normalizer, "normalizers"))
-        and any(first | known == first for first in splitters[:1] for known in _WORD_SPLITTERS)
-        and all(step["type"] == "ByteLevel" for step in splitters[1:])
-    )
-
-
-def _steps(stage: object, members: str) -> list[dict]:
-    """The settings of each step of a tokenizer's stage, which may be absent or a sequence."""
-    if stage is None:
-        return []
-    settings = json.loads(stage.__getstate__())
-    return settings.get(members, [settings])
