@@ -54,6 +54,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# The attributes that can make an element furniture or an article.
+_TELLING = re.compile("class|hidden|id|itemprop|role|style", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
@@ -79,17 +81,16 @@ class Page(NamedTuple):
 
 def parse_page(html: str) -> Page:
     """The blocks in page order, with references decoded and white space collapsed."""
-    builder, position = _PageBuilder(), 0
-    for markup in _MARKUP.finditer(html):
-        if markup.start() > position:
-            builder.add_text(html[position : markup.start()])
-        position = markup.end()
-        _, slash, tag, attributes = markup.groups()
+    builder, parts = _PageBuilder(), iter(_MARKUP.split(html))
+    builder.add_text(next(parts))
+    # The groups of each piece of markup are followed by the text after it.
+    for _, slash, tag, attributes, text in zip(*[parts] * (_MARKUP.groups + 1)):
         if slash:
             builder.end(tag.lower())
         elif tag:
             builder.start(tag.lower(), attributes)
-    builder.add_text(html[position:])
+        if text:
+            builder.add_text(text)
     return builder.finish()
 
 
@@ -124,7 +125,8 @@ class _PageBuilder:
         if tag in _VOID or (attributes.endswith("/") and tag not in _BLOCKS and tag != "a"):
             return
         parent = self._open[-1]
-        is_furniture, centrality = _classify(tag, attributes, parent.centrality == 2)
+        telling = attributes if attributes and _TELLING.search(attributes) else ""
+        is_furniture, centrality = _classify(tag, telling, parent.centrality == 2)
         self._depths[tag].append(len(self._open))
         if tag in _BLOCKS:
             self._block_depths.append(len(self._open))
@@ -140,9 +142,11 @@ class _PageBuilder:
 
     def add_text(self, text: str) -> None:
         if self._open[-1].is_furniture == self._open[self._block_depths[-1]].is_furniture:
-            self._texts.append(unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)))
+            if "&" in text:
+                text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text))
+            self._texts.append(text)
             if self._depths["a"][-1]:
-                self._link_chars += len(self._texts[-1].strip())
+                self._link_chars += len(text.strip())
 
     def finish(self) -> Page:
         self._close_from(1)
@@ -190,6 +194,7 @@ class _PageBuilder:
         self._page.subtrees.append(Subtree(number, blocks, self._article_end > first_block))
 
 
+@lru_cache(maxsize=256)
 def _classify(tag: str, attributes: str, in_article: bool) -> tuple[bool, int]:
     """Whether an element is page furniture by its own markup, and its centrality."""
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
