@@ -102,6 +102,16 @@ def test_a_large_group_of_near_copies_is_connected_in_linear_work(spark, monkeyp
     assert sum(verified) < 20 * 3_000
 
 
+def test_only_postings_whose_sizes_suit_another_component_stay_undecided(spark):
+    group = [(signature, doc, 100, 130) for signature in (1, 2, 3) for doc in (10, 11)]
+    quoting, close, strangers = (1, 20, 900, 1200), (2, 21, 110, 140), [(3, 22, 9, 12), (3, 23, 9, 12)]
+    postings = [*group, quoting, close, *strangers]
+    postings = frame(spark, postings, "signature long, doc long, size long, limit long")
+    labels = frame(spark, [(10, 10), (11, 10)], "doc long, component long")
+    left = links._undecided(postings, labels).select("signature", "doc")
+    assert sorted(rows(left)) == [(2, 10), (2, 11), (2, 21), (3, 22), (3, 23)]
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     # Three of four shingles are alike enough, two of three are not. Only A to Z lose their case.
     more = ["a b c d e f g", "A b c d e f\tg h", "p q r s t u", "p q r s t u v", "É x", "é x", "ONE"]

@@ -16,8 +16,8 @@ from wardlens.operators.graphs.groups import connected_components
 from wardlens.operators.joins import join_on
 from wardlens.sources.folders import Latest, materialize
 
-# Pivot passes go on while there are more pairs than this per posting, and the last pass left no
-# more than this share of them. Both only choose the cheaper way; the result is the same.
+# Pivot passes go on while there are more pairs than this per posting of the index, and the last pass
+# left no more than this share of them. Both only choose the cheaper way; the result is the same.
 _FEW_PAIRS_PER_POSTING = 16
 _SLOW_PROGRESS = 0.8
 
@@ -31,6 +31,7 @@ def linked_components(sets: DataFrame, postings: DataFrame, percent: int) -> Dat
     """Each ``doc`` of ``sets`` that is ``percent`` like another, and a label of its ``component``."""
     undecided = Latest()
     postings = undecided.store(postings).withColumn("component", F.col("doc"))
+    few_pairs = _FEW_PAIRS_PER_POSTING * postings.count()
     links, pairs_before = None, float("inf")
     for attempt in count():
         offered = _with_pivots(postings, attempt)
@@ -40,10 +41,10 @@ def linked_components(sets: DataFrame, postings: DataFrame, percent: int) -> Dat
 
         others = offered.where(F.col("doc") != F.col("pivot.doc")).select(*_POSTING)
         postings = undecided.store(_undecided(others, labels))
-        size, pairs = postings.agg(F.count("*"), F.sum("outsiders")).first()
-        if not size:
+        (pairs,) = postings.agg(F.sum("outsiders")).first()
+        if not pairs:
             break
-        if pairs <= _FEW_PAIRS_PER_POSTING * size or pairs > _SLOW_PROGRESS * pairs_before:
+        if pairs <= few_pairs or pairs > _SLOW_PROGRESS * pairs_before:
             labels = _labels(links.union(_verified(_across_components(postings), sets, percent)))
             break
         pairs_before = pairs
@@ -57,11 +58,11 @@ def _labels(links: DataFrame) -> DataFrame:
 
 def _may_link(other: str) -> Column:
     """Whether a posting and the struct ``other`` are still apart, and their sizes allow a link."""
-    return (
-        (F.col("component") != F.col(other)["component"])
-        & (F.col("size") <= F.col(other)["limit"])
-        & (F.col(other)["size"] <= F.col("limit"))
-    )
+    return (F.col("component") != F.col(other)["component"]) & _sizes_fit(other)
+
+
+def _sizes_fit(other: str) -> Column:
+    return (F.col("size") <= F.col(other)["limit"]) & (F.col(other)["size"] <= F.col("limit"))
 
 
 def _pairs(met: DataFrame, other: str) -> DataFrame:
@@ -80,24 +81,32 @@ def _with_pivots(postings: DataFrame, attempt: int) -> DataFrame:
 def _undecided(postings: DataFrame, labels: DataFrame) -> DataFrame:
     """The postings that may yet join two components.
 
-    Each has its signature's largest component as ``main``, its number of ``members``, and the
-    number of ``outsiders`` among them.
+    Each has its signature's largest component as ``main``, and upper bounds on its number of
+    ``members`` and of ``outsiders`` among them. A posting stays only if its size suits the other
+    side, so a text that merely quotes a large group does not keep that group's postings alive.
     """
     postings = join_on(postings, labels, ["doc"], "left")
     postings = postings.withColumn("component", F.coalesce("component", "doc"))
-    parts = postings.groupBy("signature", "component").agg(
-        F.count("*").alias("n"), F.min("size").alias("size"), F.max("limit").alias("limit")
+    reach = F.min("size").alias("size"), F.max("limit").alias("limit")
+    parts = postings.groupBy("signature", "component").agg(F.count("*").alias("n"), *reach)
+    largest = parts.groupBy("signature").agg(
+        F.max(F.struct("n", "component", "size", "limit")).alias("main"),
+        F.count("*").alias("parts"),
+    )
+    is_main, n_parts = F.col("component") == F.col("main.component"), F.col("parts")
+    groups = (
+        join_on(parts, largest.where(n_parts > 1), ["signature"], where=~is_main)
+        .groupBy("signature", "main", "parts")
+        .agg(F.sum("n").alias("outsiders"), F.struct(*reach).alias("rest"))
     )
-    groups = parts.groupBy("signature").agg(
-        F.max(F.struct("n", "component"))["component"].alias("main"),
-        F.sum("n").alias("members"),
-        (F.sum("n") - F.max("n")).alias("outsiders"),
-        F.min("size").alias("least_size"),
-        F.max("limit").alias("greatest_limit"),
+    has_rival = _may_link("main") | ((is_main | (n_parts > 2)) & _sizes_fit("rest"))
+    return join_on(postings, groups, ["signature"], where=has_rival).select(
+        *_POSTING,
+        "component",
+        F.col("main.component").alias("main"),
+        (F.col("main.n") + F.col("outsiders")).alias("members"),
+        "outsiders",
     )
-    fits = (F.col("limit") >= F.col("least_size")) & (F.col("size") <= F.col("greatest_limit"))
-    divided = join_on(postings, groups.where(F.col("outsiders") > 0), ["signature"], where=fits)
-    return divided.drop("least_size", "greatest_limit")
 
 
 def _across_components(postings: DataFrame) -> DataFrame:
