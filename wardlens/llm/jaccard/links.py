@@ -34,7 +34,7 @@ def linked_components(sets: DataFrame, postings: DataFrame, percent: int) -> Dat
     few_pairs = _FEW_PAIRS_PER_POSTING * postings.count()
     links, pairs_before = None, float("inf")
     for attempt in count():
-        offered = _with_pivots(postings, attempt)
+        offered = undecided.store(_with_pivots(postings, attempt))
         found = _verified(_pairs(offered.where(_may_link("pivot")), "pivot"), sets, percent)
         links = found if links is None else links.union(found)
         labels = _labels(links)
