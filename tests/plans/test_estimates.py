@@ -68,6 +68,7 @@ def test_busy_locations_stand_out_among_many_quiet_ones_without_python(spark, wa
     warehouse = Warehouse.of(spark, ward_data)
     location = F.when(F.col("id") % 100 < 3, F.col("id") % 2).otherwise(F.col("id"))
     events = spark.range(300_000).withColumns(dict.fromkeys(warehouse.events.columns, F.lit(1)))
+    events = events.withColumn("event_time", F.lit(None).cast("timestamp_ntz"))
     crowded = warehouse.with_tables(fact_event_activity=events.withColumn("location_key", location))
     found = jobs.approx_busy_locations(spark, crowded)
     assert dict(rows(found.select("location_key", "event_estimate"))) == {0: 6_000, 1: 3_000}
