@@ -20,3 +20,16 @@ def test_batches_are_cut_between_rows_and_a_long_text_stays_whole():
     texts = ["ab", "", "c" * 50, "d", "efghijkl"]
     batches = tasks.text_batches([pa.record_batch({"text": texts})], size=10)
     assert [batch["text"].to_pylist() for batch in batches] == [texts[:2], texts[2:4], texts[4:]]
+
+
+def test_memory_is_given_back_after_the_last_batch_of_a_task(monkeypatch):
+    seen = []
+    monkeypatch.setattr(tasks, "release_memory", lambda: seen.append("released"))
+    for batch in tasks._releasing(iter, [pa.record_batch({"n": [n]}) for n in (1, 2)]):
+        seen += batch["n"].to_pylist()
+    assert seen == [1, 2, "released"]
+
+
+def test_a_groups_result_survives_the_release():
+    numbers = list(range(100_000))
+    assert tasks.released(pa.table({"n": numbers}))["n"].to_pylist() == numbers

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import binary_array, bounds_of, mix, numbers_of, run_bounds
 from wardlens.llm.jaccard.shingles import shingle_sets
-from wardlens.llm.tasks import Batches, map_batches, shuffle_partitions, text_batches
+from wardlens.llm.tasks import Batches, map_batches, released, shuffle_partitions, text_batches
 
 _POSTINGS_PER_BUCKET = 1_000_000
 
@@ -69,7 +69,7 @@ def shared_sets(texts: DataFrame, measured: DataFrame, width: int, percent: int)
         "bucket long, docs binary, tokens binary",
     )
     by_doc = by_token.groupBy("bucket").applyInArrow(
-        lambda packed: _count(packed, buckets, hot.value),
+        lambda packed: released(_count(packed, buckets, hot.value)),
         "bucket long, docs binary, tokens binary, levels binary",
     )
     firsts = measured.groupBy("digest", "size").agg(
@@ -80,7 +80,7 @@ def shared_sets(texts: DataFrame, measured: DataFrame, width: int, percent: int)
         .groupBy("bucket")
         .cogroup(by_doc.groupBy("bucket"))
         .applyInArrow(
-            lambda docs, packed: _gather(docs, packed, percent),
+            lambda docs, packed: released(_gather(docs, packed, percent)),
             "doc long, size long, tokens array<long>, levels binary",
         )
     )

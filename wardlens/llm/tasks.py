@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -29,7 +32,31 @@ _shipping = threading.Lock()
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a ``task`` that imports this library."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(task, schema)
+    return rows.mapInArrow(partial(_releasing, task), schema)
+
+
+def _releasing(task: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    for batch in task(batches):
+        pa.default_memory_pool().release_unused()
+        yield batch
+    release_memory()
+
+
+def released(result: pa.Table) -> pa.Table:
+    """The ``result`` for one group, once the memory used to compute it has been given back."""
+    release_memory()
+    return result
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Spark keeps idle workers for later tasks. Their allocators would each hold on to what their
+    largest batch needed, and all of that counts against the executor.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
 
 
 def ship_library(spark: SparkSession) -> None:
