@@ -29,6 +29,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# For steps that each end in a stored table, so that their shuffle files can go at once.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 MAX_STEPS_AT_ONCE = 7
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -177,5 +177,12 @@ def short_lived_results() -> Iterator[None]:
             folder.discard()
 
 
+def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``compute`` returns, and discard all that it stored on the way."""
+    folder = ScratchFolder(spark)
+    with short_lived_results():
+        return folder.store(compute())
+
+
 def _prefix(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/wardlens/{purpose}-"
