@@ -6,6 +6,11 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
+# For :func:`cut_words`: a word is a run of anything but ASCII white space.
+WORD_BYTES = np.array([not bytes([byte]).isspace() for byte in range(256)])
+
+_GAP_LIMITS = 2 ** np.arange(7, 63, 7)
+
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the string or binary ``values`` in a row, and the bounds of each value."""
@@ -73,6 +78,31 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def pack_gaps(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each ascending stretch of natural numbers as one binary value: its gaps, 7 bits to a byte."""
+    gaps, firsts = np.diff(values, prepend=0), bounds[:-1][np.diff(bounds) > 0]
+    gaps[firsts] = values[firsts]
+    sizes = 1 + np.searchsorted(_GAP_LIMITS, gaps, side="right")
+    ends = bounds_of(sizes)
+    data = (np.repeat(gaps, sizes) >> 7 * places(ends)).astype(np.uint8) & 127
+    data[ends[1:] - 1] |= 128
+    return binary_array(data, ends[bounds])
+
+
+def unpack_gaps(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of :func:`pack_gaps`."""
+    data, byte_bounds = bytes_of(packed)
+    ends = np.append(0, np.flatnonzero(data > 127) + 1)
+    sums = bounds_of((data & 127).astype(np.int64) << 7 * places(ends))
+    bounds = np.searchsorted(ends, byte_bounds)
+    return sums[ends[1:]] - np.repeat(sums[byte_bounds[:-1]], np.diff(bounds)), bounds
+
+
+def hash_ranges(hashes: np.ndarray, count: int) -> np.ndarray:
+    """Which of ``count`` equal ranges holds each unsigned 64-bit hash."""
+    return ((hashes >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int32)
+
+
 def hash_values(values: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string or binary value, computed once per distinct value."""
     encoded = values.cast(pa.binary()).dictionary_encode()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.llm.numbering import number_rows
 from wardlens.operators.joins import broadcast_if_small
 from wardlens.sources.folders import materialize
 
@@ -29,6 +30,20 @@ def text_hash(text: Column | str = "text") -> Column:
     return F.xxhash64(or_empty(text))
 
 
+def keyed_texts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`texts_of` with a ``doc`` for each row, in the order of ids, and their total bytes.
+
+    ``doc`` is the id itself, unless ids are null or repeated.
+    """
+    texts = texts_of(docs)
+    is_key, size = texts.agg(
+        F.count_distinct("doc_id") == F.count("*"), F.sum(F.octet_length("text"))
+    ).first()
+    if is_key:
+        return texts.withColumn("doc", F.col("doc_id")), size or 0
+    return number_rows(texts, [F.asc_nulls_last("doc_id"), text_hash()], "doc").rows, size
+
+
 def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs`` that their ``verdicts`` (``doc_id``, ``text_hash``, ``kept``) keep.
 

@@ -8,9 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wardlens.llm.arrays import bounds_of, cut_words, hash_values, mix, places
+from wardlens.llm.arrays import WORD_BYTES, bounds_of, cut_words, hash_values, mix, places
 
-_IS_WORD_BYTE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -19,7 +18,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
     A to Z are lower-cased. A text of fewer than ``width`` words is one shingle; a blank one, none.
     """
-    words, word_bounds = cut_words(pc.ascii_lower(texts), _IS_WORD_BYTE)
+    words, word_bounds = cut_words(pc.ascii_lower(texts), WORD_BYTES)
     hashes, place, sizes = hash_values(words), places(word_bounds), np.diff(word_bounds)
     words_left = np.repeat(sizes, sizes) - place
     windows = hashes.copy()

@@ -5,6 +5,8 @@ Bulky outputs are reported as lengths and checksums, so that two runs can be com
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,16 @@ from wardlens.llm.importance import select_by_quality
 from wardlens.llm.jaccard.join import near_duplicate_groups
 from wardlens.llm.line_rules import clean_lines
 from wardlens.llm.packing import cut_pieces, pack
+from wardlens.llm.product_codes import encode_vectors, fit_codebooks
 from wardlens.llm.sharding import assign_shards
 from wardlens.llm.site_templates import extract_text
+from wardlens.llm.substrings import remove_repeated_spans
 from wardlens.llm.tokens import TOKEN_ID, tokenizer_file
 from wardlens.llm.tree_encoding import encode_documents
-from wardlens.sources.folders import output_folder
+from wardlens.llm.vectors import in_whole_steps
+from wardlens.llm.whitening import fit_whitening, whiten
+from wardlens.operators.joins import with_group_values
+from wardlens.sources.folders import materialize, output_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -115,3 +122,44 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("rows").alias("law"),
     )
     return assign_shards(sized, shards=16).withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the runs of 35 words that occur more than once."""
+    left = remove_repeated_spans(read_table(spark, folder, "documents"), width=35)
+    spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's four leading whitened coordinates, beside the figures of the fit."""
+    vectors = in_whole_steps(read_table(spark, folder, "embeddings"), 256)
+    model = fit_whitening(vectors, components=4)
+    measured = whiten(vectors, model).select(
+        "vec_id", "whitened", model.deviation("embedding").alias("deviation")
+    )
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return measured.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(explained, "pos").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's four-byte code and squared error, and the error of all with its label."""
+    vectors = in_whole_steps(read_table(spark, folder, "embeddings"), 1024)
+    codebooks = fit_codebooks(vectors, parts=4, size=256, rounds=4)
+    coded = materialize(encode_vectors(vectors, codebooks).select("vec_id", "label", "code", "error"))
+    listed = ",".join(map(str, codebooks.ravel().tolist()))
+    return with_group_values(coded, ["label"], F.sum("error").alias("label_error")).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(sha256(listed.encode()).hexdigest()).alias("codebooks_sha256"),
+    )

@@ -89,3 +89,25 @@ SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_siz
 FROM documents
 WINDOW same AS (PARTITION BY coalesce(text, ''))
 """
+
+REPEATED_SPANS = r"""
+WITH words AS (
+    SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word, len(words) AS n
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents)
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING) AS run
+    FROM words
+), repeats AS (
+    SELECT *, place + 34 <= n AND count(*) OVER (PARTITION BY run) > 1 AS repeated FROM windows
+), judged AS (
+    SELECT *, bool_or(repeated) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN 34 PRECEDING AND CURRENT ROW) AS removed
+    FROM repeats
+)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id)
+GROUP BY doc_id
+"""

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlens.sources.folders import Folder, output_folder
 
@@ -35,6 +36,25 @@ def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str
     return rows.mapInArrow(partial(_releasing, task), schema)
 
 
+def add_up(rows: DataFrame, task: Callable[[Batches], np.ndarray], zeros: np.ndarray) -> np.ndarray:
+    """The sum of the arrays, shaped like ``zeros``, that ``task`` makes of each partition.
+
+    Spark adds them cell by cell, so one array is collected however many partitions there are.
+    """
+    kind = "double" if zeros.dtype.kind == "f" else "long"
+    parts = map_batches(rows, partial(_cells, task), f"cell long, value {kind}")
+    cells = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    total = zeros.copy()
+    total.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
+    return total
+
+
+def _cells(task: Callable[[Batches], np.ndarray], batches: Batches) -> Batches:
+    values = task(batches).ravel()
+    used = np.flatnonzero(values)
+    yield pa.record_batch({"cell": used, "value": values[used]})
+
+
 def _releasing(task: Callable[[Batches], Batches], batches: Batches) -> Batches:
     for batch in task(batches):
         pa.default_memory_pool().release_unused()
