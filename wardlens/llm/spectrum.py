@@ -9,6 +9,7 @@ All of it happens in a basis where ``V`` is tridiagonal, so the factors need no
 from __future__ import annotations
 
 import math
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -95,8 +96,8 @@ def _converge(
     form: Tridiagonal, number: int, low: float, high: float, earlier: np.ndarray
 ) -> EigenPair:
     """Rayleigh quotient iteration, which starts again in the middle if it leaves the slice."""
-    start = np.random.default_rng(number).standard_normal(earlier.shape[1])
-    vector, shift, residuals = start, (low + high) / 2, []
+    start = partial(np.random.default_rng(number).standard_normal, earlier.shape[1])
+    vector, shift, residuals = start(), (low + high) / 2, []
     # Earlier eigenvalues are moved out of reach, though each passes its rounding on to this one.
     deflated, error = form.matrix - 2 * earlier.T @ earlier, number * form.tolerance
     for _ in range(_MAX_STEPS):
@@ -110,7 +111,7 @@ def _converge(
             return EigenPair(value, vector, residuals)
         low, high = (shift, high) if form.count_above(shift) >= number else (low, shift)
         is_on_course = is_confirmed or low < value < high
-        vector, shift = (vector, value) if is_on_course else (start, (low + high) / 2)
+        vector, shift = (vector, value) if is_on_course else (start(), (low + high) / 2)
     raise ArithmeticError(f"the counts did not confirm eigenvalue {number}")
 
 
@@ -124,6 +125,7 @@ def _solve(matrix: np.ndarray, shift: float, vector: np.ndarray) -> np.ndarray:
 
 def _unit_beside(vector: np.ndarray, earlier: np.ndarray) -> np.ndarray:
     """The direction of ``vector`` at right angles to ``earlier``. Twice makes up for rounding."""
+    vector = vector / np.abs(vector).max()
     for _ in range(2):
         vector = vector - earlier.T @ (earlier @ vector)
     return vector / np.linalg.norm(vector)
