@@ -54,7 +54,7 @@ def test_the_query_matches_brute_force_on_odd_and_random_rows(spark, tmp_path):
 @pytest.mark.parametrize("width, depth, counters", [(1, 1, 16), (3, 3, 0.3), (6, 2, 0)])
 def test_spans_are_exact_however_much_the_sketch_overestimates(spark, width, depth, counters):
     docs = list(quoting(width, 150, width))
-    with settings(spark, {BLOCK_KEYS_SETTING: "200"}):
+    with settings(spark, {BLOCK_KEYS_SETTING: "150"}):
         found = remove_repeated_spans(frame(spark, docs, DOCS), width, depth, counters)
     found = {row.doc_id: row for row in found.collect()}
     for key, words, removed in by_brute_force(docs, width):

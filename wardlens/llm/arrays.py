@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -11,6 +13,9 @@ WORD_BYTES = np.array([not bytes([byte]).isspace() for byte in range(256)])
 
 _GAP_LIMITS = 2 ** np.arange(7, 63, 7)
 
+# Gaps are packed in steps of about this many, whose working arrays stay in the processor's cache.
+_GAPS_PER_STEP = 2**15
+
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the string or binary ``values`` in a row, and the bounds of each value."""
@@ -80,6 +85,28 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
 
 def pack_gaps(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Each ascending stretch of natural numbers as one binary value: its gaps, 7 bits to a byte."""
+    return pa.concat_arrays(
+        _pack_gaps(values[bounds[first] : bounds[end]], bounds[first : end + 1] - bounds[first])
+        for first, end in _steps(bounds)
+    )
+
+
+def unpack_gaps(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of :func:`pack_gaps`."""
+    data, bounds = bytes_of(packed)
+    steps = [
+        _unpack_gaps(data[bounds[first] : bounds[end]], bounds[first : end + 1] - bounds[first])
+        for first, end in _steps(bounds)
+    ]
+    values, sizes = map(np.concatenate, zip(*steps))
+    return values, bounds_of(sizes)
+
+
+def _steps(bounds: np.ndarray) -> list[tuple[int, int]]:
+    return list(pairwise(run_bounds(bounds[:-1] // _GAPS_PER_STEP).tolist())) or [(0, 0)]
+
+
+def _pack_gaps(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     gaps, firsts = np.diff(values, prepend=0), bounds[:-1][np.diff(bounds) > 0]
     gaps[firsts] = values[firsts]
     sizes = 1 + np.searchsorted(_GAP_LIMITS, gaps, side="right")
@@ -89,13 +116,17 @@ def pack_gaps(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return binary_array(data, ends[bounds])
 
 
-def unpack_gaps(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The inverse of :func:`pack_gaps`."""
-    data, byte_bounds = bytes_of(packed)
+def _unpack_gaps(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ends = np.append(0, np.flatnonzero(data > 127) + 1)
     sums = bounds_of((data & 127).astype(np.int64) << 7 * places(ends))
-    bounds = np.searchsorted(ends, byte_bounds)
-    return sums[ends[1:]] - np.repeat(sums[byte_bounds[:-1]], np.diff(bounds)), bounds
+    sizes = np.diff(np.searchsorted(ends, bounds))
+    return sums[ends[1:]] - np.repeat(sums[bounds[:-1]], sizes), sizes
+
+
+def keep_packed(values: np.ndarray, bounds: np.ndarray, is_kept: np.ndarray) -> pa.Array:
+    """:func:`pack_gaps` of what each stretch keeps."""
+    kept = np.flatnonzero(is_kept)
+    return pack_gaps(values[kept], np.searchsorted(kept, bounds))
 
 
 def hash_ranges(hashes: np.ndarray, count: int) -> np.ndarray:

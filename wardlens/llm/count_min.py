@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.llm.arrays import bounds_of, mix, pack_gaps, unpack_gaps
+from wardlens.llm.arrays import keep_packed, mix, pack_gaps, unpack_gaps
 from wardlens.llm.blocks import Blocks, addressed, block_count, block_keys
 
 
@@ -65,8 +65,7 @@ def merge(sketches: pa.Table) -> pa.Table:
     cells, bounds = unpack_gaps(sketches["cells"])
     merged = np.sort(cells)
     is_full = _is_in(cells, merged[1:][merged[1:] == merged[:-1]])
-    answers = pack_gaps(cells[is_full], bounds_of(is_full)[bounds])
-    return sketches.select(["block"]).append_column("cells", answers)
+    return sketches.select(["block"]).append_column("cells", keep_packed(cells, bounds, is_full))
 
 
 def reaches_two(cells: np.ndarray, answers: pa.Table) -> np.ndarray:

@@ -11,6 +11,7 @@ shuffle many times the corpus. So the texts are dealt out to blocks once, and re
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 from hashlib import blake2b
 
@@ -28,19 +29,25 @@ from wardlens.llm.arrays import (
     cut_words,
     hash_ranges,
     hash_values,
+    keep_packed,
     numbers_of,
     owners,
+    pack_gaps,
     run_bounds,
+    unpack_gaps,
 )
 from wardlens.llm.blocks import BYTES_PER_WORD, Blocks, addressed
 from wardlens.llm.count_min import CountMin, reaches_two
 from wardlens.llm.documents import keyed_texts
+from wardlens.llm.tasks import text_batches
 
 # Odd, so that its powers can be divided out of a 64-bit sum again.
 _BASE = 0x9E3779B97F4A7C15
 
+# A block's texts are read in steps of this size, which keeps the working arrays small.
+_BYTES_PER_STEP = 2**20
+
 _DIGEST = np.dtype([("high", "<u8"), ("low", "<u8")])
-_PLACE = np.dtype("<i4")
 _RESULT = (
     "doc_id long, text string, n_words long, n_removed long, "
     "spans array<struct<start: long, end: long>>"
@@ -68,7 +75,7 @@ def remove_repeated_spans(
     sketch = CountMin.sized(docs.sparkSession, size / BYTES_PER_WORD, depth, counters_per_window)
     blocks = Blocks(texts, sketch.shards)
 
-    estimates = sketch.merged(blocks, lambda block: sketch.cells(_Windows(block, width).hashes()))
+    estimates = sketch.merged(blocks, lambda block: _cells(sketch, _windows(block, width)))
     suspects = blocks.map(
         partial(_post_suspects, sketch, width),
         "shard int, block int, digests binary, places binary, settled binary",
@@ -79,13 +86,13 @@ def remove_repeated_spans(
 
 
 class _Windows:
-    """The windows of one block. Each goes by its *place*, the number of its first word there."""
+    """The windows of some texts. Each goes by its *place*, the number of its first word."""
 
-    def __init__(self, block: pa.RecordBatch, width: int) -> None:
-        self._words, bounds = cut_words(block["text"], WORD_BYTES)
-        self._width = width
+    def __init__(self, texts: pa.Array, width: int) -> None:
+        self._words, bounds = cut_words(texts, WORD_BYTES)
+        self._width, self.n_words = width, len(self._words)
         text_ends = np.repeat(bounds[1:], np.diff(bounds))
-        self.places = np.flatnonzero(np.arange(len(text_ends)) + width <= text_ends)
+        self.places = np.flatnonzero(np.arange(self.n_words) + width <= text_ends)
 
     def hashes(self) -> np.ndarray:
         """A polynomial hash of every window, as the difference of two running sums."""
@@ -106,31 +113,49 @@ class _Windows:
         return np.cumprod(np.full(len(self._words), base, np.uint64))
 
 
+def _windows(block: pa.RecordBatch, width: int) -> Iterator[_Windows]:
+    for batch in text_batches([block], size=_BYTES_PER_STEP):
+        yield _Windows(batch["text"], width)
+
+
+def _cells(sketch: CountMin, steps: Iterable[_Windows]) -> np.ndarray:
+    return np.hstack([sketch.cells(windows.hashes()) for windows in steps])
+
+
+def _suspects(
+    sketch: CountMin, steps: list[_Windows], estimates: pa.Table
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places in the block, and the digests, of the windows estimated to be repeated."""
+    is_suspect, first_word = reaches_two(_cells(sketch, steps), estimates), 0
+    for windows in steps:
+        own, is_suspect = np.split(is_suspect, [len(windows.places)])
+        yield first_word + windows.places[own], windows.digests(windows.places[own])
+        first_word += windows.n_words
+
+
 def _post_suspects(
     sketch: CountMin, width: int, block: pa.RecordBatch, estimates: pa.Table
 ) -> pa.Table:
-    """Ask about each distinct window that is estimated to be repeated."""
-    windows = _Windows(block, width)
-    places = windows.places[reaches_two(sketch.cells(windows.hashes()), estimates)]
-    digests = windows.digests(places)
+    """Ask about each distinct suspect."""
+    steps = list(_windows(block, width))
+    places, digests = map(np.concatenate, zip(*_suspects(sketch, steps, estimates)))
     firsts, is_repeated = _groups(digests)
-    rows, bounds = addressed(block, hash_ranges(digests["high"][firsts], sketch.shards))
+    shards = hash_ranges(digests["high"][firsts], sketch.shards)
+    rows, bounds = addressed(block, shards)
+    asked = firsts[np.lexsort([firsts, shards])]
 
     # Repeats within the block need no answer. They ride along to the last pass in even shares.
-    settled = places[is_repeated].astype(_PLACE)
-    shares = np.linspace(0, len(settled), len(bounds)).astype(np.int64)
+    shares = np.linspace(0, is_repeated.sum(), len(bounds)).astype(np.int64)
     return (
-        rows.append_column("digests", binary_array(digests[firsts], bounds))
-        .append_column("places", binary_array(places[firsts].astype(_PLACE), bounds))
-        .append_column("settled", binary_array(settled, shares))
+        rows.append_column("digests", binary_array(digests[asked], bounds))
+        .append_column("places", pack_gaps(places[asked], bounds))
+        .append_column("settled", pack_gaps(places[is_repeated], shares))
     )
 
 
 def _group_exactly(suspects: pa.Table) -> pa.Table:
-    digests, bounds = numbers_of(suspects["digests"], _DIGEST)
-    _, is_repeated = _groups(digests)
-    places = numbers_of(suspects["places"], _PLACE)[0][is_repeated]
-    answers = binary_array(places, bounds_of(is_repeated)[bounds])
+    _, is_repeated = _groups(numbers_of(suspects["digests"], _DIGEST)[0])
+    answers = keep_packed(*unpack_gaps(suspects["places"]), is_repeated)
     return suspects.select(["block", "settled"]).append_column("places", answers)
 
 
@@ -144,25 +169,36 @@ def _groups(digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cut_out(width: int, block: pa.RecordBatch, repeats: pa.Table) -> pa.Table:
-    data, text_bounds = bytes_of(block["text"])
+    places = np.concatenate([unpack_gaps(repeats[name])[0] for name in ("places", "settled")])
+    results = []
+    for batch in text_batches([block], size=_BYTES_PER_STEP):
+        results.append(_without_windows(batch, places, width))
+        places -= results[-1]["n_words"].sum().as_py()
+    return pa.Table.from_batches(results)
+
+
+def _without_windows(batch: pa.RecordBatch, places: np.ndarray, width: int) -> pa.RecordBatch:
+    """Remove the windows at those ``places`` that lie in ``batch``."""
+    data, text_bounds = bytes_of(batch["text"])
     in_word = WORD_BYTES[data]
     # A part is a word with the space after it, or the space at the start of a text.
     parts, part_bounds = cut(data, text_bounds, in_word & ~np.roll(in_word, 1))
     is_word = in_word[bytes_of(parts)[1][:-1]]
     word_bounds = bounds_of(is_word)[part_bounds]
 
-    places = np.concatenate([numbers_of(repeats[name], _PLACE)[0] for name in ("places", "settled")])
     reach = np.zeros(word_bounds[-1], np.int64)
-    reach[places] = places.astype(np.int64) + width
+    places = places[(places >= 0) & (places < len(reach))]
+    reach[places] = places + width
     is_removed = np.maximum.accumulate(reach) > np.arange(len(reach))
 
     stays = np.ones(len(parts), bool)
     stays[is_word] = ~is_removed
     left, left_bounds = bytes_of(parts.filter(stays))
-    return pa.table(
+    texts = binary_array(left, left_bounds[bounds_of(stays)[part_bounds]])
+    return pa.record_batch(
         {
-            "doc_id": block["doc_id"],
-            "text": binary_array(left, left_bounds[bounds_of(stays)[part_bounds]]).view(pa.string()),
+            "doc_id": batch["doc_id"],
+            "text": texts.view(pa.string()),
             "n_words": np.diff(word_bounds),
             "n_removed": np.diff(bounds_of(is_removed)[word_bounds]),
             "spans": _spans(is_removed, word_bounds),
