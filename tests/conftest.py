@@ -8,6 +8,7 @@ from tests.support import messy, ward
 from tests.support.tables import write_tables
 from wardlens.operators.hot_groups import HOT_GROUP_ROWS_SETTING
 from wardlens.session import create_session
+from wardlens.sources import tables
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +35,12 @@ def strained(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def new_process(monkeypatch: pytest.MonkeyPatch):
+    """Call it to forget which folders have been written, as a process that starts anew would."""
+    return lambda: monkeypatch.setattr(tables, "_written_in_this_run", {})
+
+
 def sample_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
@@ -50,6 +57,11 @@ def medium_data() -> str:
     return sample_folder("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data() -> str:
+    return sample_folder("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def ward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("ward"), **ward.TABLES)

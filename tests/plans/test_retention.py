@@ -1,6 +1,7 @@
 """Archiving old days and repairing dated tables: what is stored, also after stops and reruns."""
 
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tests.support.tables import event, feed_line, write_tables
 from wardlens import jobs
 from wardlens.plans.ingest import retention
 from wardlens.sources.schemas import FACT, VERSION_DATES
-from wardlens.sources.tables import StoredTable
+from wardlens.sources.tables import UNUSED_LIST, StoredTable
 from wardlens.sources.warehouse import Warehouse
 
 LOADED = [event(key, f"2013-11-{day} 07:00:00") for key, day in enumerate([23, 24, 25, 25])]
@@ -26,22 +27,42 @@ TIERS = [
 
 @pytest.fixture
 def archive(spark, tmp_path):
-    def run(*corrections, feed_id=5):
+    def run(*corrections, feed_id=5, job=partial(jobs.archive_old_days, as_of="2013-12-01")):
         feed = [(feed_id + n, None, feed_line(row)) for n, row in enumerate(corrections)]
         tables = {FACT: [*LOADED, LOADED[0], NO_REAL_DAY], "event_feed": feed}
         source = write_tables(tmp_path / f"source-{feed_id}", **tables)
-        return sorted(rows(jobs.archive_old_days(spark, source, as_of="2013-12-01", output=tmp_path)))
+        return sorted(rows(job(spark, source, output=tmp_path)))
 
     return run
 
 
-def test_old_days_move_and_their_storage_is_freed(spark, archive, tmp_path):
+@pytest.mark.parametrize("stored_before", [False, True])
+def test_old_days_move_and_their_storage_is_freed(spark, archive, tmp_path, stored_before):
+    if stored_before:
+        archive(MOVED_BACK, job=jobs.upsert_events)
     assert archive(MOVED_BACK) == TIERS
     assert StoredTable(spark, tmp_path / FACT).unused_folders() == []
     on_disk = [str(file) for file in tmp_path.glob(f"{FACT}/data/**/*.parquet")]
     assert sorted(rows(spark.read.parquet(*on_disk).select(f"{FACT}_key"))) == [(2,), (9,)]
 
 
+def test_what_another_process_wrote_is_listed_exactly_and_left(spark, archive, tmp_path, new_process):
+    archive(MOVED_BACK, job=jobs.upsert_events)
+    new_process()
+    data = tmp_path / FACT / "data"
+    for folder in (data, next(data.glob("write=*"))):
+        (folder / "readme.txt").write_text("not the table's")
+    before = set(data.rglob("*"))
+
+    assert archive(MOVED_BACK) == TIERS
+    assert before <= set(data.rglob("*"))
+    listed = (tmp_path / FACT / UNUSED_LIST).read_text().splitlines()
+    needed = StoredTable(spark, tmp_path / FACT).folders()
+    assert sorted(listed + needed) == sorted({str(file.parent.parent) for file in data.rglob("part-*")})
+    on_disk = spark.read.option("recursiveFileLookup", True).parquet(*needed)
+    assert sorted(rows(on_disk.select(f"{FACT}_key"))) == [(2,), (9,)]
+
+
 def test_reruns_and_late_corrections_keep_each_row_once(archive):
     archive(MOVED_BACK)
     assert archive(LOADED[3], feed_id=1) == TIERS
@@ -61,6 +82,7 @@ def test_live_days_stay_until_a_sound_copy_is_verified(spark, archive, tmp_path,
         archive(MOVED_BACK)
     assert StoredTable(spark, tmp_path / FACT).read().count() == 5
     assert archive(MOVED_BACK) == TIERS
+    assert StoredTable(spark, tmp_path / FACT).unused_folders() == []
 
 
 def test_an_older_version_resumes_and_broken_rows_are_set_aside(spark, tmp_path):

@@ -43,6 +43,12 @@ def test_a_write_that_fails_or_miscounts_or_strays_is_never_seen(spark, table):
     assert values(table.read()) == "abcd"
 
 
+def test_a_staged_write_is_neither_seen_nor_unused_until_it_is_published(spark, table):
+    publish = table.stage(frame(spark, [(2, 1, "e")], SCHEMA), [2], expected_rows=1)
+    assert (values(table.read()), table.unused_folders()) == ("abcd", [])
+    assert values(publish().read()) == "abde"
+
+
 def test_revising_withdraws_whole_groups_and_compacting_keeps_the_result(spark, table):
     groups = frame(spark, [(1, None, ""), (None, 1, "")], SCHEMA)
     table.revise(groups, frame(spark, [(1, None, "e"), (1, None, "f"), (3, 1, "g")], SCHEMA))
@@ -72,7 +78,8 @@ def test_replacing_removes_no_file(spark, table):
     assert before <= set(Path(table.path).rglob("*"))
 
 
-def test_a_run_frees_its_own_superseded_folders_and_only_lists_those_of_others(spark, table):
+def test_a_run_frees_its_own_superseded_folders_and_lists_those_of_others(spark, table, new_process):
+    new_process()
     (first,), later_run = table.folders([2]), StoredTable(spark, table.path, BY_DAY)
     (second,) = later_run.replace(frame(spark, [(2, 1, "e")], SCHEMA), [2]).folders([2])
     later_run.replace(frame(spark, [(2, 1, "f")], SCHEMA), [2])

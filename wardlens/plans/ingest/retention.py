@@ -15,6 +15,7 @@ from wardlens.plans.ingest.upserts import StoredFact
 from wardlens.sources.buckets import BY_FACT_KEY
 from wardlens.sources.folders import output_folder
 from wardlens.sources.schemas import DATE_KEY, FACT_COLUMNS, FACT_KEY
+from wardlens.sources.tables import UNUSED_LIST
 from wardlens.sources.warehouse import Source, Warehouse
 
 _log = logging.getLogger(__name__)
@@ -38,7 +39,8 @@ def archive_old_days(
     day goes only after its copy has been read back and compared, and a run that was stopped at any
     point can simply be repeated. Corrections that come later still reach archived rows.
 
-    Only folders that this run wrote are removed. Those that earlier runs left unused are logged.
+    Folders that this process wrote are removed, whichever job wrote them. Those that other processes
+    wrote are not: each tier's ``unused_folders.txt`` names them, and they can be deleted from there.
     """
     warehouse = Warehouse.of(spark, source)
     fact = StoredFact(spark, output_folder(spark, output, "fact"), warehouse.events)
@@ -49,11 +51,12 @@ def archive_old_days(
     expired = [day for day in fact.table.days() if day in archived or _date_of(day) <= last_expired]
     _copy_to_archive(fact, expired)
     _verify(fact, expired)
-    fact.table.replace(fact.table.read([]), expired).compact().free()
-    for folder in fact.table.unused_folders():
-        _log.warning("no longer needed: %s", folder)
+    fact.table.replace(fact.table.read([]), expired).compact()
 
     tiers = {"live": fact.table, "archive": fact.archive}
+    for table in tiers.values():
+        if unused := table.free().list_unused():
+            _log.warning("%d folders can be deleted: see %s/%s", len(unused), table.path, UNUSED_LIST)
     rows = union_all(table.read().withColumn("tier", F.lit(tier)) for tier, table in tiers.items())
     return rows.groupBy("tier", DATE_KEY).agg(
         F.count("*").alias("row_count"),

@@ -7,15 +7,17 @@ written last says which folders make up each day::
     <table>/data/write=000000002-1f0c9a2e/group_date_key=20131120/part-*.parquet
     <table>/versions/000000002.json
 
-A run frees only the folders that it wrote itself; :meth:`StoredTable.unused_folders` lists those
-that earlier runs left. One process writes a table at a time.
+A *run* is the life of one process. It frees only folders that it wrote itself, by whichever job.
+Those that earlier runs left are never touched; :meth:`StoredTable.list_unused` records them for
+whoever administers the storage. One process writes a table at a time.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import threading
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -41,6 +43,12 @@ VERSIONS_KEPT = 64
 _WRITE, _WITHDRAWN = "write", "withdrawn"
 _WHOLE_TABLE = ""
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_WRITE_FOLDER = re.compile(rf"{_WRITE}=(\d{{9}})-[0-9a-f]{{16}}")
+
+UNUSED_LIST = "unused_folders.txt"
+
+# Per table, the day folders that this run wrote, and the last version that used each.
+_written_in_this_run: dict[str, dict[tuple[NewFolder, str], int]] = {}
 
 
 class RowCountError(ValueError):
@@ -84,8 +92,7 @@ class StoredTable:
         self._versions = Folder(spark, f"{self.path}/versions")
         self._last_seen = 0
         self._publishing = threading.Lock()
-        # The day folders written through this object, and the last version that used each.
-        self._own: dict[tuple[NewFolder, str], int] = {}
+        self._own = _written_in_this_run.setdefault(self._versions.uri(), {})
 
     def exists(self) -> bool:
         return self._current().number > 0
@@ -102,14 +109,25 @@ class StoredTable:
         return self._folders(self._current(), days)
 
     def unused_folders(self) -> list[str]:
-        """The folders that the table no longer needs, for an outside retention tool to remove."""
+        """The folders of superseded and abandoned writes, but none that is under way or foreign."""
         version, found = self._current(), set()
         for write in Folder(self.spark, f"{self.path}/data").names():
-            path = f"{self.path}/data/{write}"
-            entries = Folder(self.spark, path).names()
-            found |= {f"{path}/{entry}" if "=" in entry else path for entry in entries}
+            if (match := _WRITE_FOLDER.fullmatch(write)) and int(match[1]) <= version.number:
+                path = f"{self.path}/data/{write}"
+                entries = Folder(self.spark, path).names()
+                found |= {f"{path}/{e}" for e in entries if e.startswith(f"{version.divided_by}=")}
+                found |= {path for entry in entries if entry.startswith("part-")}
         return sorted(found - set(self._folders(version, None)))
 
+    def list_unused(self) -> list[str]:
+        """Write :meth:`unused_folders`, one per line, to the table's ``unused_folders.txt``.
+
+        No later version can use such a folder again, so the list stays safe to act on.
+        """
+        unused = self.unused_folders()
+        Folder(self.spark, self.path).update_text(UNUSED_LIST, "".join(f"{u}\n" for u in unused))
+        return unused
+
     def read(self, days: Days | None = None, where: Column | None = None) -> DataFrame:
         """The table, or the given days of it, as it is now. Later writes do not change it.
 
@@ -142,19 +160,36 @@ class StoredTable:
 
         Several threads may replace different days at once.
         """
+        return self.stage(rows, days, notes, expected_rows, rows_per_file)()
+
+    def stage(
+        self,
+        rows: DataFrame,
+        days: Days | None = None,
+        notes: Notes | None = None,
+        expected_rows: int | None = None,
+        rows_per_file: int | None = None,
+    ) -> Callable[[], StoredTable]:
+        """Write and check a :meth:`replace`. Readers see it once the result is called."""
         written = self._write(rows, rows_per_file)
-        with self._publishing:
-            version = self._next(rows.schema, notes)
-            replaced = set(version.writes) if days is None else _day_folders(version, days)
-            if days is not None and (stray := written.keys() - replaced):
-                raise ValueError(f"rows outside the days to replace: {', '.join(sorted(stray))}")
-            kept = {day: names for day, names in version.writes.items() if day not in replaced}
-            version.writes = kept | written
-            if expected_rows is not None:
-                found = self._load(version, self._folders(version, days)).count()
-                if found != expected_rows:
-                    raise RowCountError(f"{self.path}: wrote {found} rows, not {expected_rows}")
-            return self._publish(version)
+        draft = self._next(rows.schema, None)
+        draft.writes = written
+        if days is not None and (stray := written.keys() - _day_folders(draft, days)):
+            raise ValueError(f"rows outside the days to replace: {', '.join(sorted(stray))}")
+        if expected_rows is not None:
+            found = self._load(draft, self._folders(draft, None)).count()
+            if found != expected_rows:
+                raise RowCountError(f"{self.path}: wrote {found} rows, not {expected_rows}")
+
+        def publish() -> StoredTable:
+            with self._publishing:
+                version = self._next(rows.schema, notes)
+                replaced = set(version.writes) if days is None else _day_folders(version, days)
+                kept = {day: names for day, names in version.writes.items() if day not in replaced}
+                version.writes = kept | written
+                return self._publish(version)
+
+        return publish
 
     def note(self, notes: Notes) -> StoredTable:
         """Publish ``notes`` without changing a row."""
@@ -182,7 +217,7 @@ class StoredTable:
         return self.replace(self.read(days), days)
 
     def free(self, versions_kept: int = 1) -> StoredTable:
-        """Remove what was written through this object and is in none of the last ``versions_kept``.
+        """Remove what this run wrote to the table and is in none of the last ``versions_kept``.
 
         A DataFrame that was read from an older version stops working.
         """
