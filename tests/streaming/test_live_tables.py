@@ -4,7 +4,6 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from tests.support.compare import files_scanned, rows
 from tests.support.tables import event, feed_line, write_table
@@ -30,7 +29,7 @@ def deliver(spark, ward_data, tmp_path):
             write_table(inbox / f"{next(numbers)}.parquet", kind.follows, delivered)
         table = kind(spark, ward_data, tmp_path / "live")
         table.start(follow_folder(spark, kind.follows, inbox)).awaitTermination()
-        return sorted(rows(table.read().select(*columns)))
+        return sorted(rows(table.read().selectExpr(*columns)))
 
     return run
 
@@ -67,7 +66,7 @@ LINES = [(key, None, feed_line(event(100 + key, "07:00:00"))) for key in range(3
 THREE_BATCHES = {
     LiveHourlyVisits: (["hour_of_day_military"], STAYS, [("09",)]),
     LiveLocationBoard: (["in_room_duration", "stay_count"], STAYS, [(120, 3)]),
-    LiveFact: ([F.count("*"), F.count("feed_id")], LINES, [(28, 3)]),
+    LiveFact: (["count(*)", "count(feed_id)"], LINES, [(28, 3)]),
     LiveCoPresence: (
         ["a_key", "b_key"],
         [event(key, f"07:00:0{key}", staff=key) for key in (1, 2, 3)],
@@ -118,12 +117,28 @@ def test_a_batch_scans_only_the_buckets_of_its_keys(deliver, monkeypatch, kind,
         scanned.append((len(near.collect()), max(files_scanned(near))))
         return near
 
-    deliver(kind, [F.count("*")], *map(row, range(1, 9)))
+    deliver(kind, ["count(*)"], *map(row, range(1, 9)))
     monkeypatch.setattr(KeyBuckets, "read_near", watched)
-    deliver(kind, [F.count("*")], row(1), row(9))
+    deliver(kind, ["count(*)"], row(1), row(9))
     assert scanned == [(1, 1)]
 
 
+@pytest.mark.parametrize("last", ["table", "tails"])
+def test_the_report_catches_up_when_a_stop_follows_its_visits(deliver, monkeypatch, last):
+    table, publish = (LiveHourlyVisits, ["hour_of_day_military"]), StoredTable._publish
+
+    def stop(stored, version):
+        if stored.path.endswith(last):
+            raise InterruptedError
+        return publish(stored, version)
+
+    deliver(*table, event(1, "08:00:00", 120))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(StoredTable, "_publish", stop)
+        deliver(*table, event(2, "07:59:30", 30))
+    assert deliver(*table) == [("07",)]
+
+
 def test_an_hour_loses_its_row_when_the_visit_turns_out_to_start_earlier(deliver):
     table = LiveHourlyVisits, ["hour_of_day_military", "num_of_staff"]
     assert deliver(*table, event(1, "08:00:00", 120)) == [("08", 1)]

@@ -34,7 +34,7 @@ class LiveOverdueCalls(RegroupedTable):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return call_events(stream, self.warehouse)
 
-    def compute(self, events: DataFrame, batch_id: int) -> DataFrame:
+    def compute(self, events: DataFrame) -> DataFrame:
         wait = F.col("wait_seconds")
         status = F.when(wait.isNull(), "unanswered").when(wait > self.limit, "late")
         calls = match_responses(events).drop("responder_key").withColumn("status", status)

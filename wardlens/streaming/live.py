@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlens.operators.joins import join_on
 from wardlens.session import side_by_side
-from wardlens.sources.buckets import BUCKET, BY_LOCATION, KeyBuckets
+from wardlens.sources.buckets import BUCKET, KeyBuckets
 from wardlens.sources.folders import materialize, short_lived_results
-from wardlens.sources.schemas import DATE_KEY, FACT
-from wardlens.sources.tables import BY_DAY, StoredTable
+from wardlens.sources.schemas import FACT
+from wardlens.sources.tables import StoredTable
 from wardlens.sources.warehouse import Source, Warehouse
 from wardlens.streaming.files import REPLAY_BATCHES, replay_table
 
@@ -73,54 +73,46 @@ class RegroupedTable(LiveTable):
     """A live table whose rows for one group depend only on that group's events.
 
     Arrivals are logged to a table instead of to per-key state, where one task would have to hold
-    a whole group. Each batch reads back the groups that it touches, from just their days and
-    ``buckets``, and hands them to the same operators as the batch jobs use.
+    a whole group. Each batch reads back the groups that it touches, from just their ``buckets``,
+    and its result replaces their rows.
     """
 
     group: ClassVar[tuple[str, ...]]
-    buckets: ClassVar[KeyBuckets] = BY_LOCATION
-
-    # Whether a batch only adds rows. Otherwise its rows replace those of the groups it touches.
-    only_adds: ClassVar[bool] = False
+    buckets: ClassVar[KeyBuckets]
 
     def __init__(self, spark: SparkSession, source: Source, folder: str) -> None:
         super().__init__(spark, source, folder)
-        layout = (*BY_DAY, BUCKET) if DATE_KEY in self.group else (BUCKET,)
-        keys = () if self.only_adds else (*self.group, BUCKET)
-        order = [name for name in self.group if name != DATE_KEY]
-        self.log = StoredTable(spark, f"{self.folder}/arrivals", layout, sort_by=order)
-        self.table = StoredTable(spark, f"{self.folder}/table", layout, keys)
+        self.log = StoredTable(spark, f"{self.folder}/arrivals", [BUCKET], sort_by=self.group)
+        self.table = StoredTable(spark, f"{self.folder}/table", [BUCKET], (*self.group, BUCKET))
 
     @abstractmethod
-    def compute(self, events: DataFrame, batch_id: int) -> DataFrame:
+    def compute(self, events: DataFrame) -> DataFrame:
         """The rows to publish, given all events so far of the touched groups."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(self.buckets.tag(batch.withColumn(BATCH, F.lit(batch_id))))
+        events = arrived = materialize(self.buckets.tag(batch.withColumn(BATCH, F.lit(batch_id))))
+        groups, notes = arrived.select(*self.group, BUCKET).distinct(), {BATCH: batch_id}
+        if self.log.exists():
+            earlier = self.buckets.read_near(self.log, arrived).where(F.col(BATCH) < batch_id)
+            events = join_on(earlier, groups, self.group, "left_semi").unionByName(arrived)
 
         def log() -> None:
-            if not _has_batch(self.log, batch_id):
-                self.log.append(arrived, notes={BATCH: batch_id})
+            if not has_batch(self.log, batch_id):
+                self.log.append(arrived, notes)
+
+        def publish() -> None:
+            rows = self.buckets.tag(self.compute(events.drop(BUCKET)))
+            if not self.table.exists():
+                self.table.append(rows, notes)
+            elif not has_batch(self.table, batch_id):
+                self.table.revise(groups, rows, notes)
 
-        side_by_side(self.spark, log, lambda: self._publish(arrived, batch_id))
+        side_by_side(self.spark, log, publish)
 
     def read(self) -> DataFrame:
         return self.table.read().drop(BUCKET)
 
-    def _publish(self, arrived: DataFrame, batch_id: int) -> None:
-        if _has_batch(self.table, batch_id):
-            return
-        groups, events = arrived.select(*self.group, BUCKET).distinct(), arrived
-        if self.log.exists():
-            earlier = self.buckets.read_near(self.log, arrived).where(F.col(BATCH) < batch_id)
-            events = join_on(earlier, groups, self.group, "left_semi").unionByName(arrived)
-        rows, notes = self.compute(events.drop(BUCKET), batch_id), {BATCH: batch_id}
-        if self.only_adds or not self.table.exists():
-            self.table.append(self.buckets.tag(rows), notes)
-        else:
-            self.table.revise(groups, self.buckets.tag(rows), notes)
-
 
-def _has_batch(table: StoredTable, batch_id: int) -> bool:
+def has_batch(table: StoredTable, batch_id: int) -> bool:
     """Whether ``table`` already holds the effect of that batch."""
     return table.notes().get(BATCH, -1) >= batch_id

@@ -5,61 +5,73 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.clock import DAY, date_key, from_second, to_second
+from wardlens.functions.clock import DAY, date_key
 from wardlens.operators.overlaps import pair_overlaps
-from wardlens.operators.spans import split_spans, staff_spans
+from wardlens.operators.spans import staff_spans
 from wardlens.plans.network.contacts import at_bedside
 from wardlens.plans.presence.overlap import LONGER_THAN
-from wardlens.sources.folders import output_folder
-from wardlens.sources.schemas import DATE_KEY, FACT_KEY
+from wardlens.session import side_by_side
+from wardlens.sources.folders import materialize, output_folder
+from wardlens.sources.schemas import FACT_KEY
+from wardlens.sources.slots import QUARTER, SLOT, quarter_day, read_during, with_slots
+from wardlens.sources.tables import StoredTable
 from wardlens.sources.warehouse import Source
 from wardlens.streaming.files import REPLAY_BATCHES
-from wardlens.streaming.live import BATCH, RegroupedTable
+from wardlens.streaming.live import BATCH, LiveTable, has_batch
 
 _WHO = ["staff_key", "service_level_key"]
+_STAY = ["location_key", "key", *_WHO, "event_time", "start", "end"]
 
 
-class LiveCoPresence(RegroupedTable):
+class LiveCoPresence(LiveTable):
     """The ordered pairs of overlapping stays at a bed, by different people or roles.
 
-    A stay is logged under every calendar day that it reaches into, and a pair is found under the
-    day on which its second stay starts. So a batch needs only the days of its own stays.
+    A stay is logged under the time slots that it reaches into. A batch reads only the slots that
+    its own stays reach into, whether they are recent or days late.
     """
 
-    group = ("location_key", DATE_KEY)
-    only_adds = True
+    def __init__(self, spark: SparkSession, source: Source, folder: str) -> None:
+        super().__init__(spark, source, folder)
+        self.log = StoredTable(spark, f"{self.folder}/arrivals", [SLOT])
+        self.table = StoredTable(spark, f"{self.folder}/table", [QUARTER])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        stays = staff_spans(at_bedside(stream, self.warehouse), LONGER_THAN).select(
-            "location_key",
-            F.col(FACT_KEY).alias("key"),
-            *_WHO,
-            "event_time",
-            "start",
-            "end",
-            F.col("end").alias("leaves"),
-        )
-        pieces = split_spans(stays, DAY, "day")
-        return pieces.withColumn(DATE_KEY, date_key(from_second(F.col("day")))).drop("day")
-
-    def compute(self, events: DataFrame, batch_id: int) -> DataFrame:
-        stays = events.groupBy(*events.drop(BATCH).columns)
-        stays = stays.agg((F.min(BATCH) == batch_id).alias("is_new"))
-        # A new stay meets every later start; an old one meets only the new ones.
-        meets = F.when(F.col("is_new"), F.lit([True, False])).otherwise(F.lit([True]))
-        starts = stays.where(F.col("start") == to_second(F.col("event_time")))
-        starts = starts.withColumn("is_new", F.explode(meets))
-        pairs = pair_overlaps(stays, starts, [*self.group, "is_new"], differing=_WHO)
-
-        person, role = (F.col(f"a_{name}") != F.col(f"b_{name}") for name in _WHO)
-        overlap = F.least("a_leaves", "b_leaves") - F.col("b_start")
-        in_order = F.col("a_event_time") <= F.col("b_event_time")
-        return pairs.where((person | role) & in_order & (overlap > LONGER_THAN)).select(
-            DATE_KEY, "a_key", "b_key", "location_key", overlap.alias("overlap_seconds")
-        )
+        stays = staff_spans(at_bedside(stream, self.warehouse), LONGER_THAN)
+        return stays.withColumnRenamed(FACT_KEY, "key").select(*_STAY)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        stays = arrived = materialize(batch.distinct().withColumn(BATCH, F.lit(batch_id)))
+        if self.log.exists():
+            stays = arrived.unionByName(read_during(self.log, arrived).drop(SLOT))
+
+        def log() -> None:
+            if not has_batch(self.log, batch_id):
+                self.log.append(with_slots(arrived), {BATCH: batch_id})
+
+        def publish() -> None:
+            if not has_batch(self.table, batch_id):
+                distinct = stays.groupBy(*_STAY).agg((F.min(BATCH) == batch_id).alias("is_new"))
+                self.table.append(_new_pairs(distinct), {BATCH: batch_id})
+
+        side_by_side(self.spark, log, publish)
 
     def read(self) -> DataFrame:
-        return super().read().drop(DATE_KEY)
+        return self.table.read().drop(QUARTER)
+
+
+def _new_pairs(stays: DataFrame) -> DataFrame:
+    # A new stay meets every later start; an old one meets only the new ones.
+    meets = F.when(F.col("is_new"), F.lit([True, False])).otherwise(F.lit([True]))
+    starts = stays.withColumn("is_new", F.explode(meets))
+    pairs = pair_overlaps(stays, starts, ["location_key", "is_new"], differing=_WHO)
+
+    person, role = (F.col(f"a_{name}") != F.col(f"b_{name}") for name in _WHO)
+    overlap = F.least("a_end", "b_end") - F.col("b_start")
+    in_order = F.col("a_event_time") <= F.col("b_event_time")
+    quarter = quarter_day(date_key(F.col("b_event_time")), F.col("b_start") % DAY)
+    return pairs.where((person | role) & in_order & (overlap > LONGER_THAN)).select(
+        "a_key", "b_key", "location_key", overlap.alias("overlap_seconds"), quarter.alias(QUARTER)
+    )
 
 
 def stream_co_presence(

@@ -2,49 +2,54 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardlens.operators.visits import (
-    STANDARD_RULE,
-    VISIT_GROUP,
-    VisitRule,
-    merge_visits,
-    select_stays,
-)
+from wardlens.operators.joins import join_on
+from wardlens.operators.visits import STANDARD_RULE, VisitRule, select_stays
 from wardlens.plans.reports.history import beds_and_units, unit_hours
+from wardlens.plans.reports.layout import HOUR_OF_DAY, with_start_hour
+from wardlens.plans.scope.beds import FACILITY_BED
 from wardlens.plans.scope.roster import NURSING_LEVELS
-from wardlens.sources.folders import output_folder
+from wardlens.sources.folders import materialize, output_folder
 from wardlens.sources.schemas import DATE_KEY
+from wardlens.sources.slots import QUARTER
+from wardlens.sources.tables import StoredTable
 from wardlens.sources.warehouse import Source
 from wardlens.streaming.files import REPLAY_BATCHES
-from wardlens.streaming.live import RegroupedTable
+from wardlens.streaming.live import BATCH, LiveTable, has_batch
+from wardlens.streaming.tails import VisitKeeper, quarter_of
 
+_BED_HOUR = [DATE_KEY, *FACILITY_BED, HOUR_OF_DAY]
 
-class LiveVisits(RegroupedTable):
-    """The real visits so far. A late stay may lengthen, join or split those already published."""
 
-    group = VISIT_GROUP
+class LiveVisits(LiveTable):
+    """The real visits so far. A late stay may lengthen, join or split those already published."""
 
     def __init__(
         self, spark: SparkSession, source: Source, folder: str, rule: VisitRule = STANDARD_RULE
     ) -> None:
         super().__init__(spark, source, folder)
-        self.rule = rule
+        self.rule, self.keeper = rule, VisitKeeper(spark, self.folder, rule)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return select_stays(stream, self.rule)
 
-    def compute(self, events: DataFrame, batch_id: int) -> DataFrame:
-        visits = merge_visits(events, self.rule).where(self.rule.qualifies())
-        return visits.select(
-            *VISIT_GROUP, "service_level_key", "start_key", "end_key", "duration", "stay_count"
-        )
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.keeper.advance(batch, batch_id)
 
+    def read(self) -> DataFrame:
+        return self.keeper.visits.read().drop(QUARTER, "first_key")
 
-class LiveHourlyVisits(RegroupedTable):
-    """The hourly report of every unit so far. An hour whose visits move away loses its row."""
 
-    group = (DATE_KEY, "location_key")
+class LiveHourlyVisits(LiveTable):
+    """The hourly report of every unit so far. An hour whose visits move away loses its row.
+
+    The matched visits are kept beside it. Only a bed's hours that gain or lose a start are counted
+    again, from just the visits of those hours.
+    """
 
     def __init__(
         self,
@@ -55,15 +60,43 @@ class LiveHourlyVisits(RegroupedTable):
         rule: VisitRule = STANDARD_RULE,
     ) -> None:
         super().__init__(spark, source, folder)
-        self.rule = rule
+        self.rule, self.clock = rule, self.warehouse.table("dim_time")
         self.beds, self.units = beds_and_units(self.warehouse, levels)
+        self.keeper = VisitKeeper(spark, self.folder, rule, ["facility_key"], ["room_bed"])
+        self.table = StoredTable(spark, f"{self.folder}/table", [QUARTER], [QUARTER, *_BED_HOUR])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return select_stays(stream, self.rule)
 
-    def compute(self, events: DataFrame, batch_id: int) -> DataFrame:
-        visits = self.beds.visits(events, self.rule)
-        return unit_hours(visits, self.warehouse.table("dim_time"), self.units)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.keeper.advance(self.beds.match(batch), batch_id, partial(self._recount, batch_id))
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop(QUARTER)
+
+    def _recount(self, batch_id: int, changes: DataFrame) -> None:
+        if has_batch(self.table, batch_id):
+            return
+        hours = materialize(self._changed_hours(changes))
+        counted = unit_hours(self._visits_during(hours), self.clock, self.units)
+        rows = join_on(counted, hours.select(*self.table.keys), _BED_HOUR)
+        self.table.revise(hours, rows, {BATCH: batch_id})
+
+    def _changed_hours(self, changes: DataFrame) -> DataFrame:
+        """The hours that gain or lose a start, with their ``first`` and ``last`` time keys."""
+        starts = changes.groupBy(DATE_KEY, *FACILITY_BED, "start_key")
+        moved = starts.agg(F.expr("sum(after - before) AS gain")).where("gain != 0")
+        hours = with_start_hour(moved, self.clock).select(*_BED_HOUR).distinct()
+        extents = self.clock.groupBy(HOUR_OF_DAY).agg(
+            F.max("time_key").alias("first"), F.min("time_key").alias("last")
+        )
+        return join_on(hours, extents, [HOUR_OF_DAY]).withColumn(QUARTER, quarter_of(F.col("first")))
+
+    def _visits_during(self, hours: DataFrame) -> DataFrame:
+        touched = F.explode(F.sequence(QUARTER, quarter_of(F.col("last"))))
+        bounds = F.collect_set(QUARTER), F.min("last"), F.max("first")
+        quarters, least, greatest = hours.withColumn(QUARTER, touched).agg(*bounds).first()
+        return self.keeper.visits.read(quarters, F.col("start_key").between(least, greatest))
 
 
 def stream_visits(
