@@ -41,26 +41,28 @@ def test_a_stopped_run_resumes_with_the_unfinished_days(spark, tmp_path, monkeyp
     assert computed == [DAYS[0], DAYS[1], DAYS[1], DAYS[2]]
 
 
-def test_the_history_resumes_by_default_and_no_day_scans_the_fact(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("options", [{}, {"days_per_step": 1}], ids=["by default", "day by day"])
+def test_the_history_resumes_and_many_steps_do_not_scan_the_fact(spark, tmp_path, monkeypatch, options):
     days = set(range(20131101, 20131115))
     events = [event(day, f"2013-11-{day % 100:02d} 10:00:00", 200) for day in days]
     source = write_tables(tmp_path / "source", **ward.TABLES | {"fact_event_activity": events})
-    output, computed, failing, visits = tmp_path / "output", [], {20131108}, AllBeds.visits
+    output, computed, failing, merge = tmp_path / "output", [], {20131108}, AllBeds.merge
 
-    def watched(beds, stays, rule):
-        assert not any(source in file for file in stays.inputFiles())
-        (day,) = date_keys(stays)
-        if day in failing:
+    def watched(beds, stays, *arguments):
+        step = date_keys(stays)
+        if options and failing:
+            assert not any(source in file for file in stays.inputFiles())
+        if failing.intersection(step):
             raise InterruptedError
-        computed.append(day)
-        return visits(beds, stays, rule)
+        computed.extend(step)
+        return merge(beds, stays, *arguments)
 
-    monkeypatch.setattr(AllBeds, "visits", watched)
+    monkeypatch.setattr(AllBeds, "merge", watched)
     with pytest.raises(InterruptedError):
-        jobs.hourly_visits_history(spark, source, output=output)
+        jobs.hourly_visits_history(spark, source, output=output, **options)
     assert sorted(StoredTable(spark, output).days()) == sorted(computed) and len(computed) >= 7
     failing.clear()
-    assert set(date_keys(jobs.hourly_visits_history(spark, source, output=output))) == days
+    assert set(date_keys(jobs.hourly_visits_history(spark, source, output=output, **options))) == days
     assert sorted(computed) == sorted(days)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
 from typing import NamedTuple
@@ -20,6 +20,9 @@ from wardlens.sources.text_export import TextExport
 
 _UNFINISHED = "unfinished_backfill"
 
+# Copying events into one folder per day costs about as much as this many scans.
+_SCANS_PER_COPY = 4
+
 
 class DayRange(NamedTuple):
     """The date keys from ``first`` through ``last``."""
@@ -40,16 +43,20 @@ def backfill(
     days: DayRange,
     settings: object = None,
     days_per_step: int = 31,
+    prepare: Callable[[DataFrame], DataFrame] = lambda events: events,
+    event_days: Collection[int] | None = None,
 ) -> DataFrame:
     """Replace ``days`` of ``table`` with ``compute`` of their events, and return those days.
 
-    Steps run side by side, and each publishes its days together with a note that they are done. A
-    run with the same days and ``settings`` as one that was stopped skips what that one finished;
-    any other run starts afresh. A stored day whose events are gone is emptied.
+    Each step is one write job. Steps run side by side, and each publishes its days together with a
+    note that they are done. A run with the same days and ``settings`` as one that was stopped skips
+    what that one finished; any other run starts afresh. A stored day whose events are gone is
+    emptied. ``prepare`` is the row-by-row work before ``compute``, which is done ahead of any copy.
+    Pass the ``event_days`` within ``days`` if they are already known.
     """
     events = events.where(F.col(DATE_KEY).between(*days))
     stored = (day for day in table.days() if days.first <= day <= days.last)
-    wanted = sorted({*date_keys(events), *stored})
+    wanted = sorted({*(date_keys(events) if event_days is None else event_days), *stored})
 
     notes, arguments = table.notes(), repr((days, settings))
     run = notes.get(_UNFINISHED, {})
@@ -63,9 +70,10 @@ def backfill(
         table.replace(compute(source.where(F.col(DATE_KEY).isin(step))), step, progress)
 
     with short_lived_results():
-        if len(steps) > 1:
-            events = _divided_by_day(events.where(F.col(DATE_KEY).isin(left)))
-        side_by_side(table.spark, *(partial(publish, events, step) for step in steps or [[]]))
+        source = prepare(events.where(F.col(DATE_KEY).isin(left)))
+        if len(steps) > _SCANS_PER_COPY and not _is_divided_by_day(events):
+            source = ScratchFolder(table.spark).store(source, [DATE_KEY]).select(*source.columns)
+        side_by_side(table.spark, *(partial(publish, source, step) for step in steps or [[]]))
     return table.note(dict.fromkeys([_UNFINISHED, *map(_done_note, wanted)])).read(wanted)
 
 
@@ -73,12 +81,9 @@ def _done_note(day: int) -> str:
     return f"backfilled_{day}"
 
 
-def _divided_by_day(events: DataFrame) -> DataFrame:
-    """``events`` in one folder per day, so that no step has to scan the days of the others."""
+def _is_divided_by_day(events: DataFrame) -> bool:
     files = events.inputFiles()
-    if files and all(f"/{DATE_KEY}=" in file for file in files):
-        return events
-    return ScratchFolder(events.sparkSession).store(events, [DATE_KEY]).select(*events.columns)
+    return bool(files) and all(f"/{DATE_KEY}=" in file for file in files)
 
 
 def _key_of(day: date | str | None, default: int) -> int:

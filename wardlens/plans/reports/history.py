@@ -5,13 +5,15 @@ Visits are merged once per facility and bed, and only then handed to each unit o
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.operators.hot_groups import HotGroups
 from wardlens.operators.periods import join_as_of
-from wardlens.operators.visits import STANDARD_RULE, VisitRule, select_stays
+from wardlens.operators.visits import STANDARD_RULE, VISIT_GROUP, VisitRule, select_stays
 from wardlens.plans.backfill import DayRange, backfill
 from wardlens.plans.reports.layout import (
     HOUR_OF_DAY,
@@ -20,16 +22,19 @@ from wardlens.plans.reports.layout import (
     with_visit_times,
 )
 from wardlens.plans.scope.beds import FACILITY_BED, UNIT_BED, bed_periods
-from wardlens.plans.scope.days import with_day_close
+from wardlens.plans.scope.days import date_keys, with_day_close
 from wardlens.plans.scope.matching import AllBeds
 from wardlens.plans.scope.roster import NURSING_LEVELS
 from wardlens.session import side_by_side
-from wardlens.sources.folders import output_folder
+from wardlens.sources.folders import output_folder, short_lived_results
 from wardlens.sources.schemas import DATE_KEY
 from wardlens.sources.tables import BY_DAY, StoredTable
 from wardlens.sources.text_export import TextExport
 from wardlens.sources.warehouse import Source, Warehouse
 
+# Few enough jobs to plan, and little enough work to lose when a run is stopped.
+DAYS_PER_STEP = 7
+
 
 def beds_and_units(
     warehouse: Warehouse, levels: str | None, named: bool = False
@@ -62,6 +67,12 @@ def unit_hours(visits: DataFrame, clock: DataFrame, units: DataFrame) -> DataFra
     return under_each_unit(bed_hours(visits, clock), units, HOUR_OF_DAY, "room_bed", "num_of_staff")
 
 
+def unit_visits(visits: DataFrame, clock: DataFrame, units: DataFrame) -> DataFrame:
+    """The rows of the exported visit list."""
+    timed = with_visit_times(visits, clock)
+    return under_each_unit(timed, units, "room_bed", "start_time", "name", "time_in_room")
+
+
 def hourly_visits_history(
     spark: SparkSession,
     source: Source,
@@ -70,7 +81,7 @@ def hourly_visits_history(
     last_day: date | str | None = None,
     levels: str | None = NURSING_LEVELS,
     rule: VisitRule = STANDARD_RULE,
-    days_per_step: int = 1,
+    days_per_step: int = DAYS_PER_STEP,
     output: str | None = None,
 ) -> DataFrame:
     """Publish the hourly report of every unit for one day, a range of days or all days.
@@ -78,16 +89,9 @@ def hourly_visits_history(
     The table at ``output`` is divided by day. A run replaces only its own days, and one that was
     stopped goes on with the days it had not finished. Returns the published rows of those days.
     """
-    warehouse = Warehouse.of(spark, source)
-    beds, units = beds_and_units(warehouse, levels)
-
-    def report(stays: DataFrame) -> DataFrame:
-        visits = beds.visits(stays, rule)
-        return unit_hours(visits, warehouse.table("dim_time"), units)
-
+    warehouse, days = Warehouse.of(spark, source), DayRange.of(first_day, last_day)
     table = StoredTable(spark, output_folder(spark, output, "hourly_visits"), BY_DAY)
-    stays, days = select_stays(warehouse.events, rule), DayRange.of(first_day, last_day)
-    return backfill(table, stays, report, days, (levels, rule), days_per_step)
+    return _publish(table, unit_hours, warehouse, days, days_per_step, levels, rule, named=False)
 
 
 def visit_detail_history(
@@ -98,7 +102,7 @@ def visit_detail_history(
     last_day: date | str | None = None,
     levels: str | None = NURSING_LEVELS,
     rule: VisitRule = STANDARD_RULE,
-    days_per_step: int = 1,
+    days_per_step: int = DAYS_PER_STEP,
     output: str | None = None,
 ) -> DataFrame:
     """Export the visit list of every unit as text, in one folder per day and facility.
@@ -107,14 +111,33 @@ def visit_detail_history(
     :func:`hourly_visits_history`, and any CSV reader sees only current rows: a facility whose visits
     have gone is left with a header. Returns the exported rows as they read back.
     """
-    warehouse = Warehouse.of(spark, source)
-    beds, units = beds_and_units(warehouse, levels, named=True)
-
-    def report(stays: DataFrame) -> DataFrame:
-        visits = beds.visits(stays, rule)
-        visits = with_visit_times(visits, warehouse.table("dim_time"))
-        return under_each_unit(visits, units, "room_bed", "start_time", "name", "time_in_room")
-
+    warehouse, days = Warehouse.of(spark, source), DayRange.of(first_day, last_day)
     table = TextExport(spark, output_folder(spark, output, "visit_detail"), "facility_key")
-    stays, days = select_stays(warehouse.events, rule), DayRange.of(first_day, last_day)
-    return backfill(table, stays, report, days, (levels, rule), days_per_step)
+    return _publish(table, unit_visits, warehouse, days, days_per_step, levels, rule, named=True)
+
+
+def _publish(
+    table: StoredTable | TextExport,
+    lay_out: Callable[[DataFrame, DataFrame, DataFrame], DataFrame],
+    warehouse: Warehouse,
+    days: DayRange,
+    days_per_step: int,
+    levels: str | None,
+    rule: VisitRule,
+    named: bool,
+) -> DataFrame:
+    """Backfill ``table``. What all steps share is worked out once, and side by side."""
+    stays = select_stays(warehouse.events, rule).where(F.col(DATE_KEY).between(*days))
+    with short_lived_results():
+        (beds, units), hot, found = side_by_side(
+            warehouse.spark,
+            lambda: beds_and_units(warehouse, levels, named),
+            lambda: HotGroups.find(stays, VISIT_GROUP),
+            lambda: date_keys(stays),
+        )
+        hot = hot.among(beds.beds, ["location_key"])
+
+        def report(matched: DataFrame) -> DataFrame:
+            return lay_out(beds.merge(matched, rule, hot), warehouse.table("dim_time"), units)
+
+        return backfill(table, stays, report, days, (levels, rule), days_per_step, beds.match, found)

@@ -125,13 +125,12 @@ class AllBeds:
 
     def visits(self, stays: DataFrame, rule: VisitRule) -> DataFrame:
         """The real visits that the matched ``stays`` form within each facility."""
-        visits = merge_visits(
-            self.match(stays),
-            rule,
-            scope=["facility_key"],
-            labels=self.roster.labels,
-            hot=hot_at_beds(stays, self.beds),
-        )
+        return self.merge(self.match(stays), rule, hot_at_beds(stays, self.beds))
+
+    def merge(self, matched: DataFrame, rule: VisitRule, hot: HotGroups) -> DataFrame:
+        """:meth:`visits` of stays that are already ``matched``."""
+        labels = self.roster.labels
+        visits = merge_visits(matched, rule, scope=["facility_key"], labels=labels, hot=hot)
         return visits.where(rule.qualifies())
 
 
