@@ -19,14 +19,15 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.clock import date_key, day_close, midnight
 from wardlens.functions.predicates import is_complete
-from wardlens.operators.joins import join_on
+from wardlens.operators.joins import join_on, union_all
 from wardlens.operators.periods import join_as_of
 from wardlens.operators.visits import STANDARD_RULE, merge_visits, select_stays
 from wardlens.plans.reports.layout import (
     HOUR_OF_DAY,
+    filler_rows,
     hour_axis,
-    hourly_report,
     starts_between,
+    starts_per_hour,
     with_start_hour,
     with_start_second,
     with_visit_times,
@@ -112,10 +113,12 @@ def answer_hourly_requests(spark: SparkSession, source: Source) -> DataFrame:
     """The hourly report, filler rows included, for every logged call of its two variants."""
     warehouse = Warehouse.of(spark, source)
     log, clock = _RequestLog.of(warehouse, [HOURLY, HOURLY_ALL]), warehouse.table("dim_time")
-    starts = join_on(with_start_hour(log.visits(), clock), log.locations(), _VIEWED_BED)
+    per_view = materialize(starts_per_hour(with_start_hour(log.visits(), clock), _VIEWED_BED))
+    counted = join_on(per_view, log.locations(), _VIEWED_BED)
     hours = hour_axis(clock).agg(F.collect_list(F.struct("*"))).scalar()
     axis = _questions(log.requests).select("question", hours.alias("hours"))
-    answers = hourly_report(starts, axis.select("question", F.inline("hours")), ["question"])
+    axis = axis.select("question", F.inline("hours"))
+    answers = union_all([counted, filler_rows(counted, clock, axis, "question")])
     return log.hand_out(answers, "location_key", HOUR_OF_DAY, "room_bed", "num_of_staff", "hours")
 
 

@@ -82,6 +82,23 @@ def hourly_report(starts: DataFrame, axis: DataFrame, scope: Sequence[str] = ())
     )
 
 
+def starts_per_hour(starts: DataFrame, bed: Sequence[str]) -> DataFrame:
+    """The rows of :func:`hourly_report` that have a ``bed``, each with its ``start_keys``."""
+    counted = starts.groupBy(*bed, HOUR_OF_DAY).agg(
+        F.max("room_bed").alias("room_bed"), group_hour(), F.collect_set("start_key").alias("start_keys")
+    )
+    return counted.withColumn("num_of_staff", F.size("start_keys").cast("bigint"))
+
+
+def filler_rows(counted: DataFrame, clock: DataFrame, axis: DataFrame, scope: str) -> DataFrame:
+    """The filler rows that go with :func:`starts_per_hour`, for each value of ``scope``."""
+    taken = counted.select(scope, F.explode("start_keys").alias("start_key")).distinct()
+    taken = with_start_hour(taken, clock).withColumn("seconds", F.lit(-1))
+    free = union_all([axis, taken]).groupBy(scope, *_LABELLED_HOUR).agg(F.sum("seconds").alias("n"))
+    fillers = free.where(F.col("n") > 0).groupBy(scope, HOUR_OF_DAY)
+    return fillers.agg(group_hour(), F.lit(0).alias("num_of_staff"))
+
+
 def with_visit_times(visits: DataFrame, clock: DataFrame) -> DataFrame:
     """Add ``start_time`` and ``time_in_room`` as text.
 
