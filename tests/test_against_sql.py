@@ -27,13 +27,14 @@ STATEMENTS = {
 }
 
 
-def test_only_samples_estimates_models_and_text_loads_lack_a_statement():
+def test_only_samples_estimates_models_aliases_and_text_loads_lack_a_statement():
     assert set(jobs.__all__) - STATEMENTS.keys() == {
         "approx_busy_locations",
         "approx_distinct_staff",
         "approx_stay_quantiles",
         "cluster_location_profiles",
         "detect_faulty_badges",
+        "export_pseudonymised",
         "forecast_hourly_stays",
         "infer_stay_role",
         "load_exports",

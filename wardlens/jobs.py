@@ -1,5 +1,6 @@
 """Every job in one place. Each is called as ``job(spark, source, **options)``."""
 
+from wardlens.plans.care.call_rates import calls_since_last_visit
 from wardlens.plans.care.coverage import (
     bed_hour_grid,
     rounding_coverage,
@@ -18,6 +19,8 @@ from wardlens.plans.events.labels import label_events
 from wardlens.plans.events.summaries import event_timeline, repeat_locations, summary_paths
 from wardlens.plans.ingest.exports import load_exports
 from wardlens.plans.ingest.feed import load_event_feed
+from wardlens.plans.ingest.nightly import nightly_close
+from wardlens.plans.ingest.pseudonyms import export_pseudonymised
 from wardlens.plans.ingest.retention import archive_old_days
 from wardlens.plans.ingest.staff import merge_staff_changes
 from wardlens.plans.ingest.upserts import refresh_visits, upsert_events
@@ -76,6 +79,7 @@ __all__ = [
     "bed_hour_grid",
     "busiest_beds",
     "call_response",
+    "calls_since_last_visit",
     "care_teams",
     "care_time_rollup",
     "check_request_names",
@@ -88,6 +92,7 @@ __all__ = [
     "duplicate_events",
     "event_quality_by_day",
     "event_timeline",
+    "export_pseudonymised",
     "exposure_trace",
     "forecast_hourly_stays",
     "hourly_staff_visits",
@@ -105,6 +110,7 @@ __all__ = [
     "merge_staff_changes",
     "merge_stays",
     "named_roster",
+    "nightly_close",
     "peak_occupancy",
     "predict_call_wait",
     "presence_by_hour",

@@ -1,5 +1,6 @@
 """DuckDB statements of the coverage and workload jobs."""
 
+from wardlens.plans.events.sql import DESCRIBED
 from wardlens.plans.reports.sql import HOURLY_VISITS_HISTORY
 from wardlens.plans.scope.sql import BEDS, DAILY_CALLS, active, current
 from wardlens.plans.visits.sql import REAL_VISITS
@@ -122,3 +123,34 @@ STAFF_WORKLOAD = f"""
         WHERE staff_key > 0
         GROUP BY ALL
     ) c"""
+
+CALLS_SINCE_LAST_VISIT = f"""
+    WITH visits AS ({REAL_VISITS}), first_calls AS (
+        FROM ({DESCRIBED} AND summary_id IS NOT NULL) WHERE activity LIKE '% call'
+        QUALIFY row_number() OVER (
+            PARTITION BY summary_id ORDER BY at_second, fact_event_activity_key) = 1
+    ), gaps AS (
+        SELECT group_date_key, location_key, a.end_key, least(a.end_key, 86400) AS high,
+               greatest(max(b.start_key) FILTER (b.end_key < a.end_key), 0) + 1 AS low
+        FROM visits a JOIN visits b USING (group_date_key, location_key)
+        GROUP BY group_date_key, location_key, a.end_key
+    ), bands AS (
+        SELECT *, least(high, end_key - 900 * band) AS first_key,
+               greatest(low, end_key - 900 * band - 899) AS last_key
+        FROM (
+            SELECT *, unnest(range((end_key - high) // 900, (end_key - low) // 900 + 1)) AS band
+            FROM gaps WHERE low <= high
+        )
+    ), counted AS (
+        SELECT *, (
+            SELECT count(*) FROM first_calls c
+            WHERE c.group_date_key = b.group_date_key AND c.location_key = b.location_key
+              AND c.group_time_key BETWEEN last_key AND first_key) AS n
+        FROM bands b
+    )
+    SELECT facility_key, unit_name, band, sum(first_key - last_key + 1)::BIGINT AS idle_seconds,
+           sum(n)::BIGINT AS call_count, 3600 * call_count / idle_seconds AS calls_per_hour
+    FROM counted
+    JOIN (SELECT DISTINCT {_UNIT_DAY}, location_key FROM ({_DAILY_BEDS}))
+    USING (group_date_key, location_key)
+    GROUP BY facility_key, unit_name, band"""

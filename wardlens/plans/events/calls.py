@@ -18,10 +18,9 @@ CALL_SUFFIX = " call"
 
 def call_events(events: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The events that are a call, with a ``call_type``, or could answer one: ``attends``."""
-    kinds = activities(warehouse).where(F.col("activity").endswith(CALL_SUFFIX))
     return (
         events.where(filled("summary_id", "event_time"))
-        .join(kinds, "detail_desc_key", "left")
+        .join(_call_kinds(warehouse), "detail_desc_key", "left")
         .select(
             "summary_id",
             to_second(F.col("event_time")).alias("second"),
@@ -71,3 +70,15 @@ def call_response(spark: SparkSession, source: Source) -> DataFrame:
     """How long each patient call waited until staff were in a room; null if nobody came."""
     warehouse = Warehouse.of(spark, source)
     return match_responses(call_events(warehouse.events, warehouse))
+
+
+def first_calls(warehouse: Warehouse) -> DataFrame:
+    """The fact row of the call that :func:`call_response` takes for each summary."""
+    calls = warehouse.events.where(filled("summary_id", "event_time"))
+    calls = calls.join(_call_kinds(warehouse), "detail_desc_key", "left_semi")
+    first = F.min_by(F.struct(*calls.columns), F.struct(to_second(F.col("event_time")), FACT_KEY))
+    return calls.groupBy("summary_id").agg(first.alias("call")).select("call.*")
+
+
+def _call_kinds(warehouse: Warehouse) -> DataFrame:
+    return activities(warehouse).where(F.col("activity").endswith(CALL_SUFFIX))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.plans.ingest import retention
+from wardlens.plans.ingest import pseudonyms, retention
 from wardlens.plans.reports import daily
 from wardlens.plans.scope import beds, roster
 from wardlens.plans.scope.roster import NURSING_LEVELS
@@ -68,3 +68,8 @@ def staff_roster(spark: SparkSession, source: Source) -> DataFrame:
 def archive_old_days(spark: SparkSession, source: Source) -> DataFrame:
     """Retention of one week, at the close of the last day with events."""
     return retention.archive_old_days(spark, source, as_of="2013-12-01 23:59:01", keep_days=7)
+
+
+def export_pseudonymised(spark: SparkSession, source: Source) -> DataFrame:
+    """The export for analysts. Its secret is made up for this sample, and protects nothing."""
+    return pseudonyms.export_pseudonymised(spark, source, secret="sample")

@@ -1,5 +1,8 @@
-"""DuckDB statements of the feed and staff merges."""
+"""DuckDB statements of the feed and staff merges, retention and the nightly close."""
 
+from wardlens.plans.quality.sql import REPAIR_VERSIONS
+from wardlens.plans.quality.versions import COMMON_NAMES
+from wardlens.plans.reports.sql import HOURLY_VISITS_HISTORY
 from wardlens.plans.visits.sql import visit_table
 from wardlens.sources.schemas import FACT, FACT_COLUMNS, SCHEMAS
 
@@ -95,3 +98,30 @@ ARCHIVE_OLD_DAYS = f"""
            sum(if(in_room_duration > 0, in_room_duration, 0))::BIGINT AS stay_seconds
     FROM ({FED_FACT})
     GROUP BY group_date_key"""
+
+_REPAIRED_TABLES = ", ".join(
+    f"""{table}({", ".join(SCHEMAS[table].names)}) AS (
+        SELECT {", ".join(names[:-2])}, start_day::TIMESTAMP, end_day::TIMESTAMP
+        FROM repaired WHERE table_name = '{table}')"""
+    for table, names in COMMON_NAMES.items()
+)
+_FIGURE = "group_date_key, facility_key, unit_name, location_key, hour_of_day_military"
+
+NIGHTLY_CLOSE = f"""
+    WITH readings AS MATERIALIZED (
+        SELECT min(fact_event_activity_key) AS fact_event_activity_key,
+               * EXCLUDE (fact_event_activity_key, feed_id)
+        FROM ({FED_FACT}) GROUP BY ALL
+    ), repaired AS MATERIALIZED ({REPAIR_VERSIONS})
+    SELECT {_FIGURE}, if(r.num_of_staff IS NULL, p.room_bed, r.room_bed) AS room_bed,
+           coalesce(p.num_of_staff, 0) AS published_count,
+           coalesce(r.num_of_staff, 0) AS restated_count,
+           CASE WHEN p.num_of_staff IS NULL THEN 'added'
+                WHEN r.num_of_staff IS NULL THEN 'removed'
+                WHEN p.num_of_staff <> r.num_of_staff OR p.room_bed IS DISTINCT FROM r.room_bed
+                THEN 'revised' ELSE 'unchanged' END AS outcome
+    FROM ({HOURLY_VISITS_HISTORY}) p
+    FULL JOIN (
+        WITH fact_event_activity AS (FROM readings), {_REPAIRED_TABLES}
+        FROM ({HOURLY_VISITS_HISTORY})
+    ) r USING ({_FIGURE})"""
