@@ -1,5 +1,6 @@
 """All pages here are made up for the tests, and some are malformed on purpose."""
 
+import random
 import re
 from collections import Counter
 from html import unescape
@@ -11,8 +12,11 @@ from hypothesis import strategies as st
 from tests.llm.corpus import PAGES, with_clashing_columns
 from tests.support.compare import bag, frame, rows
 from wardlens.llm.html_blocks import parse_page
+from wardlens.llm.main_text import choose, core, totals, weights_outside
 from wardlens.llm.queries import page_texts
-from wardlens.llm.site_templates import extract_text
+from wardlens.llm.site_templates import TemplateRule, extract_text, find_templates
+
+COUNTS_ALONE = TemplateRule(use_markup=False)
 
 SINGLE_PAGES = {
     "<title>T</title><script>a='</p>'</script><style>p{}</style><p>One<!-- <p>no --> two": "One two",
@@ -29,11 +33,26 @@ SINGLE_PAGES = {
     "<DIV class='has-sidebar'>1 < 2 &lt;b&gt;</b></div></div><div class=cookie-notice>OK": "1 < 2 <b>",
     "<div>" * 20_000 + "Deep &#" + "9" * 5_000 + "; <a href='": "Deep �",
     "<p>" + "long " * 200_000: " ".join(["long"] * 200_000),
+    "<form><nav>Menu</nav><article><p>Story</p></article>Search</form><p>By the owner": "Story",
+    "<form><nav>Menu</nav><div>" + "Story " * 50 + "</div></form>": " ".join(["Story"] * 50),
+    '<div class="content-sidebar-wrap"><main><article>Story</article></main><aside>Side': "Story",
+    "<div class=sidebar-left><main>Story</main><p>A longer list of other things": "Story",
+    "<nav><a>Home</a><article>A menu that is never closed</article>": "A menu that is never closed",
+    '<article class="post comments-open">Story</article><div class=comment-list>First!': "Story",
+    "<article><h2 id=related-work>A</h2><section id=market-share>B</section><h2 id=menu>C": "A\nB\nC",
+    "<main><p>Story</main><div><article>A teaser that is longer</article></div>": "Story",
+    "<main><p>A story of some length.</p><article>Teaser</article></main>": "A story of some length.",
+    "<aside><article>A teaser that is much longer</article></aside><article>Hi</article>": "Hi",
+    "<article><h1>H</h1><p>Story</p><article><p>A long reader comment</article></article>": "H\nStory",
+    "<article><h2>H</h2><article><p>Story</article></article>": "H\nStory",
+    "<p>We value your privacy very much.<article><h1>H</h1>Hi</article>": "H\nHi",
+    "<p>Hi <span itemprop=articleBody>The story</span>": "The story",
+    "<nav>Menu</nav><div class=ad>An advert</div><article></article><footer>End</footer>": "",
 }
 
 
-def texts(spark, pages):
-    return dict(rows(extract_text(frame(spark, pages, PAGES)).select("page_id", "text")))
+def texts(spark, pages, rule=TemplateRule()):
+    return dict(rows(extract_text(frame(spark, pages, PAGES), rule).select("page_id", "text")))
 
 
 def site(host, first_id, template):
@@ -57,6 +76,50 @@ def test_what_recurs_on_one_host_goes_there_and_nowhere_else(spark):
     ]
 
 
+def test_places_whose_words_change_go_although_no_markup_names_them(spark):
+    story = "Story {0} goes on" + " and on" * 40
+    layout = (
+        "<div class=k1><a>Link {0}</a></div><div class=legal>" + "The same terms. " * 60 + "</div>"
+        "<div class=x>Buy {0}</div><div id=entry-{0}><div class=t><h1>Title {0}</h1></div>"
+        f"<div class=b><p>{story}</p><div class=s><a>Tell {{0}} friends</a> now</div><p>End {{0}}"
+        "</div></div><div class=talk><p>Reader {0} says no.</p></div>"
+    )
+    pages = [*site("many.example", 0, layout), *site("few.example", 10, layout)[:2]]
+    for rule in (TemplateRule(), COUNTS_ALONE):
+        found = texts(spark, pages, rule)
+        assert found[3] == f"Title 3\n{story.format(3)}\nEnd 3"
+        assert "Buy 10" in found[10] and story.format(10) in found[10]
+
+
+def test_a_rare_layout_keeps_the_article_that_stands_where_teasers_usually_do(spark):
+    teaser = "<div class=more><article><p>Other story {0}.</p></article></div>"
+    usual = site("a.example", 0, "<main><p>Story {0}.</p></main>" + teaser)
+    found = texts(spark, [*usual, site("a.example", 8, teaser)[0]])
+    assert (found[0], found[8]) == ("Story 0.", "Other story 8.")
+
+
+def test_the_templates_are_those_of_a_plain_count_per_host(spark):
+    chance, pages, counted, sizes = random.Random(8), [], Counter(), Counter()
+    for key in range(400):
+        host = f"h{int(chance.expovariate(0.4))}"
+        boxes = {name: chance.choice(["Fixed", key]) for name in "abcdef" if chance.random() < 0.4}
+        parts = {name: f"<div class={name}>{name} {text}</div>" for name, text in boxes.items()}
+        pages.append((key, f"//{host}/", f"<article>Story {key}</article>{''.join(parts.values())}"))
+        sizes[host] += 1
+        counted.update((host, part) for part in parts.values())
+
+    def recurring(counts):
+        return {key: n for key, n in counts.items() if n >= max(5, sizes[key[0]] / 4)}
+
+    box = {part: parse_page(part).nodes[1] for _, part in counted}
+    fixed = recurring(counted)
+    places = Counter((h, box[part].place) for h, part in counted.elements() if (h, part) not in fixed)
+    expected = {(host, box[part].content, n, "content") for (host, part), n in fixed.items()}
+    expected |= {(*key, n, "beside") for key, n in recurring(places).items()}
+    assert fixed and len(recurring(places)) < len(places)
+    assert bag(find_templates(frame(spark, pages, PAGES))) == Counter(expected)
+
+
 def test_mirrors_and_shared_quotations_erase_no_article(spark):
     mirrors = site("a.example", 0, "<div class=ad>Advert {}</div><p>The only story.</p>")
     quoting = site("b.example", 10, "<article><p>A famous line.</p><p>Essay {}.</p></article>")
@@ -68,7 +131,7 @@ def test_odd_rows_each_give_a_row_and_no_rows_none(spark):
     pages = [(1, "no url", None), (2, "", ""), (None, None, "é😀"), *[(3, "http://a/", "<p>x")] * 2]
     found = extract_text(with_clashing_columns(frame(spark, pages, PAGES)))
     expected = [(1, "no url", "", 0), (2, "", "", 0), (None, None, "é😀", 2)]
-    assert bag(found.drop("n_template_blocks")) == Counter(expected + [(3, "http://a/", "x", 1)] * 2)
+    assert bag(found.select(*found.columns[:4])) == Counter(expected + [(3, "http://a/", "x", 1)] * 2)
     assert extract_text(frame(spark, [], PAGES)).isEmpty()
 
 
@@ -77,16 +140,35 @@ PIECES = [form.format(tag) for tag in TAGS for form in ("<{}>", "</{}>", "<{}/>"
 
 
 @given(st.lists(st.sampled_from([*PIECES, "x", " ", "<", "<!--", '<a b="', "&"]), max_size=40))
-def test_any_tag_soup_gives_subtrees_that_cover_its_blocks(pieces):
-    page = parse_page("".join(pieces))
-    assert {block for tree in page.subtrees for block in tree.blocks} == {*range(len(page.blocks))}
+def test_any_tag_soup_gives_a_tree_whose_leaves_are_its_texts(pieces):
+    nodes, leaves = parse_page("".join(pieces))
+    weights = weights_outside(nodes)
+    assert [at for at, weight in enumerate(weights) if weight > 0] == list(leaves)
+    assert all(node.parent < at and node.parent not in leaves for at, node in enumerate(nodes) if at)
+    assert all(totals(nodes, weights))
+    choice = choose(nodes, weights)
+    for part, chosen, weight in zip(core(nodes, choice), choice.weights, weights):
+        assert 0 <= part <= chosen <= weight
+
+
+def articles_of(pages):
+    found = {}
+    for key, page in rows(pages.select("page_id", "html")):
+        parts = re.split("<[^>]*>", page.partition("<article>")[2].partition("</article>")[0])
+        found[key] = "\n".join(filter(None, (" ".join(unescape(p).split()) for p in parts)))
+    return found
 
 
 @pytest.mark.parametrize("data", ["small_data", "medium_data"])
 def test_the_sample_pages_give_their_articles(spark, request, data):
     folder = request.getfixturevalue(data)
-    expected = {}
-    for key, page in rows(spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "html")):
-        parts = re.split("<[^>]*>", page.partition("<article>")[2].partition("</article>")[0])
-        expected[key] = "\n".join(filter(None, (" ".join(unescape(p).split()) for p in parts)))
+    expected = articles_of(spark.read.parquet(f"{folder}/pages.parquet"))
     assert dict(rows(page_texts(spark, folder).select("page_id", "text"))) == expected
+
+
+@pytest.mark.parametrize("rule", [TemplateRule(), COUNTS_ALONE], ids=["with markup", "without"])
+def test_on_hosts_with_many_pages_the_counts_remove_all_furniture(spark, large_data, rule):
+    pages = spark.read.parquet(f"{large_data}/pages.parquet")
+    found = extract_text(pages, rule).collect()
+    assert {row.page_id: row.text for row in found} == articles_of(pages)
+    assert all(row.n_template_blocks >= 3 and row.n_markup_blocks == 0 for row in found)

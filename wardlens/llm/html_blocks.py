@@ -1,4 +1,7 @@
-"""One page as a list of text blocks, and the hash of each element subtree that holds some.
+"""One page as a tree of the block elements that hold text, each with two hashes.
+
+``content`` hashes the tags and texts of an element's subtree. ``place`` hashes the tags and class
+names on the way down to it, without any text, so it is the same on all pages of one layout.
 
 The scan forgives what browsers forgive (missing end tags, stray ones, tags inside scripts), takes
 linear time and uses no recursion, so neither length nor nesting is limited.
@@ -15,17 +18,21 @@ from typing import NamedTuple
 
 from xxhash import xxh3_64_digest as _digest
 
+# What an element is by its own markup. Those from CONTAINER on can hold a page's main text, and
+# those from FURNITURE on say that they do not.
+TEXT, HEADING, TITLE, CONTAINER, MAIN, ARTICLE, FURNITURE, FORM, COMMENTS = range(9)
+
 # HTML elements by how they take part in the text of a page.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_BLOCKS = frozenset(
-    """address article aside blockquote body br caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre
-    section summary table tbody td tfoot th thead tr ul""".split()
-)
-_FURNITURE = frozenset(
-    """aside audio button canvas dialog footer form header menu nav object select svg template
-    video""".split()
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_FURNITURE = frozenset("aside dialog footer header menu nav".split())
+_CONTAINERS = _FURNITURE | set("article body center div fieldset form html main section td".split())
+_FLOW = frozenset(
+    """address blockquote br caption dd details dl dt figcaption figure hgroup hr li ol p pre
+    summary table tbody tfoot th thead tr ul""".split()
 )
+_BLOCKS = _HEADINGS | _CONTAINERS | _FLOW
+_CONTROLS = frozenset("audio button canvas object select svg template video".split())
 # An opening tag ends an open sibling of these kinds, unless one of the containers lies between.
 _IMPLIED_ENDS = {
     "li": (["li"], ["ul", "ol", "menu"]),
@@ -35,15 +42,19 @@ _IMPLIED_ENDS = {
     "th": (["td", "th"], ["table"]),
     "tr": (["tr"], ["table"]),
 }
-# Words in a class, id or role that name something other than the article.
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related share sidebar sponsor sponsored
+# A class, id or role names furniture if it consists of these words and qualifiers alone.
+_COMMENT_WORDS = frozenset("comment comments replies".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | set(
+    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs complementary consent
+    contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation
+    newsletter notice pagination popup promo related share sidebar social sponsor sponsored
     subscribe toolbar""".split()
 )
-# A class that begins with one of these describes a state, as in "has-sidebar".
-_STATE_WORDS = frozenset("category has no tag with without".split())
+_QUALIFIERS = frozenset(
+    """area articles bar block bottom box buttons container global item left links list main page
+    panel posts primary reader right secondary section site slot top unit user widget wrap
+    wrapper""".split()
+)
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -60,28 +71,30 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
 
-class Block(NamedTuple):
-    text: str
-    is_furniture: bool
-    is_links: bool
-    # 2 inside an ``article`` element, 1 inside the page's ``main`` part only, otherwise 0.
-    centrality: int
-
+class Node(NamedTuple):
+    """A block element, or text that stands beside such elements. Only leaves have ``chars``."""
 
-class Subtree(NamedTuple):
-    hash: int
-    blocks: range
-    has_article_text: bool
+    parent: int
+    content: bytes
+    place: bytes
+    kind: int
+    chars: int = 0
+    link_chars: int = 0
 
 
 class Page(NamedTuple):
-    blocks: list[Block]
-    subtrees: list[Subtree]
+    """The ``nodes`` in page order, from the root, and the text of each leaf by its position."""
 
+    nodes: list[Node]
+    texts: dict[int, str]
 
-def parse_page(html: str) -> Page:
-    """The blocks in page order, with references decoded and white space collapsed."""
-    builder, parts = _PageBuilder(), iter(_MARKUP.split(html))
+
+def parse_page(html: str, use_markup: bool = True) -> Page:
+    """Read ``html``, with references decoded and white space collapsed.
+
+    Without ``use_markup``, no tag or name marks a block as an article or as furniture.
+    """
+    builder, parts = _PageBuilder(use_markup), iter(_MARKUP.split(html))
     builder.add_text(next(parts))
     # The groups of each piece of markup are followed by the text after it.
     for _, slash, tag, attributes, text in zip(*[parts] * (_MARKUP.groups + 1)):
@@ -95,63 +108,69 @@ def parse_page(html: str) -> Page:
 
 
 @dataclass(slots=True)
-class _Element:
-    tag: str
-    is_furniture: bool
-    centrality: int
-    first_block: int
+class _OpenBlock:
+    depth: int
+    node: int
+    place: bytes
+    kind: int
+    in_article: bool
     children: list[bytes] = field(default_factory=list)
 
 
 class _PageBuilder:
     """Keeps the open elements, and hashes each block element from its children when it ends."""
 
-    def __init__(self) -> None:
-        self._page = Page([], [])
-        self._open = [_Element("", False, 0, 0)]
+    def __init__(self, use_markup: bool) -> None:
+        self._use_markup = use_markup
+        self._nodes: list[Node | None] = [None]
+        self._leaves: dict[int, str] = {}
+        # Each open tag, and whether it lies in inline furniture, whose text is never read.
+        self._open = [("", False)]
+        self._blocks = [_OpenBlock(0, 0, bytes(8), CONTAINER, False)]
         self._depths: dict[str, list[int]] = defaultdict(lambda: [0])
-        self._block_depths = [0]
         self._texts: list[str] = []
         self._link_chars = 0
-        self._article_end = 0
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             if tag != "br":
                 self._end_implied(tag)
-            self._end_block()
+            self._end_text()
         elif tag == "a":
             self.end(tag)
         if tag in _VOID or (attributes.endswith("/") and tag not in _BLOCKS and tag != "a"):
             return
-        parent = self._open[-1]
+        parent, (_, is_muted) = self._blocks[-1], self._open[-1]
         telling = attributes if attributes and _TELLING.search(attributes) else ""
-        is_furniture, centrality = _classify(tag, telling, parent.centrality == 2)
+        kind, signature = _classify(tag, telling, parent.in_article, self._use_markup)
+        is_block = tag in _BLOCKS or kind in (MAIN, ARTICLE)
+        if is_block:
+            self._end_text()
+            place = _digest(parent.place + signature) if signature else parent.place
+            kind, in_article = FURNITURE if is_muted else kind, parent.in_article or kind == ARTICLE
+            self._blocks.append(_OpenBlock(len(self._open), len(self._nodes), place, kind, in_article))
+            self._nodes.append(None)
         self._depths[tag].append(len(self._open))
-        if tag in _BLOCKS:
-            self._block_depths.append(len(self._open))
-        inherited = is_furniture or parent.is_furniture, max(centrality, parent.centrality)
-        self._open.append(_Element(tag, *inherited, len(self._page.blocks)))
+        self._open.append((tag, not is_block and (is_muted or kind >= FURNITURE)))
 
     def end(self, tag: str) -> None:
         depth = self._depths[tag][-1]
-        if depth > (0 if tag in _BLOCKS or tag in _FURNITURE else self._block_depths[-1]):
+        if depth and (tag in _BLOCKS or tag in _CONTROLS or depth >= self._blocks[-1].depth):
             self._close_from(depth)
         elif tag in ("p", "br"):
-            self._end_block()
+            self._end_text()
 
     def add_text(self, text: str) -> None:
-        if self._open[-1].is_furniture == self._open[self._block_depths[-1]].is_furniture:
+        if not self._open[-1][1]:
             if "&" in text:
                 text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text))
             self._texts.append(text)
             if self._depths["a"][-1]:
-                self._link_chars += len(text.strip())
+                self._link_chars += len(" ".join(text.split()))
 
     def finish(self) -> Page:
-        self._close_from(1)
-        self._end_block()
-        return self._page
+        self._close_from(0)
+        return Page(self._nodes, self._leaves)
 
     def _end_implied(self, tag: str) -> None:
         if paragraph := self._depths["p"][-1]:
@@ -163,60 +182,81 @@ class _PageBuilder:
 
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
-            element = self._open[-1]
-            if element.tag in _BLOCKS:
-                self._end_block(is_whole_element=not element.children)
-                self._block_depths.pop()
-                if element.children:
-                    digest = _digest(element.tag.encode() + b"".join(element.children))
-                    self._open[self._block_depths[-1]].children.append(digest)
-                    self._add_subtree(digest, element.first_block)
-            self._depths[self._open.pop().tag].pop()
-
-    def _end_block(self, is_whole_element: bool = False) -> None:
+            tag, _ = self._open.pop()
+            self._depths[tag].pop()
+            if len(self._open) == self._blocks[-1].depth:
+                self._close_block(tag)
+
+    def _close_block(self, tag: str) -> None:
+        """An element with nothing but text is a leaf, and one without text leaves no node."""
+        block = self._blocks[-1]
+        if block.children:
+            self._end_text()
+        sizes = self._take_text(block.node)
+        self._blocks.pop()
+        if not block.children:
+            self._nodes.pop()
+            return
+        content = _digest(tag.encode() + b"".join(block.children))
+        parent = self._blocks[-1] if self._blocks else block
+        self._nodes[block.node] = Node(parent.node, content, block.place, block.kind, *sizes)
+        parent.children.append(content)
+
+    def _end_text(self) -> None:
         """Text that stands beside other children of its element is a subtree of its own."""
+        if sizes := self._take_text(len(self._nodes)):
+            block = self._blocks[-1]
+            self._nodes.append(Node(block.node, block.children[-1], _digest(block.place), TEXT, *sizes))
+
+    def _take_text(self, node: int) -> tuple[int, ...]:
+        """Give the text read so far to ``node``, and return its sizes; nothing if it is blank."""
         if not self._texts:
-            return
+            return ()
         text, link_chars = " ".join("".join(self._texts).split()), self._link_chars
         self._texts, self._link_chars = [], 0
-        if text:
-            owner, is_links = self._open[self._block_depths[-1]], 2 * link_chars > len(text)
-            self._page.blocks.append(Block(text, owner.is_furniture, is_links, owner.centrality))
-            if owner.centrality and not owner.is_furniture:
-                self._article_end = len(self._page.blocks)
-            owner.children.append(_digest(text.encode()))
-            if not is_whole_element:
-                self._add_subtree(owner.children[-1], len(self._page.blocks) - 1)
-
-    def _add_subtree(self, digest: bytes, first_block: int) -> None:
-        number = int.from_bytes(digest, signed=True)
-        blocks = range(first_block, len(self._page.blocks))
-        self._page.subtrees.append(Subtree(number, blocks, self._article_end > first_block))
-
-
-@lru_cache(maxsize=256)
-def _classify(tag: str, attributes: str, in_article: bool) -> tuple[bool, int]:
-    """Whether an element is page furniture by its own markup, and its centrality."""
+        if not text:
+            return ()
+        block, self._leaves[node] = self._blocks[-1], text
+        block.children.append(_digest(text.encode()))
+        # An article's title often links to the article itself.
+        return len(text), 0 if block.kind == TITLE and block.in_article else link_chars
+
+
+@lru_cache(maxsize=1024)
+def _classify(tag: str, attributes: str, in_article: bool, use_markup: bool) -> tuple[int, bytes]:
+    """An element's kind, and what it adds to its place. Numbers in names differ by page."""
+    if tag in ("html", "body"):
+        return CONTAINER, b""
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    role = values.get("role")
-    if tag == "article" or role == "article" or values.get("itemprop") == "articlebody":
-        centrality = 2
-    else:
-        centrality = int(tag == "main" or role == "main")
-    if tag in _FURNITURE and not (tag == "header" and in_article):
-        return True, centrality
-    if not values or tag in ("html", "body", "main"):
-        return False, centrality
+    # A heading's id is an anchor made from its own words.
+    naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    names = [re.findall("[a-z]+", name) for key in naming for name in values.get(key, "").split()]
+    signature = " ".join([tag, *sorted(set(map("-".join, names)))]).encode()
+
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
-    if is_hidden or _INVISIBLE.search(values.get("style", "")):
-        return True, centrality
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    return any(_names_furniture(name, in_article) for name in names), centrality
-
-
-@lru_cache(maxsize=4096)
-def _names_furniture(name: str, in_article: bool) -> bool:
-    words = re.findall("[a-z0-9]+", name.rstrip("0123456789"))
-    if not words or words[0] in _STATE_WORDS:
-        return False
-    return not _FURNITURE_WORDS.isdisjoint(words) or ("header" in words and not in_article)
+    if tag in _CONTROLS or tag != "main" and (is_hidden or _INVISIBLE.search(values.get("style", ""))):
+        return FURNITURE, signature
+    if use_markup and (kind := _marked_kind(tag, values, names, in_article)):
+        return kind, signature
+    if tag in _HEADINGS:
+        return TITLE if tag == "h1" else HEADING, signature
+    return CONTAINER if tag in _CONTAINERS else TEXT, signature
+
+
+def _marked_kind(
+    tag: str, values: dict[str, str], names: list[list[str]], in_article: bool
+) -> int | None:
+    roles = tag, values.get("role")
+    if "main" in roles and not in_article:
+        return MAIN
+    furniture = _FURNITURE_WORDS - {"header"} if in_article else _FURNITURE_WORDS
+    telling = [words for name in names if (words := set(name) - _QUALIFIERS) and words <= furniture]
+    if any(words & _COMMENT_WORDS for words in telling):
+        return COMMENTS
+    if "article" in roles or values.get("itemprop") == "articlebody" and not in_article:
+        return ARTICLE
+    if tag == "form":
+        return FORM
+    if telling or tag in _FURNITURE and not (tag == "header" and in_article):
+        return FURNITURE
+    return None

@@ -1,89 +1,93 @@
 """The main text of web pages, by removing what a site repeats on its pages.
 
-One pass hashes every element subtree, and Spark counts the pages of each host that have it. A
-second pass deletes the subtrees that recur. Furniture that differs from page to page, such as
-adverts and comments, cannot be found by counting and is recognised by its markup.
+Every element subtree is hashed by its content and by its place in the layout, and Spark counts the
+pages of each host that have each hash. Recurring content is template. Menus, adverts and comments
+change their words but not their place, so a recurring place is template too if, over the host's
+pages, it stands beside the main text or holds mostly links. Those subtrees are then deleted.
+
+A host with too few pages has no template. Its furniture is recognised by its markup instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import struct
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import compress, starmap
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.documents import or_empty
-from wardlens.llm.html_blocks import Block, Page, parse_page
+from wardlens.llm.html_blocks import Node, Page, parse_page
+from wardlens.llm.main_text import Nodes, Weights, choose, core, totals, weights_outside
 from wardlens.llm.tasks import Batches, map_batches, text_batches
 from wardlens.operators.joins import MAX_BROADCAST_ROWS, join_on
-from wardlens.sources.folders import materialize
+from wardlens.sources.folders import materialize, stored_result
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
-_SUBTREE = pa.struct([("subtree", pa.int64()), ("has_article_text", pa.bool_())])
+_SUBTREE = pa.struct([("subtree", pa.binary()), ("in_article", pa.bool_())])
+_NODE = struct.Struct("<I8s8sBII")
+_TALLIES = ["weight", "holding", "beside", "chars", "link_chars"]
+_VOTE = pa.struct([("subtree", pa.binary()), *((name, pa.int64()) for name in _TALLIES)])
 
 
 @dataclass(frozen=True)
 class TemplateRule:
-    """A subtree is template if ``min_pages`` of a host's pages and ``min_share`` of them have it.
+    """A subtree recurs if ``min_pages`` of a host's pages and ``min_share`` of them have it.
 
-    Articles quote each other, so text that a page marks as its article needs a higher share.
+    Attributes:
+        min_share_in_article: Articles quote each other, so there a higher share is needed.
+        max_main_share: A place that holds more of its pages' main text is never template.
+        use_markup: Whether tags such as ``nav`` and ``article``, and names such as ``sidebar``,
+            are believed. Without them, the counts alone decide.
     """
 
     min_pages: int = 5
     min_share: float = 0.25
     min_share_in_article: float = 0.9
+    max_main_share: float = 0.05
+    use_markup: bool = True
 
 
 def find_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
-    """Each ``host`` and ``subtree`` hash that is template, and on how many ``pages`` it stands.
+    """Each ``host`` and ``subtree`` hash that is template, its ``pages``, and the ``reason``.
 
-    Pages of a host with the same main text count once, so mirrors cannot erase an article.
+    The reason is ``content`` for a content hash, and ``beside`` or ``links`` for a place. Pages of
+    a host with the same main text count once, so mirrors cannot erase an article.
     """
-    hashed = map_batches(
-        _with_host(pages).where(F.isnotnull("host")).select("host", "html"),
-        _hash_subtrees,
-        "host string, content binary, "
-        "subtrees array<struct<subtree: long, has_article_text: boolean>>",
-    )
-    distinct = hashed.groupBy("host", "content").agg(F.min("subtrees").alias("subtrees"))
-    distinct = materialize(distinct.drop("content"))
-    hosts = distinct.groupBy("host").agg(F.count("*").alias("host_pages"))
-    recurring = (
-        distinct.select("host", F.inline("subtrees"))
-        .groupBy("host", "subtree")
-        .agg(F.count("*").alias("pages"), F.some("has_article_text").alias("in_article"))
-        .where(F.col("pages") >= rule.min_pages)
-    )
-    share = F.when(F.col("in_article"), rule.min_share_in_article).otherwise(rule.min_share)
-    is_template = F.col("pages") >= share * F.col("host_pages")
-    return join_on(recurring, hosts, ["host"]).where(is_template).select("host", "subtree", "pages")
+
+    def templates() -> DataFrame:
+        outlines = materialize(_distinct_outlines(pages, rule.use_markup))
+        hosts = outlines.groupBy("host").agg(F.count("*").alias("host_pages"))
+        contents = materialize(_recurring_contents(outlines, hosts, rule))
+        votes = _with_template(outlines.drop("subtrees"), contents)
+        return contents.union(_recurring_places(votes, hosts, rule))
+
+    return stored_result(pages.sparkSession, templates)
 
 
 def extract_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
-    """Per row: ``page_id``, ``url``, the main ``text``, ``n_chars`` and ``n_template_blocks``.
+    """Per row: ``page_id``, ``url``, the main ``text``, one block per line, and its ``n_chars``.
 
-    The text is the blocks that are neither template nor furniture, one per line. If the page marks
-    an article or a main part, only blocks in there count; if not, blocks of mostly links go too.
+    ``n_template_blocks`` were deleted as the host's template. Of the rest, ``n_markup_blocks`` went
+    because the page marks them as furniture or marks another part as its article or main part, or
+    because it marks none and they are mostly links.
 
     Null or empty html gives the empty text, and long pages are read whole. A page whose url is null
     or has no host has no template. Every row gives one row, whatever its id and also if it is
     repeated. Other columns are ignored, and no rows give no rows.
     """
-    templates = materialize(find_templates(pages, rule))
-    # A host's list is at most 1 / min_share times as long as that of its average page.
-    by_host = templates.groupBy("host").agg(F.collect_list("subtree").alias("template"))
-    if templates.count() <= MAX_BROADCAST_ROWS:
-        by_host = F.broadcast(by_host)
     texts = map_batches(
-        join_on(_with_host(pages), by_host, ["host"], "left").drop("host"),
-        _extract,
-        "page_id long, url string, text string, n_template_blocks long",
+        _with_template(_with_host(pages), find_templates(pages, rule)).drop("host"),
+        partial(_extract, rule.use_markup),
+        "page_id long, url string, text string, n_template_blocks long, n_markup_blocks long",
     )
     n_chars = F.length("text").cast("long").alias("n_chars")
-    return texts.select("page_id", "url", "text", n_chars, "n_template_blocks")
+    return texts.select("page_id", "url", "text", n_chars, "n_template_blocks", "n_markup_blocks")
 
 
 def _with_host(pages: DataFrame) -> DataFrame:
@@ -95,42 +99,118 @@ def _with_host(pages: DataFrame) -> DataFrame:
     )
 
 
-def _hash_subtrees(batches: Batches) -> Batches:
-    for batch in text_batches(batches, "html"):
-        contents, subtrees = [], []
-        for page in map(parse_page, batch["html"].to_pylist()):
-            contents.append(xxhash.xxh3_64_digest(_main_text(page, page.blocks).encode()))
-            kinds = dict(sorted((tree.hash, tree.has_article_text) for tree in page.subtrees))
-            subtrees.append(list(kinds.items()))
-        hashed = batch.select(["host"]).append_column("content", pa.array(contents, pa.binary()))
-        yield hashed.append_column("subtrees", pa.array(subtrees, pa.list_(_SUBTREE)))
+def _with_template(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    # A host's list is at most 1 / min_share times as long as that of its average page.
+    by_host = templates.groupBy("host").agg(F.collect_list("subtree").alias("template"))
+    if templates.count() <= MAX_BROADCAST_ROWS:
+        by_host = F.broadcast(by_host)
+    return join_on(pages, by_host, ["host"], "left")
 
 
-def _extract(batches: Batches) -> Batches:
-    for batch in text_batches(batches, "html"):
-        texts, deleted = [], []
-        for html, template in zip(batch["html"].to_pylist(), batch["template"].to_pylist()):
-            page = parse_page(html)
-            remaining = _outside_template(page, set(template or ()))
-            texts.append(_main_text(page, remaining))
-            deleted.append(len(page.blocks) - len(remaining))
-        rows = batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
-        yield rows.append_column("n_template_blocks", pa.array(deleted, pa.int64()))
-
-
-def _outside_template(page: Page, template: set[int]) -> list[Block]:
-    is_deleted = bytearray(len(page.blocks))
-    for tree in page.subtrees:
-        if tree.hash in template:
-            is_deleted[tree.blocks.start : tree.blocks.stop] = b"\x01" * len(tree.blocks)
-    return [block for block, deleted in zip(page.blocks, is_deleted) if not deleted]
-
-
-def _main_text(page: Page, blocks: Sequence[Block]) -> str:
-    """Those of ``blocks`` that lie in the most central part that ``page`` has."""
-    centre = max((block.centrality for block in page.blocks if not block.is_furniture), default=0)
-    return "\n".join(
-        block.text
-        for block in blocks
-        if block.centrality == centre and not block.is_furniture and (centre or not block.is_links)
+def _distinct_outlines(pages: DataFrame, use_markup: bool) -> DataFrame:
+    """Each page's content hashes, and its nodes without their texts."""
+    outlines = map_batches(
+        _with_host(pages).where(F.isnotnull("host")).select("host", "html"),
+        partial(_outline, use_markup),
+        "host string, main_text binary, outline binary, "
+        "subtrees array<struct<subtree: binary, in_article: boolean>>",
     )
+    one = F.min(F.struct("outline", "subtrees")).alias("page")
+    return outlines.groupBy("host", "main_text").agg(one).select("host", "page.*")
+
+
+def _recurring_contents(outlines: DataFrame, hosts: DataFrame, rule: TemplateRule) -> DataFrame:
+    counts = outlines.select("host", F.inline("subtrees")).groupBy("host", "subtree")
+    counts = counts.agg(F.count("*").alias("pages"), F.some("in_article").alias("in_article"))
+    return _recurring(counts.withColumn("reason", F.lit("content")), F.col("in_article"), hosts, rule)
+
+
+def _recurring_places(outlines: DataFrame, hosts: DataFrame, rule: TemplateRule) -> DataFrame:
+    tallies = ", ".join(f"{name}: long" for name in _TALLIES)
+    votes = map_batches(outlines, _vote, f"host string, votes array<struct<subtree: binary, {tallies}>>")
+    weight = F.col("weight")
+    reason = F.when(2 * F.col("beside") > weight, "beside")
+    reason = reason.when(2 * F.col("link_chars") > F.col("chars"), "links")
+    counts = (
+        votes.select("host", F.inline("votes"))
+        .groupBy("host", "subtree")
+        .agg(F.count("*").alias("pages"), *(F.sum(name).alias(name) for name in _TALLIES))
+        .withColumn("reason", reason)
+        .where(F.isnotnull("reason") & (F.col("holding") <= rule.max_main_share * weight))
+    )
+    return _recurring(counts, F.col("reason") == "links", hosts, rule)
+
+
+def _recurring(
+    counts: DataFrame, in_article: Column, hosts: DataFrame, rule: TemplateRule
+) -> DataFrame:
+    share = F.when(in_article, rule.min_share_in_article).otherwise(rule.min_share)
+    often = join_on(counts.where(F.col("pages") >= rule.min_pages), hosts, ["host"])
+    often = often.where(F.col("pages") >= share * F.col("host_pages"))
+    return often.select("host", "subtree", "pages", "reason")
+
+
+def _outline(use_markup: bool, batches: Batches) -> Batches:
+    for batch in text_batches(batches, "html"):
+        digests, outlines, subtrees = [], [], []
+        for html in batch["html"].to_pylist():
+            page = parse_page(html, use_markup)
+            choice = choose(page.nodes, weights_outside(page.nodes))
+            in_article = map(bool, totals(page.nodes, core(page.nodes, choice)))
+            distinct = dict(sorted(zip((node.content for node in page.nodes), in_article)))
+            digests.append(xxhash.xxh3_64_digest(_text(page, choice.weights).encode()))
+            outlines.append(b"".join(starmap(_NODE.pack, page.nodes)))
+            subtrees.append(list(distinct.items()))
+        yield pa.record_batch(
+            {"host": batch["host"], "main_text": digests, "outline": outlines}
+            | {"subtrees": pa.array(subtrees, pa.list_(_SUBTREE))}
+        )
+
+
+def _vote(batches: Batches) -> Batches:
+    for batch in text_batches(batches, "outline"):
+        votes = [
+            list(_votes(list(starmap(Node, _NODE.iter_unpack(outline))), set(template or ())))
+            for outline, template in zip(batch["outline"].to_pylist(), batch["template"].to_pylist())
+        ]
+        yield pa.record_batch({"host": batch["host"], "votes": pa.array(votes, pa.list_(_VOTE))})
+
+
+def _votes(nodes: Nodes, template: set[bytes]) -> Iterator[tuple]:
+    """What one page says of each of its places. It weighs as much as its main text."""
+    left = weights_outside(nodes, template)
+    main = totals(nodes, core(nodes, choose(nodes, left)))
+    chars = totals(nodes, (weight and node.chars for node, weight in zip(nodes, left)))
+    links = totals(nodes, (weight and node.link_chars for node, weight in zip(nodes, left)))
+    places: dict[bytes, list[int]] = {}
+    for at in compress(range(len(nodes)), chars):
+        places.setdefault(nodes[at].place, []).append(at)
+    for place, members in places.items():
+        held, *sizes = (sum(values[at] for at in members) for values in (main, chars, links))
+        yield place, main[0], held, 0 if held else main[0], *sizes
+
+
+def _extract(use_markup: bool, batches: Batches) -> Batches:
+    for batch in text_batches(batches, "html"):
+        found = (
+            _main_text(parse_page(html, use_markup), set(template or ()))
+            for html, template in zip(batch["html"].to_pylist(), batch["template"].to_pylist())
+        )
+        names = ["page_id", "url", "text", "n_template_blocks", "n_markup_blocks"]
+        yield pa.record_batch([batch["page_id"], batch["url"], *map(pa.array, zip(*found))], names)
+
+
+def _main_text(page: Page, template: set[bytes]) -> tuple[str, int, int]:
+    left = weights_outside(page.nodes, template)
+    kept = choose(page.nodes, left).weights
+    if not any(kept):
+        # A rare layout may mark as its article what stands beside the article on most pages.
+        by_content = weights_outside(page.nodes, template - {node.place for node in page.nodes})
+        if (choice := choose(page.nodes, by_content)).is_marked:
+            left, kept = by_content, choice.weights
+    n_left, n_kept = (sum(map(bool, weights)) for weights in (left, kept))
+    return _text(page, kept), len(page.texts) - n_left, n_left - n_kept
+
+
+def _text(page: Page, weights: Weights) -> str:
+    return "\n".join(page.texts[at] for at in compress(range(len(weights)), weights))
