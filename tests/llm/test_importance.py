@@ -1,11 +1,15 @@
 import math
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import DOCS, ODD_DOCS, junk, odd_docs, prose
+from tests.llm.corpus import DOCS, ODD_DOCS, junk, odd_docs, prose, write_rows
 from tests.support.compare import bag, frame, rows
+from wardlens.llm.arrays import mix
 from wardlens.llm.importance import fit_log_ratios, gumbel_top_k, select_by_quality
 from wardlens.llm.queries import importance_sample
 
@@ -15,6 +19,50 @@ CORPUS = [(key, (junk if bad else prose)(key, 60 + key)) for key, bad in IS_JUNK
 LABELLED = [(key, int(not bad)) for key, bad in IS_JUNK.items() if key < 260]
 
 
+def ngrams_by_loop(text):
+    """The two buckets of each token."""
+    words = re.findall(rb"[a-zA-Z0-9\x80-\xff]+|[^\x00- a-zA-Z0-9\x80-\xff]+", (text or "").encode())
+    tokens = [
+        1 if at >= 2 and word == words[at - 2] else xxhash.xxh3_64_intdigest(word)
+        for at, word in enumerate(words)
+    ]
+    pairs = [(3 * before + token) % 2**64 for before, token in zip([0, *tokens], tokens)]
+    return [(a % 10_000, b % 10_000) for a, b in zip(tokens, mix(np.array(pairs, "u8")).tolist())]
+
+
+def test_the_query_matches_a_plain_recomputation_of_models_weights_and_draw(spark, tmp_path):
+    docs, good = [*CORPUS[:200], *ODD_DOCS[:5]], {key for key, quality in LABELLED if quality}
+    ngrams = {key: ngrams_by_loop(text) for key, text in docs}
+    raw = Counter(range(10_000)) + Counter(b for own in ngrams.values() for two in own for b in two)
+    seen = Counter(bucket for key in good for two in ngrams[key] for bucket in two)
+    n_raw, n_seen = raw.total(), seen.total()
+    target = {b: n * (seen[b] + 5) / (n_seen * n / n_raw + 5) for b, n in raw.items()}
+    n_target = sum(target.values())
+    log_ratio = {b: math.log(target[b] / n_target) - math.log(n / n_raw) for b, n in raw.items()}
+
+    lots = "transform(sequence(0, 300), n -> xxhash64(0, doc_id, xxhash64(coalesce(text, '')), n))"
+    expected = []
+    for key, own in rows(frame(spark, docs, DOCS).selectExpr("doc_id", lots)):
+        ratios = [log_ratio[a] + log_ratio[b] for a, b in ngrams[key]]
+        passages = [ratios[:end][-128:] for end in range(128, len(ratios) + 128, 128)] or [[]]
+        noise = (-math.log(-math.log(((lot % 2**64 >> 12) + 0.5) / 2**52)) for lot in own)
+        keys = sorted(sum(passage) + gumbel for passage, gumbel in zip(passages, noise))
+        expected.append((keys[len(keys) // 2], key, sum(ratios)))
+
+    write_rows(tmp_path, "labels", LABELLED, LABELS)
+    found = importance_sample(spark, write_rows(tmp_path, "documents", docs, DOCS)).orderBy("rank")
+    measured = rows(found.select("gumbel_key", "doc_id", "log_weight"))
+    assert np.allclose(measured, sorted(expected, reverse=True), rtol=1e-9, atol=1e-9)
+    assert rows(found.select("kept")) == [(True,)] * 164 + [(False,)] * 41
+
+
+def test_the_seed_changes_the_sample_and_short_texts_do_not_lead(spark, medium_data):
+    docs, labels = (spark.read.parquet(f"{medium_data}/{t}.parquet") for t in ("documents", "labels"))
+    one, other = (select_by_quality(docs, labels, k=100, seed=seed).where("kept") for seed in (1, 2))
+    assert 10 < one.join(other, "doc_id").count() < 90
+    assert one.where("n_ngrams < 128").isEmpty()
+
+
 def test_unlabelled_junk_goes_and_unlabelled_prose_stays(spark):
     docs, labels = frame(spark, CORPUS, DOCS), frame(spark, LABELLED, LABELS)
     selected = select_by_quality(docs, labels, max_target_docs=100)
@@ -32,7 +80,7 @@ def test_gumbel_top_k_draws_in_proportion_to_the_weights(spark):
     weights = spark.range(60_000).select(
         F.col("id").alias("doc_id"),
         F.lit(0).alias("text_hash"),
-        (F.col("id") % 2 * math.log(3)).alias("log_weight"),
+        F.array(F.col("id") % 2 * math.log(3)).alias("passages"),
     )
     drawn = gumbel_top_k(weights, 2_000).where("kept").groupBy(F.col("doc_id") % 2).count()
     counts = dict(rows(drawn))

@@ -1,12 +1,15 @@
 """A quality filter by importance resampling (Xie et al., 2023).
 
 Two bag-of-n-gram models are fitted over hashed unigrams and bigrams: one to target text that is
-known to be good, one to the raw corpus. A document's weight is the ratio of its likelihoods, and
-the ``k`` largest log weights plus Gumbel noise are a weighted sample without replacement.
+known to be good, one to the raw corpus. Every text is covered by passages of equal length, so that
+their weights, the ratios of their two likelihoods, can be compared. Taking passages by falling log
+weight plus Gumbel noise draws them without replacement in proportion to their weights. A document
+joins the sample when half of its passages have been drawn, and the draw ends with the ``k``-th.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 import numpy as np
@@ -15,26 +18,19 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.arrays import cut_words, hash_values, mix, owners, places
+from wardlens.llm.arrays import bounds_of, cut_words, hash_values, mix, owners, places
 from wardlens.llm.documents import text_hash, texts_of
 from wardlens.llm.numbering import number_rows
-from wardlens.llm.tasks import Batches, map_batches, text_batches
+from wardlens.llm.tasks import Batches, add_up, map_batches, text_batches
 from wardlens.operators.joins import broadcast_if_small
-from wardlens.sources.folders import materialize
+from wardlens.sources.folders import materialize, stored_result
 
-# Weights are scaled to passages of this many n-grams, so that length alone ranks no document.
-_PASSAGE_NGRAMS = 256
+PASSAGE_TOKENS = 128
 
 # A bucket's probability in the target model stays near that in the raw model until the target text
 # has, or should have had, about this many of its n-grams.
 _PRIOR_COUNT = 5.0
 
-# One in this many good documents stays out of the target, to show how unseen good text fares.
-_HELD_OUT_ONE_IN = 4
-
-# The labelled documents of each class that may lie on the wrong side without moving the cut.
-_LABEL_NOISE = 0.05
-
 _SPACE, _LETTER, _MARK = range(3)
 _BYTE_KINDS = np.array(
     [_SPACE if b <= 32 else _LETTER if b > 127 or chr(b).isalnum() else _MARK for b in range(256)]
@@ -52,96 +48,104 @@ def select_by_quality(
     """Per row of ``docs``: its ``log_weight``, ``gumbel_key``, ``rank`` and whether it is ``kept``.
 
     The target model is fitted to a seeded sample of at most ``max_target_docs`` of the ids whose
-    ``quality`` in ``labels`` is 1; the raw model is fitted to all of ``docs``. ``k`` rows are kept,
-    by default as many as lie on the good side of the gap between the two classes of the labelled
-    documents outside that sample. If either class has none, that default keeps every row.
+    ``quality`` in ``labels`` is 1; the raw model is fitted to all of ``docs``. ``k`` rows are kept.
+    By default they are the same share of all rows as the good ones are of the labelled rows, or
+    all if none is labelled. ``log_weight`` is the log ratio of the whole text.
 
     A null or blank text has the log weight 0; long texts are read whole. Labels that are null or
     match no document are ignored. Ties are ranked by ``doc_id``, nulls first, and each copy of a
     repeated row has a rank of its own. Other columns are ignored, and no rows give no rows.
     """
     labels = labels.select("doc_id", "quality").dropna().distinct()
-    lot = F.xxhash64(F.lit(seed), "doc_id")
-    good = labels.where((F.col("quality") == 1) & (lot % _HELD_OUT_ONE_IN != 0)).select("doc_id")
-    sample = broadcast_if_small(materialize(good.orderBy(lot, "doc_id").limit(max_target_docs)))
-    target = texts_of(docs).join(sample, "doc_id", "left_semi")
-    weights = materialize(weigh(docs, fit_log_ratios(target, docs, buckets)))
-    if k is None:
-        k = _count_good(weights, labels.join(sample, "doc_id", "left_anti"))
-    return gumbel_top_k(weights, k, seed)
+
+    def selection() -> DataFrame:
+        good = labels.where(F.col("quality") == 1).select("doc_id")
+        sample = good.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_target_docs)
+        target = texts_of(docs).join(broadcast_if_small(materialize(sample)), "doc_id", "left_semi")
+        weights = materialize(weigh(docs, fit_log_ratios(target, docs, buckets)))
+        return gumbel_top_k(weights, _sample_size(weights, labels) if k is None else k, seed)
+
+    return stored_result(docs.sparkSession, selection)
 
 
 def fit_log_ratios(target: DataFrame, raw: DataFrame, buckets: int = 10_000) -> np.ndarray:
     """For each n-gram bucket, the log of its probability in ``target`` over that in ``raw``."""
     both = texts_of(raw).withColumn("model", F.lit(0))
     both = both.union(texts_of(target).withColumn("model", F.lit(1)))
-    partial_counts = map_batches(both, partial(_count_ngrams, buckets), "cell long, n long")
-    totals = partial_counts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-
-    counts = np.zeros(2 * buckets)
-    counts[totals["cell"].to_numpy()] = totals["n"].to_numpy()
-    in_raw, in_target = counts.reshape(2, buckets)
+    in_raw, in_target = add_up(both, partial(_count_ngrams, buckets), np.zeros((2, buckets), int))
     raw_model = (in_raw + 1) / (in_raw + 1).sum()
     ratios = (in_target + _PRIOR_COUNT) / (in_target.sum() * raw_model + _PRIOR_COUNT)
     return np.log(ratios / (ratios @ raw_model))
 
 
 def weigh(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
-    """Each row's ``doc_id``, ``text_hash``, ``n_ngrams`` and importance as a ``log_weight``."""
+    """Each row's ``doc_id``, ``text_hash``, ``n_ngrams``, ``log_weight`` and that of its ``passages``.
+
+    The last passage is the text's last ``PASSAGE_TOKENS``, so it may overlap the one before. A
+    shorter text is one passage.
+    """
     model = docs.sparkSession.sparkContext.broadcast(log_ratios)
     return map_batches(
         texts_of(docs).withColumn("text_hash", text_hash()),
         partial(_weigh, model),
-        "doc_id long, text_hash long, n_ngrams long, log_weight double",
+        "doc_id long, text_hash long, n_ngrams long, log_weight double, passages array<double>",
     )
 
 
 def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
-    """Draw ``k`` rows of :func:`weigh` without replacement, in proportion to their weights."""
-    keyed = weights.withColumn("gumbel_key", F.col("log_weight") + _gumbel_noise(seed))
+    """Draw ``k`` rows of :func:`weigh`. A row's ``gumbel_key`` is that of its deciding passage."""
+    keys = F.transform("passages", lambda weight, number: weight + _gumbel_noise(seed, number))
+    deciding = F.sort_array(keys)[F.shiftright(F.size("passages"), 1)]
+    keyed = weights.withColumn("gumbel_key", deciding).drop("passages")
     ranked = number_rows(keyed, [F.desc("gumbel_key"), "doc_id", "text_hash"], "rank").rows
     return ranked.withColumn("kept", F.col("rank") < k)
 
 
-def _gumbel_noise(seed: int) -> Column:
-    """Noise that depends on the row alone, so a task that is run again draws the same."""
-    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text_hash"), 12)
+def _gumbel_noise(seed: int, passage: Column) -> Column:
+    """Noise that depends on the passage alone, so a task that is run again draws the same."""
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text_hash", passage), 12)
     return -F.log(-F.log((lot + 0.5) / 2**52))
 
 
-def _count_good(weights: DataFrame, labels: DataFrame) -> int:
-    def edge(quality: int, share: float) -> Column:
-        # Rounding bounds the number of distinct values that the exact percentile holds.
-        return F.percentile(F.when(F.col("quality") == quality, F.round("log_weight")), share)
-
-    worst_good, best_bad = edge(1, _LABEL_NOISE), edge(0, 1 - _LABEL_NOISE)
-    between = F.when(best_bad >= worst_good, worst_good).otherwise((worst_good + best_bad) / 2)
-    (cut,) = weights.join(labels, "doc_id").agg(between).first()
-    return (weights if cut is None else weights.where(F.round("log_weight") >= cut)).count()
+def _sample_size(weights: DataFrame, labels: DataFrame) -> int:
+    labelled = weights.join(labels, "doc_id")
+    good, judged = labelled.agg(F.count_if(F.col("quality") == 1), F.count("*")).first()
+    return math.ceil(weights.count() * good / judged) if judged else weights.count()
 
 
-def _count_ngrams(buckets: int, batches: Batches) -> Batches:
+def _count_ngrams(buckets: int, batches: Batches) -> np.ndarray:
     counts = np.zeros(2 * buckets, np.int64)
     for batch in text_batches(batches):
-        ngrams, row = _hashed_ngrams(batch["text"], buckets)
-        cells = ngrams + buckets * batch["model"].to_numpy()[row]
+        ngrams, bounds = _hashed_ngrams(batch["text"], buckets)
+        cells = ngrams + buckets * np.repeat(batch["model"].to_numpy(), np.diff(bounds))
         counts += np.bincount(cells.ravel(), minlength=len(counts))
-    used = np.flatnonzero(counts)
-    yield pa.record_batch({"cell": used, "n": counts[used]})
+    return counts
 
 
 def _weigh(model: Broadcast[np.ndarray], batches: Batches) -> Batches:
     for batch in text_batches(batches):
-        ngrams, row = _hashed_ngrams(batch["text"], len(model.value))
-        sizes = len(ngrams) * np.bincount(row, minlength=batch.num_rows)
-        sums = np.bincount(row, model.value[ngrams].sum(axis=0), batch.num_rows)
-        weights = _PASSAGE_NGRAMS * sums / np.maximum(sizes, 1)
-        weighed = batch.drop_columns("text").append_column("n_ngrams", pa.array(sizes))
-        yield weighed.append_column("log_weight", pa.array(weights))
+        ngrams, bounds = _hashed_ngrams(batch["text"], len(model.value))
+        ratios, sizes = model.value[ngrams].sum(axis=0), np.diff(bounds)
+        passages = bounds_of(np.maximum(1, -(-sizes // PASSAGE_TOKENS)))
+        row = owners(passages)
+        ends = np.minimum(bounds[row] + (places(passages) + 1) * PASSAGE_TOKENS, bounds[row + 1])
+        weights = _sums(ratios, np.maximum(ends - PASSAGE_TOKENS, bounds[row]), ends)
+        yield (
+            batch.drop_columns("text")
+            .append_column("n_ngrams", pa.array(len(ngrams) * sizes))
+            .append_column("log_weight", pa.array(_sums(ratios, bounds[:-1], bounds[1:])))
+            .append_column("passages", pa.ListArray.from_arrays(passages.astype(np.int32), weights))
+        )
+
+
+def _sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each stretch is summed by itself, so its rounding does not depend on the batch."""
+    sums = np.add.reduceat(np.append(values, 0), np.column_stack([starts, ends]).ravel())[::2]
+    return np.where(starts < ends, sums, 0)
 
 
 def _hashed_ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of the unigram and the bigram that end at each token, and the token's row.
+    """The buckets of the unigram and the bigram that end at each token, and each text's bounds.
 
     Tokens are runs of letters or of marks. One that equals the token two places back is read as
     a single "again" token: stuttering is then one frequent feature instead of many rare ones.
@@ -151,4 +155,4 @@ def _hashed_ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarra
     tokens[(place >= 2) & (tokens == np.roll(tokens, 2))] = 1
     bigrams = mix(np.where(place >= 1, np.roll(tokens, 1), 0) * np.uint64(3) + tokens)
     ngrams = np.stack([tokens, bigrams]) % np.uint64(buckets)
-    return ngrams.view(np.int64), owners(bounds)
+    return ngrams.view(np.int64), bounds
