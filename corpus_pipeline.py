@@ -1,8 +1,8 @@
-"""From raw documents to packed training sequences, in five stages.
+"""From raw documents to training sequences on disk, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return documents with the columns they were given, extra ones included. Null,
-empty and very long texts, null ids, repeated rows and empty input are handled as each stage says.
+All but the last return documents with the columns they were given, extra ones included, whatever
+their names and nulls. Every stage reads texts of any length whole, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -14,14 +14,16 @@ from wardlens.llm.exact_dedup import find_repeats
 from wardlens.llm.importance import select_by_quality
 from wardlens.llm.jaccard.join import near_duplicate_groups
 from wardlens.llm.line_rules import keep_clean
-from wardlens.llm.queries import sequence_layout
-from wardlens.sources.folders import Latest
+from wardlens.llm.queries import written_sequences
+from wardlens.sources.folders import ScratchFolder, output_folder, short_lived_results
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep an importance sample of documents like those that ``labels`` calls good.
 
-    A null or empty text has a neutral weight, and is left for the rules to remove.
+    A null or empty text has a neutral weight, and is left for the rules to remove. A row with a
+    null id has no label but is weighed like any other. Copies of a repeated row tie; if the sample
+    ends among them, one stays.
     """
     return kept_rows(docs, select_by_quality(docs, read_table(spark, sf_dir, "labels")))
 
@@ -29,27 +31,36 @@ def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that are not prose, and documents that are short, repetitive or lose too much.
 
-    Null and empty texts go. Each copy of a repeated row is judged alike.
+    Null and empty texts go. Ids are not read, so each copy of a repeated row is judged alike.
     """
     return keep_clean(docs)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, the one with the largest id. Null and empty texts are equal."""
+    """Keep one row of each text, the one with the largest id.
+
+    Null and empty texts are equal. A null id loses to any other, and of rows that tie one stays.
+    """
     return kept_rows(docs, find_repeats(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies, the one with the smallest id.
 
-    Rows without words are in no group and stay.
+    Null and blank texts are in no group and all stay. A null id loses to any other, and of rows
+    that tie one stays.
     """
     return kept_rows(docs, near_duplicate_groups(docs))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of at most 2048. A null or empty text is one end id."""
-    return sequence_layout(docs)
+def pack_sequences(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write sequences of at most 2048 ids to ``<output>/sequences``; return where each piece lies.
+
+    A null or empty text is one end id. Every row is packed, also if it is repeated or has no id.
+    """
+    return written_sequences(docs, f"{output_folder(spark, output, 'corpus')}/sequences")
 
 
 STAGES = [
@@ -61,9 +72,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each result as Parquet for the next to read."""
-    docs, results = read_table(spark, sf_dir, "documents"), Latest()
-    for _, stage in STAGES:
-        docs = results.store(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, and return the layout of the sequences under ``output``.
+
+    Each result is stored as Parquet for the next stage to read. Only the sequences stay on disk.
+    """
+    *filters, (_, sink) = STAGES
+    docs, earlier = read_table(spark, sf_dir, "documents"), None
+    with short_lived_results():
+        for _, stage in filters:
+            folder = ScratchFolder(spark)
+            with short_lived_results():
+                docs = folder.store(stage(spark, docs, sf_dir))
+            if earlier is not None:
+                earlier.discard()
+            earlier = folder
+        return sink(spark, docs, sf_dir, output)

@@ -1,10 +1,15 @@
-from collections import Counter
+import zlib
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from corpus_pipeline import STAGES, run
-from tests.llm.corpus import DOCS, ODD_DOCS, junk, odd_docs, prose, write_rows
+from tests.llm.corpus import DOCS, ODD_DOCS, junk, odd_docs, prose, tokenizer_path, write_rows
 from tests.support.compare import rows
+from wardlens.llm.queries import WORD_TOKENIZER
+from wardlens.sources import folders
 from wardlens.sources.folders import materialize
 
 LABELS = "doc_id long, quality int"
@@ -14,15 +19,44 @@ def ids(docs):
     return Counter(key for (key,) in rows(docs.select("doc_id")))
 
 
-def test_each_stage_removes_its_own_kind_and_the_rest_is_packed(spark, tmp_path):
-    clean = [(key, prose(key, 200)) for key in range(60)]
+CLEAN = {key: prose(key, 2_000 if key == 4 else 200) for key in range(60)}
+
+
+@pytest.fixture
+def folder(tmp_path):
+    clean = list((CLEAN | {3: f"Sign in\n{CLEAN[3]}"}).items())
     planted = [(key, junk(key)) for key in range(100, 112)]
     planted += [(200, prose(200, 40)), (201, f"{prose(1, 200)}\nAll rights reserved.")]
     planted += [(202, f"Indeed {prose(2, 200)}")]
-    labels = [(key, int(key < 100)) for key in [*range(30), *range(100, 108)]]
+    labels = [(key, int(key < 100)) for key in [*range(42), *range(100, 108)]]
     write_rows(tmp_path, "labels", labels, LABELS)
-    folder = write_rows(tmp_path, "documents", clean + planted, DOCS)
+    return write_rows(tmp_path, "documents", clean + planted, DOCS)
+
+
+def test_the_sequences_read_back_decode_to_the_cleaned_texts(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "shared_folder", lambda _: str(tmp_path / "shared"))
+    layout = sorted(rows(run(spark, folder, output=tmp_path / "out")))
+    assert not list(tmp_path.glob("shared/wardlens/scratch-*"))
+
+    written = spark.read.parquet(str(tmp_path / "out" / "sequences"))
+    sequences, found = dict(rows(written.select("sequence_id", "ids"))), defaultdict(list)
+    for key, _, start, length, checksum, sequence, offset in layout:
+        piece = np.frombuffer(sequences[sequence], "<u4")[offset : offset + length]
+        assert (start, checksum) == (len(found[key]), zlib.crc32(piece))
+        found[key] += piece.tolist()
+    assert sum(map(len, sequences.values())) == 4 * sum(map(len, found.values()))
+    assert max(map(len, sequences.values())) == 4 * 2_048
 
+    tokenizer = Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER))
+    cleaned = {201 if key == 1 else key: text for key, text in CLEAN.items()}
+    assert found.keys() == cleaned.keys()
+    for key, text in cleaned.items():
+        assert found[key] == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+        decoded = tokenizer.decode(found[key][:-1]).replace("</w>", "")
+        assert "".join(decoded.split()) == "".join(text.split())
+
+
+def test_each_stage_removes_its_own_kind_and_the_rest_is_packed(spark, folder):
     docs, removed = spark.read.parquet(f"{folder}/documents.parquet"), []
     for _, stage in STAGES:
         before, docs = ids(docs), materialize(stage(spark, docs, folder))
@@ -46,6 +80,16 @@ def test_a_filter_takes_odd_rows_and_keeps_their_columns(spark, tmp_path, name,
     assert ids(kept) == ids(docs) - Counter(removed)
 
 
+def test_the_classifier_takes_odd_rows_while_it_removes_junk(spark, folder):
+    more = [(key + 10, text) for key, text in CLEAN.items()]
+    docs = odd_docs(spark, *more, *((key, junk(key)) for key in range(100, 108)))
+    labels = [(key, int(key < 100)) for key in [*range(10, 46), *range(100, 104)]]
+    labels += [(None, 0), (4, None), (10, 1)]
+    kept = dict(STAGES)["quality_classifier"](spark, docs, write_rows(folder, "labels", labels, LABELS))
+    assert kept.dtypes == docs.dtypes
+    assert sorted(ids(docs) - ids(kept)) == list(range(100, 108))
+
+
 def test_packing_takes_odd_rows(spark, tmp_path):
     pieces = dict(STAGES)["best_fit_packing"](spark, odd_docs(spark), str(tmp_path))
     assert ids(pieces.where("piece = 0")) == Counter(key for key, _ in ODD_DOCS)

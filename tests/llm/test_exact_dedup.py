@@ -1,16 +1,19 @@
+import random
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import corpus
-from tests.llm.corpus import DOCS, odd_docs
+from tests.llm.corpus import DOCS, ODD_DOCS, odd_docs
 from tests.support.compare import bag, frame, rows
 from wardlens.llm import exact_dedup, sql
-from wardlens.llm.exact_dedup import History, build_index, find_repeats
+from wardlens.llm.exact_dedup import History, build_index, extend_index, find_repeats
 from wardlens.llm.perfect_hash import PerfectHash
 from wardlens.llm.queries import exact_duplicates
+from wardlens.sources.folders import materialize
 
 VERDICT = ["doc_id", "keep_id", "group_size", "kept", "in_history"]
 
@@ -55,6 +58,37 @@ def test_a_stored_history_removes_its_texts_and_new_ones_group_apart(spark, tmp_
     ]
 
 
+def test_the_query_matches_a_plain_grouping_with_members_and_nonmembers(spark, tmp_path):
+    chance = random.Random(6)
+    texts = [f"text {chance.randrange(300)}{chance.choice(['', '', ' '])}" for _ in range(900)]
+    docs = [*ODD_DOCS[:5], *zip(chance.sample(range(10, 5_000), 1_300), texts + ["hot"] * 400)]
+    groups = {}
+    for key, text in docs:
+        groups.setdefault(text or "", []).append(key)
+    middle = (1 + max(key for key, _ in docs)) / 2
+    expected = Counter(
+        (key, max(keys), len(keys), key == max(keys), sha256(text.encode()).hexdigest(), known)
+        for text, keys in groups.items()
+        for known in [max(keys) > middle]
+        for key in keys
+    )
+    assert {known for *_, kept, _, known in expected if not kept} == {True, False}
+    assert bag(exact_duplicates(spark, corpus.write_rows(tmp_path, "documents", docs, DOCS))) == expected
+
+
+def test_an_extended_index_keeps_old_winners_and_knows_the_new_texts(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_DIGESTS_PER_SHARD", 10)
+    first = frame(spark, [(key, f"text {key}") for key in range(60)], DOCS)
+    second = frame(spark, [(100 + key, f"text {key // 2}") for key in range(240)], DOCS)
+    index = materialize(extend_index(build_index(first), second))
+    assert rows(index.agg(F.max("shards"), F.sum(F.size("winners")))) == [(12, 120)]
+
+    third = frame(spark, [(1_000 + key, f"text {key}") for key in range(130)], DOCS)
+    found = find_repeats(third, History(first.union(second), index)).orderBy("doc_id")
+    winners = [*range(60), *range(221, 340, 2), *range(1_120, 1_130)]
+    assert rows(found.select("keep_id", "in_history")) == [(key, key < 1_000) for key in winners]
+
+
 def test_equal_digests_do_not_remove_a_different_text(spark, monkeypatch):
     by_length = F.unhex(F.sha2(F.length("text").cast("string"), 256))
     monkeypatch.setattr(exact_dedup, "_digest", lambda: by_length)

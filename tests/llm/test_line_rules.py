@@ -6,7 +6,7 @@ from tests.llm import corpus
 from tests.llm.corpus import DOCS, ODD_DOCS, junk, odd_docs, prose
 from tests.support.compare import bag, frame, physical_plan, rows
 from wardlens.llm import sql
-from wardlens.llm.line_rules import clean_lines, keep_clean
+from wardlens.llm.line_rules import LineRules, clean_lines, keep_clean
 from wardlens.llm.queries import line_quality
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -47,6 +47,16 @@ def test_each_rule_removes_its_lines_and_leaves_prose_alone(spark):
     assert [judged[name] for name in COUNTS] == [2, 1, 2] and judged.kept
 
 
+def test_a_notice_needs_a_second_sign_and_the_lists_can_be_changed(spark):
+    story = "The drug was licensed under a new law in 1998."
+    notices = ["Alle Rechte vorbehalten.", "This work is licensed under a free License."]
+    notices += ["Ce site utilise des cookies.", "©2020 Nadie. TODOS LOS DERECHOS RESERVADOS."]
+    docs = frame(spark, [(1, "\n".join([*notices, story]))], DOCS)
+    assert clean_lines(docs).first().clean_text == story
+    own = LineRules(boilerplate_phrases=["the drug (", "the drug"], navigation_lines=[])
+    assert clean_lines(docs, own).first().clean_text == "\n".join(notices)
+
+
 def test_documents_that_lose_too_much_go_and_the_others_are_cleaned(spark):
     texts = [prose(1), f"{prose(2)}\nSign in", f"{prose(3, 30)}\n{junk(2)}", *map(junk, range(4))]
     docs = frame(spark, [(*row, -1) for row in enumerate(texts)], f"{DOCS}, n_chars long")

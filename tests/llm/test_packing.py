@@ -1,3 +1,4 @@
+import random
 import zlib
 from collections import Counter
 from itertools import accumulate, groupby, product
@@ -11,7 +12,7 @@ from tests.llm import corpus
 from tests.llm.corpus import DOCS, ODD_DOCS, library_ids, odd_docs, prose, tokenizer_path
 from tests.support.compare import bag, frame, rows
 from wardlens.llm.configurations import best_fit, knapsack, plan_sequences
-from wardlens.llm.packing import assemble, cut_pieces, pack
+from wardlens.llm.packing import assemble, cut_pieces, pack, pieces_of
 from wardlens.llm.queries import WORD_TOKENIZER, packed_sequences
 
 
@@ -67,6 +68,7 @@ def test_odd_rows_are_cut_packed_and_found_again_in_the_sequences(spark):
     sequences = dict(rows(assemble(packed).select("sequence_id", "ids")))
     for sequence, offset, ids in rows(packed.select("sequence_id", "offset", "ids")):
         assert sequences[sequence][4 * offset :].startswith(ids)
+    assert bag(pieces_of(assemble(packed)).select(*packed.columns)) == bag(packed)
 
 
 def test_a_hot_length_is_packed_alike_however_the_rows_lie(spark):
@@ -90,3 +92,25 @@ def test_the_query_cuts_only_what_is_longer_than_a_sequence(spark, tmp_path):
     expected = [(*piece, zlib.crc32(ids)) for *piece, ids in expected_pieces(docs, 2_048)]
     assert sorted(rows(packed.drop("sequence_id", "offset"))) == expected
     assert packed.select("sequence_id").distinct().count() == 3
+
+
+def fewest_sequences(lengths, capacity):
+    """Try each piece in every sequence so far and in a new one."""
+    fillings = {()}
+    for length in lengths:
+        fillings = {
+            tuple(sorted((*loads[:at], load + length, *loads[at + 1 :])))
+            for loads in fillings
+            for at, load in enumerate((*loads, 0))
+            if load + length <= capacity
+        }
+    return min(map(len, fillings))
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_the_query_needs_no_more_sequences_than_an_exhaustive_search(spark, tmp_path, seed):
+    chance = random.Random(seed)
+    lengths = [chance.randint(400, 1_300) for _ in range(11)]
+    docs = [(key, "a " * (length - 1)) for key, length in enumerate(lengths)]
+    packed = packed_sequences(spark, corpus.write_rows(tmp_path, "documents", docs, DOCS))
+    assert packed.select("sequence_id").distinct().count() == fewest_sequences(lengths, 2_048)

@@ -3,7 +3,8 @@
 The index is a table of small shards. Each has a perfect hash over its distinct SHA-256 digests,
 and per slot the full digest and the id of the document that won it. A lookup compares the slot's
 digest byte for byte, and no row is removed as a known text before its bytes have been compared
-with the winner's. Texts that the history does not hold are grouped among themselves.
+with the winner's. Texts that the history does not hold are grouped among themselves, and
+:func:`extend_index` then makes them part of the history for the next batch.
 """
 
 from __future__ import annotations
@@ -16,14 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.functions.records import record
 from wardlens.llm.arrays import numbers_of
 from wardlens.llm.documents import text_hash, texts_of
 from wardlens.llm.perfect_hash import PerfectHash
 from wardlens.llm.tasks import ship_library, shuffle_partitions
 from wardlens.operators.joins import broadcast_if_small, join_on
-from wardlens.sources.folders import materialize
+from wardlens.sources.folders import materialize, stored_result
 
 _DIGESTS_PER_SHARD = 20_000
+_DIGEST_BYTES = 32
 _TEXT = ["digest", "text_hash"]
 _INDEX = (
     "shard int, shards int, level_sizes array<long>, bits binary, digests binary, "
@@ -47,20 +50,36 @@ def build_index(docs: DataFrame) -> DataFrame:
     return _index(_fingerprints(docs))
 
 
+def extend_index(index: DataFrame, docs: DataFrame) -> DataFrame:
+    """``index`` plus the texts of ``docs`` that it lacks, without reading the history's texts.
+
+    A known text keeps its winner. The shards grow in number with the digests, so each stays small.
+    """
+    known = index.select(F.inline(F.transform("winners", _slot)))
+    arrived = _with_digests(docs).select("digest", "doc_id", F.lit(False).alias("is_known"))
+    winner = F.max(F.struct("is_known", "doc_id"))["doc_id"].alias("doc_id")
+    return _index(materialize(known.union(arrived).groupBy("digest").agg(winner)))
+
+
 def find_repeats(docs: DataFrame, history: History | None = None) -> DataFrame:
     """Per row: the ``keep_id`` that stays for its text, its ``group_size``, and if it is ``kept``.
 
     A text that is ``in_history`` is won by the largest id that had it there, and any other text by
     its largest id in ``docs``. So is a text whose winner has left the history or changed since it
-    was indexed. Without a ``history``, ``docs`` is indexed as its own. ``group_size`` counts the
-    rows of ``docs`` with the text, and ``text_sha256`` is its digest.
+    was indexed. ``group_size`` counts the rows of ``docs`` with the text, and ``text_sha256`` is its
+    digest. Without a ``history``, the upper half of the range of ids serves as one and all rows are
+    looked up in it, so the largest id of every text wins.
 
     Texts are compared whole and unchanged, with null equal to empty. A null id is smaller than any
     other. Of rows that tie in id and text, at most one is kept. Other columns are ignored, and no
     rows give no rows.
     """
+    return stored_result(docs.sparkSession, lambda: _verdicts(docs, history))
+
+
+def _verdicts(docs: DataFrame, history: History | None) -> DataFrame:
     rows = _fingerprints(docs)
-    history = history or History(docs, materialize(_index(rows)))
+    history = history or History(docs, materialize(_index(_upper_half(rows))))
     groups = materialize(_look_up(rows, history.index))
     groups = join_on(groups, _refuted(docs, groups, history.docs), _TEXT, "left")
 
@@ -79,6 +98,16 @@ def find_repeats(docs: DataFrame, history: History | None = None) -> DataFrame:
     )
 
 
+def _upper_half(rows: DataFrame) -> DataFrame:
+    least, greatest = rows.agg(F.min("doc_id"), F.max("doc_id")).first()
+    return rows.where(F.col("doc_id") > ((least or 0) + (greatest or 0)) // 2)
+
+
+def _slot(winner: Column, slot: Column) -> Column:
+    digest = F.substring("digests", slot * _DIGEST_BYTES + 1, _DIGEST_BYTES)
+    return record(digest=digest, doc_id=winner, is_known=True)
+
+
 def _digest() -> Column:
     return F.unhex(F.sha2("text", 256))
 

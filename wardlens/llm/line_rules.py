@@ -5,6 +5,7 @@ Everything is one pass of built-in functions over each row, without a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -34,7 +35,7 @@ NAVIGATION_LINES = (
     "skip to content",
 )
 
-# Short lines that contain one of these are legal or technical notices.
+# Phrases of legal and technical notices in English, French, German and Spanish.
 BOILERPLATE_PHRASES = (
     "all rights reserved",
     "cookie policy",
@@ -47,12 +48,27 @@ BOILERPLATE_PHRASES = (
     "terms of use",
     "use cookies",
     "uses cookies",
+    "conditions d'utilisation",
+    "politique de confidentialité",
+    "tous droits réservés",
+    "utilise des cookies",
+    "alle rechte vorbehalten",
+    "datenschutzerklärung",
+    "nutzungsbedingungen",
+    "verwendet cookies",
+    "política de privacidad",
+    "términos de uso",
+    "todos los derechos reservados",
+    "utiliza cookies",
 )
 
+# Words by which a notice speaks of the site or the work itself.
+NOTICE_WORDS = ("©", "browser", "copyright", "licence", "license", "newsletter", "site", "website")
+
 
 @dataclass(frozen=True)
 class LineRules:
-    """The thresholds of the line rules and of the verdict on the document."""
+    """The word lists and thresholds of the line rules and of the verdict on the document."""
 
     max_unfinished_share: float = 0.5
     max_mark_share: float = 0.15
@@ -61,6 +77,9 @@ class LineRules:
     max_lost_share: float = 0.4
     min_words: int = 50
     max_repeat_percent: int = 50
+    navigation_lines: Sequence[str] = NAVIGATION_LINES
+    boilerplate_phrases: Sequence[str] = BOILERPLATE_PHRASES
+    notice_words: Sequence[str] = NOTICE_WORDS
 
 
 def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
@@ -69,7 +88,7 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     Words are runs of anything but ASCII white space. A line with a word is removed if it fails
 
     - ``navigation``: it is a menu link, or short items between two or more separators;
-    - ``boilerplate``: it is short and holds the phrase of a notice;
+    - ``boilerplate``: it is short, and the phrase of a notice opens it or comes with a notice word;
     - ``punctuation``: most of it comes after its last sentence end, or it is dense with marks.
 
     ``n_<rule>_lines`` count the lines by the first rule they fail, and ``lost_share`` is the share
@@ -149,12 +168,18 @@ def _is_navigation(line: Column, rules: LineRules) -> Column:
     separators = F.regexp_count(line, F.lit(_MENU_SEPARATOR))
     item_words = F.regexp_count(line, F.lit(_WORD)) - separators
     is_menu = (separators >= 2) & (item_words <= rules.max_words_per_menu_item * (separators + 1))
-    return is_menu | line.rlike(rf"(?iU)^\W*+(?:{'|'.join(NAVIGATION_LINES)})\W*+$")
+    return is_menu | line.rlike(rf"(?iU)^\W*+{_any_of(rules.navigation_lines)}\W*+$")
 
 
 def _is_boilerplate(line: Column, rules: LineRules) -> Column:
-    has_phrase = line.rlike(f"(?i){'|'.join(BOILERPLATE_PHRASES)}")
-    return (F.length(line) <= rules.max_notice_chars) & has_phrase
+    phrase, word = _any_of(rules.boilerplate_phrases), _any_of(rules.notice_words)
+    second_sign = line.rlike(rf"(?iU)^\W*+{phrase}|(?<!\w){word}(?!\p{{L}})")
+    return (F.length(line) <= rules.max_notice_chars) & line.rlike(f"(?iU){phrase}") & second_sign
+
+
+def _any_of(texts: Sequence[str]) -> str:
+    """A pattern for any of ``texts`` taken literally. Without texts it matches nothing."""
+    return "(?:" + ("|".join(rf"\Q{text}\E" for text in texts) or "(?!)") + ")"
 
 
 def _is_badly_punctuated(line: Column, rules: LineRules) -> Column:

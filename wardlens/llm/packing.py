@@ -21,10 +21,14 @@ from wardlens.llm.documents import texts_of, unused_name
 from wardlens.llm.numbering import number_rows
 from wardlens.llm.tasks import Batches, map_batches, text_batches
 from wardlens.llm.tokens import TOKEN_ID, encoder_for, share_tokenizer
-from wardlens.sources.folders import materialize
+from wardlens.session import RELEASE_SHUFFLES, settings
+from wardlens.sources.folders import Latest, short_lived_results
 
 _RUN_FIELDS = ["length", "sequence", "offset", "each", "first", "end"]
 
+# Ids use few of their 32 bits, which the default codec hardly exploits.
+_DENSE_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
+
 
 def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048) -> DataFrame:
     """Each document's ids and ``end_id`` as rows of ``piece``, ``start``, ``length`` and ``ids``.
@@ -48,16 +52,18 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     so the same pieces always give the same sequences. No rows give no rows.
     """
     number, run = unused_name(pieces, "number"), unused_name(pieces, "run")
-    stored = materialize(pieces.withColumn(number, F.xxhash64(F.to_json(F.struct("*")))))
+    unordered = Latest()
+    stored = unordered.store(pieces.withColumn(number, F.xxhash64(F.to_json(F.struct("*")))))
     # The plan has a few configurations per length, however many pieces there are.
     runs = pieces.sparkSession.createDataFrame(_runs(plan_sequences(_histogram(stored, capacity))))
     runs = F.broadcast(runs.select(F.struct("*").alias(run)))
+    numbered = number_rows(stored, ["length", number], number).rows
+    unordered.discard()
 
     length, each, rank = F.col("length"), F.col(run)["each"], F.col(number) - F.col(run)["first"]
     in_run = (length == F.col(run)["length"]) & (rank >= 0) & (F.col(number) < F.col(run)["end"])
     return (
-        number_rows(stored, ["length", number], number)
-        .rows.join(runs, in_run)
+        numbered.join(runs, in_run)
         .withColumn("sequence_id", F.col(run)["sequence"] + F.call_function("div", rank, each))
         .withColumn("offset", F.col(run)["offset"] + rank % each * length)
         .drop(number, run)
@@ -65,10 +71,31 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """Each ``sequence_id`` with its ``ids``, and the ``offsets`` at which its pieces begin."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
-    ids = F.aggregate(parts["ids"], F.lit(b""), lambda before, more: F.concat(before, more))
-    return packed.groupBy("sequence_id").agg(ids.alias("ids"), parts["offset"].alias("offsets"))
+    """Each ``sequence_id`` with its ``ids``, and the other columns of its ``pieces`` in order."""
+    about = F.struct("*").dropFields("sequence_id", "ids").alias("about")
+    parts = packed.select("sequence_id", F.struct("offset", "ids", about).alias("part"))
+    parts = parts.groupBy("sequence_id").agg(F.sort_array(F.collect_list("part")).alias("parts"))
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda before, more: F.concat(before, more))
+    return parts.select("sequence_id", ids.alias("ids"), F.col("parts.about").alias("pieces"))
+
+
+def write_sequences(
+    docs: DataFrame, path: str, tokenizer: str, end_id: int, capacity: int = 2048
+) -> None:
+    """Cut, pack and :func:`assemble` ``docs``, and write the sequences as Parquet to a new ``path``.
+
+    ``ids`` are little-endian unsigned 32-bit numbers, and ``pieces`` tell a trainer where one
+    document ends and the next begins. Odd rows fare as in :func:`cut_pieces`.
+    """
+    with settings(docs.sparkSession, RELEASE_SHUFFLES | _DENSE_FILES), short_lived_results():
+        assemble(pack(cut_pieces(docs, tokenizer, end_id, capacity), capacity)).write.parquet(path)
+
+
+def pieces_of(sequences: DataFrame) -> DataFrame:
+    """The inverse of :func:`assemble`: each piece, with the ``ids`` that its sequence holds for it."""
+    first, size = ((F.col(name) * TOKEN_ID.itemsize).cast("int") for name in ("offset", "length"))
+    pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
+    return pieces.withColumn("ids", F.substring("ids", first + 1, size))
 
 
 def _cut(definition: Broadcast[str], end_id: int, capacity: int, batches: Batches) -> Batches:

@@ -16,7 +16,7 @@ from wardlens.llm.exact_dedup import find_repeats
 from wardlens.llm.importance import select_by_quality
 from wardlens.llm.jaccard.join import near_duplicate_groups
 from wardlens.llm.line_rules import clean_lines
-from wardlens.llm.packing import cut_pieces, pack
+from wardlens.llm.packing import cut_pieces, pack, pieces_of, write_sequences
 from wardlens.llm.product_codes import encode_vectors, fit_codebooks
 from wardlens.llm.sharding import assign_shards
 from wardlens.llm.site_templates import extract_text
@@ -85,21 +85,24 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """For each document, the one with the same text that stays."""
-    return find_repeats(read_table(spark, folder, "documents")).drop("in_history", "text_hash")
+    """For each document, the one with the same text that stays, and whether the index knew it."""
+    return find_repeats(read_table(spark, folder, "documents")).drop("text_hash")
 
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 2048 tokens."""
-    return sequence_layout(read_table(spark, folder, "documents"), tokenizers)
-
-
-def sequence_layout(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """:func:`packed_sequences` for any ``docs``; a checksum stands for each piece's ids."""
+    docs = read_table(spark, folder, "documents")
     pieces = cut_pieces(docs, tokenizer_file(WORD_TOKENIZER, tokenizers), end_id=0)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def written_sequences(docs: DataFrame, path: str, tokenizers: str | None = None) -> DataFrame:
+    """Write the sequences of ``docs`` to ``path``, and report them like :func:`packed_sequences`."""
+    write_sequences(docs, path, tokenizer_file(WORD_TOKENIZER, tokenizers), end_id=0)
+    pieces = pieces_of(docs.sparkSession.read.parquet(path)).withColumn("ids_crc32", F.crc32("ids"))
+    return pieces.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     return extract_text(read_table(spark, folder, "pages"))

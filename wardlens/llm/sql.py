@@ -23,14 +23,23 @@ WITH docs AS (
                       || 'home|log in|next|previous|read more|sign in|sign up|skip to content)'
                       || '[^\pL\pN_]*')
                 THEN 'navigation'
-                WHEN length(line) <= 200 AND regexp_matches(line, '(?i)all rights reserved|'
-                    || 'cookie policy|enable javascript|licensed under|lorem ipsum|privacy policy|'
-                    || 'subscribe to our|terms of service|terms of use|uses? cookies')
+                WHEN length(line) <= 200 AND regexp_matches(line, '(?i)' || phrase)
+                 AND regexp_matches(line, '(?i)^[^\pL\pN_]*' || phrase || '|(^|[^\pL\pN_])'
+                     || '(©|browser|copyright|licen[cs]e|newsletter|site|website)(\PL|$)')
                 THEN 'boilerplate'
                 WHEN size - done > 0.5 * size
                   OR len(regexp_extract_all(line, '[#*$%&|<>!?=~^_{}\\]')) > 0.15::DOUBLE * size
                 THEN 'punctuation' END AS fault
-    FROM (SELECT doc_id, unnest(lines) AS line FROM docs)
+    FROM (
+        SELECT doc_id, unnest(lines) AS line,
+               '(all rights reserved|cookie policy|enable javascript|licensed under|lorem ipsum|'
+               || 'privacy policy|subscribe to our|terms of service|terms of use|uses? cookies|'
+               || 'conditions d''utilisation|politique de confidentialité|tous droits réservés|'
+               || 'utilise des cookies|alle rechte vorbehalten|datenschutzerklärung|'
+               || 'nutzungsbedingungen|verwendet cookies|política de privacidad|términos de uso|'
+               || 'todos los derechos reservados|utiliza cookies)' AS phrase
+        FROM docs
+    )
 ), cleaned AS (
     SELECT doc_id,
            count(*) FILTER (n_words > 0) - count(DISTINCT line) FILTER (n_words > 0) AS n_dup_lines,
@@ -85,7 +94,8 @@ GROUP BY doc_id, n
 
 EXACT_DUPLICATES = """
 SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
-       doc_id = max(doc_id) OVER same AS kept, sha256(coalesce(text, '')) AS text_sha256
+       doc_id = max(doc_id) OVER same AS kept, sha256(coalesce(text, '')) AS text_sha256,
+       2 * max(doc_id) OVER same > min(doc_id) OVER () + max(doc_id) OVER () AS in_history
 FROM documents
 WINDOW same AS (PARTITION BY coalesce(text, ''))
 """
