@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import DOCS, ODD_DOCS, odd_docs, write_rows
 from tests.support.compare import bag, frame, physical_plan, rows
@@ -56,3 +57,26 @@ def test_the_query_reports_sizes_and_checksums(spark, tmp_path):
         (1, 3, zlib.crc32("é".encode()), "rows", 0, None),
         (2, 1, 0, "rows", 0, None),
     ]
+
+
+def feistel_by_loop(number, total):
+    bits = max(2, (total - 1).bit_length())
+    low_size, high_size = 2 ** (bits // 2), 2 ** (bits - bits // 2)
+    while True:
+        for key in range(1, 7):
+            (high, low), noise = divmod(number, low_size), 42
+            for value, size in ((0, 4), (key, 4), (low, 8)):
+                noise = xxh64_intdigest(value.to_bytes(size, "little"), noise)
+            number = low * high_size + (high ^ noise % high_size)
+        if number < total:
+            return number
+
+
+def test_the_query_matches_a_plain_feistel_network(spark, tmp_path):
+    docs = sorted([*ODD_DOCS[:5], *((key * key % 10_007 + 9, "é" * key) for key in range(300))])
+    expected = []
+    for number, (key, text) in enumerate(docs):
+        data, (slot, shard) = (text or "").encode(), divmod(feistel_by_loop(number, len(docs)), 16)
+        expected.append((key, len(data) + 1, zlib.crc32(data), "rows", shard, slot, None))
+    found = shuffled_shards(spark, write_rows(tmp_path, "documents", docs[::-1], DOCS))
+    assert sorted(rows(found)) == expected

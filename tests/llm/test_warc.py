@@ -1,5 +1,6 @@
 import gzip
 import json
+import random
 from collections import Counter
 from hashlib import sha1
 
@@ -44,6 +45,19 @@ def test_the_largest_page_of_a_large_payload_is_the_response(spark, tmp_path):
     ]
 
 
+def test_the_query_matches_a_plain_grouping_of_random_pages(spark, tmp_path):
+    chance = random.Random(9)
+    htmls = [None, "", *(chance.choice("xé\n") * chance.randint(480, 1_020) for _ in range(60))]
+    pages = {key: chance.choice(htmls) for key in chance.sample(range(-500, 500), 300)}
+    expected = []
+    for key, html in sorted(pages.items()):
+        payload, last = (html or "").encode(), max(k for k, other in pages.items() if other == html)
+        kind = ("revisit", last) if len(payload) >= 1_000 and key < last else ("response", None)
+        expected.append((key, len(payload), sha1(payload).hexdigest(), *kind))
+    table = [(key, chance.choice([None, "http://a/"]), html) for key, html in pages.items()]
+    assert sorted(rows(warc_round_trip(spark, write_rows(tmp_path, "pages", table, PAGES)))) == expected
+
+
 def test_odd_rows_come_back_byte_for_byte(spark, tmp_path):
     long, tricky = prose(1, 400_000), "\r\n\r\nWARC/1.1\r\n\x00"
     pages = [(1, None, long), (2, "http://a/é b\r\nX: y", tricky), (None, "u", None)]

@@ -24,7 +24,7 @@ def with_spectrum(values, seed):
 AWKWARD = [0, 1e-9, 0.25, 0.5, 1 - 1e-14, 1, 1, 1 + 1e-13, 1 + 1e-10, 1 + 1e-6, 2, 3]
 
 
-@settings(deadline=None, max_examples=150)
+@settings(deadline=None, max_examples=150, derandomize=True)
 @given(st.lists(st.sampled_from(AWKWARD), min_size=1, max_size=12), st.integers(0, 5))
 def test_any_spectrum_gives_its_eigenpairs_in_order(values, seed):
     matrix = with_spectrum(values, seed)
