@@ -10,6 +10,7 @@ from tests.support.compare import bag, frame, rows
 from wardlens.llm import sql
 from wardlens.llm.jaccard import links
 from wardlens.llm.jaccard.join import near_duplicate_groups
+from wardlens.llm.jaccard.screening import Screen
 from wardlens.llm.jaccard.signatures import signatures
 from wardlens.llm.queries import near_duplicates
 
@@ -59,6 +60,18 @@ def test_groups_match_brute_force(spark, width, percent, vocabulary, longest, cl
     assert bag(found.select(*RESULT)) == by_brute_force(docs, width, percent)
 
 
+def test_the_screen_passes_every_set_with_a_partner_and_few_others(spark):
+    related = dict(drifting_copies(7, 200, 500, 150))
+    linked = Counter(component for *_, component in by_brute_force(list(related.items())))
+    wanted = {key for key, _, c in by_brute_force(list(related.items())) if linked[c] > 1}
+    lonely = {key: f"{prose(key, 200)} {prose(0, 20)}" for key in range(10_000, 10_300)}
+    texts = frame(spark, list((related | lonely).items()), DOCS)
+    screen = Screen.sized(spark, 0, width=5, percent=75)
+    measured = screen.measure(texts.selectExpr("*", "doc_id AS doc", "0L AS text_hash"))
+    passed = {key for key, _ in rows(screen.hopeful(measured))}
+    assert len(wanted) > 50 and wanted <= passed and len(passed & lonely.keys()) < 10
+
+
 def test_more_pivot_passes_and_small_blocks_give_the_same_groups(spark, monkeypatch):
     monkeypatch.setattr(links, "_FEW_PAIRS_PER_POSTING", 0)
     monkeypatch.setattr(links, "_BLOCK", 4)

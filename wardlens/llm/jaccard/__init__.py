@@ -1,6 +1,6 @@
 """Groups of near-duplicate documents, by an exact Jaccard join on word shingles.
 
-:mod:`.sets` counts every shingle and keeps the documents that could have a partner,
-:mod:`.signatures` indexes their prefixes by token combinations, :mod:`.links` verifies the pairs
-that meet, and :mod:`.join` puts the steps together.
+:mod:`.screening` rules out the documents that cannot have a partner, :mod:`.sets` counts the
+shingles of the others, :mod:`.signatures` indexes their prefixes by token combinations,
+:mod:`.links` verifies the pairs that meet, and :mod:`.join` puts the steps together.
 """

@@ -5,17 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.documents import text_hash, texts_of
+from wardlens.llm.documents import keyed_texts, text_hash
 from wardlens.llm.jaccard.links import linked_components
-from wardlens.llm.jaccard.sets import measure_sets, shared_sets
+from wardlens.llm.jaccard.screening import Screen
+from wardlens.llm.jaccard.sets import shared_sets
 from wardlens.llm.jaccard.signatures import CLASS_LEVELS, signatures
-from wardlens.llm.numbering import number_rows
-from wardlens.operators.joins import join_on, with_group_values
-from wardlens.session import settings
-from wardlens.sources.folders import Latest, materialize
-
-# Each step ends in a stored table, so its shuffle files can go at once.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+from wardlens.operators.joins import broadcast_if_small, join_on, with_group_values
+from wardlens.session import RELEASE_SHUFFLES, settings
+from wardlens.sources.folders import Latest, materialize, stored_result
 
 
 def near_duplicate_groups(
@@ -38,28 +35,33 @@ def near_duplicate_groups(
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be at least 1, and percent from 1 to 100")
-    with settings(docs.sparkSession, _RELEASE_SHUFFLES):
-        texts = _with_keys(docs)
-        measured = materialize(measure_sets(texts, width))
-        stored = Latest()
-        sets = stored.store(shared_sets(texts, measured, width, percent))
-        labels = linked_components(sets, signatures(sets, percent, class_levels), percent)
-        stored.discard()
-    return _groups(measured.drop("lot", "common"), labels)
+
+    def groups() -> DataFrame:
+        texts, text_bytes = keyed_texts(docs)
+        rows, hopeful = _screened(texts, Screen.sized(docs.sparkSession, text_bytes, width, percent))
+        (total,) = hopeful.agg(F.sum("size")).first()
+        texts = texts.join(broadcast_if_small(hopeful), "doc", "left_semi")
+        sets = materialize(shared_sets(texts, total or 0, width, percent))
+        return _groups(rows, linked_components(sets, signatures(sets, percent, class_levels), percent))
+
+    with settings(docs.sparkSession, RELEASE_SHUFFLES):
+        return stored_result(docs.sparkSession, groups)
 
 
-def _with_keys(docs: DataFrame) -> DataFrame:
-    """Give each row a ``doc`` of its own in the order of ids: the id itself, if that is a key."""
-    texts = texts_of(docs).withColumn("text_hash", text_hash())
-    (is_key,) = texts.agg(F.count_distinct("doc_id") == F.count("*")).first()
-    if is_key:
-        return texts.withColumn("doc", F.col("doc_id"))
-    return number_rows(texts, [F.asc_nulls_last("doc_id"), "text_hash"], "doc").rows
+def _screened(texts: DataFrame, screen: Screen) -> tuple[DataFrame, DataFrame]:
+    """All rows with the ``first`` doc that has their set, and the firsts that may have a partner."""
+    place = Latest()
+    measured = place.store(screen.measure(texts.withColumn("text_hash", text_hash())))
+    rows = with_group_values(measured.drop("cells"), ["digest"], F.min("doc").alias("first"))
+    rows = materialize(rows.drop("digest"))
+    copies = broadcast_if_small(rows.where(F.col("doc") != F.col("first")).select("doc"))
+    hopeful = materialize(screen.hopeful(measured.join(copies, "doc", "left_anti")))
+    place.discard()
+    return rows, hopeful
 
 
-def _groups(measured: DataFrame, labels: DataFrame) -> DataFrame:
+def _groups(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Spread the ``labels`` of distinct sets to all rows that have them."""
-    rows = with_group_values(measured, ["digest"], F.min("doc").alias("first"))
     rows = join_on(rows, labels.withColumnRenamed("doc", "first"), ["first"], "left")
     component = F.when(F.col("size") > 0, F.coalesce("component", "first")).otherwise(F.col("doc"))
     rows = rows.select("doc", "doc_id", "text_hash", "size", component.alias("component"))

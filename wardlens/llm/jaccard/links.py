@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.graphs.groups import connected_components
-from wardlens.operators.joins import join_on
+from wardlens.operators.joins import broadcast_if_small, join_on
 from wardlens.sources.folders import Latest, materialize
 
 # Pivot passes go on while there are more pairs than this per posting of the index, and the last pass
@@ -39,7 +39,7 @@ def linked_components(sets: DataFrame, postings: DataFrame, percent: int) -> Dat
         links = found if links is None else links.union(found)
         labels = _labels(links)
 
-        others = offered.where(F.col("doc") != F.col("pivot.doc")).select(*_POSTING)
+        others = offered.where("doc != pivot.doc AND sets > 2").select(*_POSTING)
         postings = undecided.store(_undecided(others, labels))
         (pairs,) = postings.agg(F.sum("outsiders")).first()
         if not pairs:
@@ -136,6 +136,9 @@ def _across_components(postings: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` that are alike. A hot ``b`` is joined last, when its rows show their weight."""
+    pairs = materialize(pairs)
+    named = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    sets = join_on(sets, broadcast_if_small(named), ["doc"], "left_semi")
     for end in "ab":
         own = sets.select("doc", "size", "tokens").toDF(end, f"{end}_size", f"{end}_tokens")
         pairs = join_on(pairs, own, [end])

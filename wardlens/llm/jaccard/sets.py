@@ -1,161 +1,74 @@
 """From texts to the token sets that the join works on.
 
-Every token is counted over all documents. One that only a single document has can match nothing,
-so a set keeps just its shared tokens, and a document with too few of them has no partner at all.
-Postings cross the shuffles packed into one binary value per bucket, at about ten bytes each.
+Every token of the given texts is counted exactly. One that only a single text has can match
+nothing, so a set keeps just its shared tokens, and one with too few of them has no partner at all.
+A block asks about each of its distinct tokens once, so no token is hot.
 """
 
 from __future__ import annotations
 
-import hashlib
-import math
 from functools import partial
-from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wardlens.llm.arrays import binary_array, bounds_of, mix, numbers_of, run_bounds
+from wardlens.llm.arrays import binary_array, bounds_of, hash_ranges, numbers_of, owners
+from wardlens.llm.blocks import Blocks, addressed, block_count
+from wardlens.llm.jaccard.screening import may_link
 from wardlens.llm.jaccard.shingles import shingle_sets
-from wardlens.llm.tasks import Batches, map_batches, released, shuffle_partitions, text_batches
+from wardlens.llm.tasks import text_batches
 
-_POSTINGS_PER_BUCKET = 1_000_000
 
-# A token that this many documents of one batch have is counted ahead of the shuffle. The commonest
-# of those are broadcast with their counts, and their postings are dealt out by document.
-_COMMON_IN_BATCH = 8
-_MAX_HOT_TOKENS = 100_000
-
-
-class _HotTokens(NamedTuple):
-    tokens: np.ndarray
-    counts: np.ndarray
-
-    def counts_of(self, tokens: np.ndarray) -> np.ndarray:
-        """The count of each hot token, and 0 for the others."""
-        position = pc.index_in(tokens, pa.array(self.tokens)).fill_null(len(self.tokens))
-        return np.append(self.counts, 0)[position.to_numpy()]
-
-
-def measure_sets(texts: DataFrame, width: int) -> DataFrame:
-    """Each ``doc`` with the ``size`` and ``digest`` of its set, for :func:`shared_sets`."""
-    return map_batches(
-        texts.select("doc", "doc_id", "text_hash", "text"),
-        partial(_measure, width),
-        "doc long, doc_id long, text_hash long, size long, digest binary, lot long, "
-        "common array<struct<token: long, n: long>>",
-    )
-
-
-def shared_sets(texts: DataFrame, measured: DataFrame, width: int, percent: int) -> DataFrame:
-    """The first ``doc`` of each distinct set that shares ``percent`` of its ``size`` with others.
+def shared_sets(texts: DataFrame, total: int, width: int, percent: int) -> DataFrame:
+    """Each ``doc`` that shares ``percent`` of its ``size`` with others; sizes add up to ``total``.
 
     ``tokens`` are the shared ones, rarest first. ``levels`` has a byte for each: the whole part of
     the base-2 logarithm of its count. Level and token give one order for all sets.
     """
-    spark = texts.sparkSession
-    (postings,) = measured.agg(F.sum("size")).first()
-    buckets = max(shuffle_partitions(spark), math.ceil((postings or 0) / _POSTINGS_PER_BUCKET))
-    hot = spark.sparkContext.broadcast(_hot_tokens(measured))
-
-    by_token = map_batches(
-        texts.select("doc", "text"),
-        partial(_post, width, buckets, hot),
-        "bucket long, docs binary, tokens binary",
-    )
-    by_doc = by_token.groupBy("bucket").applyInArrow(
-        lambda packed: released(_count(packed, buckets, hot.value)),
-        "bucket long, docs binary, tokens binary, levels binary",
-    )
-    firsts = measured.groupBy("digest", "size").agg(
-        F.min("doc").alias("doc"), (F.min_by("lot", "doc") % buckets).alias("bucket")
-    )
-    return (
-        firsts.drop("digest")
-        .groupBy("bucket")
-        .cogroup(by_doc.groupBy("bucket"))
-        .applyInArrow(
-            lambda docs, packed: released(_gather(docs, packed, percent)),
-            "doc long, size long, tokens array<long>, levels binary",
-        )
+    blocks = Blocks(texts.select("doc", "text"), block_count(texts.sparkSession, total))
+    counts = blocks.map(
+        partial(_count, width, blocks.count), "shard int, block int, tokens binary, counts binary"
     )
+    levels = blocks.answer(counts, _add_counts, "shard int, block int, levels binary")
+    schema = "doc long, size long, tokens array<long>, levels binary"
+    return blocks.map(partial(_gather, width, percent), schema, levels)
 
 
-def _hot_tokens(measured: DataFrame) -> _HotTokens:
-    counts = measured.select(F.inline("common")).groupBy("token").agg(F.sum("n").alias("n"))
-    hottest = counts.orderBy(F.desc("n"), "token").limit(_MAX_HOT_TOKENS).toArrow()
-    return _HotTokens(hottest["token"].to_numpy().view(np.uint64), hottest["n"].to_numpy())
-
-
-def _measure(width: int, batches: Batches) -> Batches:
-    for batch in text_batches(batches):
-        tokens, bounds = shingle_sets(batch["text"], width)
-        digests = [hashlib.sha256(tokens[a:b]).digest() for a, b in pairwise(bounds.tolist())]
-        distinct, counts = np.unique(tokens.view(np.int64), return_counts=True)
-        common = pa.record_batch({"token": distinct, "n": counts}).to_struct_array()
-        common = common.filter(counts >= _COMMON_IN_BATCH)
-        # The batch's common tokens ride on its first row.
-        common = pa.ListArray.from_arrays([0] + [len(common)] * batch.num_rows, common)
-        yield pa.record_batch(
-            {name: batch[name] for name in ("doc", "doc_id", "text_hash")}
-            | {"size": np.diff(bounds), "digest": digests}
-            | {"lot": _lot(batch["doc"].to_numpy()), "common": common}
-        )
-
-
-def _post(width: int, buckets: int, hot: Broadcast[_HotTokens], batches: Batches) -> Batches:
-    for batch in text_batches(batches):
-        tokens, bounds = shingle_sets(batch["text"], width)
-        docs = np.repeat(batch["doc"].to_numpy(), np.diff(bounds))
-        keys = np.where(hot.value.counts_of(tokens) > 0, docs, tokens.view(np.int64))
-        yield _pack(_lot(keys) % buckets, docs=docs, tokens=tokens)
-
-
-def _count(packed: pa.Table, buckets: int, hot: _HotTokens) -> pa.Table:
-    """Send the postings of one bucket's shared tokens back to their documents."""
-    docs, tokens = _unpack(packed, "docs", np.int64), _unpack(packed, "tokens", np.uint64)
-    _, which, counts = np.unique(tokens, return_inverse=True, return_counts=True)
-    hot_counts = hot.counts_of(tokens)
-    counts = np.where(hot_counts > 0, hot_counts, counts[which])
-    docs, tokens, counts = (column[counts > 1] for column in (docs, tokens, counts))
-    levels = np.log2(counts).astype(np.uint8)
-    return pa.table(_pack(_lot(docs) % buckets, docs=docs, tokens=tokens, levels=levels))
-
-
-def _gather(firsts: pa.Table, packed: pa.Table, percent: int) -> pa.Table:
-    row = pc.index_in(_unpack(packed, "docs", np.int64), firsts["doc"].combine_chunks())
-    row = row.fill_null(len(firsts)).to_numpy()
-    shared = np.bincount(row, minlength=len(firsts) + 1)[:-1]
-    may_link = (shared > 0) & (100 * shared >= percent * firsts["size"].to_numpy())
-
-    wanted = np.append(may_link, False)[row]
-    tokens = _unpack(packed, "tokens", np.int64)[wanted]
-    levels = _unpack(packed, "levels", np.uint8)[wanted]
-    order, bounds = np.lexsort([tokens, levels, row[wanted]]), bounds_of(shared[may_link])
-    return (
-        firsts.select(["doc", "size"])
-        .filter(pa.array(may_link))
-        .append_column("tokens", pa.ListArray.from_arrays(bounds.astype(np.int32), tokens[order]))
-        .append_column("levels", binary_array(levels[order], bounds))
-    )
+def _sets(block: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
+    tokens, bounds = zip(*(shingle_sets(batch["text"], width) for batch in text_batches([block])))
+    return np.concatenate(tokens), bounds_of(np.concatenate([np.diff(own) for own in bounds]))
+
 
+def _count(width: int, shards: int, block: pa.RecordBatch) -> pa.Table:
+    tokens, counts = np.unique(_sets(block, width)[0], return_counts=True)
+    rows, bounds = addressed(block, hash_ranges(tokens, shards))
+    rows = rows.append_column("tokens", binary_array(tokens, bounds))
+    return rows.append_column("counts", binary_array(counts.astype(np.int32), bounds))
 
-def _lot(keys: np.ndarray) -> np.ndarray:
-    return (mix(keys) >> np.uint64(1)).view(np.int64)
 
+def _add_counts(asked: pa.Table) -> pa.Table:
+    tokens, bounds = numbers_of(asked["tokens"], np.uint64)
+    _, which = np.unique(tokens, return_inverse=True)
+    counts = np.bincount(which, numbers_of(asked["counts"], np.int32)[0])
+    levels = binary_array(np.log2(counts).astype(np.uint8)[which], bounds)
+    return asked.select(["shard", "block"]).append_column("levels", levels)
 
-def _pack(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """A row per ``bucket``. Postings keep their order, so runs of one document compress well."""
-    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
-    bounds = run_bounds(bucket[order])
-    packed = {name: binary_array(column[order], bounds) for name, column in columns.items()}
-    return pa.record_batch({"bucket": bucket[order[bounds[:-1]]], **packed})
 
+def _gather(width: int, percent: int, block: pa.RecordBatch, answers: pa.Table) -> pa.Table:
+    tokens, bounds = _sets(block, width)
+    # Shards own ascending ranges, so their answers in a row belong to the sorted tokens.
+    _, which = np.unique(tokens, return_inverse=True)
+    levels, row = numbers_of(answers.sort_by("shard")["levels"], np.uint8)[0][which], owners(bounds)
+    shared = np.bincount(row[levels > 0], minlength=block.num_rows)
+    is_hopeful = may_link(shared, np.diff(bounds), percent)
 
-def _unpack(packed: pa.Table, name: str, dtype: type) -> np.ndarray:
-    return numbers_of(packed[name], dtype)[0]
+    wanted = (levels > 0) & is_hopeful[row]
+    tokens, levels = tokens.view(np.int64)[wanted], levels[wanted]
+    order, kept = np.lexsort([tokens, levels, row[wanted]]), bounds_of(shared[is_hopeful])
+    return (
+        pa.table({"doc": block["doc"], "size": np.diff(bounds)})
+        .filter(is_hopeful)
+        .append_column("tokens", pa.ListArray.from_arrays(kept.astype(np.int32), tokens[order]))
+        .append_column("levels", binary_array(levels[order], kept))
+    )

@@ -29,9 +29,15 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return _distinct(mix(windows[is_shingle]), bounds_of(is_shingle)[word_bounds])
 
 
-def _distinct(tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def sort_each(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sort every stretch of ``values`` in place."""
     for first, end in pairwise(bounds.tolist()):
-        tokens[first:end].sort()
+        values[first:end].sort()
+    return values
+
+
+def _distinct(tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    tokens = sort_each(tokens, bounds)
     is_new = np.ones(len(tokens) + 1, bool)
     is_new[1:-1] = tokens[1:] != tokens[:-1]
     is_new[bounds] = True
