@@ -85,7 +85,8 @@ def test_the_classifier_takes_odd_rows_while_it_removes_junk(spark, folder):
     docs = odd_docs(spark, *more, *((key, junk(key)) for key in range(100, 108)))
     labels = [(key, int(key < 100)) for key in [*range(10, 46), *range(100, 104)]]
     labels += [(None, 0), (4, None), (10, 1)]
-    kept = dict(STAGES)["quality_classifier"](spark, docs, write_rows(folder, "labels", labels, LABELS))
+    write_rows(folder, "labels", labels, LABELS)
+    kept = dict(STAGES)["quality_classifier"](spark, docs, folder)
     assert kept.dtypes == docs.dtypes
     assert sorted(ids(docs) - ids(kept)) == list(range(100, 108))
 

@@ -73,7 +73,8 @@ def test_the_query_matches_a_plain_grouping_with_members_and_nonmembers(spark, t
         for key in keys
     )
     assert {known for *_, kept, _, known in expected if not kept} == {True, False}
-    assert bag(exact_duplicates(spark, corpus.write_rows(tmp_path, "documents", docs, DOCS))) == expected
+    folder = corpus.write_rows(tmp_path, "documents", docs, DOCS)
+    assert bag(exact_duplicates(spark, folder)) == expected
 
 
 def test_an_extended_index_keeps_old_winners_and_knows_the_new_texts(spark, monkeypatch):

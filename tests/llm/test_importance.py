@@ -21,7 +21,8 @@ LABELLED = [(key, int(not bad)) for key, bad in IS_JUNK.items() if key < 260]
 
 def ngrams_by_loop(text):
     """The two buckets of each token."""
-    words = re.findall(rb"[a-zA-Z0-9\x80-\xff]+|[^\x00- a-zA-Z0-9\x80-\xff]+", (text or "").encode())
+    letters = rb"a-zA-Z0-9\x80-\xff"
+    words = re.findall(rb"[%b]+|[^\x00- %b]+" % (letters, letters), (text or "").encode())
     tokens = [
         1 if at >= 2 and word == words[at - 2] else xxhash.xxh3_64_intdigest(word)
         for at, word in enumerate(words)
@@ -57,8 +58,8 @@ def test_the_query_matches_a_plain_recomputation_of_models_weights_and_draw(spar
 
 
 def test_the_seed_changes_the_sample_and_short_texts_do_not_lead(spark, medium_data):
-    docs, labels = (spark.read.parquet(f"{medium_data}/{t}.parquet") for t in ("documents", "labels"))
-    one, other = (select_by_quality(docs, labels, k=100, seed=seed).where("kept") for seed in (1, 2))
+    tables = [spark.read.parquet(f"{medium_data}/{t}.parquet") for t in ("documents", "labels")]
+    one, other = (select_by_quality(*tables, k=100, seed=seed).where("kept") for seed in (1, 2))
     assert 10 < one.join(other, "doc_id").count() < 90
     assert one.where("n_ngrams < 128").isEmpty()
 

@@ -88,7 +88,8 @@ def test_codes_decode_to_within_their_error_however_the_rows_lie(spark):
 
     coded = encode_vectors(table, codebooks)
     assert coded.columns == table.columns
-    for vector, restored, error in rows(coded.select("embedding", decoded("code", codebooks), "error")):
+    round_trips = coded.select("embedding", decoded("code", codebooks), "error")
+    for vector, restored, error in rows(round_trips):
         assert (np.subtract(vector, restored) ** 2).sum() == error
 
 

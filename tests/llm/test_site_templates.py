@@ -104,7 +104,8 @@ def test_the_templates_are_those_of_a_plain_count_per_host(spark):
         host = f"h{int(chance.expovariate(0.4))}"
         boxes = {name: chance.choice(["Fixed", key]) for name in "abcdef" if chance.random() < 0.4}
         parts = {name: f"<div class={name}>{name} {text}</div>" for name, text in boxes.items()}
-        pages.append((key, f"//{host}/", f"<article>Story {key}</article>{''.join(parts.values())}"))
+        html = f"<article>Story {key}</article>{''.join(parts.values())}"
+        pages.append((key, f"//{host}/", html))
         sizes[host] += 1
         counted.update((host, part) for part in parts.values())
 
@@ -113,7 +114,8 @@ def test_the_templates_are_those_of_a_plain_count_per_host(spark):
 
     box = {part: parse_page(part).nodes[1] for _, part in counted}
     fixed = recurring(counted)
-    places = Counter((h, box[part].place) for h, part in counted.elements() if (h, part) not in fixed)
+    changing = (key for key in counted.elements() if key not in fixed)
+    places = Counter((host, box[part].place) for host, part in changing)
     expected = {(host, box[part].content, n, "content") for (host, part), n in fixed.items()}
     expected |= {(*key, n, "beside") for key, n in recurring(places).items()}
     assert fixed and len(recurring(places)) < len(places)

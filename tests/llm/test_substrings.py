@@ -64,7 +64,8 @@ def test_spans_are_exact_however_much_the_sketch_overestimates(spark, width, dep
 
 
 def test_the_text_that_is_left_keeps_its_own_spacing(spark):
-    docs = [(1, " One\ta b\nc two\n\nthree"), (2, "a  b c"), (3, "A b c\n"), (4, "ab c d"), (5, "a bc d")]
+    texts = [" One\ta b\nc two\n\nthree", "a  b c", "A b c\n", "ab c d", "a bc d"]
+    docs = list(enumerate(texts, 1))
     found = remove_repeated_spans(frame(spark, docs, DOCS), width=3)
     assert sorted(rows(found.select("doc_id", "text"))) == [
         (1, " One\ttwo\n\nthree"),

@@ -55,7 +55,8 @@ def test_the_query_matches_a_plain_grouping_of_random_pages(spark, tmp_path):
         kind = ("revisit", last) if len(payload) >= 1_000 and key < last else ("response", None)
         expected.append((key, len(payload), sha1(payload).hexdigest(), *kind))
     table = [(key, chance.choice([None, "http://a/"]), html) for key, html in pages.items()]
-    assert sorted(rows(warc_round_trip(spark, write_rows(tmp_path, "pages", table, PAGES)))) == expected
+    folder = write_rows(tmp_path, "pages", table, PAGES)
+    assert sorted(rows(warc_round_trip(spark, folder))) == expected
 
 
 def test_odd_rows_come_back_byte_for_byte(spark, tmp_path):

@@ -1,6 +1,6 @@
 """Preparing text for language-model training: extraction, filtering, deduplication and packing.
 
-Operators take a DataFrame of documents (``doc_id``, ``text``) or of pages (``page_id``, ``url``,
-``html``). :mod:`wardlens.llm.queries` applies each of them to a folder of tables. The rest of the
-library does not depend on this package.
+Operators take a DataFrame of documents (``doc_id``, ``text``), of pages (``page_id``, ``url``,
+``html``) or of embeddings (``vec_id``, ``embedding``). :mod:`wardlens.llm.queries` applies each of
+them to a folder of tables. The rest of the library does not depend on this package.
 """

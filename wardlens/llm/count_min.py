@@ -32,7 +32,9 @@ class CountMin:
     width: int
 
     @classmethod
-    def sized(cls, spark: SparkSession, keys: float, depth: int, counters_per_key: float) -> CountMin:
+    def sized(
+        cls, spark: SparkSession, keys: float, depth: int, counters_per_key: float
+    ) -> CountMin:
         """For about so many ``keys``. One in ``counters_per_key ** depth`` is overestimated."""
         width = max(1, int(counters_per_key * block_keys(spark)))
         return cls(block_count(spark, keys), depth, width)

@@ -66,9 +66,9 @@ def find_repeats(docs: DataFrame, history: History | None = None) -> DataFrame:
 
     A text that is ``in_history`` is won by the largest id that had it there, and any other text by
     its largest id in ``docs``. So is a text whose winner has left the history or changed since it
-    was indexed. ``group_size`` counts the rows of ``docs`` with the text, and ``text_sha256`` is its
-    digest. Without a ``history``, the upper half of the range of ids serves as one and all rows are
-    looked up in it, so the largest id of every text wins.
+    was indexed. ``group_size`` counts the rows of ``docs`` with the text, and ``text_sha256`` is
+    its digest. Without a ``history``, the upper half of the range of ids serves as one and all rows
+    are looked up in it, so the largest id of every text wins.
 
     Texts are compared whole and unchanged, with null equal to empty. A null id is smaller than any
     other. Of rows that tie in id and text, at most one is kept. Other columns are ignored, and no

@@ -82,7 +82,7 @@ class CellMemo:
         return least <= greatest.min(axis=1, keepdims=True)
 
     def _check_range(self, points: np.ndarray) -> None:
-        ends = [int(end) for values in (points, self.entries) for end in (values.min(), values.max())]
+        ends = [int(end) for rows in (points, self.entries) for end in (rows.min(), rows.max())]
         if points.shape[1] * (max(ends) - min(ends) + self.side) ** 2 >= 2**63:
             raise OverflowError("squared distances between these vectors do not fit into 64 bits")
 

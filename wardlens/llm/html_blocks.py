@@ -148,7 +148,8 @@ class _PageBuilder:
             self._end_text()
             place = _digest(parent.place + signature) if signature else parent.place
             kind, in_article = FURNITURE if is_muted else kind, parent.in_article or kind == ARTICLE
-            self._blocks.append(_OpenBlock(len(self._open), len(self._nodes), place, kind, in_article))
+            block = _OpenBlock(len(self._open), len(self._nodes), place, kind, in_article)
+            self._blocks.append(block)
             self._nodes.append(None)
         self._depths[tag].append(len(self._open))
         self._open.append((tag, not is_block and (is_muted or kind >= FURNITURE)))
@@ -206,7 +207,8 @@ class _PageBuilder:
         """Text that stands beside other children of its element is a subtree of its own."""
         if sizes := self._take_text(len(self._nodes)):
             block = self._blocks[-1]
-            self._nodes.append(Node(block.node, block.children[-1], _digest(block.place), TEXT, *sizes))
+            leaf = Node(block.node, block.children[-1], _digest(block.place), TEXT, *sizes)
+            self._nodes.append(leaf)
 
     def _take_text(self, node: int) -> tuple[int, ...]:
         """Give the text read so far to ``node``, and return its sizes; nothing if it is blank."""
@@ -234,7 +236,8 @@ def _classify(tag: str, attributes: str, in_article: bool, use_markup: bool) ->
     signature = " ".join([tag, *sorted(set(map("-".join, names)))]).encode()
 
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
-    if tag in _CONTROLS or tag != "main" and (is_hidden or _INVISIBLE.search(values.get("style", ""))):
+    is_hidden = is_hidden or _INVISIBLE.search(values.get("style", ""))
+    if tag in _CONTROLS or (is_hidden and tag != "main"):
         return FURNITURE, signature
     if use_markup and (kind := _marked_kind(tag, values, names, in_article)):
         return kind, signature

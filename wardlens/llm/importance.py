@@ -79,7 +79,7 @@ def fit_log_ratios(target: DataFrame, raw: DataFrame, buckets: int = 10_000) ->
 
 
 def weigh(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
-    """Each row's ``doc_id``, ``text_hash``, ``n_ngrams``, ``log_weight`` and that of its ``passages``.
+    """Per row: ``doc_id``, ``text_hash``, ``n_ngrams``, ``log_weight`` and those of ``passages``.
 
     The last passage is the text's last ``PASSAGE_TOKENS``, so it may overlap the one before. A
     shorter text is one passage.

@@ -38,18 +38,20 @@ def near_duplicate_groups(
 
     def groups() -> DataFrame:
         texts, text_bytes = keyed_texts(docs)
-        rows, hopeful = _screened(texts, Screen.sized(docs.sparkSession, text_bytes, width, percent))
+        screen = Screen.sized(docs.sparkSession, text_bytes, width, percent)
+        rows, hopeful = _screened(texts, screen)
         (total,) = hopeful.agg(F.sum("size")).first()
         texts = texts.join(broadcast_if_small(hopeful), "doc", "left_semi")
         sets = materialize(shared_sets(texts, total or 0, width, percent))
-        return _groups(rows, linked_components(sets, signatures(sets, percent, class_levels), percent))
+        labels = linked_components(sets, signatures(sets, percent, class_levels), percent)
+        return _groups(rows, labels)
 
     with settings(docs.sparkSession, RELEASE_SHUFFLES):
         return stored_result(docs.sparkSession, groups)
 
 
 def _screened(texts: DataFrame, screen: Screen) -> tuple[DataFrame, DataFrame]:
-    """All rows with the ``first`` doc that has their set, and the firsts that may have a partner."""
+    """All rows with the ``first`` doc that has their set, and the firsts that may link."""
     place = Latest()
     measured = place.store(screen.measure(texts.withColumn("text_hash", text_hash())))
     rows = with_group_values(measured.drop("cells"), ["digest"], F.min("doc").alias("first"))

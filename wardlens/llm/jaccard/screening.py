@@ -62,7 +62,8 @@ class Screen:
             sets = (tokens[first:end] for first, end in pairwise(bounds.tolist()))
             digests = [hashlib.blake2b(own, digest_size=16).digest() for own in sets]
             sketched = np.flatnonzero(hash_ranges(tokens, 100) < self.sketched_percent)
-            (cells,), cell_bounds = self.sketch.cells(tokens[sketched]), sketched.searchsorted(bounds)
+            (cells,) = self.sketch.cells(tokens[sketched])
+            cell_bounds = sketched.searchsorted(bounds)
             yield (
                 batch.drop_columns("text")
                 .append_column("size", pa.array(np.diff(bounds)))
@@ -73,7 +74,8 @@ class Screen:
     def _not_out(self, block: pa.RecordBatch, estimates: pa.Table) -> pa.Table:
         (cells, bounds), size = unpack_gaps(block["cells"]), block["size"].to_numpy()
         unshared = np.diff(bounds_of(~reaches_two(cells[None], estimates))[bounds])
-        return pa.table(block.select(["doc", "size"]).filter(may_link(size - unshared, size, self.percent)))
+        is_hopeful = may_link(size - unshared, size, self.percent)
+        return pa.table(block.select(["doc", "size"]).filter(is_hopeful))
 
 
 def may_link(shared: np.ndarray, size: np.ndarray, percent: int) -> np.ndarray:

@@ -66,9 +66,8 @@ def core(nodes: Nodes, choice: Choice) -> Weights:
     if is_marked or not any(weights):
         return weights
     sums = totals(nodes, weights)
-    top = max(
-        at for at, node in enumerate(nodes) if node.kind >= CONTAINER and sums[at] > _CORE_SHARE * sums[0]
-    )
+    needed = _CORE_SHARE * sums[0]
+    top = max(at for at, node in enumerate(nodes) if node.kind >= CONTAINER and sums[at] > needed)
     inside = _inherited(nodes, (at == top for at in range(len(nodes))))
     before = [at for at in range(top) if weights[at]]
     headlines = [at for at in range(top + sum(inside)) if nodes[at].kind == TITLE and sums[at]]

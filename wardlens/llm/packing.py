@@ -82,7 +82,7 @@ def assemble(packed: DataFrame) -> DataFrame:
 def write_sequences(
     docs: DataFrame, path: str, tokenizer: str, end_id: int, capacity: int = 2048
 ) -> None:
-    """Cut, pack and :func:`assemble` ``docs``, and write the sequences as Parquet to a new ``path``.
+    """Cut, pack and :func:`assemble` ``docs``, and write the sequences to a new ``path``.
 
     ``ids`` are little-endian unsigned 32-bit numbers, and ``pieces`` tell a trainer where one
     document ends and the next begins. Odd rows fare as in :func:`cut_pieces`.
@@ -92,7 +92,7 @@ def write_sequences(
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
-    """The inverse of :func:`assemble`: each piece, with the ``ids`` that its sequence holds for it."""
+    """The inverse of :func:`assemble`: each piece, with its ``ids`` cut from its sequence."""
     first, size = ((F.col(name) * TOKEN_ID.itemsize).cast("int") for name in ("offset", "length"))
     pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
     return pieces.withColumn("ids", F.substring("ids", first + 1, size))

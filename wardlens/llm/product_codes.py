@@ -63,7 +63,8 @@ def encode_vectors(rows: DataFrame, codebooks: np.ndarray, column: str = VECTOR)
     through, nulls included, unless they are named like the results. No rows give no rows.
     """
     ship_library(rows.sparkSession)
-    shared, result = rows.sparkSession.sparkContext.broadcast(codebooks), unused_name(rows, "result")
+    shared = rows.sparkSession.sparkContext.broadcast(codebooks)
+    result = unused_name(rows, "result")
 
     @F.arrow_udf("code binary, error long")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -97,7 +97,7 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
 
 
 def written_sequences(docs: DataFrame, path: str, tokenizers: str | None = None) -> DataFrame:
-    """Write the sequences of ``docs`` to ``path``, and report them like :func:`packed_sequences`."""
+    """Write the sequences of ``docs`` to ``path``; report them like :func:`packed_sequences`."""
     write_sequences(docs, path, tokenizer_file(WORD_TOKENIZER, tokenizers), end_id=0)
     pieces = pieces_of(docs.sparkSession.read.parquet(path)).withColumn("ids_crc32", F.crc32("ids"))
     return pieces.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
@@ -157,7 +157,8 @@ def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector's four-byte code and squared error, and the error of all with its label."""
     vectors = in_whole_steps(read_table(spark, folder, "embeddings"), 1024)
     codebooks = fit_codebooks(vectors, parts=4, size=256, rounds=4)
-    coded = materialize(encode_vectors(vectors, codebooks).select("vec_id", "label", "code", "error"))
+    coded = encode_vectors(vectors, codebooks)
+    coded = materialize(coded.select("vec_id", "label", "code", "error"))
     listed = ",".join(map(str, codebooks.ravel().tolist()))
     return with_group_values(coded, ["label"], F.sum("error").alias("label_error")).select(
         "vec_id",

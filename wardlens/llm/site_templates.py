@@ -122,12 +122,14 @@ def _distinct_outlines(pages: DataFrame, use_markup: bool) -> DataFrame:
 def _recurring_contents(outlines: DataFrame, hosts: DataFrame, rule: TemplateRule) -> DataFrame:
     counts = outlines.select("host", F.inline("subtrees")).groupBy("host", "subtree")
     counts = counts.agg(F.count("*").alias("pages"), F.some("in_article").alias("in_article"))
-    return _recurring(counts.withColumn("reason", F.lit("content")), F.col("in_article"), hosts, rule)
+    counts = counts.withColumn("reason", F.lit("content"))
+    return _recurring(counts, F.col("in_article"), hosts, rule)
 
 
 def _recurring_places(outlines: DataFrame, hosts: DataFrame, rule: TemplateRule) -> DataFrame:
     tallies = ", ".join(f"{name}: long" for name in _TALLIES)
-    votes = map_batches(outlines, _vote, f"host string, votes array<struct<subtree: binary, {tallies}>>")
+    schema = f"host string, votes array<struct<subtree: binary, {tallies}>>"
+    votes = map_batches(outlines, _vote, schema)
     weight = F.col("weight")
     reason = F.when(2 * F.col("beside") > weight, "beside")
     reason = reason.when(2 * F.col("link_chars") > F.col("chars"), "links")
@@ -171,7 +173,7 @@ def _vote(batches: Batches) -> Batches:
     for batch in text_batches(batches, "outline"):
         votes = [
             list(_votes(list(starmap(Node, _NODE.iter_unpack(outline))), set(template or ())))
-            for outline, template in zip(batch["outline"].to_pylist(), batch["template"].to_pylist())
+            for outline, template in zip(*(batch[n].to_pylist() for n in ("outline", "template")))
         ]
         yield pa.record_batch({"host": batch["host"], "votes": pa.array(votes, pa.list_(_VOTE))})
 
