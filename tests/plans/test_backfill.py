@@ -42,7 +42,9 @@ def test_a_stopped_run_resumes_with_the_unfinished_days(spark, tmp_path, monkeyp
 
 
 @pytest.mark.parametrize("options", [{}, {"days_per_step": 1}], ids=["by default", "day by day"])
-def test_the_history_resumes_and_many_steps_do_not_scan_the_fact(spark, tmp_path, monkeypatch, options):
+def test_the_history_resumes_and_many_steps_do_not_scan_the_fact(
+    spark, tmp_path, monkeypatch, options
+):
     days = set(range(20131101, 20131115))
     events = [event(day, f"2013-11-{day % 100:02d} 10:00:00", 200) for day in days]
     source = write_tables(tmp_path / "source", **ward.TABLES | {"fact_event_activity": events})
@@ -62,7 +64,8 @@ def test_the_history_resumes_and_many_steps_do_not_scan_the_fact(spark, tmp_path
         jobs.hourly_visits_history(spark, source, output=output, **options)
     assert sorted(StoredTable(spark, output).days()) == sorted(computed) and len(computed) >= 7
     failing.clear()
-    assert set(date_keys(jobs.hourly_visits_history(spark, source, output=output, **options))) == days
+    resumed = jobs.hourly_visits_history(spark, source, output=output, **options)
+    assert set(date_keys(resumed)) == days
     assert sorted(computed) == sorted(days)
 
 

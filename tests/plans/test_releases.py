@@ -32,7 +32,8 @@ def test_aliases_are_distinct_hide_the_order_and_follow_the_secret(spark):
 
 def test_the_export_is_the_tables_under_aliases_and_a_rerun_agrees(spark, messy_data, tmp_path):
     def export():
-        return sorted(rows(jobs.export_pseudonymised(spark, messy_data, secret="s", output=tmp_path)))
+        listed = jobs.export_pseudonymised(spark, messy_data, secret="s", output=tmp_path)
+        return sorted(rows(listed))
 
     people = export()
     assert export() == people
@@ -80,10 +81,12 @@ def test_a_close_that_is_stopped_and_repeated_restates_once(spark, tmp_path, mon
         return event(key, time, duration, summary=1)
 
     # The two readings at seven are one, and only together were they long enough for a visit.
-    loaded = [stay(1, "07:00:00", 70), stay(2, "07:00:00", 70), stay(3, "08:00:00"), stay(4, "09:00:00")]
+    loaded = [stay(1, "07:00:00", 70), stay(2, "07:00:00", 70)]
+    loaded += [stay(3, "08:00:00"), stay(4, "09:00:00")]
     lines = [feed_line(stay(5, "09:30:00")), feed_line(stay(6, "10:00:00")), "a,broken,line"]
     feed = [(number, None, line) for number, line in enumerate(lines)]
-    source = write_tables(tmp_path / "source", **ward.TABLES | {FACT: loaded, "event_feed": feed * 2})
+    tables = ward.TABLES | {FACT: loaded, "event_feed": feed * 2}
+    source = write_tables(tmp_path / "source", **tables)
 
     def stored(name, *columns):
         return sorted(rows(StoredTable(spark, tmp_path / name).read().select(*columns)))

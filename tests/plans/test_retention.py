@@ -46,7 +46,7 @@ def test_old_days_move_and_their_storage_is_freed(spark, archive, tmp_path, stor
     assert sorted(rows(spark.read.parquet(*on_disk).select(f"{FACT}_key"))) == [(2,), (9,)]
 
 
-def test_what_another_process_wrote_is_listed_exactly_and_left(spark, archive, tmp_path, new_process):
+def test_what_another_process_wrote_is_listed_and_left(spark, archive, tmp_path, new_process):
     archive(MOVED_BACK, job=jobs.upsert_events)
     new_process()
     data = tmp_path / FACT / "data"
@@ -58,7 +58,8 @@ def test_what_another_process_wrote_is_listed_exactly_and_left(spark, archive, t
     assert before <= set(data.rglob("*"))
     listed = (tmp_path / FACT / UNUSED_LIST).read_text().splitlines()
     needed = StoredTable(spark, tmp_path / FACT).folders()
-    assert sorted(listed + needed) == sorted({str(file.parent.parent) for file in data.rglob("part-*")})
+    day_folders = {str(file.parent.parent) for file in data.rglob("part-*")}
+    assert sorted(listed + needed) == sorted(day_folders)
     on_disk = spark.read.option("recursiveFileLookup", True).parquet(*needed)
     assert sorted(rows(on_disk.select(f"{FACT}_key"))) == [(2,), (9,)]
 

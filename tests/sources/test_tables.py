@@ -78,7 +78,7 @@ def test_replacing_removes_no_file(spark, table):
     assert before <= set(Path(table.path).rglob("*"))
 
 
-def test_a_run_frees_its_own_superseded_folders_and_lists_those_of_others(spark, table, new_process):
+def test_a_run_frees_its_own_superseded_folders_and_only_lists_others(spark, table, new_process):
     new_process()
     (first,), later_run = table.folders([2]), StoredTable(spark, table.path, BY_DAY)
     (second,) = later_run.replace(frame(spark, [(2, 1, "e")], SCHEMA), [2]).folders([2])

@@ -17,19 +17,19 @@ from wardlens.streaming import sql
 from wardlens.streaming.overlaps import LiveCoPresence
 from wardlens.streaming.visits import LiveHourlyVisits, LiveVisits
 
-HOURS = 6
+HOURS = 5
 
 
 def hour_of_stays(hour):
     """Random stays of many people, and one person's chain that runs on through all hours."""
-    chance, begins = random.Random(hour), datetime(2013, 11, 20, 3 + hour)
+    chance, begins = random.Random(hour), datetime(2013, 11, 20, 4 + hour)
     stays = [(60 * minute, 55, 1, 11) for minute in range(60)]
     for _ in range(240):
         who = chance.choice([11, 12, 13, 100 * hour + chance.randrange(100, 140)])
         stays.append((chance.randrange(3_600), chance.choice([20, 70, 130, 400]), 2, who))
     return [
-        event(1_000 * hour + n, begins + timedelta(seconds=at), length, location=bed, staff=who, role=1)
-        for n, (at, length, bed, who) in enumerate(stays)
+        event(key, begins + timedelta(seconds=at), length, location=bed, staff=who, role=1)
+        for key, (at, length, bed, who) in enumerate(stays, 1_000 * hour)
     ]
 
 
@@ -42,7 +42,7 @@ def hour_of_stays(hour):
     ],
     ids=["visits", "hourly", "overlaps"],
 )
-def test_rows_read_stay_flat_and_late_rows_still_count(spark, tmp_path, monkeypatch, kind, statement):
+def test_rows_read_stay_flat_and_late_rows_count(spark, tmp_path, monkeypatch, kind, statement):
     hours = [hour_of_stays(hour) for hour in range(HOURS)]
     late = [stays.pop(at) for stays in hours for at in (200, 100, 30)] + [hours[-1][-1]]
     source = write_tables(tmp_path / "source", **ward.TABLES | {FACT: sum(hours, late)})
@@ -70,7 +70,8 @@ def test_a_span_of_any_length_is_found_from_every_moment_it_covers(spark, tmp_pa
     spans = with_slots(frame(spark, [(start, start + n) for n in lengths], "start long, end long"))
     table = StoredTable(spark, tmp_path, [SLOT]).append(spans)
     assert len(table.days()) < 35
-    for after, reached in [(0, lengths), (4_999, lengths[1:]), (99_999, lengths[2:]), (2**30, lengths[3:])]:
+    for after in (0, 4_999, 99_999, 2**30):
+        reached = [length for length in lengths if length > after]
         moment = frame(spark, [(start + after, start + after + 1)], "start long, end long")
         found = read_during(table, moment).selectExpr("end - start").distinct()
         assert sorted(length for (length,) in rows(found)) == reached

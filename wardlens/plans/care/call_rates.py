@@ -55,7 +55,8 @@ def _marks(warehouse: Warehouse, hot: HotGroups) -> DataFrame:
     visits = merge_visits(stays, hot=hot).where(STANDARD_RULE.qualifies() & known("start_key"))
     visits = visits.selectExpr(*_BED_DAY, "-start_key AS start", "-end_key AS end")
     day_ends = stays.select(*_BED_DAY).distinct().withColumn("start", F.lit(0))
-    calls = first_calls(warehouse).where(filled(*_BED_DAY) & F.col("group_time_key").between(1, DAY))
+    on_the_clock = F.col("group_time_key").between(1, DAY)
+    calls = first_calls(warehouse).where(filled(*_BED_DAY) & on_the_clock)
     calls = calls.selectExpr(*_BED_DAY, "-group_time_key AS start", "true AS is_call")
     return union_all([visits, day_ends, calls]).fillna({"is_call": False})
 

@@ -64,7 +64,8 @@ def _stage(
     named = join_on(rows.where(known("staff_key")), aliases, ["staff_key"])
     masked = named.withColumn("staff_key", F.col("alias_key")).drop("alias_key")
     masked = masked.union(rows.where(F.isnull("staff_key") | ~known("staff_key")))
-    masked = masked.withColumns({n: F.lit(None).cast("string") for n in _NAMES if n in rows.columns})
+    blanks = {column: F.lit(None).cast("string") for column in _NAMES if column in rows.columns}
+    masked = masked.withColumns(blanks)
     if name != FACT:
         # The order of the rows would give away the order of the real keys.
         masked = masked.hint("rebalance", "staff_key")

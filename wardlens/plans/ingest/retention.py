@@ -39,8 +39,8 @@ def archive_old_days(
     day goes only after its copy has been read back and compared, and a run that was stopped at any
     point can simply be repeated. Corrections that come later still reach archived rows.
 
-    Folders that this process wrote are removed, whichever job wrote them. Those that other processes
-    wrote are not: each tier's ``unused_folders.txt`` names them, and they can be deleted from there.
+    Only folders that this process wrote are removed, whichever job wrote them. Those of other
+    processes stay on disk; each tier's ``unused_folders.txt`` names the ones that can be deleted.
     """
     warehouse = Warehouse.of(spark, source)
     fact = StoredFact(spark, output_folder(spark, output, "fact"), warehouse.events)
@@ -56,7 +56,7 @@ def archive_old_days(
     tiers = {"live": fact.table, "archive": fact.archive}
     for table in tiers.values():
         if unused := table.free().list_unused():
-            _log.warning("%d folders can be deleted: see %s/%s", len(unused), table.path, UNUSED_LIST)
+            _log.warning("%d folders are unused: see %s/%s", len(unused), table.path, UNUSED_LIST)
     rows = union_all(table.read().withColumn("tier", F.lit(tier)) for tier, table in tiers.items())
     return rows.groupBy("tier", DATE_KEY).agg(
         F.count("*").alias("row_count"),

@@ -140,4 +140,5 @@ def _publish(
         def report(matched: DataFrame) -> DataFrame:
             return lay_out(beds.merge(matched, rule, hot), warehouse.table("dim_time"), units)
 
-        return backfill(table, stays, report, days, (levels, rule), days_per_step, beds.match, found)
+        settings = levels, rule
+        return backfill(table, stays, report, days, settings, days_per_step, beds.match, found)

@@ -85,7 +85,9 @@ def hourly_report(starts: DataFrame, axis: DataFrame, scope: Sequence[str] = ())
 def starts_per_hour(starts: DataFrame, bed: Sequence[str]) -> DataFrame:
     """The rows of :func:`hourly_report` that have a ``bed``, each with its ``start_keys``."""
     counted = starts.groupBy(*bed, HOUR_OF_DAY).agg(
-        F.max("room_bed").alias("room_bed"), group_hour(), F.collect_set("start_key").alias("start_keys")
+        F.max("room_bed").alias("room_bed"),
+        group_hour(),
+        F.collect_set("start_key").alias("start_keys"),
     )
     return counted.withColumn("num_of_staff", F.size("start_keys").cast("bigint"))
 

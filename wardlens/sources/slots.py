@@ -28,7 +28,8 @@ def with_slots(spans: DataFrame) -> DataFrame:
     """Repeat each span for every ``slot`` that it reaches into: a few, however long it is."""
     length = F.col("end") - F.col("start")
     level = sum((length > _SLOTS_PER_SPAN * width).cast("int") for width in _SLOT_WIDTHS[:-1])
-    first, last = (F.floor(F.expr(end) / F.lit(_SLOT_WIDTHS)[level]) for end in ("start", "end - 1"))
+    width = F.lit(_SLOT_WIDTHS)[level]
+    first, last = F.floor(F.col("start") / width), F.floor((F.col("end") - 1) / width)
     numbered = spans.withColumn(SLOT, F.explode(F.sequence(first, last)))
     return numbered.withColumn(SLOT, F.col(SLOT) * len(_SLOT_WIDTHS) + level)
 

@@ -59,7 +59,8 @@ class VisitKeeper:
         whole_row = [QUARTER, *self._group, *self._carried, *figures]
         self.visits = StoredTable(spark, f"{folder}/visits", [QUARTER], whole_row, ["start_key"])
         self._tails = StoredTable(spark, f"{folder}/tails", BY_DAY)
-        self._log = StoredTable(spark, f"{folder}/arrivals", [QUARTER, BUCKET], (), ["location_key"])
+        by_time_and_place = {"partition_by": [QUARTER, BUCKET], "sort_by": ["location_key"]}
+        self._log = StoredTable(spark, f"{folder}/arrivals", **by_time_and_place)
 
     def advance(
         self, stays: DataFrame, batch_id: int, then: Callable[[DataFrame], None] | None = None
@@ -120,7 +121,7 @@ class VisitKeeper:
         return ordered.scan(first_row=self._rule.first_row()).aggregate(
             ["first_row"],
             *(F.max(name).alias(name) for name in (*self._carried, "first_start_key")),
-            *(F.max_by(name, "stay_row").alias(name) for name in (FACT_KEY, "start_key", "end_key")),
+            *(F.max_by(key, "stay_row").alias(key) for key in (FACT_KEY, "start_key", "end_key")),
             *(F.sum(name).alias(name) for name in ("duration", "stay_count")),
             F.min_by("first_key", "stay_row").alias("first_key"),
             F.min("least_end_key").alias("least_end_key"),
@@ -128,7 +129,8 @@ class VisitKeeper:
 
     def _horizons(self, arrived: DataFrame) -> tuple[dict[int, int], dict[int, int]]:
         """The horizons of the batch's days, as time keys, before it and after it."""
-        middles = arrived.groupBy(DATE_KEY).agg(F.percentile_approx("start_key", 0.5, 100)).collect()
+        middle = F.percentile_approx("start_key", 0.5, 100)
+        middles = arrived.groupBy(DATE_KEY).agg(middle).collect()
         notes = self._tails.notes()
         before = {day: notes[_note(day)] for day, _ in middles if _note(day) in notes}
         return before, {day: min(key + ALLOWANCE, before.get(day, DAY)) for day, key in middles}
@@ -157,7 +159,7 @@ class VisitKeeper:
             visits.where(self._rule.qualifies())
             .withColumns(whole | {QUARTER: quarter_of(F.col("first_start_key"))})
             .groupBy(*self.visits.keys)
-            .agg(F.count_if(~F.col("is_after")).alias("before"), F.count_if("is_after").alias("after"))
+            .agg(F.expr("count_if(NOT is_after) AS before"), F.count_if("is_after").alias("after"))
             .where("before != after")
         )
 
@@ -172,4 +174,5 @@ def _note(day: int) -> str:
 
 
 def _of_day(values: dict[int, int]) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), "map<string, long>")[F.col(DATE_KEY).cast("string")]
+    by_day = F.from_json(F.lit(json.dumps(values)), "map<string, long>")
+    return by_day[F.col(DATE_KEY).cast("string")]

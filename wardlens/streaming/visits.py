@@ -90,7 +90,8 @@ class LiveHourlyVisits(LiveTable):
         extents = self.clock.groupBy(HOUR_OF_DAY).agg(
             F.max("time_key").alias("first"), F.min("time_key").alias("last")
         )
-        return join_on(hours, extents, [HOUR_OF_DAY]).withColumn(QUARTER, quarter_of(F.col("first")))
+        hours = join_on(hours, extents, [HOUR_OF_DAY])
+        return hours.withColumn(QUARTER, quarter_of(F.col("first")))
 
     def _visits_during(self, hours: DataFrame) -> DataFrame:
         touched = F.explode(F.sequence(QUARTER, quarter_of(F.col("last"))))
