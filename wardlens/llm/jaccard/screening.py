@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens.llm.arrays import bounds_of, hash_ranges, pack_gaps, unpack_gaps
 from wardlens.llm.blocks import BYTES_PER_WORD, Blocks
 from wardlens.llm.count_min import CountMin, reaches_two
-from wardlens.llm.jaccard.shingles import shingle_sets, sort_each
+from wardlens.llm.jaccard.shingles import BYTES_PER_BATCH, shingle_sets, sort_each
 from wardlens.llm.tasks import Batches, map_batches, text_batches
 
 # The sketched range holds this many times the share of its tokens that a set may lack.
@@ -57,7 +57,7 @@ class Screen:
         return blocks.map(self._not_out, "doc long, size long", estimates)
 
     def _measure(self, batches: Batches) -> Batches:
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, size=BYTES_PER_BATCH):
             tokens, bounds = shingle_sets(batch["text"], self.width)
             sets = (tokens[first:end] for first, end in pairwise(bounds.tolist()))
             digests = [hashlib.blake2b(own, digest_size=16).digest() for own in sets]

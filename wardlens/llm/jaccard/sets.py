@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from wardlens.llm.arrays import binary_array, bounds_of, hash_ranges, numbers_of, owners
 from wardlens.llm.blocks import Blocks, addressed, block_count
 from wardlens.llm.jaccard.screening import may_link
-from wardlens.llm.jaccard.shingles import shingle_sets
+from wardlens.llm.jaccard.shingles import BYTES_PER_BATCH, shingle_sets
 from wardlens.llm.tasks import text_batches
 
 
@@ -36,7 +36,8 @@ def shared_sets(texts: DataFrame, total: int, width: int, percent: int) -> DataF
 
 
 def _sets(block: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
-    tokens, bounds = zip(*(shingle_sets(batch["text"], width) for batch in text_batches([block])))
+    batches = text_batches([block], size=BYTES_PER_BATCH)
+    tokens, bounds = zip(*(shingle_sets(batch["text"], width) for batch in batches))
     return np.concatenate(tokens), bounds_of(np.concatenate([np.diff(own) for own in bounds]))
 
 

@@ -10,6 +10,9 @@ import pyarrow.compute as pc
 
 from wardlens.llm.arrays import WORD_BYTES, bounds_of, cut_words, hash_values, mix, places
 
+# Shingling needs some fifty bytes per byte of text, so it takes small batches.
+BYTES_PER_BATCH = 2**20
+
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
