@@ -177,9 +177,11 @@ class _PageBuilder:
         if paragraph := self._depths["p"][-1]:
             self._close_from(paragraph)
         if tag in _IMPLIED_ENDS:
-            sibling, container = (max(self._depths[t][-1] for t in ts) for ts in _IMPLIED_ENDS[tag])
-            if sibling > container:
-                self._close_from(sibling)
+            siblings, containers = _IMPLIED_ENDS[tag]
+            for kind in siblings:
+                sibling = self._depths[kind][-1]
+                if sibling and all(sibling > self._depths[other][-1] for other in containers):
+                    self._close_from(sibling)
 
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:

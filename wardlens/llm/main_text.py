@@ -7,8 +7,8 @@ characters outside links; every other node weighs nothing.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Container, Iterable, Sequence
+from itertools import compress
 from typing import NamedTuple
 
 from wardlens.llm.html_blocks import (
@@ -43,15 +43,21 @@ class Choice(NamedTuple):
 
 def weights_outside(nodes: Nodes, template: Container[bytes] = ()) -> Weights:
     """The weights that are left when subtrees with a hash in ``template`` are deleted."""
-    deleted = _inherited(nodes, (n.content in template or n.place in template for n in nodes))
-    return _without([node.chars and node.chars - node.link_chars + 1 for node in nodes], deleted)
+    weights = [node.chars and node.chars - node.link_chars + 1 for node in nodes]
+    if not template:
+        return weights
+    deleted = [node.place in template or node.content in template for node in nodes]
+    return _without(weights, _inherited(nodes, deleted))
 
 
 def choose(nodes: Nodes, weights: Weights) -> Choice:
     """Drop furniture, and keep the marked part; if there is none, all but blocks of links."""
-    weights = _without(weights, _furniture(nodes, weights))
-    in_main = _only(weights, _inherited(nodes, (node.kind == MAIN for node in nodes)))
-    weights, is_article = _story(nodes, in_main if any(in_main) else weights, any(in_main))
+    kinds = [node.kind for node in nodes]
+    weights = _without(weights, _furniture(nodes, kinds, weights))
+    in_main = _only(weights, _inside(nodes, kinds, MAIN)) if MAIN in kinds else []
+    weights, is_article = in_main if any(in_main) else weights, False
+    if ARTICLE in kinds:
+        weights, is_article = _story(nodes, kinds, weights, any(in_main))
     if is_article or any(in_main):
         return Choice(weights, True)
     return Choice(_without(weights, (2 * node.link_chars > node.chars for node in nodes)), False)
@@ -83,12 +89,14 @@ def totals(nodes: Nodes, values: Iterable[int]) -> list[int]:
     return sums
 
 
-def _furniture(nodes: Nodes, weights: Weights) -> list[int]:
+def _furniture(nodes: Nodes, kinds: list[int], weights: Weights) -> list[int]:
     """Which nodes lie in furniture. An element that only wraps the page's story is none."""
-    marked = _inherited(nodes, (node.kind >= FURNITURE for node in nodes))
+    marked = _inherited(nodes, [kind >= FURNITURE for kind in kinds])
+    if {MAIN, ARTICLE, FORM}.isdisjoint(compress(kinds, marked)):
+        return marked
     outside = totals(nodes, _without(weights, marked))
-    has_story = any(size and node.kind in (MAIN, ARTICLE) for node, size in zip(nodes, outside))
-    needed = math.inf if has_story else _OVERRULING_RATIO * sum(outside[:1])
+    has_story = not {MAIN, ARTICLE}.isdisjoint(compress(kinds, outside))
+    needed = math.inf if has_story else _OVERRULING_RATIO * outside[0]
 
     # Per node, what is not hidden by furniture further down: all text, and the largest story.
     free, story, is_furniture = list(weights), [0.0] * len(nodes), [False] * len(nodes)
@@ -106,21 +114,24 @@ def _furniture(nodes: Nodes, weights: Weights) -> list[int]:
     return _inherited(nodes, is_furniture)
 
 
-def _story(nodes: Nodes, weights: Weights, is_main: bool) -> tuple[Weights, bool]:
+def _story(nodes: Nodes, kinds: list[int], weights: Weights, is_main: bool) -> tuple[Weights, bool]:
     """The leading articles, or the text outside them if they are mere teasers; and which it is."""
-    nearest = _inherited(nodes, (at * (node.kind == ARTICLE) for at, node in enumerate(nodes)))
-    titles = _inherited(nodes, (node.kind == TITLE for node in nodes))
-    weights = _without(weights, _replies(nodes, weights, nearest, titles))
-    outermost = _inherited(nodes, (at * (not nearest[n.parent]) for at, n in zip(nearest, nodes)))
+    nearest = outermost = _inherited(nodes, [at * (k == ARTICLE) for at, k in enumerate(kinds)])
+    titles = _inside(nodes, kinds, TITLE)
+    if kinds.count(ARTICLE) > 1:
+        weights = _without(weights, _replies(nodes, weights, nearest, titles))
+        tops = [at * (not nearest[node.parent]) for at, node in zip(nearest, nodes)]
+        outermost = _inherited(nodes, tops)
 
     sizes, titled = _sums_by(outermost, weights), _sums_by(outermost, _only(weights, titles))
     if titled and 0 not in titled:
-        sizes = Counter({article: sizes[article] for article in titled})
+        sizes = {article: sizes[article] for article in titled}
     loose, largest = sizes.pop(0, 0), max(sizes.values(), default=0)
     needed = largest if is_main else max(_OVERRULING_RATIO * largest, _STORY_WEIGHT)
     if loose > needed or not largest:
         return _without(weights, outermost), False
-    return _only(weights, (2 * sizes[article] >= largest for article in outermost)), True
+    leading = {article for article, size in sizes.items() if 2 * size >= largest}
+    return _only(weights, [article in leading for article in outermost]), True
 
 
 def _replies(nodes: Nodes, weights: Weights, nearest: list[int], titles: list[int]) -> list[int]:
@@ -137,11 +148,16 @@ def _replies(nodes: Nodes, weights: Weights, nearest: list[int], titles: list[in
     return _inherited(nodes, map(is_reply, range(len(nodes)), nodes))
 
 
+def _inside(nodes: Nodes, kinds: list[int], wanted: int) -> list[int]:
+    return _inherited(nodes, [kind == wanted for kind in kinds])
+
+
 def _inherited(nodes: Nodes, marks: Iterable[int]) -> list[int]:
     """For each node, its own mark, or else that of its nearest marked ancestor."""
     found = list(marks)
     for at, node in enumerate(nodes):
-        found[at] = found[at] or found[node.parent]
+        if found[node.parent] and not found[at]:
+            found[at] = found[node.parent]
     return found
 
 
@@ -153,9 +169,8 @@ def _without(weights: Weights, marks: Iterable[int]) -> Weights:
     return [0 if mark else weight for weight, mark in zip(weights, marks)]
 
 
-def _sums_by(groups: list[int], weights: Weights) -> Counter[int]:
-    sums = Counter()
-    for group, weight in zip(groups, weights):
-        if weight:
-            sums[group] += weight
+def _sums_by(groups: list[int], weights: Weights) -> dict[int, int]:
+    sums = {}
+    for group, weight in compress(zip(groups, weights), weights):
+        sums[group] = sums.get(group, 0) + weight
     return sums

@@ -182,14 +182,14 @@ def _votes(nodes: Nodes, template: set[bytes]) -> Iterator[tuple]:
     """What one page says of each of its places. It weighs as much as its main text."""
     left = weights_outside(nodes, template)
     main = totals(nodes, core(nodes, choose(nodes, left)))
-    chars = totals(nodes, (weight and node.chars for node, weight in zip(nodes, left)))
-    links = totals(nodes, (weight and node.link_chars for node, weight in zip(nodes, left)))
-    places: dict[bytes, list[int]] = {}
-    for at in compress(range(len(nodes)), chars):
-        places.setdefault(nodes[at].place, []).append(at)
-    for place, members in places.items():
-        held, *sizes = (sum(values[at] for at in members) for values in (main, chars, links))
-        yield place, main[0], held, 0 if held else main[0], *sizes
+    chars = totals(nodes, [weight and node.chars for node, weight in zip(nodes, left)])
+    links = totals(nodes, [weight and node.link_chars for node, weight in zip(nodes, left)])
+    places: dict[bytes, tuple[int, int, int]] = {}
+    for node, held, size, linked in compress(zip(nodes, main, chars, links), chars):
+        before = places.get(node.place, (0, 0, 0))
+        places[node.place] = before[0] + held, before[1] + size, before[2] + linked
+    for place, (held, size, linked) in places.items():
+        yield place, main[0], held, 0 if held else main[0], size, linked
 
 
 def _extract(use_markup: bool, batches: Batches) -> Batches:
