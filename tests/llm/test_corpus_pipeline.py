@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, decoders
 
 from corpus_pipeline import STAGES, run
 from tests.llm.corpus import DOCS, ODD_DOCS, junk, odd_docs, prose, tokenizer_path, write_rows
@@ -48,6 +48,7 @@ def test_the_sequences_read_back_decode_to_the_cleaned_texts(spark, folder, tmp_
     assert max(map(len, sequences.values())) == 4 * 2_048
 
     tokenizer = Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER))
+    tokenizer.decoder = decoders.ByteLevel()
     cleaned = {201 if key == 1 else key: text for key, text in CLEAN.items()}
     assert found.keys() == cleaned.keys()
     for key, text in cleaned.items():
