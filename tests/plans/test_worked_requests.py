@@ -8,6 +8,7 @@ from tests.support import ward
 from tests.support.compare import physical_plan, rows
 from tests.support.tables import write_tables
 from wardlens import jobs
+from wardlens.sources.folders import materialize
 
 MIDNIGHT, NOON, NOW = datetime(2013, 11, 20), datetime(2013, 11, 20, 12), datetime(2013, 11, 21, 12)
 
@@ -77,8 +78,15 @@ def test_a_window_includes_its_start_and_excludes_its_end(spark, logged):
     ]
 
 
-def test_only_the_requested_days_reach_the_scan(spark, logged):
-    session = spark.newSession()
+def test_only_the_requested_days_reach_the_scan(spark, logged, monkeypatch):
+    session, plans = spark.newSession(), []
     session.conf.set("spark.sql.maxMetadataStringLength", "2000")
-    answers = jobs.answer_hourly_requests(session, logged(request(1, "hourly")))
-    assert "EqualTo(group_date_key,20131120)" in physical_plan(answers)
+
+    def watched(step):
+        plans.append(physical_plan(step))
+        return materialize(step)
+
+    monkeypatch.setattr("wardlens.plans.reports.answers.materialize", watched)
+    watched(jobs.answer_hourly_requests(session, logged(request(1, "hourly"))))
+    (scanning,) = (plan for plan in plans if "fact_event_activity.parquet" in plan)
+    assert "EqualTo(group_date_key,20131120)" in scanning
