@@ -36,6 +36,16 @@ def test_any_spectrum_gives_its_eigenpairs_in_order(values, seed):
     assert np.allclose(matrix @ vectors.T, vectors.T * wanted, rtol=0, atol=1e-11)
 
 
+@pytest.mark.parametrize("step", [3e-15, 1e-14, 3e-14])
+def test_no_eigenvalue_is_left_behind_in_a_ladder_of_nearly_equal_ones(step):
+    for seed in range(60):
+        values = 1 + step * np.random.default_rng(seed).integers(-9, 10, 12)
+        pairs = leading_eigenpairs(with_spectrum(values, seed), len(values))
+        assert [pair.value for pair in pairs] == pytest.approx(-np.sort(-values), abs=4e-13)
+        vectors = np.array([pair.vector for pair in pairs])
+        assert np.allclose(vectors @ vectors.T, np.eye(len(values)), rtol=0, atol=1e-12)
+
+
 def test_the_inertia_counts_eigenvalues_and_refuses_a_wrong_number():
     values = np.linspace(-0.9, 0.9, 10)
     form = Tridiagonal(with_spectrum(values, 1))

@@ -105,7 +105,9 @@ def _converge(
         image = form.matrix @ vector
         value = float(vector @ image)
         residuals.append(float(np.linalg.norm(image - value * vector)))
-        is_confirmed = form.has_number(value, number, 2 * error)
+        # An eigenvalue that is passed over is left for a later number, and has to fit its error.
+        passes_over = form.count_above(value + form.tolerance) >= number
+        is_confirmed = not passes_over and form.has_number(value, number, 2 * error)
         has_settled = not 2 * _EPSILON < residuals[-1] < min(residuals[:-1], default=math.inf)
         if is_confirmed and has_settled and residuals[-1] <= error:
             return EigenPair(value, vector, residuals)
