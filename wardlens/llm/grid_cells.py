@@ -88,7 +88,7 @@ class CellMemo:
 
 
 def _cell_side(entries: np.ndarray) -> int:
-    distinct = np.unique(entries, axis=0).astype(float)
+    distinct = np.unique(entries - entries[:1], axis=0).astype(float)
     if len(distinct) < 2:
         return 1
     gaps = [np.partition(((distinct - entry) ** 2).mean(axis=1), 1)[1] for entry in distinct]
