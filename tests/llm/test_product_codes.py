@@ -59,6 +59,29 @@ def test_the_memo_finds_what_measuring_every_entry_finds(seed, width, reach, sid
         assert np.array_equal(memo.nearest(points), nearest_of_all(points, entries))
 
 
+@settings(deadline=None, max_examples=300)
+@given(
+    st.integers(0, 1_000),
+    st.sampled_from([1, 2, 3, 16]),
+    st.sampled_from([2, 20, 10**8]),
+    st.sampled_from([None, 1, 2, 7]),
+    st.sampled_from([0, -(2**60)]),
+)
+def test_a_cell_keeps_just_the_entries_that_are_not_dominated(seed, width, reach, side, offset):
+    chance = np.random.default_rng(seed)
+    # Tight clusters far apart have near ties that floating point cannot tell from true ones.
+    clusters = offset + chance.integers(-reach, reach, (3, width))
+    entries, points = chance.choice(clusters, (2, 40)) + chance.integers(-4, 5, (2, 40, width))
+    memo = CellMemo(entries, side)
+    low = (points // memo.side * memo.side)[:, None]
+    high = low + memo.side - 1
+    least = ((np.clip(entries, low, high) - entries) ** 2).sum(axis=2)
+    greatest = np.maximum((low - entries) ** 2, (high - entries) ** 2).sum(axis=2)
+    expected = least <= greatest.min(axis=1, keepdims=True)
+    assert np.array_equal(memo.not_dominated(points // memo.side), expected)
+    assert np.array_equal(memo.nearest(points), nearest_of_all(points, entries))
+
+
 def test_a_cell_is_bounded_once_and_few_of_its_entries_are_measured():
     chance = np.random.default_rng(1)
     memo = CellMemo(chance.integers(1_000, size=(256, 2)))

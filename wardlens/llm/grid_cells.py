@@ -47,12 +47,10 @@ class CellMemo:
 
     def _search(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         self._check_range(points)
-        point, entry = np.nonzero(self._contenders[self._look_up(points // self.side)])
-        offsets = points[point] - self.entries[entry]
-        distances = np.einsum("ij,ij->i", offsets, offsets)
+        point, entry, firsts = _pairs(self._contenders[self._look_up(points // self.side)])
+        distances = _squared(points.take(point, axis=0) - self.entries.take(entry, axis=0))
         self.distances_measured += len(distances)
 
-        firsts = np.searchsorted(point, np.arange(len(points)))
         least = np.minimum.reduceat(distances, firsts)
         winners = np.where(distances == least[point], entry, len(self.entries))
         return np.minimum.reduceat(winners, firsts), least
@@ -66,20 +64,36 @@ class CellMemo:
         found = np.array([slots.setdefault(cell.tobytes(), len(slots)) for cell in cells])
         new = np.empty((len(slots) - known, cells.shape[1]), np.int64)
         new[found[found >= known] - known] = cells[found >= known]
-        self._contenders[known : len(slots)] = self._not_dominated(new)
+        self._contenders[known : len(slots)] = self.not_dominated(new)
         self.cells_bounded += len(new)
         return found
 
-    def _not_dominated(self, cells: np.ndarray) -> np.ndarray:
-        least, greatest = np.zeros((2, len(cells), len(self.entries)), np.int64)
-        # Both distances are sums over dimensions, and few different sides occur in each.
-        for coordinates, entries in zip(cells.T, self.entries.T):
-            sides, which = np.unique(coordinates, return_inverse=True)
-            low = self.side * sides[:, None] - entries
-            high = low + (self.side - 1)
-            least += (np.maximum(np.maximum(low, -high), 0) ** 2)[which]
-            greatest += (np.maximum(-low, high) ** 2)[which]
-        return least <= greatest.min(axis=1, keepdims=True)
+    def not_dominated(self, cells: np.ndarray) -> np.ndarray:
+        """For each of the ``cells``, which entries can be nearest to a point in its box."""
+        corners = self.side * cells
+        contenders = self._near_centre(corners)
+        cell, entry, firsts = _pairs(contenders)
+        low = corners.take(cell, axis=0) - self.entries.take(entry, axis=0)
+        far = np.maximum(-low, low + (self.side - 1))
+        near = np.maximum(far - (self.side - 1), 0)
+        contenders[cell, entry] = _squared(near) <= np.minimum.reduceat(_squared(far), firsts)[cell]
+        return contenders
+
+    def _near_centre(self, corners: np.ndarray) -> np.ndarray:
+        """The entries within a diagonal of being nearest to each box's centre.
+
+        All others are dominated, and one matrix product finds them. Rounding can only keep more.
+        """
+        origin, width = self.entries[0], corners.shape[1]
+        centres = corners - origin + (self.side - 1) / 2
+        entries = (self.entries - origin).astype(float)
+        own, theirs = _squared(centres), _squared(entries)
+        beyond_own = centres @ (-2 * entries.T)
+        beyond_own += theirs
+        diagonal = (self.side - 1) * math.sqrt(width)
+        rounding = 16 * (width + 2) * np.finfo(float).eps * (own + theirs.max() + diagonal**2)
+        reach = np.sqrt(beyond_own.min(axis=1) + own + rounding) + diagonal
+        return beyond_own <= (reach**2 - own + rounding)[:, None]
 
     def _check_range(self, points: np.ndarray) -> None:
         ends = [int(end) for rows in (points, self.entries) for end in (rows.min(), rows.max())]
@@ -87,6 +101,16 @@ class CellMemo:
             raise OverflowError("squared distances between these vectors do not fit into 64 bits")
 
 
+def _pairs(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row and column of all that is ``chosen``, and where each row's pairs begin."""
+    row, column = np.divmod(np.flatnonzero(chosen), chosen.shape[1])
+    return row, column, np.searchsorted(row, np.arange(len(chosen)))
+
+
+def _squared(rows: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", rows, rows)
+
+
 def _cell_side(entries: np.ndarray) -> int:
     distinct = np.unique(entries - entries[:1], axis=0).astype(float)
     if len(distinct) < 2:
