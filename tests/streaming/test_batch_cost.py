@@ -65,6 +65,35 @@ def test_rows_read_stay_flat_and_late_rows_count(spark, tmp_path, monkeypatch, k
     assert assert_matches_sql(table.read(), source, statement) > 0
 
 
+def test_stays_dated_ahead_do_not_make_their_group_late(spark, tmp_path, monkeypatch):
+    minutes_per_batch = [
+        [0, 1, 2, 3, 4, 121, 240],
+        [5, 6, 7, 8, 180],
+        # The first two join a stay that was ahead, and the last one makes a visit with another.
+        [120, 122, 125, 241],
+        # This is before that visit, and so it is late.
+        [181],
+    ]
+    begins = datetime(2013, 11, 20, 4)
+    batches = [
+        [event(at, begins + timedelta(minutes=at), 60, location=1, staff=11, role=1) for at in own]
+        for own in minutes_per_batch
+    ]
+    source = write_tables(tmp_path / "source", **ward.TABLES | {FACT: sum(batches, [])})
+    table, read, tables_read = LiveVisits(spark, source, tmp_path / "live"), StoredTable.read, []
+
+    def noting(stored, *arguments):
+        tables_read[-1].add(Path(stored.path).name)
+        return read(stored, *arguments)
+
+    monkeypatch.setattr(StoredTable, "read", noting)
+    for number, batch in enumerate(batches):
+        tables_read.append(set())
+        table.apply(table.prepare(frame(spark, batch, SCHEMAS[FACT])), number)
+    assert ["arrivals" in names for names in tables_read] == [False, False, False, True]
+    assert assert_matches_sql(table.read(), source, sql.STREAM_VISITS) == 4
+
+
 def test_a_span_of_any_length_is_found_from_every_moment_it_covers(spark, tmp_path):
     start, lengths = 10**10, [1, 5_000, 100_000, 2**31 - 1]
     spans = with_slots(frame(spark, [(start, start + n) for n in lengths], "start long, end long"))

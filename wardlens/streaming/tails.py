@@ -6,7 +6,8 @@ itself. Each day has a *horizon* that trails its arrivals, and a tail is dropped
 the horizon on could continue it, so the tails are as few as the groups that were just active.
 
 Nothing is dropped for being late. A group with a stay before its tail, or before the horizon if it
-has none, is merged again from the log of all arrivals.
+has none, is merged again from the log of all arrivals. A lone stay that is dated far *ahead* would,
+as a tail, make its group late for hours. It is kept after the tail instead, until its time comes.
 """
 
 from __future__ import annotations
@@ -140,7 +141,8 @@ class VisitKeeper:
         tails = self._tails.read(horizons)
         order = record(elapsed=F.bitwise_not("start_key"), key=F.col(FACT_KEY))
         firsts = arrived.groupBy(*self._group).agg(F.min(order).alias("first"))
-        met = join_on(firsts, tails.select(*self._group, order.alias("last")), self._group, "left")
+        lasts = tails.where(~_is_ahead(horizons)).select(*self._group, order.alias("last"))
+        met = join_on(firsts, lasts, self._group, "left")
         before_horizon = F.bitwise_not("first.elapsed") > _of_day(horizons)
         is_late = F.coalesce(F.col("first") <= F.col("last"), before_horizon)
         late = materialize(met.where(is_late).select(*self._group))
@@ -164,9 +166,20 @@ class VisitKeeper:
         )
 
     def _open_tails(self, visits: DataFrame, horizons: dict[int, int]) -> DataFrame:
+        """The tails that can still be continued, and all stays ahead that follow a group's tail."""
         last = F.max_by(F.struct(*visits.columns), "first_row").alias("last")
-        tails = visits.groupBy(*self._group).agg(last).select("last.*")
-        return tails.where(F.col("end_key") < _of_day(horizons) + max(self._rule.gap, 0))
+        tails = visits.where(~_is_ahead(horizons)).groupBy(*self._group).agg(last).select("last.*")
+        places = tails.select(*self._group, F.col("first_row").alias("tail_row"))
+        is_passed = F.col("first_row") < F.col("tail_row")
+        ahead = visits.where(_is_ahead(horizons))
+        following = join_on(ahead, places, self._group, "left_anti", is_passed)
+        is_open = F.col("end_key") < _of_day(horizons) + max(self._rule.gap, 0)
+        return tails.where(is_open).unionByName(following)
+
+
+def _is_ahead(horizons: dict[int, int]) -> Column:
+    """Whether a run is one stay that begins over an allowance after its day's latest batch."""
+    return (F.col("stay_count") == 1) & (F.col("start_key") < _of_day(horizons) - 2 * ALLOWANCE)
 
 
 def _note(day: int) -> str:
