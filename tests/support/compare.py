@@ -62,6 +62,15 @@ def physical_plan(result):
 
 def files_scanned(result):
     """How many files each scan opened, once ``result`` has been collected."""
+    return _per_scan(result, "numFiles")
+
+
+def rows_scanned(result):
+    """How many rows each scan decoded before any filter, once ``result`` has been collected."""
+    return _per_scan(result, "numOutputRows")
+
+
+def _per_scan(result, metric):
     waiting, counts = [result._jdf.queryExecution().executedPlan()], []
     while waiting:
         step = waiting.pop()
@@ -70,6 +79,6 @@ def files_scanned(result):
         elif step.nodeName().endswith("QueryStage"):
             waiting.append(step.plan())
         elif step.metrics().contains("numFiles"):
-            counts.append(step.metrics().apply("numFiles").value())
+            counts.append(step.metrics().apply(metric).value())
         waiting += [step.children().apply(index) for index in range(step.children().size())]
     return counts

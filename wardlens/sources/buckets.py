@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.sources.schemas import FACT_KEY
@@ -17,12 +19,18 @@ _BUCKETS = 256
 # Up to this many keys are named in the scan, which then also skips row groups of the sorted files.
 _MAX_NAMED_KEYS = 1000
 
+# More keys are named as about this many ranges at most, each within one stretch of keys. These
+# widths of a stretch, in bits, are tried in turn; the last one is wide enough for any keys.
+_MAX_RANGES = 64
+_RANGE_BITS = (12, 18, 24, 30, 36, 46, 58)
+
 
 @dataclass(frozen=True)
 class KeyBuckets:
     """Stretches of ``2 ** stretch_bits`` values of ``key``, dealt out in turn to the buckets.
 
-    Keys that arrive together tend to be close, so they share a few buckets.
+    Keys that arrive together tend to be close, so they share a few buckets. A bucket grows with
+    its table, but a scan skips those of its row groups that lie between the wanted keys.
     """
 
     key: str
@@ -38,15 +46,32 @@ class KeyBuckets:
         wanted = self.tag(wanted)
         levels = [name for name in table.partition_by if name in wanted.columns]
         key = F.col(self.key)
-        *folders, least, greatest, keys = wanted.agg(
-            *map(F.collect_set, levels), F.min(key), F.max(key), F.approx_count_distinct(key)
+        *folders, least, greatest, keys, stretches = wanted.agg(
+            *map(F.collect_set, levels),
+            F.min(key),
+            F.max(key),
+            F.approx_count_distinct(key),
+            F.array(*(F.approx_count_distinct(F.shiftright(key, b), 0.15) for b in _RANGE_BITS)),
         ).first()
         touched = dict(zip(levels, folders))
         is_near = F.col(BUCKET).isin(touched[BUCKET]) & key.between(least, greatest)
         if keys <= _MAX_NAMED_KEYS:
             is_near &= key.isin([value for (value,) in wanted.select(key).distinct().collect()])
+        else:
+            is_near &= self._in_ranges(wanted, stretches)
         return table.read(touched.get(table.partition_by[0]), is_near)
 
+    def _in_ranges(self, wanted: DataFrame, stretches: list[int]) -> Column:
+        """A test that all ``wanted`` keys pass, given how many ``stretches`` they lie in.
+
+        Each source numbers its rows in a range of its own, so one range from the least key to the
+        greatest would span the whole history of the sources in between.
+        """
+        fitting = (bits for bits, count in zip(_RANGE_BITS, stretches) if count <= _MAX_RANGES)
+        key, stretch = F.col(self.key), F.shiftright(self.key, next(fitting, _RANGE_BITS[-1]))
+        ranges = wanted.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+        return reduce(or_, (key.between(least, greatest) for _, least, greatest in ranges))
+
 
 BY_FACT_KEY = KeyBuckets(FACT_KEY, 18)
 BY_SUMMARY = KeyBuckets("summary_id", 16)
