@@ -102,6 +102,24 @@ def test_each_record_becomes_one_member_at_its_indexed_offset(spark, tmp_path):
     assert rows(warc.read_records(wanted).select("payload")) == [(b"\r\n\r\nWARC/1.0\r\n",)]
 
 
+def test_tasks_read_the_sidecars_that_the_manifest_names(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "_ENTRIES_PER_TASK", 10)
+    urls = [f"http://a/{key}" for key in range(39)] + ["http://a/" + "x" * 3_000_000]
+    archived(frame(spark, [(1, url, "") for url in urls], PAGES).repartition(8), tmp_path)
+    # What a lost task might leave, corrupted on purpose for the test.
+    (tmp_path / "seekable" / "lost.warc.gz.index.jsonl").write_text('{"name": "lost.wa')
+
+    index = warc.read_index(spark, str(tmp_path / "seekable"))
+    assert bag(index.select("url")) == Counter((url,) for url in urls)
+    assert index.rdd.getNumPartitions() == 4
+    assert {path.split("/")[-2] for path in index.inputFiles()} == {"manifest.parquet"}
+
+
+def test_an_archive_without_records_has_an_empty_index(spark, tmp_path):
+    normalise(spark, tmp_path, gzip.compress(b""))
+    assert warc.read_records(warc.read_index(spark, str(tmp_path / "out"))).isEmpty()
+
+
 def test_an_archive_that_ends_inside_a_record_is_refused(spark, tmp_path):
     with pytest.raises(PythonException, match="cut short"):
         normalise(spark, tmp_path, gzip.compress(FOREIGN[1][:-10]))

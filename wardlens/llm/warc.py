@@ -28,6 +28,8 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wardlens.llm.documents import or_empty
 from wardlens.llm.tasks import TEXT_BYTES_PER_BATCH, Batches, map_batches, text_batches
@@ -52,6 +54,7 @@ _GZIP_WINDOW = 31
 _HEADER_BYTES = 500
 _BUFFER_BYTES = 2**20
 _ARCHIVE_BYTES_PER_TASK = 32 * 2**20
+_ENTRIES_PER_TASK = 200_000
 
 
 def write_archives(
@@ -101,11 +104,16 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The sidecars of a normalised ``folder``: each record's ``archive``, ``offset`` and ``length``.
 
-    Filter it by ``url``, ``record_id`` or ``record_type`` to read only some records.
+    Filter it by ``url``, ``record_id`` or ``record_type`` to read only some records. Tasks take
+    the sidecars' names from the manifest, so Spark's driver never lists or holds them.
     """
-    names = spark.read.parquet(f"{folder}/{_MANIFEST}").select("name").collect()
-    sidecars = [f"{folder}/{name}{_SIDECAR_SUFFIX}" for (name,) in names]
-    return _with_archive(spark.read.schema(_SIDECAR).json(sidecars, mode="FAILFAST"), folder)
+    manifest = spark.read.parquet(f"{folder}/{_MANIFEST}")
+    (entries,) = manifest.agg(F.sum("records")).first()
+    tasks = math.ceil((entries or 1) / _ENTRIES_PER_TASK)
+    schema = to_arrow_schema(StructType.fromDDL(_SIDECAR))
+    read = partial(_read_sidecars, Folder(spark, folder).uri(), schema)
+    names = manifest.select("name").repartition(tasks, "name")
+    return _with_archive(map_batches(names, read, _SIDECAR), folder)
 
 
 def read_records(index: DataFrame) -> DataFrame:
@@ -199,6 +207,13 @@ def _write_member(target: BinaryIO, parts: Iterator[bytes], level: int) -> int:
     return length + target.write(deflater.flush())
 
 
+def _read_sidecars(folder: str, schema: pa.Schema, batches: Batches) -> Batches:
+    for name in (name for batch in batches for name in batch["name"].to_pylist()):
+        with _open(f"{folder}/{name}{_SIDECAR_SUFFIX}") as sidecar:
+            while lines := sidecar.readlines(_BUFFER_BYTES):
+                yield pa.RecordBatch.from_pylist(list(map(json.loads, lines)), schema)
+
+
 def _read_members(batches: Batches) -> Batches:
     records, held = [], 0
     for record in _fetch(entry for batch in batches for entry in batch.to_pylist()):
