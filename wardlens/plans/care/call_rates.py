@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.clock import DAY, HOUR
 from wardlens.functions.predicates import filled, known
-from wardlens.operators.hot_groups import HotGroups
+from wardlens.operators.hot_groups import HotGroups, per_group
 from wardlens.operators.joins import union_all
 from wardlens.operators.ordered import OrderedGroups, RunningMax
 from wardlens.operators.periods import join_as_of
-from wardlens.operators.visits import STANDARD_RULE, merge_visits, select_stays
+from wardlens.operators.visits import STANDARD_RULE, VISIT_GROUP, merge_visits, select_stays
 from wardlens.plans.events.calls import first_calls
 from wardlens.plans.scope.beds import UNIT, UNIT_BED, bed_periods
 from wardlens.plans.scope.days import with_day_close
 from wardlens.session import side_by_side
+from wardlens.sources.folders import materialize
 from wardlens.sources.schemas import DATE_KEY
 from wardlens.sources.warehouse import Source, Warehouse
 
@@ -36,11 +37,17 @@ def calls_since_last_visit(
         lambda: bed_periods(warehouse, UNIT_BED),
         lambda: HotGroups.find(warehouse.events, _BED_DAY),
     )
-    marks = OrderedGroups.of(_marks(warehouse, hot), _BED_DAY, ["start", "is_call"], hot)
-    marks = marks.scan(reach=RunningMax(F.col("end"), include_current=False)).rows()
-
+    hot_beds, stations = hot.among(units, ["location_key"]), hot.outside(units, ["location_key"])
     totals = [F.sum(name).alias(name) for name in ("idle_seconds", "call_count")]
-    per_bed = _in_bands(marks, band_seconds).groupBy(*_BED_DAY, "band").agg(*totals)
+
+    def bands(marks: DataFrame, hot: HotGroups | None) -> DataFrame:
+        ordered = OrderedGroups.of(marks, _BED_DAY, ["start", "is_call"], hot)
+        reached = ordered.scan(reach=RunningMax(F.col("end"), include_current=False)).rows()
+        return _in_bands(reached, band_seconds).groupBy(*_BED_DAY, "band").agg(*totals)
+
+    # Hot and ordinary beds read the marks separately, and must not each merge all visits for it.
+    marks = _marks(warehouse, stations)
+    per_bed = per_group(materialize(marks) if hot_beds else marks, _BED_DAY, bands, hot_beds)
     return (
         join_as_of(with_day_close(per_bed), units, ["location_key"])
         .groupBy(*UNIT, "band")
@@ -49,14 +56,23 @@ def calls_since_last_visit(
     )
 
 
-def _marks(warehouse: Warehouse, hot: HotGroups) -> DataFrame:
-    """Visits, calls and the end of each day on one axis. Negated, time keys run forward to 0."""
-    stays = select_stays(warehouse.events)
-    visits = merge_visits(stays, hot=hot).where(STANDARD_RULE.qualifies() & known("start_key"))
+def _marks(warehouse: Warehouse, stations: HotGroups) -> DataFrame:
+    """Visits, calls and the end of each day on one axis. Negated, time keys run forward to 0.
+
+    ``stations`` are busy places that belong to no unit, so nothing there is worth ordering.
+    """
+
+    def elsewhere(rows: DataFrame) -> DataFrame:
+        return stations.split(rows)[0] if stations else rows
+
+    stays = elsewhere(select_stays(warehouse.events))
+    visits = per_group(stays, VISIT_GROUP, lambda rows, hot: merge_visits(rows, hot=hot))
+    visits = visits.where(STANDARD_RULE.qualifies() & known("start_key"))
     visits = visits.selectExpr(*_BED_DAY, "-start_key AS start", "-end_key AS end")
     day_ends = stays.select(*_BED_DAY).distinct().withColumn("start", F.lit(0))
     on_the_clock = F.col("group_time_key").between(1, DAY)
-    calls = first_calls(warehouse).where(filled(*_BED_DAY) & on_the_clock)
+    calls = elsewhere(first_calls(warehouse, [*_BED_DAY, "group_time_key"]))
+    calls = calls.where(filled(*_BED_DAY) & on_the_clock)
     calls = calls.selectExpr(*_BED_DAY, "-group_time_key AS start", "true AS is_call")
     return union_all([visits, day_ends, calls]).fillna({"is_call": False})
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from wardlens.functions.clock import from_second, to_second
 from wardlens.functions.predicates import filled, is_attributed
 from wardlens.operators.joins import join_on
 from wardlens.plans.events.summaries import activities
-from wardlens.sources.schemas import FACT_KEY
+from wardlens.sources.schemas import FACT_COLUMNS, FACT_KEY
 from wardlens.sources.warehouse import Source, Warehouse
 
 # An activity is a patient call if its description ends in this.
@@ -72,11 +74,11 @@ def call_response(spark: SparkSession, source: Source) -> DataFrame:
     return match_responses(call_events(warehouse.events, warehouse))
 
 
-def first_calls(warehouse: Warehouse) -> DataFrame:
-    """The fact row of the call that :func:`call_response` takes for each summary."""
+def first_calls(warehouse: Warehouse, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
+    """The fact ``columns`` of the call that :func:`call_response` takes for each summary."""
     calls = warehouse.events.where(filled("summary_id", "event_time"))
     calls = calls.join(_call_kinds(warehouse), "detail_desc_key", "left_semi")
-    first = F.min_by(F.struct(*calls.columns), F.struct(to_second(F.col("event_time")), FACT_KEY))
+    first = F.min_by(F.struct(*columns), F.struct(to_second(F.col("event_time")), FACT_KEY))
     return calls.groupBy("summary_id").agg(first.alias("call")).select("call.*")
 
 
