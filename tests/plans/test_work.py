@@ -76,3 +76,9 @@ def test_call_rates_order_nothing_at_a_busy_station(session, work_of, tmp_path):
     tables = ward.TABLES | {FACT: stays([1, *[STATION] * 99])}
     work = work_of("calls_since_last_visit", write_tables(tmp_path / "source", **tables))
     assert work.shuffled_rows < STAYS / 4
+
+
+def test_the_close_shuffles_the_fact_once_and_then_only_its_hashes(session, source, work_of):
+    # The clock is of fixed size, so it is broadcast however large the fact is.
+    session.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert work_of("nightly_close", source).shuffled_rows < 2.5 * STAYS

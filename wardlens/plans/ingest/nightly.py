@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from wardlens.operators.joins import union_all
 from wardlens.operators.visits import STANDARD_RULE, VisitRule, select_stays
 from wardlens.plans.ingest.upserts import UNCHANGED, upsert_events
-from wardlens.plans.quality.events import duplicate_events
+from wardlens.plans.quality.events import store_readings
 from wardlens.plans.quality.repair import repair_versions
 from wardlens.plans.reports.history import beds_and_units, unit_hours
 from wardlens.plans.reports.layout import HOUR_OF_DAY
 from wardlens.plans.scope.beds import UNIT_BED
 from wardlens.plans.scope.roster import NURSING_LEVELS
-from wardlens.session import side_by_side
-from wardlens.sources.folders import output_folder, short_lived_results
-from wardlens.sources.schemas import DATE_KEY, FACT
+from wardlens.session import side_by_side, small_tasks
+from wardlens.sources.folders import materialize, output_folder, short_lived_results
+from wardlens.sources.schemas import DATE_KEY, FACT_COLUMNS
 from wardlens.sources.tables import BY_DAY, StoredTable
 from wardlens.sources.warehouse import Source, Warehouse
 
@@ -53,9 +53,10 @@ def nightly_close(
     with short_lived_results():
         published.replace(hourly(given))
         if not report.exists():
-            report.replace(published.read())
+            with small_tasks(spark):
+                report.replace(published.read(), placed=True)
         report.replace(hourly(_closed(given, folder)))
-    compared = _compared(published.read(), report.read())
+    compared = materialize(_compared(published.read(), report.read()))
     changes.replace(compared.where(F.col("outcome") != UNCHANGED))
     return compared
 
@@ -65,7 +66,7 @@ def _closed(given: Warehouse, folder: str) -> Warehouse:
 
     def close_fact() -> None:
         corrected = upsert_events(spark, given, output=f"{folder}/corrected")
-        duplicate_events(spark, given.with_tables(**{FACT: corrected}), output=closed)
+        store_readings(corrected.select(*FACT_COLUMNS), closed, by_day=True)
 
     side_by_side(
         spark,

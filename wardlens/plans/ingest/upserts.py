@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.operators.hot_groups import HotGroups, per_group
-from wardlens.operators.joins import join_on, union_all, within_range_of
+from wardlens.operators.joins import join_on, screen, union_all, within_range_of
 from wardlens.operators.visits import (
     STANDARD_RULE,
     VISIT_GROUP,
@@ -61,8 +61,11 @@ class StoredFact:
                 "original": F.lit(None).cast(SCHEMAS[FACT]),
                 "outcome": F.lit(UNCHANGED),
             }
-            rows = stored.select(*FACT_COLUMNS).distinct().withColumns(origin)
-            self.table.replace(BY_FACT_KEY.tag(rows))
+            # One shuffle both brings copies together and lays the rows out by folder.
+            rows = BY_FACT_KEY.tag(stored.select(*FACT_COLUMNS))
+            rows = per_group(rows, self.table.keys, lambda part, _: part.distinct(), by_range=True)
+            rows = rows.withColumns(origin).select(*FACT_COLUMNS, *origin, BUCKET)
+            self.table.replace(rows, placed=True)
 
     def merge(self, feed: DataFrame) -> None:
         """Quarantine the feed's bad lines and publish all its changes in one step."""
@@ -79,10 +82,10 @@ class StoredFact:
             self.table.revise(replaced, BY_FACT_KEY.tag(rows))
 
     def _stored(self, keys: DataFrame) -> DataFrame:
-        """The current row of each of ``keys`` that has one, as the struct ``stored``."""
+        """The current row of each of ``keys`` that has one, and of a few others, as ``stored``."""
         tiers = [table for table in (self.table, self.archive) if table.exists()]
         near = union_all(BY_FACT_KEY.read_near(table, keys) for table in tiers)
-        found = near.join(keys.distinct(), FACT_KEY, "left_semi")
+        _, found = screen(near, keys, [FACT_KEY])
         latest = F.max_by(F.struct(*found.columns), F.struct(*PRECEDENCE))
         return found.groupBy(FACT_KEY).agg(latest.alias("stored"))
 

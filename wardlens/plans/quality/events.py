@@ -9,15 +9,19 @@ from wardlens.functions.clock import DAY, HOUR, date_key, to_second
 from wardlens.functions.predicates import filled, is_complete, known
 from wardlens.functions.records import or_zero
 from wardlens.operators.hot_groups import HotGroups, per_group
-from wardlens.operators.joins import union_all
+from wardlens.operators.joins import screen, union_all
 from wardlens.operators.ordered import OrderedGroups, RunningMax
-from wardlens.sources.folders import output_folder
+from wardlens.session import small_tasks
+from wardlens.sources.folders import materialize, output_folder, short_lived_results
 from wardlens.sources.schemas import DATE_KEY, FACT, FACT_COLUMNS, FACT_KEY
 from wardlens.sources.tables import BY_DAY, StoredTable
 from wardlens.sources.warehouse import Source, Warehouse
 
 READING = [name for name in FACT_COLUMNS if name != FACT_KEY]
 
+# Of ten billion different readings, 1% would share a hash this long and be compared in vain.
+_HASH_BITS = 40
+
 _QUALITY_COUNTS = (
     "row_count",
     "unknown_location",
@@ -40,17 +44,8 @@ def duplicate_events(
     key, is written to ``<output>/fact_event_activity``; two extra columns there say how many rows
     and keys each reading had.
     """
-
-    def fold(events: DataFrame, _: HotGroups | None) -> DataFrame:
-        return events.groupBy(*READING).agg(
-            F.min(FACT_KEY).alias(FACT_KEY),
-            F.count("*").alias("row_count"),
-            F.count_distinct(FACT_KEY).alias("key_count"),
-        )
-
-    readings = per_group(Warehouse.of(spark, source).events, ["location_key", "event_time"], fold)
-    clean = StoredTable(spark, f"{output_folder(spark, output, 'clean')}/{FACT}", BY_DAY)
-    clean.replace(readings.select(*FACT_COLUMNS, "row_count", "key_count"))
+    events = Warehouse.of(spark, source).events
+    clean = store_readings(events, output_folder(spark, output, "clean"))
     extra_seconds = (F.col("row_count") - 1) * F.greatest("in_room_duration", F.lit(0))
     return (
         clean.read()
@@ -64,6 +59,32 @@ def duplicate_events(
     )
 
 
+def store_readings(events: DataFrame, folder: str, by_day: bool = False) -> StoredTable:
+    """Write the clean fact of :func:`duplicate_events` to the warehouse ``folder``.
+
+    Hashes of the readings show which rows may be repeated, and only those are compared in full.
+    If ``events`` are read from a table divided ``by_day``, the others are never shuffled.
+    """
+
+    def fold(rows: DataFrame, _: HotGroups | None) -> DataFrame:
+        return rows.groupBy(*READING).agg(
+            F.min(FACT_KEY).alias(FACT_KEY),
+            F.count("*").alias("row_count"),
+            F.count_distinct(FACT_KEY).alias("key_count"),
+        )
+
+    spark, counts = events.sparkSession, ["row_count", "key_count"]
+    clean = StoredTable(spark, f"{folder}/{FACT}", BY_DAY)
+    hashed = events.withColumn("_hash", F.shiftrightunsigned(F.xxhash64(*READING), 64 - _HASH_BITS))
+    with short_lived_results(), small_tasks(spark, events.count()):
+        repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").drop("count"))
+        single, doubtful = (part.drop("_hash") for part in screen(hashed, repeated, ["_hash"]))
+        single = single.withColumns(dict.fromkeys(counts, F.lit(1).cast("long")))
+        folded = per_group(materialize(doubtful), ["location_key", "event_time"], fold)
+        readings = single.unionByName(clean.place(folded) if by_day else folded)
+        return clean.replace(readings.select(*FACT_COLUMNS, *counts), placed=by_day)
+
+
 def event_quality_by_day(spark: SparkSession, source: Source) -> DataFrame:
     """Per date key, the number of events with each fault that makes reports lose or misplace them.
 
