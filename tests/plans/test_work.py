@@ -82,3 +82,7 @@ def test_the_close_shuffles_the_fact_once_and_then_only_its_hashes(session, sour
     # The clock is of fixed size, so it is broadcast however large the fact is.
     session.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert work_of("nightly_close", source).shuffled_rows < 2.5 * STAYS
+
+
+def test_archiving_copies_checks_and_compacts_without_a_shuffle(source, work_of):
+    assert work_of("archive_old_days", source).shuffled_rows < 1.5 * STAYS

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.clock import Moment
 from wardlens.functions.predicates import filled
-from wardlens.operators.joins import union_all
+from wardlens.operators.joins import matching, union_all
 from wardlens.plans.ingest.upserts import StoredFact
+from wardlens.session import small_tasks
 from wardlens.sources.buckets import BY_FACT_KEY
 from wardlens.sources.folders import output_folder
 from wardlens.sources.schemas import DATE_KEY, FACT_COLUMNS, FACT_KEY
@@ -49,9 +50,10 @@ def archive_old_days(
     last_expired = datetime.fromisoformat(str(as_of)).date() - timedelta(days=keep_days)
     archived = fact.archive.days()
     expired = [day for day in fact.table.days() if day in archived or _date_of(day) <= last_expired]
-    _copy_to_archive(fact, expired)
-    _verify(fact, expired)
-    fact.table.replace(fact.table.read([]), expired).compact()
+    with small_tasks(spark):
+        _copy_to_archive(fact, expired)
+        _verify(fact, expired)
+        fact.table.replace(fact.table.read([]), expired).compact(file_by_file=True)
 
     tiers = {"live": fact.table, "archive": fact.archive}
     for table in tiers.values():
@@ -68,23 +70,36 @@ def archive_old_days(
 
 def _copy_to_archive(fact: StoredFact, days: list[int]) -> None:
     """Add the live rows of ``days``, and withdraw the archived rows that live ones supersede."""
-    rows = fact.table.read(days)
+    rows = fact.table.read_placed(days)
     if not fact.archive.exists():
-        fact.archive.append(rows)
+        fact.archive.append(rows, placed=True)
         return
     # A stopped run leaves copies on the same days; a correction may have left any day.
-    copied = fact.archive.read(days).join(rows, FACT_KEY, "left_semi")
+    copied = fact.archive.read(days).join(fact.table.read(days), FACT_KEY, "left_semi")
     corrected = fact.table.read().where(filled("feed_id")).select(FACT_KEY)
-    outdated = BY_FACT_KEY.read_near(fact.archive, corrected).join(corrected, FACT_KEY, "left_semi")
-    fact.archive.revise(copied.unionByName(outdated), rows)
+    outdated = matching(BY_FACT_KEY.read_near(fact.archive, corrected), corrected, [FACT_KEY])
+    fact.archive.revise(copied.unionByName(outdated), rows, placed=True)
 
 
 def _verify(fact: StoredFact, days: list[int]) -> None:
-    live, copy = (table.read(days).select(*FACT_COLUMNS) for table in (fact.table, fact.archive))
+    """Compare the days' checksums, and then row by row the days on which they differ."""
+    tiers = fact.table, fact.archive
+    expected, found = (_checksums(table.read(days)) for table in tiers)
+    doubtful = [day for day in expected if expected[day] != found.get(day)]
+    live, copy = (table.read(doubtful).select(*FACT_COLUMNS) for table in tiers)
     if missing := live.exceptAll(copy).count():
         raise ArchiveError(f"{missing} expired rows are missing or altered in {fact.archive.path}")
 
 
+def _checksums(rows: DataFrame) -> dict[int, list]:
+    """Per day, the number of rows and the exact sums of two 64-bit hashes of all their values."""
+    # A hash passes over nulls, so it is also told where they are.
+    values = [*FACT_COLUMNS, *map(F.isnull, FACT_COLUMNS)]
+    sums = (F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(20, 0)")) for seed in (0, 1))
+    days = rows.groupBy(DATE_KEY).agg(F.count("*"), *sums).collect()
+    return {day: figures for day, *figures in days}
+
+
 def _date_of(day: int | None) -> date:
     """The date that a date key names; the end of time if it names none."""
     try:
