@@ -86,3 +86,11 @@ def test_the_close_shuffles_the_fact_once_and_then_only_its_hashes(session, sour
 
 def test_archiving_copies_checks_and_compacts_without_a_shuffle(source, work_of):
     assert work_of("archive_old_days", source).shuffled_rows < 1.5 * STAYS
+
+
+def test_overlaps_are_paired_on_one_shuffle_per_batch(session, work_of, tmp_path):
+    session.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    places = range(1, 200)
+    beds = [(key, "Room", "1", key, datetime(2013, 1, 1), datetime(2099, 1, 1)) for key in places]
+    folder = write_tables(tmp_path / "source", **{FACT: stays(places), "dim_location": beds})
+    assert work_of("stream_co_presence", folder).shuffled_rows < 5 * STAYS

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.clock import DAY, date_key
+from wardlens.functions.clock import DAY, HOUR, date_key, to_second
+from wardlens.operators.hot_groups import HotGroups, per_group
 from wardlens.operators.overlaps import pair_overlaps
-from wardlens.operators.spans import staff_spans
+from wardlens.operators.spans import slots_touched, staff_spans
 from wardlens.plans.network.contacts import at_bedside
 from wardlens.plans.presence.overlap import LONGER_THAN
 from wardlens.session import side_by_side
@@ -21,6 +22,10 @@ from wardlens.streaming.live import BATCH, LiveTable, has_batch
 
 _WHO = ["staff_key", "service_level_key"]
 _STAY = ["location_key", "key", *_WHO, "event_time", "start", "end"]
+_BED_HOUR = ["location_key", "hour"]
+
+# From this many stays on, those of a bed's hour are paired by a join and not each with each.
+_CROWDED = 1_000
 
 
 class LiveCoPresence(LiveTable):
@@ -40,7 +45,7 @@ class LiveCoPresence(LiveTable):
         return stays.withColumnRenamed(FACT_KEY, "key").select(*_STAY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stays = arrived = materialize(batch.distinct().withColumn(BATCH, F.lit(batch_id)))
+        stays = arrived = materialize(batch.withColumn(BATCH, F.lit(batch_id)))
         if self.log.exists():
             stays = arrived.unionByName(read_during(self.log, arrived).drop(SLOT))
 
@@ -50,8 +55,7 @@ class LiveCoPresence(LiveTable):
 
         def publish() -> None:
             if not has_batch(self.table, batch_id):
-                distinct = stays.groupBy(*_STAY).agg((F.min(BATCH) == batch_id).alias("is_new"))
-                self.table.append(_new_pairs(distinct), {BATCH: batch_id})
+                self.table.append(_new_pairs(stays, batch_id), {BATCH: batch_id})
 
         side_by_side(self.spark, log, publish)
 
@@ -59,14 +63,21 @@ class LiveCoPresence(LiveTable):
         return self.table.read().drop(QUARTER)
 
 
-def _new_pairs(stays: DataFrame) -> DataFrame:
-    # A new stay meets every later start; an old one meets only the new ones.
-    meets = F.when(F.col("is_new"), F.lit([True, False])).otherwise(F.lit([True]))
-    starts = stays.withColumn("is_new", F.explode(meets))
-    pairs = pair_overlaps(stays, starts, ["location_key", "is_new"], differing=_WHO)
+def _new_pairs(stays: DataFrame, batch_id: int) -> DataFrame:
+    """The pairs with a stay that first came in this batch, from one shuffle by bed and hour."""
+    pieces = stays.select(
+        "location_key",
+        F.explode(slots_touched(HOUR)).alias("hour"),
+        "key",
+        *_WHO,
+        "event_time",
+        (F.col("end") - F.col("start")).alias("length"),
+        (F.col(BATCH) >= batch_id).alias("is_new"),
+    )
+    pairs = per_group(pieces, _BED_HOUR, _meetings, HotGroups.find(pieces, _BED_HOUR, _CROWDED))
 
     person, role = (F.col(f"a_{name}") != F.col(f"b_{name}") for name in _WHO)
-    overlap = F.least("a_end", "b_end") - F.col("b_start")
+    overlap = F.least("a_leaves", "b_leaves") - F.col("b_start")
     in_order = F.col("a_event_time") <= F.col("b_event_time")
     quarter = quarter_day(date_key(F.col("b_event_time")), F.col("b_start") % DAY)
     return pairs.where((person | role) & in_order & (overlap > LONGER_THAN)).select(
@@ -74,6 +85,33 @@ def _new_pairs(stays: DataFrame) -> DataFrame:
     )
 
 
+def _meetings(pieces: DataFrame, hot: HotGroups | None) -> DataFrame:
+    """Per bed and hour, the stays ``b`` that start in it during a stay ``a``, one of them new."""
+    enters, hour = to_second(F.col("event_time")), F.col("hour")
+    stays = (
+        pieces.groupBy(*pieces.drop("is_new").columns)
+        .agg(F.min("is_new").alias("is_new"))
+        .withColumns({"leaves": enters + F.col("length"), "begins": enters >= hour})
+        .withColumns({"start": F.greatest(enters, hour), "end": F.least("leaves", hour + HOUR)})
+    )
+    told = ["key", *_WHO, "event_time", "start", "leaves"]
+    if hot is None:
+        # A new stay meets every later start; an old one meets only the new ones.
+        meets = F.when(F.col("is_new"), F.lit([True, False])).otherwise(F.lit([True]))
+        starts = stays.where("begins").withColumn("is_new", F.explode(meets))
+        pairs = pair_overlaps(stays, starts, ["location_key", "is_new"], differing=_WHO)
+        return pairs.select("location_key", *(f"{side}_{name}" for side in "ab" for name in told))
+    present = F.collect_list(F.struct(*told, "end", "begins", "is_new")).alias("present")
+    return (
+        stays.groupBy(*_BED_HOUR)
+        .agg(present)
+        .select("location_key", "present", F.explode("present").alias("a"))
+        .select("location_key", "a", F.explode("present").alias("b"))
+        .where("b.begins AND a.start <= b.start AND b.start < a.end AND (a.is_new OR b.is_new)")
+        .selectExpr("location_key", *(f"{s}.{name} AS {s}_{name}" for s in "ab" for name in told))
+    )
+
+
 def stream_co_presence(
     spark: SparkSession, source: Source, *, batches: int = REPLAY_BATCHES, output: str | None = None
 ) -> DataFrame:
