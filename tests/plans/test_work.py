@@ -94,3 +94,7 @@ def test_overlaps_are_paired_on_one_shuffle_per_batch(session, work_of, tmp_path
     beds = [(key, "Room", "1", key, datetime(2013, 1, 1), datetime(2099, 1, 1)) for key in places]
     folder = write_tables(tmp_path / "source", **{FACT: stays(places), "dim_location": beds})
     assert work_of("stream_co_presence", folder).shuffled_rows < 5 * STAYS
+
+
+def test_feed_batches_find_their_rows_without_shuffling_the_fact(source, work_of):
+    assert work_of("stream_event_upserts", source).shuffled_rows < 1.5 * STAYS
