@@ -98,3 +98,7 @@ def test_overlaps_are_paired_on_one_shuffle_per_batch(session, work_of, tmp_path
 
 def test_feed_batches_find_their_rows_without_shuffling_the_fact(source, work_of):
     assert work_of("stream_event_upserts", source).shuffled_rows < 1.5 * STAYS
+
+
+def test_the_fact_is_stored_corrected_and_read_on_one_shuffle(source, work_of):
+    assert work_of("upsert_events", source).shuffled_rows < 1.5 * STAYS
