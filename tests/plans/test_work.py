@@ -102,3 +102,7 @@ def test_feed_batches_find_their_rows_without_shuffling_the_fact(source, work_of
 
 def test_the_fact_is_stored_corrected_and_read_on_one_shuffle(source, work_of):
     assert work_of("upsert_events", source).shuffled_rows < 1.5 * STAYS
+
+
+def test_visits_changes_and_tails_come_from_one_shuffle(source, work_of):
+    assert work_of("stream_visits", source).shuffled_rows < 11 * STAYS

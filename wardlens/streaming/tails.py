@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 from wardlens.functions.clock import DAY
 from wardlens.functions.predicates import filled
 from wardlens.functions.records import record
-from wardlens.operators.joins import join_on
+from wardlens.operators.hot_groups import HotGroups, per_group
+from wardlens.operators.joins import join_on, matching, union_all
+from wardlens.operators.ordered import OrderedGroups, RunningMax
 from wardlens.operators.visits import VISIT_GROUP, VisitRule, order_stays
 from wardlens.session import side_by_side
 from wardlens.sources.buckets import BUCKET, BY_LOCATION
@@ -34,6 +37,10 @@ from wardlens.streaming.live import BATCH, has_batch
 # How many seconds a day's horizon stays behind the middle of its latest batch.
 ALLOWANCE = 1_800
 
+# A run of stays is described by its last stay and by its totals from the first one.
+_LAST_STAY = [FACT_KEY, "start_key", "end_key"]
+_TOTALS = ["first_key", "first_start_key", "least_end_key", "duration", "stay_count"]
+
 
 def quarter_of(time_key: Column) -> Column:
     """The quarter of the row's day in which a time key lies."""
@@ -73,12 +80,14 @@ class VisitKeeper:
         """
         if has_batch(self._tails, batch_id):
             return
-        arrived = materialize(self._as_runs(stays.where(filled("start_key"))))
+        duration = F.col("in_room_duration").cast("long").alias("duration")
+        stays = stays.select(*self._group, *self._carried, FACT_KEY, "start_key", duration)
+        arrived = materialize(stays.where(filled("start_key")))
         horizons, later_horizons = self._horizons(arrived)
-        runs = arrived.withColumn("is_after", F.lit(True))
+        runs, sources = arrived.withColumn("is_new", F.lit(True)), []
         if horizons:
-            known = self._known(arrived, horizons, batch_id)
-            runs = runs.unionByName(known.withColumn("is_after", F.explode(F.lit([False, True]))))
+            known, sources = self._known(arrived, horizons, batch_id)
+            runs = union_all([runs, known])
 
         def log() -> None:
             if not has_batch(self._log, batch_id):
@@ -86,43 +95,62 @@ class VisitKeeper:
                 self._log.append(BY_LOCATION.tag(arrived.withColumns(placed)), {BATCH: batch_id})
 
         def publish() -> DataFrame:
-            visits = materialize(self._merged(runs))
+            hot = HotGroups.find(union_all([arrived, *sources]), self._group)
+            settle = partial(self._settle, later_horizons)
+            visits = materialize(per_group(runs, self._group, settle, hot))
             changes = self._changes(visits)
             if not has_batch(self.visits, batch_id):
-                copy = F.explode(F.array_repeat(F.lit(0), F.col("after").cast("int")))
-                rows = changes.select("*", copy).select(*self.visits.keys)
+                rows = _repeated(changes, "after").select(*self.visits.keys)
                 self.visits.revise(changes.where("before > 0"), rows, {BATCH: batch_id})
             if then:
                 then(changes)
-            return visits.where("is_after")
+            return visits
 
         # The tails go last. Until they move on, another attempt works out the same changes.
         _, visits = side_by_side(stays.sparkSession, log, publish)
         notes = {BATCH: batch_id} | {_note(day): key for day, key in later_horizons.items()}
-        tails = self._open_tails(visits, later_horizons).select(*arrived.columns)
+        tails = _repeated(visits, "kept")
+        tails = tails.select(*self._group, *self._carried, *_LAST_STAY, *_TOTALS)
         self._tails.replace(tails, later_horizons, notes).free()
 
-    def _as_runs(self, stays: DataFrame) -> DataFrame:
-        """Stays in the form of tails: a run's last stay, and its totals from the first one."""
-        return stays.select(
-            *self._group,
-            *self._carried,
-            FACT_KEY,
-            "start_key",
-            "end_key",
-            F.col(FACT_KEY).alias("first_key"),
-            F.col("start_key").alias("first_start_key"),
-            F.col("end_key").alias("least_end_key"),
-            F.col("in_room_duration").cast("long").alias("duration"),
-            F.lit(1).cast("long").alias("stay_count"),
+    def _settle(
+        self, horizons: dict[int, int], runs: DataFrame, hot: HotGroups | None
+    ) -> DataFrame:
+        """The visits that the batch changes or that later ones need, each once.
+
+        ``before`` and ``after`` count a real visit's copies without and with the batch. ``kept``
+        counts a tail that can still be continued, and the stays ahead that follow a group's tail.
+        """
+        sides = F.when(F.col("is_new"), F.lit([True])).otherwise(F.lit([False, True]))
+        visits = self._merged(_as_runs(runs).withColumn("is_after", F.explode(sides)), hot)
+        visits = visits.withColumns({"is_ahead": _is_ahead(horizons), "back": -F.col("first_row")})
+        if hot is None:
+            visits = materialize(visits)
+        backwards = OrderedGroups.of(visits, [*reversed(self._group), "is_after"], ["back"], hot)
+        passed = RunningMax(F.when(~F.col("is_ahead"), True), include_current=False)
+        is_open = F.col("end_key") < _of_day(horizons) + max(self._rule.gap, 0)
+        is_after, is_real, is_kept = F.col("is_after"), self._rule.qualifies(), F.col("is_kept")
+        return (
+            backwards.scan(passed=passed)
+            .rows()
+            .withColumn("is_kept", is_after & F.isnull("passed") & (F.col("is_ahead") | is_open))
+            .where(is_real | is_kept)
+            .groupBy(*self._group, *self._carried, *_TOTALS)
+            .agg(
+                F.count_if(is_real & ~is_after).alias("before"),
+                F.count_if(is_real & is_after).alias("after"),
+                F.count_if(is_kept).alias("kept"),
+                *(F.max(F.when(is_kept, F.col(name))).alias(name) for name in _LAST_STAY),
+            )
+            .where("before != after OR kept > 0")
         )
 
-    def _merged(self, runs: DataFrame) -> DataFrame:
-        ordered = order_stays(runs, [*self._scope, "is_after"])
+    def _merged(self, runs: DataFrame, hot: HotGroups | None) -> DataFrame:
+        ordered = order_stays(runs, [*self._scope, "is_after"], hot)
         return ordered.scan(first_row=self._rule.first_row()).aggregate(
             ["first_row"],
             *(F.max(name).alias(name) for name in (*self._carried, "first_start_key")),
-            *(F.max_by(key, "stay_row").alias(key) for key in (FACT_KEY, "start_key", "end_key")),
+            *(F.max_by(key, "stay_row").alias(key) for key in _LAST_STAY),
             *(F.sum(name).alias(name) for name in ("duration", "stay_count")),
             F.min_by("first_key", "stay_row").alias("first_key"),
             F.min("least_end_key").alias("least_end_key"),
@@ -136,8 +164,13 @@ class VisitKeeper:
         before = {day: notes[_note(day)] for day, _ in middles if _note(day) in notes}
         return before, {day: min(key + ALLOWANCE, before.get(day, DAY)) for day, key in middles}
 
-    def _known(self, arrived: DataFrame, horizons: dict[int, int], batch_id: int) -> DataFrame:
-        """The tails of the batch's days; for a group with a late stay, all its stays instead."""
+    def _known(
+        self, arrived: DataFrame, horizons: dict[int, int], batch_id: int
+    ) -> tuple[DataFrame, list[DataFrame]]:
+        """The tails of the batch's days; for a group with a late stay, all its stays instead.
+
+        Also returns the stored rows that these are picked from, which are cheaper to size up.
+        """
         tails = self._tails.read(horizons)
         order = record(elapsed=F.bitwise_not("start_key"), key=F.col(FACT_KEY))
         firsts = arrived.groupBy(*self._group).agg(F.min(order).alias("first"))
@@ -147,34 +180,40 @@ class VisitKeeper:
         is_late = F.coalesce(F.col("first") <= F.col("last"), before_horizon)
         late = materialize(met.where(is_late).select(*self._group))
         if late.isEmpty():
-            return tails
+            return tails, [tails]
 
         all_day = F.sequence(quarter_of(F.lit(DAY)), quarter_of(F.lit(0)))
         logged = BY_LOCATION.read_near(self._log, late.withColumn(QUARTER, F.explode(all_day)))
         logged = logged.where(F.col(BATCH) < batch_id).select(*arrived.columns)
         on_time = join_on(tails, late, self._group, "left_anti")
-        return on_time.unionByName(join_on(logged, late, self._group, "left_semi"))
+        return union_all([on_time, matching(logged, late, self._group)]), [tails, logged]
 
     def _changes(self, visits: DataFrame) -> DataFrame:
         whole = {"start_key": F.col("first_start_key"), "end_key": F.col("least_end_key")}
         return (
-            visits.where(self._rule.qualifies())
+            visits.where("before != after")
             .withColumns(whole | {QUARTER: quarter_of(F.col("first_start_key"))})
-            .groupBy(*self.visits.keys)
-            .agg(F.expr("count_if(NOT is_after) AS before"), F.count_if("is_after").alias("after"))
-            .where("before != after")
+            .select(*self.visits.keys, "before", "after")
         )
 
-    def _open_tails(self, visits: DataFrame, horizons: dict[int, int]) -> DataFrame:
-        """The tails that can still be continued, and all stays ahead that follow a group's tail."""
-        last = F.max_by(F.struct(*visits.columns), "first_row").alias("last")
-        tails = visits.where(~_is_ahead(horizons)).groupBy(*self._group).agg(last).select("last.*")
-        places = tails.select(*self._group, F.col("first_row").alias("tail_row"))
-        is_passed = F.col("first_row") < F.col("tail_row")
-        ahead = visits.where(_is_ahead(horizons))
-        following = join_on(ahead, places, self._group, "left_anti", is_passed)
-        is_open = F.col("end_key") < _of_day(horizons) + max(self._rule.gap, 0)
-        return tails.where(is_open).unionByName(following)
+
+def _as_runs(rows: DataFrame) -> DataFrame:
+    """Give single stays the columns of tails, which they are stored and shuffled without."""
+    end_key = F.col("start_key") - F.col("duration")
+    of_one_stay = {
+        "end_key": end_key,
+        "first_key": F.col(FACT_KEY),
+        "first_start_key": F.col("start_key"),
+        "least_end_key": end_key,
+        "stay_count": F.lit(1).cast("long"),
+    }
+    if "stay_count" not in rows.columns:
+        return rows.withColumns(of_one_stay)
+    return rows.withColumns({name: F.coalesce(name, value) for name, value in of_one_stay.items()})
+
+
+def _repeated(rows: DataFrame, times: str) -> DataFrame:
+    return rows.select("*", F.explode(F.array_repeat(F.lit(0), F.col(times).cast("int"))))
 
 
 def _is_ahead(horizons: dict[int, int]) -> Column:
