@@ -106,3 +106,20 @@ def test_the_fact_is_stored_corrected_and_read_on_one_shuffle(source, work_of):
 
 def test_visits_changes_and_tails_come_from_one_shuffle(source, work_of):
     assert work_of("stream_visits", source).shuffled_rows < 11 * STAYS
+
+
+def share_of_one_task(session):
+    """Set a task's share of rows so low that there are more tasks than cores, and return it."""
+    share = STAYS // (session.sparkContext.defaultParallelism + 8)
+    session.conf.set("spark.wardlens.taskRows", share)
+    return share
+
+
+@pytest.fixture(scope="module")
+def few_places(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("few"), **{FACT: stays(range(1, 31))})
+
+
+def test_profiles_are_counted_in_tasks_of_bounded_size(session, few_places, work_of):
+    share = share_of_one_task(session)
+    assert work_of("cluster_location_profiles", few_places).most_rows_received < 4_000 + share
