@@ -123,3 +123,11 @@ def few_places(tmp_path_factory):
 def test_profiles_are_counted_in_tasks_of_bounded_size(session, few_places, work_of):
     share = share_of_one_task(session)
     assert work_of("cluster_location_profiles", few_places).most_rows_received < 4_000 + share
+
+
+@pytest.mark.parametrize("limit, join", [(2**20, "BroadcastHashJoin"), (0, "ShuffledHashJoin")])
+def test_labelling_never_sorts_the_fact_for_names(session, messy_data, monkeypatch, limit, join):
+    monkeypatch.setattr("wardlens.plans.events.labels.MAX_BROADCAST_BYTES", limit, raising=False)
+    labelled = jobs.label_events(session, messy_data)
+    assert physical_plan(labelled).count(join) == 3
+    assert assert_matches_sql(labelled, messy_data, STATEMENTS["label_events"]) > 0

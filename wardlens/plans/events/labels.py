@@ -17,6 +17,10 @@ from wardlens.sources.folders import materialize
 from wardlens.sources.schemas import FACT_KEY, VERSION_DATES
 from wardlens.sources.warehouse import Source, Warehouse
 
+# Names are broadcast up to this size in memory, where a row takes about this much beside its text.
+MAX_BROADCAST_BYTES = 64 * 2**20
+_ROW_BYTES = 64
+
 
 def label_events(spark: SparkSession, source: Source) -> DataFrame:
     """Every event with its bed, person, role and activity names. No row is lost or multiplied.
@@ -33,15 +37,21 @@ def label_events(spark: SparkSession, source: Source) -> DataFrame:
     events = warehouse.events
     first, last = map(moment, events.agg(F.min("event_time"), F.max("event_time")).first())
 
-    def labels(name: str) -> DataFrame:
+    def labels(name: str) -> tuple[int, DataFrame]:
         table, key, label = lookups[name]
         started, _ = VERSION_DATES[table]
         ranked = clip_periods(versions(warehouse, table), first, last)
         ranked = ranked.withColumn("rank", record(started=F.col(started), **{name: label}))
         prevailing = prevailing_periods(ranked, [key], "rank")
-        return materialize(prevailing.select(key, *PERIOD, f"rank.{name}"))
-
-    for periods in side_by_side(spark, *(partial(labels, name) for name in lookups)):
-        events = join_as_of(events, periods, periods.columns[:1], "event_time", "left")
+        periods = materialize(prevailing.select(key, *PERIOD, f"rank.{name}"))
+        rows, text = periods.agg(F.count("*"), F.sum(F.octet_length(name))).first()
+        return rows * _ROW_BYTES + (text or 0), periods
+
+    # The largest go first, so that the fact carries the least text if it has to be shuffled.
+    sized = side_by_side(spark, *(partial(labels, name) for name in lookups))
+    for size, periods in sorted(sized, key=lambda lookup: -lookup[0]):
+        # Either way the names are hashed, and the fact is never sorted.
+        names = periods.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "shuffle_hash")
+        events = join_as_of(events, names, periods.columns[:1], "event_time", "left")
     described = events.join(warehouse.table("dim_detail_desc"), "detail_desc_key", "left")
     return described.select(FACT_KEY, "event_time", *lookups, "activity_type_desc")
