@@ -131,3 +131,8 @@ def test_labelling_never_sorts_the_fact_for_names(session, messy_data, monkeypat
     labelled = jobs.label_events(session, messy_data)
     assert physical_plan(labelled).count(join) == 3
     assert assert_matches_sql(labelled, messy_data, STATEMENTS["label_events"]) > 0
+
+
+def test_forecasts_count_stays_in_tasks_of_bounded_size(session, few_places, work_of):
+    share = share_of_one_task(session)
+    assert work_of("forecast_hourly_stays", few_places).most_rows_received < 4_000 + share
