@@ -136,3 +136,12 @@ def test_labelling_never_sorts_the_fact_for_names(session, messy_data, monkeypat
 def test_forecasts_count_stays_in_tasks_of_bounded_size(session, few_places, work_of):
     share = share_of_one_task(session)
     assert work_of("forecast_hourly_stays", few_places).most_rows_received < 4_000 + share
+
+
+def test_a_column_profile_is_counted_in_tasks_of_bounded_size(session, work_of, tmp_path):
+    share = share_of_one_task(session)
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    folder = write_tables(tmp_path / "source", **{FACT: stays([1]), "dim_time": []})
+    assert work_of("column_profile", folder).most_rows_received < 8 * share
+    assert session.conf.get("spark.sql.shuffle.partitions") == "2"
