@@ -145,3 +145,7 @@ def test_a_column_profile_is_counted_in_tasks_of_bounded_size(session, work_of,
     folder = write_tables(tmp_path / "source", **{FACT: stays([1]), "dim_time": []})
     assert work_of("column_profile", folder).most_rows_received < 8 * share
     assert session.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
+def test_a_refresh_shuffles_untouched_stays_once(source, work_of):
+    assert work_of("refresh_visits", source).shuffled_rows < 1.5 * STAYS

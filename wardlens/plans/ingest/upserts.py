@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.operators.hot_groups import HotGroups, per_group
-from wardlens.operators.joins import join_on, screen, union_all, within_range_of
+from wardlens.operators.joins import join_on, matching, screen, union_all, within_range_of
 from wardlens.operators.visits import (
     STANDARD_RULE,
     VISIT_GROUP,
@@ -142,7 +142,8 @@ def refresh_visits(
 
     def store_starting_table() -> None:
         if not table.exists():
-            table.replace(_visits_of(loaded, rule).withColumn("is_changed", F.lit(False)))
+            visits = _visits_of(loaded, rule, by_day=True)
+            table.replace(visits.withColumn("is_changed", F.lit(False)), placed=True)
 
     def stage_feed() -> tuple[int, _Touched]:
         load = ledger.load(warehouse.table("event_feed"))
@@ -169,10 +170,10 @@ class _Touched(NamedTuple):
 def _touched(loaded: DataFrame, lines: DataFrame, applied_load: int, rule: VisitRule) -> _Touched:
     new_keys = lines.where(F.col(LOAD) > applied_load).select(FACT_KEY).distinct()
     ever = within_range_of(union_all([loaded, select_stays(lines, rule)]), new_keys, FACT_KEY)
-    ever = join_on(ever, new_keys, [FACT_KEY], "left_semi")
+    ever = matching(ever, new_keys, [FACT_KEY])
     groups = materialize(ever.select(*VISIT_GROUP).distinct())
     loaded = loaded.where(F.col(DATE_KEY).isin(date_keys(groups)))
-    loaded = materialize(join_on(loaded, groups, VISIT_GROUP, "left_semi"))
+    loaded = materialize(matching(loaded, groups, VISIT_GROUP))
 
     winners = winning_lines(lines)
     standing = join_on(loaded, winners, [FACT_KEY], "left_anti")
@@ -180,10 +181,10 @@ def _touched(loaded: DataFrame, lines: DataFrame, applied_load: int, rule: Visit
     return _Touched(groups, loaded, materialize(union_all([standing, arrived])))
 
 
-def _visits_of(stays: DataFrame, rule: VisitRule) -> DataFrame:
-    """The visit table of ``stays``, with exact copies counted once."""
+def _visits_of(stays: DataFrame, rule: VisitRule, by_day: bool = False) -> DataFrame:
+    """The visit table of ``stays``, with exact copies counted once; if asked, placed by day."""
 
     def merge(rows: DataFrame, hot: HotGroups | None) -> DataFrame:
         return merge_visits(rows.distinct(), rule, hot=hot)
 
-    return visit_rows(per_group(stays, VISIT_GROUP, merge), rule)
+    return visit_rows(per_group(stays, VISIT_GROUP, merge, by_range=by_day), rule)
