@@ -149,3 +149,8 @@ def test_a_column_profile_is_counted_in_tasks_of_bounded_size(session, work_of,
 
 def test_a_refresh_shuffles_untouched_stays_once(source, work_of):
     assert work_of("refresh_visits", source).shuffled_rows < 1.5 * STAYS
+
+
+def test_head_counts_are_followed_in_tasks_of_bounded_size(session, few_places, work_of):
+    share = share_of_one_task(session)
+    assert work_of("peak_occupancy", few_places).most_rows_received < 4_000 + share
