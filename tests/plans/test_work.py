@@ -154,3 +154,8 @@ def test_a_refresh_shuffles_untouched_stays_once(source, work_of):
 def test_head_counts_are_followed_in_tasks_of_bounded_size(session, few_places, work_of):
     share = share_of_one_task(session)
     assert work_of("peak_occupancy", few_places).most_rows_received < 4_000 + share
+
+
+def test_hours_of_presence_are_summed_in_tasks_of_bounded_size(session, few_places, work_of):
+    share = share_of_one_task(session)
+    assert work_of("presence_by_hour", few_places).most_rows_received < 4_000 + share
