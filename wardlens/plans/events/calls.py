@@ -77,7 +77,8 @@ def call_response(spark: SparkSession, source: Source) -> DataFrame:
 def first_calls(warehouse: Warehouse, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
     """The fact ``columns`` of the call that :func:`call_response` takes for each summary."""
     calls = warehouse.events.where(filled("summary_id", "event_time"))
-    calls = calls.join(_call_kinds(warehouse), "detail_desc_key", "left_semi")
+    # The kinds of activity are a short, fixed list.
+    calls = calls.join(F.broadcast(_call_kinds(warehouse)), "detail_desc_key", "left_semi")
     first = F.min_by(F.struct(*columns), F.struct(to_second(F.col("event_time")), FACT_KEY))
     return calls.groupBy("summary_id").agg(first.alias("call")).select("call.*")
 
