@@ -6,14 +6,15 @@ from datetime import datetime, timedelta
 import pytest
 
 from tests.support import ward
-from tests.support.compare import assert_matches_sql, physical_plan, rows
+from tests.support.compare import assert_matches_sql, frame, physical_plan, rows
 from tests.support.tables import event, feed_line, write_tables
 from tests.support.work import measured
 from tests.test_against_sql import STATEMENTS
 from wardlens import jobs
 from wardlens.operators.hot_groups import HOT_GROUP_ROWS_SETTING
 from wardlens.plans import examples
-from wardlens.sources.schemas import FACT
+from wardlens.sources.schemas import FACT, SCHEMAS
+from wardlens.streaming.fact import LiveFact
 
 STAYS = 20_000
 STATION = 9_999
@@ -100,6 +101,21 @@ def test_feed_batches_find_their_rows_without_shuffling_the_fact(source, work_of
     assert work_of("stream_event_upserts", source).shuffled_rows < 1.5 * STAYS
 
 
+def test_a_feed_batch_does_not_shuffle_what_earlier_ones_replaced(session, source, tmp_path):
+    def batch(first, keys, duration):
+        lines = [(first + key, None, feed_line(event(key, "07:00:00", duration))) for key in keys]
+        return frame(session, lines, SCHEMAS["event_feed"])
+
+    fact, corrected = LiveFact(session, source, tmp_path / "live"), STAYS // 4
+    fact.apply(batch(STAYS, range(corrected), 1), 0)
+    newer_and_older = batch(2 * STAYS, range(5), 2).union(batch(0, range(5, 10), 3))
+    _, work = measured(session, tmp_path / "log", lambda: fact.apply(newer_and_older, 1))
+    assert work.shuffled_rows < corrected / 10
+    durations = fact.read().where("feed_id IS NOT NULL").groupBy("in_room_duration").count()
+    assert sorted(rows(durations)) == [(1, corrected - 5), (2, 5)]
+    assert fact.read().count() == STAYS
+
+
 def test_the_fact_is_stored_corrected_and_read_on_one_shuffle(source, work_of):
     assert work_of("upsert_events", source).shuffled_rows < 1.5 * STAYS
 

@@ -54,8 +54,10 @@ def accepted_lines(parsed: DataFrame) -> DataFrame:
 
 def winning_lines(accepted: DataFrame) -> DataFrame:
     """The line that prevails for each fact key."""
-    winner = F.max(F.struct(*PRECEDENCE, *FACT_COLUMNS)).alias("winner")
-    return accepted.groupBy(FACT_KEY).agg(winner).select("winner.*")
+    columns = [*PRECEDENCE, *FACT_COLUMNS]
+    # The key stays outside the record, so that a join on it needs no second shuffle.
+    winner = F.max(F.struct(*(name for name in columns if name != FACT_KEY))).alias("winner")
+    return accepted.groupBy(FACT_KEY).agg(winner).select(FACT_KEY, "winner.*").select(*columns)
 
 
 class FeedLedger:

@@ -31,7 +31,7 @@ from wardlens.session import side_by_side
 from wardlens.sources.buckets import BUCKET, BY_FACT_KEY
 from wardlens.sources.folders import materialize, output_folder, short_lived_results
 from wardlens.sources.schemas import DATE_KEY, FACT, FACT_COLUMNS, FACT_KEY, SCHEMAS
-from wardlens.sources.tables import BY_DAY, StoredTable
+from wardlens.sources.tables import BY_DAY, StoredTable, WithWithdrawn
 from wardlens.sources.warehouse import Source, Warehouse
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
@@ -82,8 +82,12 @@ class StoredFact:
             self.table.revise(replaced, BY_FACT_KEY.tag(rows))
 
     def _stored(self, keys: DataFrame) -> DataFrame:
-        """The current row of each of ``keys`` that has one, and of a few others, as ``stored``."""
-        tiers = [table for table in (self.table, self.archive) if table.exists()]
+        """The current row of each of ``keys`` that has one, and of a few others, as ``stored``.
+
+        A live row is only ever withdrawn for one of greater precedence, so the greatest is current
+        and the withdrawals of earlier batches need not be joined again.
+        """
+        tiers = [WithWithdrawn(self.table), *([self.archive] if self.archive.exists() else [])]
         near = union_all(BY_FACT_KEY.read_near(table, keys) for table in tiers)
         _, found = screen(near, keys, [FACT_KEY])
         latest = F.max_by(F.struct(*found.columns), F.struct(*PRECEDENCE))

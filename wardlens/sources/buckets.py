@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.sources.schemas import FACT_KEY
-from wardlens.sources.tables import StoredTable
+from wardlens.sources.tables import StoredTable, WithWithdrawn
 
 BUCKET = "bucket"
 
@@ -41,7 +41,7 @@ class KeyBuckets:
         stretch = F.shiftright(self.key, self.stretch_bits)
         return rows.withColumn(BUCKET, F.pmod(stretch, F.lit(_BUCKETS)).cast("int"))
 
-    def read_near(self, table: StoredTable, wanted: DataFrame) -> DataFrame:
+    def read_near(self, table: StoredTable | WithWithdrawn, wanted: DataFrame) -> DataFrame:
         """The part of ``table`` that can hold the keys of ``wanted``, on its days if it has any."""
         wanted = self.tag(wanted)
         levels = [name for name in table.partition_by if name in wanted.columns]
