@@ -1,6 +1,7 @@
 """How much the jobs shuffle, and give to one task, once nothing is small enough to broadcast."""
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
@@ -13,7 +14,8 @@ from tests.test_against_sql import STATEMENTS
 from wardlens import jobs
 from wardlens.operators.hot_groups import HOT_GROUP_ROWS_SETTING
 from wardlens.plans import examples
-from wardlens.sources.schemas import FACT, SCHEMAS
+from wardlens.plans.ingest.upserts import StoredFact
+from wardlens.sources.schemas import FACT, FACT_COLUMNS, SCHEMAS
 from wardlens.streaming.fact import LiveFact
 
 STAYS = 20_000
@@ -120,6 +122,24 @@ def test_the_fact_is_stored_corrected_and_read_on_one_shuffle(source, work_of):
     assert work_of("upsert_events", source).shuffled_rows < 1.5 * STAYS
 
 
+def test_storing_the_fact_shuffles_its_keys_but_not_its_rows(session, source, tmp_path):
+    events = session.read.parquet(f"{source}/{FACT}.parquet")
+    fact, work = measured(session, tmp_path / "log", lambda: StoredFact(session, tmp_path, events))
+    _, whole = measured(session, tmp_path / "whole", events.distinct().count)
+    assert work.shuffled_bytes < whole.shuffled_bytes / 3
+    assert sorted(rows(fact.table.read().select(*FACT_COLUMNS))) == sorted(set(rows(events)))
+
+
+def test_scattered_rows_are_stored_once_and_in_one_file_per_folder(session, tmp_path):
+    # Made up: far-apart keys, one on two different rows, and a row without a day.
+    odd = [event(n << 18, "07:00:00", 1 + m) for n, m in [(1, 0), (1, 1), (257, 0), (-3, 0)]]
+    loaded = stays([1])[:200] + [*odd, (-1, *[None] * 10)] * 3
+    events = frame(session, loaded, SCHEMAS[FACT]).repartition(5)
+    stored = StoredFact(session, tmp_path, events).table.read()
+    assert Counter(rows(stored.select(*FACT_COLUMNS))) == Counter(set(loaded))
+    assert set(Counter(file.rpartition("/")[0] for file in stored.inputFiles()).values()) == {1}
+
+
 def test_visits_changes_and_tails_come_from_one_shuffle(source, work_of):
     assert work_of("stream_visits", source).shuffled_rows < 11 * STAYS
 

@@ -9,6 +9,7 @@ from pathlib import Path
 class Work:
     shuffled_rows: int
     most_rows_received: int
+    shuffled_bytes: int
 
 
 def measured(spark, folder, job):
@@ -37,4 +38,5 @@ def measured(spark, folder, job):
     return result, Work(
         sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
         max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks),
+        sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
     )

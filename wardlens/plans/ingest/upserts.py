@@ -27,7 +27,7 @@ from wardlens.plans.ingest.feed import (
 )
 from wardlens.plans.scope.days import date_keys
 from wardlens.plans.visits.table import visit_rows
-from wardlens.session import side_by_side
+from wardlens.session import side_by_side, small_tasks
 from wardlens.sources.buckets import BUCKET, BY_FACT_KEY
 from wardlens.sources.folders import materialize, output_folder, short_lived_results
 from wardlens.sources.schemas import DATE_KEY, FACT, FACT_COLUMNS, FACT_KEY, SCHEMAS
@@ -55,17 +55,8 @@ class StoredFact:
         self.ledger = FeedLedger(spark, folder)
         stored = self.table.read() if self.table.exists() else starting_rows
         if "outcome" not in stored.columns:
-            origin = {
-                "received_at": F.lit(None).cast("timestamp_ntz"),
-                "feed_id": F.lit(None).cast("bigint"),
-                "original": F.lit(None).cast(SCHEMAS[FACT]),
-                "outcome": F.lit(UNCHANGED),
-            }
-            # One shuffle both brings copies together and lays the rows out by folder.
-            rows = BY_FACT_KEY.tag(stored.select(*FACT_COLUMNS))
-            rows = per_group(rows, self.table.keys, lambda part, _: part.distinct(), by_range=True)
-            rows = rows.withColumns(origin).select(*FACT_COLUMNS, *origin, BUCKET)
-            self.table.replace(rows, placed=True)
+            with short_lived_results(), small_tasks(spark, stored.count()):
+                self._start(BY_FACT_KEY.tag(stored.select(*FACT_COLUMNS)))
 
     def merge(self, feed: DataFrame) -> None:
         """Quarantine the feed's bad lines and publish all its changes in one step."""
@@ -81,6 +72,19 @@ class StoredFact:
             rows = changes.select(*FACT_COLUMNS, *PRECEDENCE, "original", "outcome")
             self.table.revise(replaced, BY_FACT_KEY.tag(rows))
 
+    def _start(self, rows: DataFrame) -> None:
+        """Store ``rows``, exact copies once. Only those whose key repeats are compared whole."""
+        origin = {
+            "received_at": F.lit(None).cast("timestamp_ntz"),
+            "feed_id": F.lit(None).cast("bigint"),
+            "original": F.lit(None).cast(SCHEMAS[FACT]),
+            "outcome": F.lit(UNCHANGED),
+        }
+        repeated = materialize(rows.groupBy(FACT_KEY).count().where("count > 1").select(FACT_KEY))
+        single, doubtful = screen(rows, repeated, [FACT_KEY])
+        rows = BY_FACT_KEY.place(self.table, single, doubtful.distinct()).withColumns(origin)
+        self.table.replace(rows.select(*FACT_COLUMNS, *origin, BUCKET), placed=True)
+
     def _stored(self, keys: DataFrame) -> DataFrame:
         """The current row of each of ``keys`` that has one, and of a few others, as ``stored``.
 

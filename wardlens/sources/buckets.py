@@ -9,6 +9,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.operators.joins import screen
+from wardlens.sources.folders import materialize
 from wardlens.sources.schemas import FACT_KEY
 from wardlens.sources.tables import StoredTable, WithWithdrawn
 
@@ -24,6 +26,11 @@ _MAX_NAMED_KEYS = 1000
 _MAX_RANGES = 64
 _RANGE_BITS = (12, 18, 24, 30, 36, 46, 58)
 
+# Rows are written from where they lie only if their files then average this many.
+_MIN_ROWS_PER_FILE = 5_000
+_SAMPLED_PER_FILE = 100
+_STRETCH = "_stretch"
+
 
 @dataclass(frozen=True)
 class KeyBuckets:
@@ -41,6 +48,20 @@ class KeyBuckets:
         stretch = F.shiftright(self.key, self.stretch_bits)
         return rows.withColumn(BUCKET, F.pmod(stretch, F.lit(_BUCKETS)).cast("int"))
 
+    def place(self, table: StoredTable, rows: DataFrame, others: DataFrame) -> DataFrame:
+        """Tagged ``rows`` and ``others``, ``placed`` for ``table``.
+
+        Where a stretch of ``rows`` already lies together in the tasks that scan it, it stays there.
+        All else is shuffled. A sample decides which way a row takes, never whether it comes out.
+        """
+        cell, rate = [*table.partition_by, _STRETCH], _SAMPLED_PER_FILE / _MIN_ROWS_PER_FILE
+        rows = rows.withColumn(_STRETCH, F.shiftright(self.key, self.stretch_bits))
+        sample = rows.select(*cell).sample(rate, seed=0).withColumn("_task", F.spark_partition_id())
+        sizes = sample.groupBy(*cell).agg((F.count("*") / F.count_distinct("_task")).alias("_size"))
+        large = materialize(sizes.where(F.col("_size") >= _SAMPLED_PER_FILE))
+        scattered, together = (part.drop(_STRETCH) for part in screen(rows, large, cell))
+        return together.unionByName(table.place(scattered.unionByName(others)))
+
     def read_near(self, table: StoredTable | WithWithdrawn, wanted: DataFrame) -> DataFrame:
         """The part of ``table`` that can hold the keys of ``wanted``, on its days if it has any."""
         wanted = self.tag(wanted)
