@@ -94,6 +94,26 @@ def test_stays_dated_ahead_do_not_make_their_group_late(spark, tmp_path, monkeyp
     assert assert_matches_sql(table.read(), source, sql.STREAM_VISITS) == 4
 
 
+def test_a_batch_from_many_beds_is_logged_in_one_file_and_found_again(spark, tmp_path):
+    places = [1, 2, *(n << 10 for n in range(1, 40))]
+    tables = dict(ward.TABLES)
+    for name, column in (("dim_location", 0), ("dim_zone_location", 1)):
+        like = [row for row in tables[name] if row[column] == 1]
+        more = [(*row[:column], key, *row[column + 1 :]) for row in like for key in places[2:]]
+        tables[name] = [*tables[name], *more]
+    wide = [event(key, "08:00:00", 100, location=key, role=1) for key in places]
+    late = [event(key + 500, "07:59:30", 30, location=key, role=1) for key in places[-3:]]
+    later = [event(places[-1] + 600, "06:59:30", 3_600, location=places[-1], role=1)]
+    source = write_tables(tmp_path / "source", **tables | {FACT: wide + late + later})
+    table = LiveHourlyVisits(spark, source, tmp_path / "live")
+    files = []
+    for number, batch in enumerate([wide, late, later]):
+        table.apply(table.prepare(frame(spark, batch, SCHEMAS[FACT])), number)
+        files.append(len(list(tmp_path.glob("live/arrivals/data/**/*.parquet"))))
+    assert files == [1, 4, 5]
+    assert assert_matches_sql(table.read(), source, sql.STREAM_HOURLY_VISITS) >= len(places)
+
+
 def test_a_span_of_any_length_is_found_from_every_moment_it_covers(spark, tmp_path):
     start, lengths = 10**10, [1, 5_000, 100_000, 2**31 - 1]
     spans = with_slots(frame(spark, [(start, start + n) for n in lengths], "start long, end long"))

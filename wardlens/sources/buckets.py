@@ -18,6 +18,10 @@ BUCKET = "bucket"
 
 _BUCKETS = 256
 
+# A batch that spans more buckets than this is logged in one extra bucket, which all lookups scan.
+_MAX_BUCKETS_PER_BATCH = 8
+_MIXED = -1
+
 # Up to this many keys are named in the scan, which then also skips row groups of the sorted files.
 _MAX_NAMED_KEYS = 1000
 
@@ -48,6 +52,17 @@ class KeyBuckets:
         stretch = F.shiftright(self.key, self.stretch_bits)
         return rows.withColumn(BUCKET, F.pmod(stretch, F.lit(_BUCKETS)).cast("int"))
 
+    def tag_batch(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`tag`, for one of many appends to a log that is sorted by the key.
+
+        A batch from all over would leave a small file in every bucket. It is kept together
+        instead, and lookups skip the row groups and pages of other keys.
+        """
+        tagged = self.tag(rows)
+        if tagged.select(BUCKET).distinct().count() <= _MAX_BUCKETS_PER_BATCH:
+            return tagged
+        return rows.withColumn(BUCKET, F.lit(_MIXED))
+
     def place(self, table: StoredTable, rows: DataFrame, others: DataFrame) -> DataFrame:
         """Tagged ``rows`` and ``others``, ``placed`` for ``table``.
 
@@ -75,7 +90,7 @@ class KeyBuckets:
             F.array(*(F.approx_count_distinct(F.shiftright(key, b), 0.15) for b in _RANGE_BITS)),
         ).first()
         touched = dict(zip(levels, folders))
-        is_near = F.col(BUCKET).isin(touched[BUCKET]) & key.between(least, greatest)
+        is_near = F.col(BUCKET).isin([*touched[BUCKET], _MIXED]) & key.between(least, greatest)
         if keys <= _MAX_NAMED_KEYS:
             is_near &= key.isin([value for (value,) in wanted.select(key).distinct().collect()])
         else:

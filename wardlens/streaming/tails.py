@@ -92,26 +92,33 @@ class VisitKeeper:
         def log() -> None:
             if not has_batch(self._log, batch_id):
                 placed = {QUARTER: quarter_of(F.col("start_key")), BATCH: F.lit(batch_id)}
-                self._log.append(BY_LOCATION.tag(arrived.withColumns(placed)), {BATCH: batch_id})
+                logged = BY_LOCATION.tag_batch(arrived.withColumns(placed))
+                self._log.append(logged, {BATCH: batch_id})
 
-        def publish() -> DataFrame:
-            hot = HotGroups.find(union_all([arrived, *sources]), self._group)
-            settle = partial(self._settle, later_horizons)
-            visits = materialize(per_group(runs, self._group, settle, hot))
-            changes = self._changes(visits)
+        def revise(changes: DataFrame) -> None:
             if not has_batch(self.visits, batch_id):
                 rows = _repeated(changes, "after").select(*self.visits.keys)
                 self.visits.revise(changes.where("before > 0"), rows, {BATCH: batch_id})
             if then:
                 then(changes)
-            return visits
+
+        def publish() -> Callable[[], StoredTable]:
+            hot = HotGroups.find(union_all([arrived, *sources]), self._group)
+            settle = partial(self._settle, later_horizons)
+            visits = materialize(per_group(runs, self._group, settle, hot))
+            notes = {BATCH: batch_id} | {_note(day): key for day, key in later_horizons.items()}
+            tails = _repeated(visits, "kept")
+            tails = tails.select(*self._group, *self._carried, *_LAST_STAY, *_TOTALS)
+            _, staged = side_by_side(
+                stays.sparkSession,
+                lambda: revise(self._changes(visits)),
+                lambda: self._tails.stage(tails, later_horizons, notes),
+            )
+            return staged
 
         # The tails go last. Until they move on, another attempt works out the same changes.
-        _, visits = side_by_side(stays.sparkSession, log, publish)
-        notes = {BATCH: batch_id} | {_note(day): key for day, key in later_horizons.items()}
-        tails = _repeated(visits, "kept")
-        tails = tails.select(*self._group, *self._carried, *_LAST_STAY, *_TOTALS)
-        self._tails.replace(tails, later_horizons, notes).free()
+        _, publish_tails = side_by_side(stays.sparkSession, log, publish)
+        publish_tails().free()
 
     def _settle(
         self, horizons: dict[int, int], runs: DataFrame, hot: HotGroups | None
@@ -126,7 +133,9 @@ class VisitKeeper:
         visits = visits.withColumns({"is_ahead": _is_ahead(horizons), "back": -F.col("first_row")})
         if hot is None:
             visits = materialize(visits)
-        backwards = OrderedGroups.of(visits, [*reversed(self._group), "is_after"], ["back"], hot)
+        # The most varied key leads, since it settles most comparisons of the sort.
+        keys = ["location_key", "staff_key", DATE_KEY, *self._scope, "is_after"]
+        backwards = OrderedGroups.of(visits, keys, ["back"], hot)
         passed = RunningMax(F.when(~F.col("is_ahead"), True), include_current=False)
         is_open = F.col("end_key") < _of_day(horizons) + max(self._rule.gap, 0)
         is_after, is_real, is_kept = F.col("is_after"), self._rule.qualifies(), F.col("is_kept")
@@ -173,7 +182,9 @@ class VisitKeeper:
         """
         tails = self._tails.read(horizons)
         order = record(elapsed=F.bitwise_not("start_key"), key=F.col(FACT_KEY))
-        firsts = arrived.groupBy(*self._group).agg(F.min(order).alias("first"))
+        # This bound on a group's first stay needs no sort. At worst, a tie is taken for late.
+        earliest = record(elapsed=F.bitwise_not(F.max("start_key")), key=F.min(FACT_KEY))
+        firsts = arrived.groupBy(*self._group).agg(earliest.alias("first"))
         lasts = tails.where(~_is_ahead(horizons)).select(*self._group, order.alias("last"))
         met = join_on(firsts, lasts, self._group, "left")
         before_horizon = F.bitwise_not("first.elapsed") > _of_day(horizons)
