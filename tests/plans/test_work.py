@@ -195,3 +195,14 @@ def test_head_counts_are_followed_in_tasks_of_bounded_size(session, few_places,
 def test_hours_of_presence_are_summed_in_tasks_of_bounded_size(session, few_places, work_of):
     share = share_of_one_task(session)
     assert work_of("presence_by_hour", few_places).most_rows_received < 4_000 + share
+
+
+def test_a_large_feed_batch_leaves_corrections_between_its_keys_alone(session, source, tmp_path):
+    def batch(first, keys):
+        lines = [(first + key, None, feed_line(event(key, "07:00:00"))) for key in keys]
+        return frame(session, lines, SCHEMAS["event_feed"])
+
+    fact, older = LiveFact(session, source, tmp_path / "live"), batch(0, range(0, STAYS, 14))
+    fact.apply(batch(STAYS, range(STAYS)), 0)
+    _, work = measured(session, tmp_path / "log", lambda: fact.apply(older, 1))
+    assert work.shuffled_rows < STAYS
