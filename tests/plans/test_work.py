@@ -7,15 +7,16 @@ from datetime import datetime, timedelta
 import pytest
 
 from tests.support import ward
-from tests.support.compare import assert_matches_sql, frame, physical_plan, rows
+from tests.support.compare import assert_matches_sql, bag, frame, physical_plan, rows
 from tests.support.tables import event, feed_line, write_tables
 from tests.support.work import measured
 from tests.test_against_sql import STATEMENTS
 from wardlens import jobs
 from wardlens.operators.hot_groups import HOT_GROUP_ROWS_SETTING
 from wardlens.plans import examples
-from wardlens.plans.ingest.upserts import StoredFact
+from wardlens.plans.ingest.upserts import ESTIMATED_ROWS, StoredFact
 from wardlens.sources.schemas import FACT, FACT_COLUMNS, SCHEMAS
+from wardlens.sources.tables import StoredTable
 from wardlens.streaming.fact import LiveFact
 
 STAYS = 20_000
@@ -87,6 +88,37 @@ def test_the_close_shuffles_the_fact_once_and_then_only_its_hashes(session, sour
     assert work_of("nightly_close", source).shuffled_rows < 2.5 * STAYS
 
 
+def test_the_close_applies_its_corrections_once_for_all_passes(session, source, work_of):
+    session.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The clock is read for each of the two reports, and for its copy.
+    assert work_of("nightly_close", source).rows_read < 15 * STAYS + 3 * 86_401
+
+
+def test_a_settled_table_has_the_same_rows_and_is_scanned_once(session, tmp_path):
+    def keyed(*values):
+        return frame(session, values, "key long, text string")
+
+    odd = [(None, "no key"), (None, None), (1, "again"), (1, "again"), (2, None), (2, None)]
+    table = StoredTable(session, tmp_path / "table", keys=["key"]).replace(keyed())
+    assert table.read_settled().isEmpty()
+    table.append(keyed(*odd, *((key, "") for key in range(1_000))))
+    assert bag(table.read_settled()) == bag(table.read())
+    table.revise(keyed((None, ""), (1, ""), (3, "")), keyed((None, "new"), (3, "old")))
+    table.revise(keyed((3, ""), (3, "")), keyed((3, None), (3, None)))
+    settled = table.read_settled()
+    found, work = measured(session, tmp_path / "log", lambda: bag(settled))
+    assert found == bag(table.read()) and found.total() == 1_003
+    assert work.rows_read < 1_100
+
+
+def test_the_stored_fact_knows_about_how_many_rows_it_has(session, source, tmp_path):
+    fact = StoredFact(session, tmp_path, session.read.parquet(f"{source}/{FACT}.parquet"))
+    at_first = fact.table.notes()[ESTIMATED_ROWS]
+    assert at_first == pytest.approx(STAYS, rel=0.2)
+    fact.merge(session.read.parquet(f"{source}/event_feed.parquet"))
+    assert fact.table.notes()[ESTIMATED_ROWS] == at_first + 2
+
+
 def test_archiving_copies_checks_and_compacts_without_a_shuffle(source, work_of):
     assert work_of("archive_old_days", source).shuffled_rows < 1.5 * STAYS
 

@@ -10,6 +10,7 @@ class Work:
     shuffled_rows: int
     most_rows_received: int
     shuffled_bytes: int
+    rows_read: int
 
 
 def measured(spark, folder, job):
@@ -39,4 +40,5 @@ def measured(spark, folder, job):
         sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
         max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks),
         sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
+        sum(task["Input Metrics"]["Records Read"] for task in tasks),
     )

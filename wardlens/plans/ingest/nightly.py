@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.joins import union_all
 from wardlens.operators.visits import STANDARD_RULE, VisitRule, select_stays
-from wardlens.plans.ingest.upserts import UNCHANGED, upsert_events
+from wardlens.plans.ingest.upserts import ESTIMATED_ROWS, UNCHANGED, upsert_events
 from wardlens.plans.quality.events import store_readings
 from wardlens.plans.quality.repair import repair_versions
 from wardlens.plans.reports.history import beds_and_units, unit_hours
@@ -16,7 +16,7 @@ from wardlens.plans.scope.beds import UNIT_BED
 from wardlens.plans.scope.roster import NURSING_LEVELS
 from wardlens.session import side_by_side, small_tasks
 from wardlens.sources.folders import materialize, output_folder, short_lived_results
-from wardlens.sources.schemas import DATE_KEY, FACT_COLUMNS
+from wardlens.sources.schemas import DATE_KEY, FACT, FACT_COLUMNS
 from wardlens.sources.tables import BY_DAY, StoredTable
 from wardlens.sources.warehouse import Source, Warehouse
 
@@ -65,8 +65,10 @@ def _closed(given: Warehouse, folder: str) -> Warehouse:
     spark, closed = given.spark, f"{folder}/warehouse"
 
     def close_fact() -> None:
-        corrected = upsert_events(spark, given, output=f"{folder}/corrected")
-        store_readings(corrected.select(*FACT_COLUMNS), closed, by_day=True)
+        upsert_events(spark, given, output=f"{folder}/corrected")
+        corrected = StoredTable(spark, f"{folder}/corrected/{FACT}")
+        events, size = corrected.read_settled(), corrected.notes().get(ESTIMATED_ROWS)
+        store_readings(events.select(*FACT_COLUMNS), closed, by_day=True, estimated_rows=size)
 
     side_by_side(
         spark,

@@ -36,6 +36,9 @@ from wardlens.sources.warehouse import Source, Warehouse
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
+# A note on the stored fact: about how many rows it has taken in, to size tasks without a scan.
+ESTIMATED_ROWS = "estimated_rows"
+
 
 class StoredFact:
     """A copy of the fact with one row per key, by day and key bucket, to merge feed lines into.
@@ -55,7 +58,7 @@ class StoredFact:
         self.ledger = FeedLedger(spark, folder)
         stored = self.table.read() if self.table.exists() else starting_rows
         if "outcome" not in stored.columns:
-            with short_lived_results(), small_tasks(spark, stored.count()):
+            with short_lived_results(), small_tasks(spark):
                 self._start(BY_FACT_KEY.tag(stored.select(*FACT_COLUMNS)))
 
     def merge(self, feed: DataFrame) -> None:
@@ -70,7 +73,9 @@ class StoredFact:
             # A row is withdrawn from the day it was stored under, which it may be leaving.
             replaced = changes.where(F.isnotnull("stored")).select("stored.*")
             rows = changes.select(*FACT_COLUMNS, *PRECEDENCE, "original", "outcome")
-            self.table.revise(replaced, BY_FACT_KEY.tag(rows))
+            if (size := self.table.notes().get(ESTIMATED_ROWS)) is not None:
+                size += changes.where(F.col("outcome") == INSERTED).count()
+            self.table.revise(replaced, BY_FACT_KEY.tag(rows), {ESTIMATED_ROWS: size})
 
     def _start(self, rows: DataFrame) -> None:
         """Store ``rows``, exact copies once. Only those whose key repeats are compared whole."""
@@ -80,10 +85,13 @@ class StoredFact:
             "original": F.lit(None).cast(SCHEMAS[FACT]),
             "outcome": F.lit(UNCHANGED),
         }
-        repeated = materialize(rows.groupBy(FACT_KEY).count().where("count > 1").select(FACT_KEY))
-        single, doubtful = screen(rows, repeated, [FACT_KEY])
-        rows = BY_FACT_KEY.place(self.table, single, doubtful.distinct()).withColumns(origin)
-        self.table.replace(rows.select(*FACT_COLUMNS, *origin, BUCKET), placed=True)
+        stretches, size = BY_FACT_KEY.size_up(self.table, rows)
+        with small_tasks(self.table.spark, size):
+            repeated = rows.groupBy(FACT_KEY).count().where("count > 1").select(FACT_KEY)
+            single, doubtful = screen(rows, materialize(repeated), [FACT_KEY])
+            rows = BY_FACT_KEY.place(self.table, single, doubtful.distinct(), stretches)
+            rows = rows.withColumns(origin).select(*FACT_COLUMNS, *origin, BUCKET)
+            self.table.replace(rows, notes={ESTIMATED_ROWS: size}, placed=True)
 
     def _stored(self, keys: DataFrame) -> DataFrame:
         """The current row of each of ``keys`` that has one, and of a few others, as ``stored``.

@@ -59,11 +59,14 @@ def duplicate_events(
     )
 
 
-def store_readings(events: DataFrame, folder: str, by_day: bool = False) -> StoredTable:
+def store_readings(
+    events: DataFrame, folder: str, by_day: bool = False, estimated_rows: int | None = None
+) -> StoredTable:
     """Write the clean fact of :func:`duplicate_events` to the warehouse ``folder``.
 
     Hashes of the readings show which rows may be repeated, and only those are compared in full.
     If ``events`` are read from a table divided ``by_day``, the others are never shuffled.
+    Pass their ``estimated_rows`` if known, or they are counted to size the tasks.
     """
 
     def fold(rows: DataFrame, _: HotGroups | None) -> DataFrame:
@@ -76,7 +79,7 @@ def store_readings(events: DataFrame, folder: str, by_day: bool = False) -> Stor
     spark, counts = events.sparkSession, ["row_count", "key_count"]
     clean = StoredTable(spark, f"{folder}/{FACT}", BY_DAY)
     hashed = events.withColumn("_hash", F.shiftrightunsigned(F.xxhash64(*READING), 64 - _HASH_BITS))
-    with short_lived_results(), small_tasks(spark, events.count()):
+    with short_lived_results(), small_tasks(spark, estimated_rows or events.count()):
         repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").drop("count"))
         single, doubtful = (part.drop("_hash") for part in screen(hashed, repeated, ["_hash"]))
         single = single.withColumns(dict.fromkeys(counts, F.lit(1).cast("long")))

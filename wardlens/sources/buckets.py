@@ -63,18 +63,31 @@ class KeyBuckets:
             return tagged
         return rows.withColumn(BUCKET, F.lit(_MIXED))
 
-    def place(self, table: StoredTable, rows: DataFrame, others: DataFrame) -> DataFrame:
-        """Tagged ``rows`` and ``others``, ``placed`` for ``table``.
+    def size_up(self, table: StoredTable, rows: DataFrame) -> tuple[DataFrame, int]:
+        """The stretches of tagged ``rows`` that lie together in the tasks that scan them.
 
-        Where a stretch of ``rows`` already lies together in the tasks that scan it, it stays there.
-        All else is shuffled. A sample decides which way a row takes, never whether it comes out.
+        The same sample also tells about how many rows there are.
         """
         cell, rate = [*table.partition_by, _STRETCH], _SAMPLED_PER_FILE / _MIN_ROWS_PER_FILE
-        rows = rows.withColumn(_STRETCH, F.shiftright(self.key, self.stretch_bits))
-        sample = rows.select(*cell).sample(rate, seed=0).withColumn("_task", F.spark_partition_id())
-        sizes = sample.groupBy(*cell).agg((F.count("*") / F.count_distinct("_task")).alias("_size"))
-        large = materialize(sizes.where(F.col("_size") >= _SAMPLED_PER_FILE))
-        scattered, together = (part.drop(_STRETCH) for part in screen(rows, large, cell))
+        sample = self._with_stretch(rows).select(*cell).sample(rate, seed=0)
+        cells = sample.withColumn("_task", F.spark_partition_id()).groupBy(*cell)
+        sizes = materialize(
+            cells.agg(F.count("*").alias("_rows"), F.count_distinct("_task").alias("_tasks"))
+        )
+        (sampled,) = sizes.agg(F.sum("_rows")).first()
+        large = sizes.where(F.col("_rows") >= _SAMPLED_PER_FILE * F.col("_tasks"))
+        return large.select(*cell), round((sampled or 0) / rate)
+
+    def place(
+        self, table: StoredTable, rows: DataFrame, others: DataFrame, stretches: DataFrame
+    ) -> DataFrame:
+        """Tagged ``rows`` and ``others``, ``placed`` for ``table``.
+
+        The ``rows`` in the ``stretches`` of :meth:`size_up` stay in the tasks that scan them. All
+        else is shuffled. The sample decides which way a row takes, never whether it comes out.
+        """
+        parts = screen(self._with_stretch(rows), stretches, stretches.columns)
+        scattered, together = (part.drop(_STRETCH) for part in parts)
         return together.unionByName(table.place(scattered.unionByName(others)))
 
     def read_near(self, table: StoredTable | WithWithdrawn, wanted: DataFrame) -> DataFrame:
@@ -97,6 +110,9 @@ class KeyBuckets:
             is_near &= self._in_ranges(wanted, stretches)
         return table.read(touched.get(table.partition_by[0]), is_near)
 
+    def _with_stretch(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_STRETCH, F.shiftright(self.key, self.stretch_bits))
+
     def _in_ranges(self, wanted: DataFrame, stretches: list[int]) -> Column:
         """A test that all ``wanted`` keys pass, given how many ``stretches`` they lie in.
 
