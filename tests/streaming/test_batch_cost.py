@@ -10,6 +10,8 @@ import pytest
 from tests.support import ward
 from tests.support.compare import assert_matches_sql, frame, rows
 from tests.support.tables import event, write_tables
+from tests.support.work import measured
+from wardlens.operators.hot_groups import HOT_GROUP_ROWS_SETTING, per_group
 from wardlens.sources.schemas import FACT, SCHEMAS
 from wardlens.sources.slots import SLOT, read_during, with_slots
 from wardlens.sources.tables import StoredTable
@@ -114,6 +116,40 @@ def test_a_batch_from_many_beds_is_logged_in_one_file_and_found_again(spark, tmp
     assert assert_matches_sql(table.read(), source, sql.STREAM_HOURLY_VISITS) >= len(places)
 
 
+def test_a_batch_is_planned_from_one_scan(spark, tmp_path):
+    stays = [event(key, "08:00:00", 130, location=key % 500) for key in range(5_000)]
+    source = write_tables(tmp_path / "source", **{FACT: stays, "dim_time": []})
+    table = LiveVisits(spark, source, tmp_path / "live")
+    batch = table.prepare(table.warehouse.events)
+    _, work = measured(spark, tmp_path / "log", lambda: table.apply(batch, 0))
+    # The stays are taken in, summed up, logged and merged.
+    assert work.rows_read < 5 * len(stays)
+    assert assert_matches_sql(table.read(), source, sql.STREAM_VISITS) == 500
+
+
+def test_hot_groups_are_found_within_and_across_odd_batches(spark, tmp_path, monkeypatch):
+    def pile(first, count, **where):
+        return [event(first + key, f"08:{first // 100:02d}:00", **where) for key in range(count)]
+
+    # Made up: copies of a stay by nobody, and a row with nothing but its key.
+    odd = [*[event(-1, "07:00:00", 130, staff=None, role=None)] * 2, (-2, *[None] * 10)]
+    batches = [pile(900, 30) + odd, [], pile(800, 30), pile(700, 30), pile(1_000, 90, location=2)]
+    source = write_tables(tmp_path / "source", **{FACT: sum(batches, []), "dim_time": []})
+    session, were_hot = spark.newSession(), []
+    session.conf.set(HOT_GROUP_ROWS_SETTING, "80")
+
+    def noting(runs, keys, work, hot):
+        were_hot.append(bool(hot))
+        return per_group(runs, keys, work, hot)
+
+    monkeypatch.setattr("wardlens.streaming.tails.per_group", noting)
+    table = LiveVisits(session, source, tmp_path / "live")
+    for number, batch in enumerate(batches):
+        table.apply(table.prepare(frame(session, batch, SCHEMAS[FACT])), number)
+    assert were_hot == [False, False, False, True, True]
+    assert assert_matches_sql(table.read(), source, sql.STREAM_VISITS) == 4
+
+
 def test_a_span_of_any_length_is_found_from_every_moment_it_covers(spark, tmp_path):
     start, lengths = 10**10, [1, 5_000, 100_000, 2**31 - 1]
     spans = with_slots(frame(spark, [(start, start + n) for n in lengths], "start long, end long"))

@@ -52,15 +52,14 @@ class KeyBuckets:
         stretch = F.shiftright(self.key, self.stretch_bits)
         return rows.withColumn(BUCKET, F.pmod(stretch, F.lit(_BUCKETS)).cast("int"))
 
-    def tag_batch(self, rows: DataFrame) -> DataFrame:
+    def tag_batch(self, rows: DataFrame, buckets: int) -> DataFrame:
         """Like :meth:`tag`, for one of many appends to a log that is sorted by the key.
 
-        A batch from all over would leave a small file in every bucket. It is kept together
+        A batch that spans many ``buckets`` would leave a small file in each. It is kept together
         instead, and lookups skip the row groups and pages of other keys.
         """
-        tagged = self.tag(rows)
-        if tagged.select(BUCKET).distinct().count() <= _MAX_BUCKETS_PER_BATCH:
-            return tagged
+        if buckets <= _MAX_BUCKETS_PER_BATCH:
+            return self.tag(rows)
         return rows.withColumn(BUCKET, F.lit(_MIXED))
 
     def size_up(self, table: StoredTable, rows: DataFrame) -> tuple[DataFrame, int]:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.clock import DAY
 from wardlens.functions.predicates import filled
 from wardlens.functions.records import record
-from wardlens.operators.hot_groups import HotGroups, per_group
+from wardlens.operators.hot_groups import NO_HOT_GROUPS, HotGroups, hot_group_rows, per_group
 from wardlens.operators.joins import join_on, matching, union_all
 from wardlens.operators.ordered import OrderedGroups, RunningMax
 from wardlens.operators.visits import VISIT_GROUP, VisitRule, order_stays
@@ -47,6 +48,40 @@ def quarter_of(time_key: Column) -> Column:
     return quarter_day(F.col(DATE_KEY), DAY - time_key.cast("double"))
 
 
+@dataclass(frozen=True)
+class _BatchSummary:
+    """What it takes to plan a batch. It decides how stays are merged, never what comes out.
+
+    Attributes:
+        middles: About the median time key of each day.
+        rows: The number of stays.
+        buckets: The number of location buckets that they span.
+        busiest: About the most stays at one location on one day. No group has more.
+    """
+
+    middles: dict[int, int]
+    rows: int
+    buckets: int
+    busiest: int
+
+    @classmethod
+    def of(cls, stays: DataFrame) -> _BatchSummary:
+        """Scan ``stays`` once, into one row per day."""
+        figures = (
+            F.percentile_approx("start_key", 0.5, 100).alias("middle"),
+            F.count("*").alias("rows"),
+            F.collect_set(BUCKET).alias("buckets"),
+            F.expr("approx_top_k(location_key, 1)").alias("busiest"),
+        )
+        days = BY_LOCATION.tag(stays).groupBy(DATE_KEY).agg(*figures).collect()
+        return cls(
+            middles={day[DATE_KEY]: day.middle for day in days},
+            rows=sum(day.rows for day in days),
+            buckets=len({bucket for day in days for bucket in day.buckets}),
+            busiest=max((top["count"] for day in days for top in day.busiest), default=0),
+        )
+
+
 class VisitKeeper:
     """The stored table of real ``visits`` under ``folder``, with the tails and the log it needs.
 
@@ -83,7 +118,8 @@ class VisitKeeper:
         duration = F.col("in_room_duration").cast("long").alias("duration")
         stays = stays.select(*self._group, *self._carried, FACT_KEY, "start_key", duration)
         arrived = materialize(stays.where(filled("start_key")))
-        horizons, later_horizons = self._horizons(arrived)
+        summary = _BatchSummary.of(arrived)
+        horizons, later_horizons = self._horizons(summary)
         runs, sources = arrived.withColumn("is_new", F.lit(True)), []
         if horizons:
             known, sources = self._known(arrived, horizons, batch_id)
@@ -92,7 +128,7 @@ class VisitKeeper:
         def log() -> None:
             if not has_batch(self._log, batch_id):
                 placed = {QUARTER: quarter_of(F.col("start_key")), BATCH: F.lit(batch_id)}
-                logged = BY_LOCATION.tag_batch(arrived.withColumns(placed))
+                logged = BY_LOCATION.tag_batch(arrived.withColumns(placed), summary.buckets)
                 self._log.append(logged, {BATCH: batch_id})
 
         def revise(changes: DataFrame) -> None:
@@ -103,7 +139,7 @@ class VisitKeeper:
                 then(changes)
 
         def publish() -> Callable[[], StoredTable]:
-            hot = HotGroups.find(union_all([arrived, *sources]), self._group)
+            hot = self._hot_groups(arrived, summary, sources)
             settle = partial(self._settle, later_horizons)
             visits = materialize(per_group(runs, self._group, settle, hot))
             notes = {BATCH: batch_id} | {_note(day): key for day, key in later_horizons.items()}
@@ -165,14 +201,26 @@ class VisitKeeper:
             F.min("least_end_key").alias("least_end_key"),
         )
 
-    def _horizons(self, arrived: DataFrame) -> tuple[dict[int, int], dict[int, int]]:
+    def _horizons(self, summary: _BatchSummary) -> tuple[dict[int, int], dict[int, int]]:
         """The horizons of the batch's days, as time keys, before it and after it."""
-        middle = F.percentile_approx("start_key", 0.5, 100)
-        middles = arrived.groupBy(DATE_KEY).agg(middle).collect()
-        notes = self._tails.notes()
+        middles, notes = summary.middles.items(), self._tails.notes()
         before = {day: notes[_note(day)] for day, _ in middles if _note(day) in notes}
         return before, {day: min(key + ALLOWANCE, before.get(day, DAY)) for day, key in middles}
 
+    def _hot_groups(
+        self, arrived: DataFrame, summary: _BatchSummary, stored: list[DataFrame]
+    ) -> HotGroups:
+        """The groups that are hot in the ``arrived`` and ``stored`` rows together.
+
+        The batch is sampled only if it has a busy location. Otherwise the stored rows are enough,
+        with the limit lowered by the most that the batch can add to a group.
+        """
+        room = hot_group_rows(arrived.sparkSession) - summary.busiest
+        if summary.busiest >= room:
+            return HotGroups.find(union_all([arrived, *stored]), self._group)
+        hot = HotGroups.find(union_all(stored), self._group, room) if stored else NO_HOT_GROUPS
+        return replace(hot, total_rows=hot.total_rows + summary.rows)
+
     def _known(
         self, arrived: DataFrame, horizons: dict[int, int], batch_id: int
     ) -> tuple[DataFrame, list[DataFrame]]:
