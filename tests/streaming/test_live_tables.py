@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import files_scanned, rows
 from tests.support.tables import event, feed_line, write_table
+from wardlens.session import STATE_ON_DISK
 from wardlens.sources.buckets import KeyBuckets
 from wardlens.sources.tables import StoredTable
 from wardlens.streaming.alerts import LiveOverdueCalls
@@ -167,6 +168,31 @@ def test_the_board_counts_an_older_stay_but_keeps_the_newer_one(deliver):
     assert deliver(*table, newer, event(2, "07:00:00", staff=12)) == [(11, 2)]
 
 
+def test_the_board_looks_each_key_up_once(spark, ward_data, tmp_path):
+    inbox, stays = tmp_path / "inbox", [event(key, "07:00:00") for key in range(200)]
+    inbox.mkdir()
+    board = LiveLocationBoard(spark, ward_data, tmp_path / "live")
+    write_table(inbox / "0.parquet", board.follows, stays)
+    query = board.start(follow_folder(spark, board.follows, inbox))
+    query.awaitTermination()
+    operators = {state.operatorName: state for state in query.recentProgress[0].stateOperators}
+    assert operators["dedupe"].customMetrics["rocksdbGetCount"] == len(stays)
+    assert rows(board.read().select("stay_count")) == [(len(stays),)]
+
+
+def test_the_board_resumes_from_counted_state_and_takes_odd_rows_once(deliver, monkeypatch):
+    table = LiveLocationBoard, ["location_key", "staff_key", "stay_count"]
+    # Made up: a stay without a key, one without a location, and a key on two different rows.
+    keyless, nowhere = (None, *event(0, "08:00:00")[1:]), event(2, "09:00:00", location=None)
+    first, same_key = event(1, "07:00:00"), event(1, "10:00:00", location=2)
+    counting = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    with monkeypatch.context() as patch:
+        patch.setitem(STATE_ON_DISK, counting, "true")
+        assert deliver(*table, first, first, keyless, nowhere) == [(1, 11, 2)]
+    assert deliver(*table, nowhere) == [(1, 11, 2)]
+    assert deliver(*table, keyless, same_key, event(3, "08:30:00", staff=12)) == [(1, 12, 3)]
+
+
 def test_a_losing_line_that_comes_later_does_not_overwrite_the_winner(deliver):
     table = LiveFact, ["fact_event_activity_key", "in_room_duration", "feed_id"]
     assert deliver(*table, (8, None, feed_line(event(1, "07:00:00", 88))))[0] == (1, 88, 8)

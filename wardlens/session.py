stream_location_board: look each fact key up once

Symptom: The board took 567 CPU seconds per GB to keep one row per location.
Evidence: The stages that drop copies used 143 of 161 JVM CPU seconds. RocksDB made 11,679,806 lookups for 5,848,636 stays, since it looked every new key up again to keep a row count for the progress report.
Fix: Turn that count off. Results stay the same and existing checkpoints resume; progress reports now show 0 for numRowsTotal.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1749 -> 1274 s, shuffle 2.67 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 7348 -> 5687 s, shuffle 14.33 -> 14.33 GB, spill 0.00 -> 0.00 GB, read 5.88 -> 5.88 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 159 -> 159 MB; with hot keys, at 1 GB of input CPU 1530 -> 1330 s, shuffle 2.38 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -28,6 +28,8 @@ STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report takes a second lookup of every new key.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # For steps that each end in a stored table, so that their shuffle files can go at once.
